@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 class Hashing(StrEnum):
-    """``XXHASH64`` is the fast one; ``MD5`` can be reproduced by any system that shares a sketch."""
+    """``XXHASH64`` is faster; ``MD5`` can be reproduced by any system that shares a sketch."""
 
     XXHASH64 = "xxhash64"
     MD5 = "md5"

@@ -108,3 +108,10 @@ def most_and_least_viewed(counts: DataFrame, score: str, per: tuple[str, ...] =
         F.col("largest.video_id").alias("max_video_id"),
         F.col(f"largest.{score}").alias("max_count"),
     )
+
+
+def _leaders_between(views: DataFrame, k: int, start: datetime, end: datetime) -> DataFrame:
+    inside = views.where((F.col("viewed_at") >= start) & (F.col("viewed_at") < end))
+    leaders = all_time_leaders(count_all_time(inside), k)
+    bounds = F.lit(start).alias("start_time"), F.lit(end).alias("end_time")
+    return leaders.select(*bounds, "place", "video_id", F.col("views_count").alias("view_count"))

@@ -57,7 +57,7 @@ def aggregate_hourly_views(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def filter_and_feed_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each video's total beside the sum of its hours, as two counters behind one filter got them."""
+    """Each video's total beside the sum of its hours, from two counters behind one filter."""
     work = Workspace(spark, sf_dir)
     output, checkpoint = work.output("stores"), work.output("checkpoint")
 

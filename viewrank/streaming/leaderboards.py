@@ -114,8 +114,8 @@ def track_sliding_leaders(
         counts.add(increases, change)
         changed = materialize(windows_holding(increases), "windows")
         last_minute = times.shift("start_time", times.HOUR - times.MINUTE)
-        both_ends = changed.select(F.explode(F.array("start_time", last_minute)).alias("start_time"))
-        boards.upsert(sliding_leaders(counts.read_near(both_ends), k, windows=changed))
+        ends = changed.select(F.explode(F.array("start_time", last_minute)).alias("start_time"))
+        boards.upsert(sliding_leaders(counts.read_near(ends), k, windows=changed))
 
     return start(timed_views(pace.topic(spark, topic)), apply, checkpoint, pace)
 
