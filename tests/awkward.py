@@ -18,8 +18,8 @@ TICK = timedelta(microseconds=1)
 
 # The last two sort one way in UTF-8 and the other way in UTF-16.
 STORABLE_IDS = [
-    *("", "a", "A", " a", "a ", "7", "null", "é", "é", 'say "hi"', "x::y", "line\nbreak"),
-    *("back\\slash", "\U0001f3ac" * 255, "v10", "v9", "～", "\U0001f3ac"),
+    *("", "a", "A", " a", "a ", "7", "null", "\u00e9", "e\u0301", 'say "hi"', "x::y"),
+    *("line\nbreak", "back\\slash", "\U0001f3ac" * 255, "v10", "v9", "\uff5e", "\U0001f3ac"),
 ]
 VIDEO_IDS = [*STORABLE_IDS, "v" * 256]
 USER_IDS = [None, "", "u", "U", "u ", "w", "x", "y"]
@@ -46,7 +46,7 @@ TIME_TEXTS = [
 
 ODD_PAYLOADS = [
     *("", " ", "null", " null x", "nullx", "nul", "true", "-", "-7", "1e", '"text"', '"cut', "{"),
-    *("{}", " \n{} \t", "﻿{}", "\x0c{}", "[]", "[1,", '[{"a":1,"a":2}]', "NaN", "by hand"),
+    *("{}", " \n{} \t", "\ufeff{}", "\x0c{}", "[]", "[1,", '[{"a":1,"a":2}]', "NaN", "by hand"),
     '[{"user_id":"u","video_id":"a","owner_id":"w"}]',
     '{"user_id":"u","video_id":"a","owner_id":"w"} and more',
     '{"user_id":"u","video_id":"a"}{"owner_id":"u"}',
@@ -85,7 +85,7 @@ EXPORTED_TIMES = [
 ]
 EXPORTED_COUNTS = [
     *("7", "0012", " 12 views", "+6", "-3", "12.7", "12e3", "0" * 30 + "5", "-9223372036854775808"),
-    *("9223372036854775808", "- 3", "~7", "٣", "NaN", "", None),
+    *("9223372036854775808", "- 3", "~7", "\u0663", "NaN", "", None),
 ]
 
 

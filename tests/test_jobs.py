@@ -16,8 +16,9 @@ from viewrank.plans import counts as count_plans
 from viewrank.plans import leaders as leader_plans
 from viewrank.plans import tables as table_plans
 from viewrank.plans.workspace import Workspace
-from viewrank.sources.inputs import read_files, read_input
+from viewrank.sources.inputs import read_input
 from viewrank.sources.layouts import BOARDS, TOTALS, WINDOW_COUNTS
+from viewrank.sources.parquet import read_files
 from viewrank.sources.tables import read_table
 
 TABLES = awkward.tables()

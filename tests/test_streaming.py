@@ -14,7 +14,8 @@ from viewrank import schemas
 from viewrank.operators.sketch import Shape, Sketch, countable
 from viewrank.plans import streams
 from viewrank.sources import layouts
-from viewrank.sources.inputs import input_location, read_files
+from viewrank.sources.inputs import input_location
+from viewrank.sources.parquet import read_files
 from viewrank.sources.tables import open_table, read_table
 from viewrank.streaming import counters, intake, lateness, leaderboards, system
 from viewrank.streaming.runner import Pace, finish

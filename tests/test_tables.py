@@ -11,21 +11,24 @@ from pyspark.sql import functions as F
 from tests.by_hand import DAY, HOUR
 from tests.helpers import assert_rows, deliver, frame, time
 from viewrank import schemas
+from viewrank.operators.merges import replace_by_key
 from viewrank.sources import parquet_table
 from viewrank.sources.changes import Change
-from viewrank.sources.inputs import read_files
 from viewrank.sources.journal import Journal
 from viewrank.sources.layouts import TOTALS, WINDOW_COUNTS, Partitioning
+from viewrank.sources.parquet import read_files
 from viewrank.sources.parquet_table import MAX_PENDING_INCREASES, ParquetTable
 from viewrank.sources.scratch import materialize, scratch_scope
 from viewrank.sources.tables import open_table, read_table
 
 
+def database_location() -> str:
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true#counts"
+
+
 @pytest.fixture(params=["parquet", "database"])
 def location(request, at) -> str:
-    if request.param == "parquet":
-        return at("table")
-    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true#counts"
+    return at("table") if request.param == "parquet" else database_location()
 
 
 def totals(spark, **counts):
@@ -39,6 +42,7 @@ def hours(*rows):
 def test_upsert_replaces_and_inserts_and_can_be_repeated(spark, location):
     table = open_table(spark, location, TOTALS)
     assert not table.exists()
+    assert_rows(table.read(), [])
     table.overwrite(totals(spark, a=2, b=1))
     for _ in range(2):
         table.upsert(totals(spark, a=5, c=1))
@@ -78,6 +82,16 @@ def test_a_failed_write_raises_changes_nothing_and_can_be_retried(spark, locatio
     assert_rows(table.read(), [("a", 3)])
 
 
+@pytest.mark.parametrize("layout", [TOTALS, WINDOW_COUNTS], ids=["by video", "by time"])
+def test_a_database_table_is_read_whole_over_several_connections(spark, layout):
+    counts = hours(*((time("00:00") + n % 50 * HOUR, f"it's {n}", n) for n in range(3500)))
+    rows = [row[-len(layout.types) :] for row in counts]
+    table = open_table(spark, database_location(), layout)
+    table.overwrite(frame(spark, rows, layout.schema))
+    assert table.read().rdd.getNumPartitions() == 4
+    assert_rows(table.read(), rows)
+
+
 @pytest.mark.parametrize(("partitioning", "apart"), [("day", DAY), ("hour", HOUR)])
 def test_upsert_rewrites_only_the_partitions_it_touches(spark, at, partitioning, apart):
     old, new = hours((time("05:00"), "a", 1), (time("05:00") + apart, "a", 1))
@@ -124,7 +138,7 @@ def test_a_stage_left_by_a_killed_run_is_not_merged(spark, at):
 def test_a_second_writer_is_noticed(spark, at):
     def while_another_writes(stored, staged, key):
         ParquetTable(spark, at("t"), TOTALS).overwrite(totals(spark, other=1))
-        return staged
+        return replace_by_key(stored, staged, key)
 
     with pytest.raises(FileExistsError):
         ParquetTable(spark, at("t"), TOTALS).upsert(totals(spark, a=1), rule=while_another_writes)

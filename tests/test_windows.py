@@ -4,14 +4,15 @@ import random
 from datetime import timedelta, timezone
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import DAY, HOUR, MINUTE, WEEK
 from tests.helpers import assert_rows, frame, rows_of, time
 from viewrank import Period, get_top_k
 from viewrank.operators.counts import count_per_period
-from viewrank.operators.sliding import Sliding, sliding_counts, sliding_leaders
+from viewrank.operators.ranking import rank_to_depths
+from viewrank.operators.sliding import Sliding, contending_counts, sliding_counts, sliding_leaders
+from viewrank.schemas import WINDOW
 
 VIEWS = "arrived_at timestamp, video_id string, viewed_at timestamp"
 
@@ -62,7 +63,8 @@ def test_chosen_windows_are_ranked_to_their_own_depth(spark, views):
     minutes = count_per_period(frame(spark, views, VIEWS), Period.MINUTE)
     ranked = by_hand.leaders(by_hand.sliding_counts(views), 30)
     expected = [row for row in ranked if row[2] <= depths.get(row[0], 0)]
-    assert_rows(sliding_leaders(minutes, F.col("depth"), windows=windows), expected)
+    found = rank_to_depths(contending_counts(minutes, windows), windows, ["start_time"])
+    assert_rows(found.select(*WINDOW, "place", "video_id", "view_count"), expected)
 
 
 @pytest.mark.parametrize(

@@ -19,7 +19,8 @@ _EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
 def rfc3339_time(text: Column) -> Column:
     """A date, time and offset, with the fraction cut to microseconds."""
     shaped = text.rlike(rf"\A{_DATE}[Tt]{_CLOCK}(?:[Zz]|{_OFFSET})\z")
-    return F.when(shaped, _instant(F.upper(text)))
+    capitals = F.translate(text, "tz", "TZ")
+    return F.when(shaped, F.coalesce(text.try_cast("timestamp"), _instant(capitals)))
 
 
 def utc_midnight(text: Column) -> Column:

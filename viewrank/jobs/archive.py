@@ -7,8 +7,8 @@ from viewrank import schemas
 from viewrank.operators.checks import check, missing, passed, refused
 from viewrank.operators.records import encode_views
 from viewrank.sources.changes import Change
-from viewrank.sources.inputs import read_files
 from viewrank.sources.journal import Journal
+from viewrank.sources.parquet import read_files
 from viewrank.sources.topics import topic_sink
 
 

@@ -14,8 +14,8 @@ from viewrank.operators.checks import passed, refused
 from viewrank.operators.ordering import require_k
 from viewrank.sources import layouts
 from viewrank.sources.changes import Change
-from viewrank.sources.inputs import read_files
 from viewrank.sources.journal import Journal
+from viewrank.sources.parquet import read_files
 from viewrank.sources.parquet_table import ParquetTable
 from viewrank.sources.tables import read_table
 

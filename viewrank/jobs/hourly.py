@@ -17,8 +17,8 @@ from viewrank.operators.ordering import require_k
 from viewrank.operators.views import counted_views
 from viewrank.sources import layouts
 from viewrank.sources.changes import Change
-from viewrank.sources.inputs import read_files
 from viewrank.sources.journal import Journal
+from viewrank.sources.parquet import read_files
 from viewrank.sources.scratch import materialize
 from viewrank.sources.tables import open_table
 

@@ -11,7 +11,7 @@ from viewrank.operators.ordering import require_k
 from viewrank.operators.sketch import Shape, Sketch, countable
 from viewrank.operators.views import counted_views
 from viewrank.sources import layouts
-from viewrank.sources.inputs import read_files
+from viewrank.sources.parquet import read_files
 from viewrank.sources.parquet_table import ParquetTable
 from viewrank.sources.tables import read_table
 

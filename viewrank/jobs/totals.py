@@ -12,8 +12,8 @@ from viewrank.operators.checks import check, id_too_long, missing, passed, refus
 from viewrank.operators.merges import increases_from_updates, latest_updates
 from viewrank.sources import layouts
 from viewrank.sources.changes import Change
-from viewrank.sources.inputs import read_files
 from viewrank.sources.journal import Journal
+from viewrank.sources.parquet import read_files
 from viewrank.sources.scratch import materialize
 from viewrank.sources.tables import open_table
 

@@ -8,7 +8,7 @@ from viewrank.functions.keys import is_hourly_board
 from viewrank.functions.times import HOUR
 from viewrank.operators.boards import entries_from_counts
 from viewrank.operators.records import check_requests, read_ids
-from viewrank.operators.views import is_self_view
+from viewrank.operators.views import is_self_view, with_time
 
 
 def request_funnel(requests: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def arrival_delays(views: DataFrame) -> DataFrame:
     """
     hours_behind = times.slot_of("arrived_at", HOUR) - times.slot_of("viewed_at", HOUR)
     needed = F.greatest(hours_behind, F.lit(0)).alias("lateness_hours")
-    timed = views.where(F.col("viewed_at").isNotNull())
+    timed = with_time(views)
     delays = timed.groupBy(needed).agg(F.count("*").alias("views"))
     # Both windows run over the histogram, which has one row per hour of delay.
     kept = F.sum("views").over(Window.orderBy("lateness_hours"))

@@ -6,23 +6,22 @@ ranking is then handed out to all of the window's calls.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.functions import times
 from viewrank.functions.numbers import floor_log2
 from viewrank.functions.times import Period
-from viewrank.operators.counts import count_per_period
-from viewrank.operators.ordering import first_k, join_groups
-from viewrank.operators.ranking import larger_id_first
-from viewrank.operators.sliding import sliding_leaders
+from viewrank.operators.counts import as_counts, roll_up_each
+from viewrank.operators.joins import join_groups, salt
+from viewrank.operators.ranking import rank_to_depths
+from viewrank.operators.sliding import contending_counts
+from viewrank.operators.views import with_time
 from viewrank.schemas import WINDOW
 from viewrank.sources.scratch import materialize
 
-CALL_PERIODS = (Period.MINUTE, Period.HOUR, Period.DAY, Period.ALL_TIME)
-
-# Into how many parts the calls for one window are split for joining.
-_SALTS = 16
+_WINDOWED_PERIODS = (Period.MINUTE, Period.HOUR, Period.DAY)
+CALL_PERIODS = (*_WINDOWED_PERIODS, Period.ALL_TIME)
 
 
 def check_calls(calls: DataFrame) -> DataFrame:
@@ -39,54 +38,47 @@ def answer_calls(calls: DataFrame, views: DataFrame) -> DataFrame:
 
     The window of an ``AllTime`` call has null bounds.
     """
-    own_window = F.coalesce(
-        *(
-            F.when(F.col("period_name") == period.value, _window_holding("asked_at", period))
-            for period in CALL_PERIODS
-        )
+    starts = (
+        F.when(F.col("period_name") == period.value, times.floor_time("asked_at", period.length))
+        for period in _WINDOWED_PERIODS
     )
-    asked = calls.select("call_id", "k", own_window.alias("own")).select("call_id", "k", "own.*")
+    asked = calls.withColumn("start_time", F.coalesce(*starts))
 
-    every_window = F.array(*(_window_holding("viewed_at", period) for period in CALL_PERIODS))
-    all_time_only = F.array(_window_holding("viewed_at", Period.ALL_TIME))
-    held_by = F.when(F.col("viewed_at").isNull(), all_time_only).otherwise(every_window)
-    counts = views.select("video_id", F.inline(held_by)).groupBy(*WINDOW, "video_id")
-    counts = counts.agg(F.count("*").alias("view_count"))
+    # Views without a time pass through as windows with null bounds, and count for all time only.
+    windowed = roll_up_each(as_counts(views), _WINDOWED_PERIODS)
+    days = windowed.where(F.col("period_name") == Period.DAY.value)
+    totals = days.groupBy("video_id").agg(F.sum("view_count").alias("view_count"))
+    all_time = totals.withColumn("period_name", F.lit(Period.ALL_TIME.value))
+    counts = windowed.unionByName(all_time, allowMissingColumns=True)
 
-    wanted = join_groups(counts, _depths(asked, WINDOW), WINDOW)
-    return _hand_out(asked, first_k(wanted, F.col("depth"), larger_id_first(), WINDOW))
+    per = ["period_name", "start_time"]
+    return _hand_out(asked, rank_to_depths(counts, _depths(asked, per), per), per)
 
 
 def answer_calls_sliding(calls: DataFrame, views: DataFrame) -> DataFrame:
     """For each valid ``Hour`` call, the first ``k`` videos of the sixty whole minutes before it."""
     start = times.shift(times.floor_time("asked_at", times.MINUTE), -times.HOUR)
-    hourly_calls = calls.where(F.col("period_name") == Period.HOUR.value)
-    asked = hourly_calls.select("call_id", "k", *times.window_bounds(start, times.HOUR))
-    minutes = count_per_period(views, Period.MINUTE)
-    ranked = sliding_leaders(minutes, F.col("depth"), windows=_depths(asked, ["start_time"]))
-    return _hand_out(asked, ranked)
-
-
-def _window_holding(time: str, period: Period) -> Column:
-    if period is Period.ALL_TIME:
-        return F.struct(*(F.lit(None).cast("timestamp").alias(bound) for bound in WINDOW))
-    return F.struct(*times.window_bounds(times.floor_time(time, period.length), period.length))
+    asked = calls.where(F.col("period_name") == Period.HOUR.value).withColumn("start_time", start)
+    per = ["start_time"]
+    depths = _depths(asked, per)
+    rivals = contending_counts(as_counts(with_time(views)), depths)
+    return _hand_out(asked, rank_to_depths(rivals, depths, per), per)
 
 
 def _depths(asked: DataFrame, window: Sequence[str]) -> DataFrame:
     return materialize(asked.groupBy(*window).agg(F.max("k").alias("depth")), "depths")
 
 
-def _hand_out(asked: DataFrame, ranked: DataFrame) -> DataFrame:
+def _hand_out(asked: DataFrame, ranked: DataFrame, window: Sequence[str]) -> DataFrame:
     """Give each call the first ``k`` rows of its window's ranking.
 
     Places are grouped into tiers of 1, 2-3, 4-7 and so on, and a call joins only the tiers it
     reaches, so it meets fewer than ``2 * k`` rows however deep another call made the ranking. The
     calls of a window are salted, and a tier is copied only to the salts that ask for it.
     """
-    reaches = asked.withColumn("salt", F.pmod(F.xxhash64("call_id"), F.lit(_SALTS)))
+    reaches = asked.withColumn("salt", salt("call_id"))
     reaches = reaches.withColumn("tier", F.explode(F.sequence(F.lit(0), floor_log2(F.col("k")))))
-    tier_key = [*WINDOW, "tier"]
+    tier_key = [*window, "tier"]
     tiers = ranked.withColumn("tier", floor_log2(F.col("place")))
     copies = join_groups(tiers, reaches.select(*tier_key, "salt").distinct(), tier_key)
     answers = join_groups(reaches, copies, [*tier_key, "salt"]).where(F.col("place") <= F.col("k"))

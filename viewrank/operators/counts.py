@@ -13,15 +13,19 @@ from pyspark.sql import functions as F
 
 from viewrank.functions import times
 from viewrank.functions.times import HOUR, Period
+from viewrank.operators.views import with_time
 from viewrank.schemas import WINDOW_AND_VIDEO
 
 
+def as_counts(views: DataFrame) -> DataFrame:
+    """Each view as a count of 1 that starts at its time, for the operators that sum counts."""
+    one = F.lit(1).alias("view_count")
+    return views.select(F.col("viewed_at").alias("start_time"), "video_id", one)
+
+
 def count_per_period(views: DataFrame, period: Period) -> DataFrame:
     """``view_count`` per window and video. Views without a ``viewed_at`` are left out."""
-    single_views = views.where(F.col("viewed_at").isNotNull()).select(
-        F.col("viewed_at").alias("start_time"), "video_id", F.lit(1).alias("view_count")
-    )
-    return roll_up(single_views, period)
+    return roll_up(as_counts(with_time(views)), period)
 
 
 def count_all_time(views: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -48,7 +52,7 @@ def roll_up_each(counts: DataFrame, periods: Sequence[Period]) -> DataFrame:
 def count_per_local_hour(views: DataFrame, zone: str) -> DataFrame:
     """``view_count`` per video and hour on the clock of ``zone``, which ``local_start`` shows."""
     start = times.floor_local_hour("viewed_at", zone).alias("start_time")
-    timed = views.where(F.col("viewed_at").isNotNull())
+    timed = with_time(views)
     counts = timed.groupBy(start, "video_id").agg(F.count("*").alias("view_count"))
     return counts.select(
         *times.window_bounds("start_time", HOUR),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from viewrank.functions import times
 from viewrank.functions.numbers import floor_log2, power_of_two
 from viewrank.functions.times import DAY, HOUR
+from viewrank.operators.joins import join_hot_groups
 from viewrank.operators.ordering import first_k, list_by_place
 from viewrank.operators.ranking import larger_id_first, top_with_ties
 from viewrank.schemas import WINDOW
@@ -87,17 +88,18 @@ def depth_for_daily_leaders(counts: DataFrame, k: int, first_depth: int) -> Data
     there, at the latest once its boards are read in full. A pass tries several depths, and only
     the days that are still wrong go on to the next.
     """
-    open_rows = counts.withColumn("view_day", times.utc_date("start_time"))
-    truth = materialize(_merged_lists(open_rows, k, ["view_day"]), "daily-lists")
-    findings = []
+    dated = counts.withColumn("view_day", times.utc_date("start_time"))
+    truth = materialize(_merged_lists(dated, k, ["view_day"]), "daily-lists")
+    open_rows, findings = dated, []
     while True:
         tried = len(findings) * _DEPTHS_PER_PASS
         found = materialize(_try_depths(open_rows, truth, k, first_depth, tried), "depths")
         findings.append(found)
         truth = truth.join(found, "view_day", "left_anti")
-        if truth.isEmpty():
+        open_days = truth.count()
+        if not open_days:
             return reduce(DataFrame.unionByName, findings)
-        open_rows = open_rows.join(found, "view_day", "left_anti")
+        open_rows = join_hot_groups(dated, truth.select("view_day"), ["view_day"], open_days)
 
 
 def _merged_lists(rows: DataFrame, k: int, per: list[str]) -> DataFrame:

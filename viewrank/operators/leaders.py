@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from viewrank.functions import times
 from viewrank.functions.keys import window_key
 from viewrank.functions.times import Period
-from viewrank.operators.counts import count_all_time, count_per_period
+from viewrank.operators.counts import as_counts, count_all_time, count_per_period
+from viewrank.operators.joins import join_hot_groups
 from viewrank.operators.ordering import extremes, first_k, list_by_place
 from viewrank.operators.ranking import first_seen_first, larger_id_first
 from viewrank.operators.sliding import Sliding, sliding_leaders
+from viewrank.operators.views import with_time
 from viewrank.schemas import WINDOW
 from viewrank.sources.scratch import materialize
 
@@ -46,10 +48,7 @@ def get_top_k(
         return _leaders_between(views, k, start, start + period.length)
     if slide is None:
         return window_leaders(count_per_period(views, period), k)
-    sliding = Sliding(period.length, slide)
-    step = times.floor_time("viewed_at", slide).alias("start_time")
-    steps = views.where(F.col("viewed_at").isNotNull()).groupBy(step, "video_id")
-    return sliding_leaders(steps.agg(F.count("*").alias("view_count")), k, sliding)
+    return sliding_leaders(as_counts(with_time(views)), k, Sliding(period.length, slide))
 
 
 def window_leaders(counts: DataFrame, k: int) -> DataFrame:
@@ -82,12 +81,14 @@ def leaders_with_viewers(views: DataFrame, k: int, period: Period) -> DataFrame:
     start = times.floor_time("viewed_at", period.length).alias("start_time")
     viewer = F.nullif("user_id", F.lit("")).alias("viewer")
     viewers = F.hll_sketch_estimate(F.hll_sketch_agg("viewer", _VIEWER_SKETCH_BITS))
-    return (
-        views.select(start, "video_id", viewer)
-        .join(leaders, ["start_time", "video_id"])
-        .groupBy(*leaders.columns)
-        .agg(viewers.alias("viewers"))
+    watched = join_hot_groups(
+        views.select(start, "video_id", viewer, "viewed_at"),
+        leaders,
+        ["start_time", "video_id"],
+        rows_at_most=leaders.count(),
+        spread_by=["viewer", "viewed_at"],
     )
+    return watched.groupBy(*leaders.columns).agg(viewers.alias("viewers"))
 
 
 def nested_leaders(counts: DataFrame, k: int, sequence: str) -> DataFrame:

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from viewrank.operators.joins import broadcast_if_small, join_groups
+from viewrank.session import shuffle_partitions
 from viewrank.sources.scratch import materialize
 
 
@@ -75,8 +77,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], per: Sequence[str] = (
     through_here = F.sum("_size").over(Window.partitionBy(*per).orderBy("_range"))
     shifts = sizes.withColumn("_shift", through_here - F.col("_size") + 1 - F.col("_first_row"))
     if not per:
-        # One row per range, and there are no more ranges than shuffle partitions.
-        shifts = F.broadcast(shifts)
+        shifts = broadcast_if_small(shifts, rows_at_most=shuffle_partitions(rows.sparkSession))
     shifted = join_groups(ranges, shifts, [*per, "_range"])
     return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias("place"))
 
@@ -102,15 +103,6 @@ def list_by_place(entry: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct("place", entry.alias("entry"))))["entry"]
 
 
-def join_groups(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Attach a per-group summary to rows. As in ``groupBy``, null is a key like any other."""
-    aliases = {key: f"_summary_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(summary.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
 def _is_cut_before_shuffle(rows: DataFrame, k: int | Column) -> bool:
     threshold = rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")
     return isinstance(k, int) and k <= int(threshold)

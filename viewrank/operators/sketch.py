@@ -1,8 +1,8 @@
 """The count-min sketch (Cormode and Muthukrishnan, 2005) as a table of counters.
 
 Adding is an aggregation onto ``width * depth`` cells and a look-up is a join with them, so neither
-shuffles the items. With non-negative weights that sum to N, an estimate is never too low, and
-with probability ``1 - exp(-depth)`` it is at most ``e * N / width`` too high.
+has to shuffle the items. With non-negative weights that sum to N, an estimate is never too low,
+and with probability ``1 - exp(-depth)`` it is at most ``e * N / width`` too high.
 
 Spark's own ``count_min_sketch`` takes no weights and gives a blob that no query can look into.
 """
@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.functions.hashing import Hashing, item_hash
-from viewrank.operators.ordering import first_k, join_groups, require_k
+from viewrank.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
+from viewrank.operators.ordering import first_k, require_k
 from viewrank.operators.ranking import larger_id_first
 from viewrank.sources.scratch import materialize
 
-# Sketches of up to this many cells, some 25 MB, are broadcast. Larger ones are joined by shuffle.
-MAX_BROADCAST_CELLS = 1_000_000
-
 _CELL = ("hash_row", "bucket_no")
 
 
@@ -40,6 +38,11 @@ class Shape:
         if self.hashing not in list(Hashing):
             raise ValueError(f"unknown hashing {self.hashing!r}")
 
+    @property
+    def cells(self) -> int:
+        """The number of counters."""
+        return self.width * self.depth
+
     def buckets(self, item: str) -> list[Column]:
         """The bucket of an item in each row of the sketch."""
         hashes = (item_hash(F.col(item), row, self.seed, self.hashing) for row in range(self.depth))
@@ -71,8 +74,11 @@ class Sketch:
     ) -> "Sketch":
         """Add every row that has an item. Without a ``weight``, or with a null one, it adds 1."""
         added = F.lit(1) if weight is None else F.coalesce(weight, F.lit(1))
-        named = rows.where(F.col(item).isNotNull())
-        return cls(fill_cells(named, shape.buckets(item), added, per), shape, tuple(per))
+        named = rows.where(F.col(item).isNotNull()).select(*per, item, added.alias("weight"))
+        if shape.hashing == Hashing.MD5:
+            # These digests cost more than shuffling each task's distinct items does.
+            named = named.groupBy(*per, item).agg(F.sum("weight").alias("weight"))
+        return cls(fill_cells(named, shape.buckets(item), per), shape, tuple(per))
 
     @classmethod
     def from_stored(
@@ -123,34 +129,40 @@ class Sketch:
 
     def estimate(self, probes: DataFrame, item: str = "item") -> DataFrame:
         """Add the ``estimate`` of each row's item: the smallest of its counters."""
-        small = not self.per and self.shape.width * self.shape.depth <= MAX_BROADCAST_CELLS
-        return look_up(probes, self.shape.buckets(item), self.cells, self.per, broadcast=small)
+        size = self.cells.count() if self.per else self.shape.cells
+        return look_up(probes, self.shape.buckets(item), self.cells, self.per, cells_at_most=size)
 
     def top_items(self, candidates: DataFrame, k: int, item: str = "item") -> DataFrame:
         """The ``k`` distinct candidates with the largest estimates; ties go to the larger item.
 
-        A sketch cannot list its items, hence the candidates, which may repeat. Its fullest cells
-        suggest a bar that about ``2 * k`` items clear, and only those are shuffled. If fewer than
-        ``k`` do, all candidates are ranked instead, so the bar never changes the answer.
+        A sketch cannot list its items, hence the candidates, which may repeat. Only those whose
+        counters are all in the fullest quarter are shuffled, which few light items manage. If that
+        leaves fewer than ``k``, all candidates are ranked instead, so the answer is the same.
         """
         require_k(k)
         self._require_ungrouped()
-        estimated = self.estimate(candidates.select(item).dropna(), item)
-        fullest = self.cells.orderBy(F.desc("counter")).limit(2 * k * self.shape.depth)
-        clears_bar = F.col("estimate") >= fullest.agg(F.min("counter")).scalar()
-
+        estimated = self._estimate_candidates(candidates, item)
+        bar = self.cells.agg(F.percentile_approx("counter", 0.75)).scalar()
         order = larger_id_first("estimate", item)
-        leaders = materialize(first_k(estimated.where(clears_bar).distinct(), k, order), "top")
+        heavy = estimated.where(F.col("estimate") >= bar)
+        leaders = materialize(first_k(heavy.distinct(), k, order), "top-items")
         if leaders.count() < k:
             leaders = first_k(estimated.distinct(), k, order)
         return leaders.select("place", item, "estimate")
 
     def heavy_hitters(self, candidates: DataFrame, one_in: int, item: str = "item") -> DataFrame:
         """The distinct candidates estimated at ``1 / one_in`` of the ``total`` weight or more."""
-        estimated = self.estimate(candidates.select(item).dropna(), item)
+        estimated = self._estimate_candidates(candidates, item)
         shares = estimated.withColumn("total", self.total())
         return shares.where(F.col("estimate") * one_in >= F.col("total")).distinct()
 
+    def _estimate_candidates(self, candidates: DataFrame, item: str) -> DataFrame:
+        items = candidates.select(item).dropna()
+        if self.shape.cells > MAX_BROADCAST_ROWS:
+            # The look-up will shuffle, and all repeats of an item would meet in one task.
+            items = items.distinct()
+        return self.estimate(items, item)
+
     def _require_ungrouped(self) -> None:
         if self.per:
             raise ValueError("this needs a single sketch; merge the groups first")
@@ -170,12 +182,10 @@ def estimated_window_leaders(counts: DataFrame, shape: Shape, k: int) -> DataFra
     return leaders.select("start_time", "place", "video_id", "estimate")
 
 
-def fill_cells(
-    rows: DataFrame, buckets: Sequence[Column], weight: Column, per: Sequence[str]
-) -> DataFrame:
-    """Sum each row's weight into its bucket in every row of its group's sketch."""
-    placed = rows.select(*per, F.posexplode(F.array(*buckets)).alias(*_CELL), weight.alias("_add"))
-    return placed.groupBy(*per, *_CELL).agg(F.sum("_add").alias("counter"))
+def fill_cells(rows: DataFrame, buckets: Sequence[Column], per: Sequence[str]) -> DataFrame:
+    """Sum each row's ``weight`` into its bucket in every row of its group's sketch."""
+    placed = rows.select(*per, F.posexplode(F.array(*buckets)).alias(*_CELL), "weight")
+    return placed.groupBy(*per, *_CELL).agg(F.sum("weight").alias("counter"))
 
 
 def look_up(
@@ -183,7 +193,7 @@ def look_up(
     buckets: Sequence[Column],
     cells: DataFrame,
     per: Sequence[str],
-    broadcast: bool,
+    cells_at_most: int,
 ) -> DataFrame:
     """Add as ``estimate`` the smallest counter among each probe's buckets.
 
@@ -193,13 +203,12 @@ def look_up(
     depth = len(buckets)
     number = (F.col("bucket_no") * depth + F.col("hash_row")).alias("_cell")
     numbered = cells.select(*per, number, F.col("counter").alias("_counter"))
-    if broadcast:
-        numbered = F.broadcast(numbered)
+    numbered = broadcast_if_small(numbered, cells_at_most)
     smallest = F.least("estimate", F.coalesce("_counter", F.lit(0)))
 
     def read_row(found: DataFrame, hash_row: int) -> DataFrame:
         placed = found.withColumn("_cell", buckets[hash_row] * depth + hash_row)
-        read = join_groups(placed, numbered, [*per, "_cell"], "left")
+        read = join_groups(placed, numbered, per, "left", also_on=["_cell"])
         return read.select(*probes.columns, smallest.alias("estimate"))
 
     return reduce(read_row, range(depth), probes.withColumn("estimate", F.lit(None).cast("bigint")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.functions.numbers import power_of_two
-from viewrank.operators.sketch import MAX_BROADCAST_CELLS, Shape, countable, fill_cells, look_up
+from viewrank.operators.sketch import Shape, countable, fill_cells, look_up
 from viewrank.sources.scratch import materialize
 
 # How many widths one reading of the items tries.
@@ -44,11 +44,11 @@ def _try_widths(items: DataFrame, shape: Shape, first: int, last: int) -> DataFr
     width = shape.width * power_of_two(F.col("round_no") - 1)
     trials = items.withColumn("round_no", F.explode(F.sequence(F.lit(first), F.lit(last))))
     buckets = [F.col("buckets")[row] % width for row in range(shape.depth)]
-    cells = materialize(fill_cells(trials, buckets, F.col("weight"), ["round_no"]), "sketches")
+    cells = materialize(fill_cells(trials, buckets, ["round_no"]), "sketches")
 
     # The widths double, so all of them together are less than twice the last.
-    small = shape.depth * shape.width * 2**last <= MAX_BROADCAST_CELLS
-    estimated = look_up(trials, buckets, cells, ["round_no"], broadcast=small)
+    size = shape.depth * shape.width * 2**last
+    estimated = look_up(trials, buckets, cells, ["round_no"], cells_at_most=size)
     overcount = F.col("estimate") - F.col("weight")
     return estimated.groupBy("round_no").agg(
         width.alias("width"),

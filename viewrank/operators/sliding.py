@@ -3,7 +3,8 @@
 Grouping by ``F.window(time, "1 hour", "1 minute")`` would shuffle every view sixty times. Here
 views are counted once per step, and the windows are only spelt out after the last shuffle.
 
-The input is counts per step: ``start_time``, ``video_id`` and a positive ``view_count``.
+The input is counts that each lie within a step: ``start_time``, ``video_id`` and a positive
+``view_count``.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions import times
+from viewrank.operators.joins import join_groups, join_hot_groups
 from viewrank.operators.ordering import first_k, require_k
 from viewrank.operators.ranking import larger_id_first, score_levels
 from viewrank.schemas import WINDOW
@@ -46,28 +48,8 @@ HOUR_BY_MINUTE = Sliding(times.HOUR, times.MINUTE)
 
 
 def sliding_counts(counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> DataFrame:
-    """``view_count`` for every window and video with a view in it.
-
-    A video's count only changes when a step enters or leaves the window. A running sum over those
-    changes gives stretches of windows with one count, each at most a window long. A video has two
-    changes per step at most, however many views it has.
-    """
-    # A stated number of tasks keeps Spark from merging small inputs that are about to multiply.
-    by_video = counts.repartition(shuffle_partitions(counts.sparkSession), "video_id")
-    steps = by_video.withColumn("step", times.slot_of("start_time", sliding.step))
-    step, views = F.col("step"), F.col("view_count")
-    enters = F.struct((step - sliding.steps + 1).alias("first"), views.alias("change"))
-    leaves = F.struct((step + 1).alias("first"), (-views).alias("change"))
-    changes = steps.select("video_id", F.inline(F.array(enters, leaves)))
-
-    in_time = Window.partitionBy("video_id").orderBy("first")
-    stretches = changes.withColumns(
-        {"view_count": F.sum("change").over(in_time), "last": F.lead("first").over(in_time) - 1}
-    ).where((views > 0) & (F.col("first") <= F.col("last")))
-
-    windows = stretches.withColumn("step", F.explode(F.sequence("first", "last")))
-    start = times.slot_start(step, sliding.step)
-    return windows.select(*times.window_bounds(start, sliding.length), "video_id", "view_count")
+    """``view_count`` for every window and video with a view in it."""
+    return _slide(_per_step(counts, sliding, ["video_id"]), sliding)
 
 
 def windows_holding(counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> DataFrame:
@@ -79,55 +61,89 @@ def windows_holding(counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> Dat
 
 
 def sliding_leaders(
-    counts: DataFrame,
-    k: int | Column,
-    sliding: Sliding = HOUR_BY_MINUTE,
-    windows: DataFrame | None = None,
+    counts: DataFrame, k: int, sliding: Sliding = HOUR_BY_MINUTE, only: DataFrame | None = None
 ) -> DataFrame:
-    """The first ``k`` videos of every window, with ties going to the larger id.
+    """The first ``k`` videos of every window, or ``only`` of those with given ``start_time``.
 
-    ``windows`` narrows the answer to its distinct ``start_time`` values, and ``k`` may then be one
-    of its columns.
+    Ties go to the larger id.
     """
-    if isinstance(k, int):
-        require_k(k)
-    contenders = materialize(_contenders(counts, k, sliding, windows), "contenders")
-    halves = counts.withColumn("half", times.slot_of("start_time", sliding.half))
-    rivals = sliding_counts(halves.join(contenders, ["half", "video_id"], "left_semi"), sliding)
-    if windows is not None:
-        rivals = rivals.join(windows, "start_time")
+    require_k(k)
+    depths = k if only is None else only.withColumn("depth", F.lit(k))
+    rivals = contending_counts(counts, depths, sliding)
     leaders = first_k(rivals, k, larger_id_first(), ["start_time"])
+    if only is not None:
+        leaders = leaders.join(only, "start_time", "left_semi")
     return leaders.select(*WINDOW, "place", "video_id", "view_count")
 
 
-def _contenders(
-    counts: DataFrame, k: int | Column, sliding: Sliding, windows: DataFrame | None
+def contending_counts(
+    counts: DataFrame, depths: int | DataFrame, sliding: Sliding = HOUR_BY_MINUTE
 ) -> DataFrame:
-    """The pairs of ``half`` and ``video_id`` whose views can matter to the first ``k``.
+    """:func:`sliding_counts` that are only complete down to a depth, without the long tail.
+
+    ``depths`` is one depth for all windows, or the ``start_time`` and ``depth`` of those wanted.
 
     Cut time into halves of a window. Every window covers one half entirely, its core, and reaches
     no further than the halves on either side. So the window's k-th count is at least its core's,
-    and a video that attains it has at least a third of that in one of the three halves. This rules
-    out the long tail and never a leader. A video may keep only some of its views in a window that
-    it cannot lead, which does no harm.
+    and a video that attains it has at least a third of that in one of the three halves. Views far
+    from such a half are left out, which can only lower counts that were too low to be listed.
     """
-    half = F.col("half")
-    halves = counts.groupBy(times.slot_of("start_time", sliding.half).alias("half"), "video_id")
-    halves = halves.agg(F.sum("view_count").alias("view_count"))
-    levels = score_levels(halves, "view_count", ["half"])
+    half, by_half = F.col("half"), ["half", "video_id"]
+    placed = counts.withColumn("half", times.slot_of("start_time", sliding.half))
+    halves = placed.groupBy(*by_half).agg(F.sum("view_count").alias("view_count"))
 
-    if windows is None:
-        cores = levels.select(_around(half, 1), F.lit(k).alias("depth")).distinct()
-    else:
-        core = (times.slot_of("start_time", sliding.half) + 1).alias("half")
-        cores = windows.groupBy(core).agg(F.max(F.lit(k)).alias("depth"))
-    kth_count = F.when(F.col("last_place") >= F.col("depth"), F.col("view_count")).otherwise(0)
-    bars = cores.join(levels, "half", "left").groupBy("half").agg(F.max(kth_count).alias("bar"))
+    bars = _core_bars(halves, depths, sliding)
     lowest = bars.select(_around(half, 1), "bar").groupBy("half").agg(F.min("bar").alias("bar"))
+    barred = join_hot_groups(halves, lowest, ["half"], rows_at_most=None)
+    strong = barred.where(3 * F.col("view_count") >= F.col("bar"))
+    contenders = materialize(strong.select(_around(half, 2), "video_id").distinct(), "contenders")
 
-    strong = halves.join(lowest, "half").where(3 * F.col("view_count") >= F.col("bar"))
-    return strong.select(_around(half, 2), "video_id").distinct()
+    # Spark moves this join ahead of the aggregation if the contenders are few enough to broadcast.
+    steps = _per_step(placed, sliding, by_half).join(contenders, by_half, "left_semi")
+    return _slide(steps, sliding)
+
+
+def _core_bars(halves: DataFrame, depths: int | DataFrame, sliding: Sliding) -> DataFrame:
+    """For the core of each wanted window, its count at the wanted depth, or 0 if it runs out."""
+    levels = score_levels(halves, "view_count", ["half"])
+    if isinstance(depths, int):
+        cores = levels.select(_around(F.col("half"), 1), F.lit(depths).alias("depth")).distinct()
+    else:
+        core = (times.slot_of("start_time", sliding.half) + 1).alias("half")
+        cores = depths.groupBy(core).agg(F.max("depth").alias("depth"))
+    deep_enough = F.when(F.col("last_place") >= F.col("depth"), F.col("view_count")).otherwise(0)
+    with_levels = join_groups(cores, levels, ["half"], "left")
+    return with_levels.groupBy("half").agg(F.max(deep_enough).alias("bar"))
 
 
 def _around(half: Column, reach: int) -> Column:
     return F.explode(F.sequence(half - reach, half + reach)).alias("half")
+
+
+def _per_step(counts: DataFrame, sliding: Sliding, per: list[str]) -> DataFrame:
+    steps = counts.groupBy(times.slot_of("start_time", sliding.step).alias("step"), *per)
+    return steps.agg(F.sum("view_count").alias("view_count"))
+
+
+def _slide(steps: DataFrame, sliding: Sliding) -> DataFrame:
+    """Spell out the windows over counts per step.
+
+    A video's count only changes when a step enters or leaves the window. A running sum over those
+    changes gives stretches of windows with one count, each at most a window long. A video has two
+    changes per step at most, however many views it has.
+    """
+    # A stated number of tasks keeps Spark from merging small inputs that are about to multiply.
+    by_video = steps.repartition(shuffle_partitions(steps.sparkSession), "video_id")
+    step, views = F.col("step"), F.col("view_count")
+    enters = F.struct((step - sliding.steps + 1).alias("first"), views.alias("change"))
+    leaves = F.struct((step + 1).alias("first"), (-views).alias("change"))
+    changes = by_video.select("video_id", F.inline(F.array(enters, leaves)))
+
+    in_time = Window.partitionBy("video_id").orderBy("first")
+    stretches = changes.withColumns(
+        {"view_count": F.sum("change").over(in_time), "last": F.lead("first").over(in_time) - 1}
+    ).where((views > 0) & (F.col("first") <= F.col("last")))
+
+    windows = stretches.withColumn("step", F.explode(F.sequence("first", "last")))
+    start = times.slot_start(step, sliding.step)
+    return windows.select(*times.window_bounds(start, sliding.length), "video_id", "view_count")

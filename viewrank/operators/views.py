@@ -19,3 +19,8 @@ def is_self_view() -> Column:
 def counted_views(events: DataFrame) -> DataFrame:
     """The events that count as views: all but self-views. Repeated views all count."""
     return default_ids(events).where(~is_self_view())
+
+
+def with_time(views: DataFrame) -> DataFrame:
+    """The views that can be placed in a window."""
+    return views.where(F.col("viewed_at").isNotNull())

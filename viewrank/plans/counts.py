@@ -8,6 +8,7 @@ from viewrank.functions.keys import window_key
 from viewrank.functions.times import Period
 from viewrank.operators import counts
 from viewrank.operators.sliding import sliding_counts
+from viewrank.operators.views import with_time
 from viewrank.plans import sql_parts as sql
 from viewrank.plans.workspace import archived_views
 from viewrank.schemas import WINDOW
@@ -77,7 +78,7 @@ FROM periods GROUP BY ALL
 
 def sliding_hour_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archived views per video in one-hour windows that advance by a minute."""
-    return sliding_counts(minute_counts(spark, sf_dir))
+    return sliding_counts(counts.as_counts(with_time(archived_views(spark, sf_dir))))
 
 
 SLIDING_HOUR_COUNTS_SQL = f"WITH {sql.SLIDING_COUNTS} SELECT * FROM sliding_counts"

@@ -9,7 +9,8 @@ from viewrank.operators.audits import key_mismatches, request_funnel
 from viewrank.operators.checks import refused
 from viewrank.operators.records import check_records, check_requests, decode_views
 from viewrank.plans.workspace import Workspace
-from viewrank.sources.inputs import read_files, read_input
+from viewrank.sources.inputs import read_input
+from viewrank.sources.parquet import read_files
 from viewrank.streaming.intake import filter_self_views, ingest_requests
 from viewrank.streaming.runner import finish
 

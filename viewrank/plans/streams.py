@@ -11,7 +11,7 @@ from viewrank.operators.audits import arrival_delays
 from viewrank.plans import sql_parts as sql
 from viewrank.plans.workspace import Workspace, archived_views
 from viewrank.sources import layouts
-from viewrank.sources.inputs import read_files
+from viewrank.sources.parquet import read_files
 from viewrank.sources.tables import read_table
 from viewrank.streaming import counters, lateness, leaderboards, system
 from viewrank.streaming.runner import finish

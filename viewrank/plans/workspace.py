@@ -5,8 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.operators.views import counted_views
-from viewrank.sources.inputs import input_location, read_files, read_input
+from viewrank.sources.inputs import input_location, read_input
 from viewrank.sources.layouts import Layout
+from viewrank.sources.parquet import read_files
 from viewrank.sources.scratch import scratch_folder
 from viewrank.sources.tables import open_table
 from viewrank.streaming.replay import replay_by_day

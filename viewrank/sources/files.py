@@ -34,6 +34,11 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def split_values(self, folder: str, column: str) -> list[str]:
+        """The sorted values for which a folder that is split by ``column`` has a subfolder."""
+        names = (name.partition("=") for name in self.names(folder))
+        return [value for prefix, _, value in names if prefix == column]
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents unless it is there."""
         if not self.exists(folder):

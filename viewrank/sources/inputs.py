@@ -1,8 +1,9 @@
-"""Parquet inputs, read in one go or as a stream."""
+"""The named inputs of the ready-made queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank import schemas
+from viewrank.sources.parquet import read_files
 
 INPUT_SCHEMAS = {
     "board_entries": schemas.BOARD_ENTRIES,
@@ -28,18 +29,3 @@ def input_location(folder: str, name: str) -> str:
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The input called ``name`` from a folder of inputs."""
     return read_files(spark, input_location(folder, name), INPUT_SCHEMAS[name])
-
-
-def read_files(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """A Parquet file, or all Parquet files below a folder."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(location)
-
-
-def stream_files(
-    spark: SparkSession, location: str, schema: str, max_files: int | None = None
-) -> DataFrame:
-    """:func:`read_files` as a stream, oldest files first and at most ``max_files`` in a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(location)

@@ -5,18 +5,21 @@ transaction, which also notes the change, so a failed batch leaves no trace and
 recognised. The statements are standard SQL that PostgreSQL and Derby both take.
 """
 
+import math
 import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from itertools import pairwise
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.sources.changes import Change
 from viewrank.sources.layouts import Layout
 
 _CHANGES_TABLE = "viewrank_changes"
-_SQL_TYPES = {"string": "VARCHAR(32000)", "int": "INTEGER"}
+_MIN_ROWS_PER_CONNECTION = 1000
 # Timestamps travel as UTC clock readings, so that no machine's time zone can move them.
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _TO_CLOCK = f"timestampadd(MICROSECOND, unix_micros({{0}}), {_EPOCH}) AS {{0}}"
@@ -44,11 +47,11 @@ class JdbcTable:
         return self._has_table(self._name)
 
     def read(self) -> DataFrame:
-        """The whole table, over several connections that each take some remainders of the count."""
-        share = f"MOD(ABS(COALESCE({self.layout.values[-1]}, 0)), {self._connections})"
-        predicates = [f"{share} = {number}" for number in range(self._connections)]
+        """The whole table, over several connections that each read a range of keys."""
+        if not self.exists():
+            return self._spark.createDataFrame([], self.layout.schema)
         reader = self._spark.read.option("fetchsize", 10_000).option("preferTimestampNTZ", True)
-        rows = reader.jdbc(self._url, self._name, predicates=predicates)
+        rows = reader.jdbc(self._url, self._name, predicates=self._key_ranges())
         return self.layout.conform(self._convert_times(rows, _FROM_CLOCK))
 
     def overwrite(self, rows: DataFrame, change: Change | None = None) -> None:
@@ -63,6 +66,22 @@ class JdbcTable:
         """Insert new keys and add to existing ones, unless the table has taken ``change``."""
         self._merge(increases, change, lambda stage: self._update(stage, "t.{column} + {staged}"))
 
+    def _key_ranges(self) -> list[str]:
+        """Conditions on the first key column that cut the table into about equal parts."""
+        column = self.layout.key[0]
+        in_order = f"SELECT {column} FROM {self._name} ORDER BY {column}"
+        with self._transaction() as statement:
+            size = int(_first_value(statement, f"SELECT COUNT(*) FROM {self._name}"))
+            step = max(_MIN_ROWS_PER_CONNECTION, math.ceil(size / self._connections))
+            cuts = [
+                _first_value(statement, f"{in_order} OFFSET {skipped} ROWS FETCH FIRST 1 ROW ONLY")
+                for skipped in range(step, size, step)
+            ]
+        quoted = (cut.replace("'", "''") for cut in dict.fromkeys(cuts) if cut is not None)
+        kind = _sql_type(self.layout.types[column])
+        below = ["1 = 0", *(f"{column} < CAST('{cut}' AS {kind})" for cut in quoted), "1 = 1"]
+        return [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(below)]
+
     def _update(self, stage: str, new_value: str) -> str:
         matches = f"FROM {stage} s WHERE {self._same_key}"
         assignments = ", ".join(
@@ -92,9 +111,9 @@ class JdbcTable:
                     f"WHERE NOT EXISTS (SELECT 1 FROM {self._name} t WHERE {self._same_key})"
                 )
 
-    def _note(self, statement, change: Change) -> bool:
+    def _note(self, statement: JavaObject, change: Change) -> bool:
         own = f"FROM {_CHANGES_TABLE} WHERE target = '{self._name}' AND writer = '{change.writer}'"
-        if statement.executeQuery(f"SELECT 1 {own} AND change_no >= {change.number}").next():
+        if _first_value(statement, f"SELECT 1 {own} AND change_no >= {change.number}"):
             return False
         statement.executeUpdate(f"DELETE {own}")
         entry = f"'{self._name}', '{change.writer}', {change.number}"
@@ -125,7 +144,7 @@ class JdbcTable:
 
     def _definitions(self) -> str:
         types = self.layout.types.items()
-        return ", ".join(f"{name} {_SQL_TYPES.get(kind, kind)}" for name, kind in types)
+        return ", ".join(f"{name} {_sql_type(kind)}" for name, kind in types)
 
     def _create(self, table: str, definitions: str) -> None:
         if not self._has_table(table):
@@ -143,7 +162,7 @@ class JdbcTable:
             statement.executeUpdate(sql)
 
     @contextmanager
-    def _transaction(self) -> Iterator:
+    def _transaction(self) -> Iterator[JavaObject]:
         manager = getattr(self._spark._jvm, "java.sql.DriverManager")
         with closing(manager.getConnection(self._url)) as connection:
             connection.setAutoCommit(False)
@@ -153,3 +172,12 @@ class JdbcTable:
             except BaseException:
                 connection.rollback()
                 raise
+
+
+def _sql_type(spark_type: str) -> str:
+    return "VARCHAR(32000)" if spark_type == "string" else spark_type.upper()
+
+
+def _first_value(statement: JavaObject, query: str) -> str | None:
+    with closing(statement.executeQuery(query)) as result:
+        return result.getString(1) if result.next() else None

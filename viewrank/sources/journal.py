@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.sources.changes import Change
 from viewrank.sources.files import Files, stage
+from viewrank.sources.parquet import write_files
 
 
 class Journal:
@@ -25,6 +26,6 @@ class Journal:
         if self._files.exists(entry):
             return False
         with stage(self._spark, self._location) as folder:
-            rows.write.parquet(f"{folder}/rows")
+            write_files(rows, f"{folder}/rows")
             self._files.publish(f"{folder}/rows", entry)
         return True

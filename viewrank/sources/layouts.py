@@ -21,6 +21,11 @@ class Partitioning(StrEnum):
     HOUR = "hour"
     BOARD_KIND = "board-kind"
 
+    @property
+    def is_by_time(self) -> bool:
+        """Whether the table gains partitions as time goes on; the others have two at most."""
+        return self in (Partitioning.DAY, Partitioning.HOUR)
+
     def column(self) -> Column:
         """The name of a row's partition."""
         if self is Partitioning.DAY:

@@ -12,16 +12,19 @@ from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewrank.operators.joins import salt
 from viewrank.operators.merges import replace_by_key, sum_by_key
 from viewrank.sources.changes import Change
 from viewrank.sources.files import Files, OwnFolder, stage
-from viewrank.sources.inputs import read_files
 from viewrank.sources.layouts import Layout, Partitioning
+from viewrank.sources.parquet import read_files, write_files
 
 # How many sets of increases a partition collects before they are summed into one.
 MAX_PENDING_INCREASES = 8
 # How long readers of an older version have before a running job removes its own old folders.
 RETENTION_SECONDS = 3600
+# A merge of this many partitions or fewer is written without a shuffle.
+_FILES_PER_TASK = 8
 
 MergeRule = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 Folders = dict[str, list[str]]
@@ -93,7 +96,8 @@ class ParquetTable:
             if touched:
                 staged = read_files(self._spark, folder, self.layout.schema)
                 merged = rule(self._read(_only(version.folders, touched)), staged, self.layout.key)
-                self._commit(version, version.folders | self._write(merged), change)
+                rewritten = self._write(merged, gather=len(touched) > _FILES_PER_TASK)
+                self._commit(version, version.folders | rewritten, change)
 
     def add(self, increases: DataFrame, change: Change) -> None:
         """Add one increase per key to the table's value, unless it has already taken ``change``.
@@ -134,21 +138,21 @@ class ParquetTable:
         locations = (f"{self._data}/{folder}" for folder in folders)
         return self._spark.read.schema(self.layout.schema).parquet(*locations)
 
-    def _write(self, rows: DataFrame) -> Folders:
+    def _write(self, rows: DataFrame, gather: bool = True) -> Folders:
         folder = OwnFolder(self._spark, self._data, "write")
         self._last_used[folder] = time.monotonic()
-        names = self._write_partitions(rows, folder.location)
+        names = self._write_partitions(rows, folder.location, gather)
         return {name: [f"{folder.name}/part={name}"] for name in names}
 
-    def _write_partitions(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write_partitions(self, rows: DataFrame, folder: str, gather: bool = True) -> list[str]:
         partitioning = Partitioning(self._version.partitioning)
         placed = self.layout.conform(rows).withColumn("part", partitioning.column())
-        if partitioning is not Partitioning.WHOLE:
-            # Gathers small partitions into few files and splits large ones over many tasks.
-            placed = placed.hint("rebalance", "part")
-        placed.write.mode("append").partitionBy("part").parquet(folder)
-        written = (name.partition("=") for name in self._files.names(folder))
-        return [name for prefix, _, name in written if prefix == "part"]
+        if gather and partitioning.is_by_time:
+            # Keeps every task from writing to every partition. Spark splits large salts further.
+            salted = placed.withColumn("salt", salt(*self.layout.key))
+            placed = salted.hint("rebalance", "part", "salt").drop("salt")
+        write_files(placed, folder, split_by="part")
+        return self._files.split_values(folder, "part")
 
     def _commit(self, base: _Version, folders: Folders, change: Change | None = None) -> None:
         changes = base.changes | ({change.writer: change.number} if change else {})

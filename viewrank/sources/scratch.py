@@ -7,7 +7,9 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from viewrank.session import is_local
 from viewrank.sources.files import OwnFolder
+from viewrank.sources.parquet import write_files
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -42,7 +44,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     location = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(location)
+    write_files(rows, location)
     return spark.read.schema(rows.schema).parquet(location)
 
 
@@ -50,6 +52,6 @@ def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return tempfile.gettempdir()
     raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from viewrank import schemas
 from viewrank.sources.changes import Change
-from viewrank.sources.inputs import stream_files
 from viewrank.sources.journal import Journal
+from viewrank.sources.parquet import stream_files
 
 _KAFKA_SCHEME = "kafka://"
 

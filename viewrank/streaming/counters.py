@@ -9,13 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from viewrank.functions import times
 from viewrank.functions.times import HOUR, Period
 from viewrank.operators.checks import check, id_too_long, passed, refused
-from viewrank.operators.counts import count_all_time, count_per_period, roll_up_each
+from viewrank.operators.counts import as_counts, count_all_time, roll_up_each
 from viewrank.operators.records import read_ids, timed_views
 from viewrank.sources import layouts
 from viewrank.sources.changes import Change
 from viewrank.sources.journal import Journal
 from viewrank.sources.tables import open_table
-from viewrank.streaming.runner import CATCH_UP, Pace, cached, start
+from viewrank.streaming.runner import CATCH_UP, WHOLE_DELIVERIES, Pace, cached, start
 
 # Spark's watermark begins at 1970 and would drop older views although nothing came before them.
 # Event time is moved ahead by some 2,000 years inside the aggregation, and back after it.
@@ -78,7 +78,7 @@ def count_hourly(
     checkpoint: str,
     lateness: timedelta = HOUR,
     string_ids: bool = False,
-    pace: Pace = CATCH_UP,
+    pace: Pace = WHOLE_DELIVERIES,
 ) -> StreamingQuery:
     """Count a topic per hour and video, and upsert the counts into the hourly table.
 
@@ -100,9 +100,6 @@ def count_periods(
     table = open_table(spark, counts, layouts.PERIOD_COUNTS)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        hours = count_per_period(batch, Period.HOUR)
-        longer = roll_up_each(hours, [Period.DAY, Period.WEEK])
-        named_hours = hours.withColumn("period_name", F.lit(Period.HOUR.value))
-        table.add(longer.unionByName(named_hours), change)
+        table.add(roll_up_each(as_counts(batch), [Period.HOUR, Period.DAY, Period.WEEK]), change)
 
     return start(timed_views(pace.topic(spark, topic)), apply, checkpoint, pace)

@@ -10,13 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from viewrank import schemas
 from viewrank.functions import times
 from viewrank.functions.times import HOUR
-from viewrank.operators.views import counted_views
+from viewrank.operators.views import counted_views, with_time
 from viewrank.sources.changes import Change
-from viewrank.sources.inputs import read_files
 from viewrank.sources.journal import Journal
+from viewrank.sources.parquet import read_files
 from viewrank.streaming.counters import running_hourly_counts
 from viewrank.streaming.replay import replay_by_day
-from viewrank.streaming.runner import CATCH_UP, finish, start
+from viewrank.streaming.runner import WHOLE_DELIVERIES, finish, start
 
 CHANGE_LOG = f"delivery_day date, {schemas.WINDOW_COUNTS}"
 LATENESS_REPORT = (
@@ -46,7 +46,7 @@ def log_hourly_changes(
 
     def run(views: DataFrame, progress: str) -> StreamingQuery:
         counts = running_hourly_counts(views, lateness, delivery_day)
-        return start(counts, apply, progress, CATCH_UP, "update")
+        return start(counts, apply, progress, WHOLE_DELIVERIES, "update")
 
     _replay_archive(spark, archive, checkpoint, before, run)
 
@@ -82,7 +82,7 @@ def report_late_views(
         journal.append(figures.drop("views"), change)
 
     def run(views: DataFrame, progress: str) -> StreamingQuery:
-        return start(views, apply, progress, CATCH_UP)
+        return start(views, apply, progress, WHOLE_DELIVERIES)
 
     _replay_archive(spark, archive, checkpoint, before, run)
 
@@ -97,8 +97,8 @@ def _replay_archive(
     inbox = f"{checkpoint}/deliveries"
 
     def consume() -> None:
-        views = counted_views(CATCH_UP.files(spark, inbox, schemas.VIEW_EVENTS))
-        finish(run(views.where(F.col("viewed_at").isNotNull()), f"{checkpoint}/progress"))
+        views = counted_views(WHOLE_DELIVERIES.files(spark, inbox, schemas.VIEW_EVENTS))
+        finish(run(with_time(views), f"{checkpoint}/progress"))
 
     events = read_files(spark, archive, schemas.VIEW_EVENTS)
     replay_by_day(events, "arrived_at", inbox, consume, before)

@@ -14,6 +14,7 @@ from viewrank.functions import times
 from viewrank.functions.times import Period
 from viewrank.operators.checks import passed
 from viewrank.operators.counts import count_all_time, count_per_period
+from viewrank.operators.joins import join_hot_groups
 from viewrank.operators.leaders import all_time_leaders, window_leaders
 from viewrank.operators.merges import keep_latest_epoch, latest_updates
 from viewrank.operators.ordering import require_k
@@ -53,7 +54,8 @@ def track_window_leaders(
     def apply(batch: DataFrame, _: Change) -> None:
         counts.upsert(latest_updates(batch), rule=keep_latest_epoch)
         changed = materialize(batch.select(*schemas.WINDOW).distinct(), "windows")
-        rivals = counts.read_near(changed).join(changed, list(schemas.WINDOW), "left_semi")
+        nearby = counts.read_near(changed)
+        rivals = join_hot_groups(nearby, changed, schemas.WINDOW, changed.count())
         # No window ever loses a video, so every old place is overwritten by a new one.
         boards.upsert(window_leaders(rivals, k))
 
@@ -115,7 +117,7 @@ def track_sliding_leaders(
         changed = materialize(windows_holding(increases), "windows")
         last_minute = times.shift("start_time", times.HOUR - times.MINUTE)
         ends = changed.select(F.explode(F.array("start_time", last_minute)).alias("start_time"))
-        boards.upsert(sliding_leaders(counts.read_near(ends), k, windows=changed))
+        boards.upsert(sliding_leaders(counts.read_near(ends), k, only=changed))
 
     return start(timed_views(pace.topic(spark, topic)), apply, checkpoint, pace)
 

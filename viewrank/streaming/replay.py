@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from viewrank.functions.times import utc_date
 from viewrank.sources.files import Files, stage
+from viewrank.sources.parquet import write_files
 
-_PREFIX = "delivery_day="
+_DAY = "delivery_day"
 
 
 def replay_by_day(
@@ -31,23 +32,18 @@ def replay_by_day(
     spark = rows.sparkSession
     files = Files(spark, inbox)
     files.make_folder(inbox)
-    waiting = rows.withColumn("delivery_day", utc_date(arrival))
+    waiting = rows.withColumn(_DAY, utc_date(arrival))
     if before is not None:
-        waiting = waiting.where(F.col("delivery_day") < before)
+        waiting = waiting.where(F.col(_DAY) < before)
 
-    delivered = _days_in(files, inbox)
+    delivered = files.split_values(inbox, _DAY)
     if delivered:
         # The last replay may have stopped between a delivery and its consumption.
         consume()
-        waiting = waiting.where(F.col("delivery_day") > date.fromisoformat(delivered[-1]))
+        waiting = waiting.where(F.col(_DAY) > date.fromisoformat(delivered[-1]))
 
     with stage(spark, inbox) as folder:
-        by_day = waiting.hint("rebalance", "delivery_day").write.partitionBy("delivery_day")
-        by_day.mode("append").parquet(folder)
-        for day in _days_in(files, folder):
-            files.publish(f"{folder}/{_PREFIX}{day}", f"{inbox}/{_PREFIX}{day}")
+        write_files(waiting, folder, split_by=_DAY)
+        for day in files.split_values(folder, _DAY):
+            files.publish(f"{folder}/{_DAY}={day}", f"{inbox}/{_DAY}={day}")
             consume()
-
-
-def _days_in(files: Files, folder: str) -> list[str]:
-    return [name.removeprefix(_PREFIX) for name in files.names(folder) if name.startswith(_PREFIX)]

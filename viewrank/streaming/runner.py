@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from viewrank.session import overridden
 from viewrank.sources.changes import Change
 from viewrank.sources.files import Files
-from viewrank.sources.inputs import stream_files
+from viewrank.sources.parquet import stream_files
 from viewrank.sources.scratch import scratch_scope
 from viewrank.sources.topics import stream_topic
 
@@ -40,7 +40,7 @@ class Pace:
     """
 
     every: str | None = None
-    max_files: int | None = None
+    max_files: int | None = 10_000
     max_records: int | None = None
 
     def topic(self, spark: SparkSession, location: str) -> DataFrame:
@@ -53,6 +53,8 @@ class Pace:
 
 
 CATCH_UP = Pace()
+# The files of one delivery are in no order, so cutting it into batches could make views late.
+WHOLE_DELIVERIES = Pace(max_files=None)
 
 
 def start(

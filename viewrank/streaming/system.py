@@ -6,6 +6,8 @@
 Every stream has its own checkpoint, so any one of them can also be stopped and run by itself.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from viewrank.sources import layouts
 from viewrank.sources.tables import read_table
 from viewrank.streaming.counters import count_hourly, count_totals
 from viewrank.streaming.intake import filter_self_views, ingest_requests
-from viewrank.streaming.runner import CATCH_UP, Pace, finish
+from viewrank.streaming.runner import CATCH_UP, WHOLE_DELIVERIES, Pace, finish
 
 
 class Stores:
@@ -63,8 +65,7 @@ def filter_and_count(
         hourly=stores.hourly,
         checkpoint=f"{checkpoint}/hourly",
         string_ids=True,
-        # The files of one filtered batch are in no order, so splitting it would make views late.
-        pace=Pace(pace.every),
+        pace=replace(WHOLE_DELIVERIES, every=pace.every),
     )
     finish(relay, totals, hourly)
 
