@@ -68,6 +68,25 @@ def test_the_sketch_takes_its_size_from_the_options(spark, command, at):
     assert_rows(spark.read.parquet(at("result")), [(1, "b", 7)])
 
 
+def test_own_sql_sees_the_stored_tables(spark, command, at):
+    hour = (time("05:00"), time("06:00"), "clip", 3)
+    command(
+        "query-counts",
+        sql="SELECT views_count - view_count AS older FROM hourly_views NATURAL JOIN videos",
+        hourly=deliver(at("hourly"), [hour], schemas.WINDOW_COUNTS),
+        totals=deliver(at("totals"), [("clip", 40)], schemas.TOTALS),
+        save=at("result"),
+    )
+    assert_rows(spark.read.parquet(at("result")), [(37,)])
+
+
+def test_a_ready_made_query_is_run_by_name(spark, command, at, empty_tables):
+    command("run-query", name="totals_extremes", inputs=empty_tables, save=at("result"))
+    assert_rows(spark.read.parquet(at("result")), [(0, None, None, None, None)])
+    with pytest.raises(ValueError, match="unknown query"):
+        command("run-query", name="nonsense", inputs=empty_tables)
+
+
 def test_a_kafka_location_is_read_from_its_earliest_record():
     assert KafkaTopic.at("kafka://one:9092,two:9092/views").source_options(500) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",

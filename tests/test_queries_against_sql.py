@@ -1,21 +1,18 @@
 """Every query that has a DuckDB statement beside it gives that statement's rows."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
 from tests.helpers import assert_rows, run_sql
-from viewrank import plans
+from viewrank.plans.catalog import all_queries
 
 
 def stated_queries():
-    for found in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{found.name}")
-        for name, statement in vars(module).items():
-            if name.endswith("_SQL"):
-                query = name.removesuffix("_SQL").lower()
-                yield pytest.param(getattr(module, query), statement, id=query)
+    for name, query in all_queries().items():
+        statement = getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None)
+        if statement:
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.mark.parametrize(("query", "statement"), list(stated_queries()))

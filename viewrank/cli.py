@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewrank.jobs import archive, boards, hourly, rankings, sketches, totals, upkeep
+from viewrank.plans import catalog
 from viewrank.session import build_session
 from viewrank.streaming import counters, intake, lateness, leaderboards, system
 from viewrank.streaming.runner import finish
@@ -34,6 +35,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     rankings.top_videos,
     rankings.rank_hourly,
     rankings.answer_call_log,
+    rankings.query_counts,
     boards.refresh_boards,
     boards.load_boards,
     boards.read_boards,
@@ -49,6 +51,7 @@ JOBS: tuple[Callable[..., Any], ...] = (
     upkeep.load_table,
     upkeep.show_table,
     upkeep.list_leftovers,
+    catalog.run_query,
 )
 
 _PREVIEW_ROWS = 100

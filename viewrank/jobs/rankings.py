@@ -25,6 +25,17 @@ def rank_hourly(spark: SparkSession, *, hourly: str, k: int = 3) -> DataFrame:
     return leaders.select("video_id", *schemas.WINDOW, "view_count")
 
 
+def query_counts(
+    spark: SparkSession, *, sql: str, hourly: str | None = None, totals: str | None = None
+) -> DataFrame:
+    """Run your own Spark SQL on the stored tables, which it sees as hourly_views and videos."""
+    if hourly:
+        read_table(spark, hourly, layouts.WINDOW_COUNTS).createOrReplaceTempView("hourly_views")
+    if totals:
+        read_table(spark, totals, layouts.TOTALS).createOrReplaceTempView("videos")
+    return spark.sql(sql)
+
+
 def top_videos(
     spark: SparkSession,
     *,

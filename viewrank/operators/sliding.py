@@ -92,9 +92,11 @@ def contending_counts(
     placed = counts.withColumn("half", times.slot_of("start_time", sliding.half))
     halves = placed.groupBy(*by_half).agg(F.sum("view_count").alias("view_count"))
 
-    bars = _core_bars(halves, depths, sliding)
-    lowest = bars.select(_around(half, 1), "bar").groupBy("half").agg(F.min("bar").alias("bar"))
-    barred = join_hot_groups(halves, lowest, ["half"], rows_at_most=None)
+    if isinstance(depths, int):
+        bars = _bars_at_depth(halves, depths)
+    else:
+        bars = _bars_at_depths(halves, depths, sliding)
+    barred = join_hot_groups(halves, bars, ["half"], rows_at_most=None)
     strong = barred.where(3 * F.col("view_count") >= F.col("bar"))
     contenders = materialize(strong.select(_around(half, 2), "video_id").distinct(), "contenders")
 
@@ -103,17 +105,23 @@ def contending_counts(
     return _slide(steps, sliding)
 
 
-def _core_bars(halves: DataFrame, depths: int | DataFrame, sliding: Sliding) -> DataFrame:
-    """For the core of each wanted window, its count at the wanted depth, or 0 if it runs out."""
-    levels = score_levels(halves, "view_count", ["half"])
-    if isinstance(depths, int):
-        cores = levels.select(_around(F.col("half"), 1), F.lit(depths).alias("depth")).distinct()
-    else:
-        core = (times.slot_of("start_time", sliding.half) + 1).alias("half")
-        cores = depths.groupBy(core).agg(F.max("depth").alias("depth"))
+def _bars_at_depth(halves: DataFrame, depth: int) -> DataFrame:
+    """For each half, the lowest count at ``depth`` in it or next to it; 0 if videos run out."""
+    heads = first_k(halves.drop("video_id"), depth, [F.desc("view_count")], ["half"])
+    nearby = heads.select(_around(F.col("half"), 1), "view_count").groupBy("half")
+    lowest = F.when(F.count("*") == 3 * depth, F.min("view_count")).otherwise(0)
+    return nearby.agg(lowest.alias("bar"))
+
+
+def _bars_at_depths(halves: DataFrame, depths: DataFrame, sliding: Sliding) -> DataFrame:
+    """:func:`_bars_at_depth` for the cores of the wanted windows only, each at its own depth."""
+    core = (times.slot_of("start_time", sliding.half) + 1).alias("half")
+    cores = depths.groupBy(core).agg(F.max("depth").alias("depth"))
+    levels = join_groups(cores, score_levels(halves, "view_count", ["half"]), ["half"], "left")
     deep_enough = F.when(F.col("last_place") >= F.col("depth"), F.col("view_count")).otherwise(0)
-    with_levels = join_groups(cores, levels, ["half"], "left")
-    return with_levels.groupBy("half").agg(F.max(deep_enough).alias("bar"))
+    bars = levels.groupBy("half").agg(F.max(deep_enough).alias("bar"))
+    nearby = bars.select(_around(F.col("half"), 1), "bar").groupBy("half")
+    return nearby.agg(F.min("bar").alias("bar"))
 
 
 def _around(half: Column, reach: int) -> Column:
