@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
@@ -87,6 +88,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job to its end. Without ``--save``, the first rows of its result are printed."""
     options = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("viewrank").setLevel(logging.INFO)
     arguments = {parameter.name: _value(parameter, options) for parameter in _keywords(options.job)}
     result = options.job(spark or build_session(f"viewrank {options.job.__name__}"), **arguments)
     if isinstance(result, StreamingQuery):

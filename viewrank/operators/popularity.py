@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.operators.ranking import score_levels
-from viewrank.session import shuffle_partitions
+from viewrank.session import fixed_tasks
 
 _PLACES_PER_PIECE = 10_000
 
@@ -22,7 +22,7 @@ def fit_power_law(counts: DataFrame, per: Sequence[str]) -> DataFrame:
     levels = score_levels(counts, "view_count", per)
     pieces = levels.withColumn(
         "first_place", F.explode(F.sequence(first, last, F.lit(_PLACES_PER_PIECE)))
-    ).repartition(shuffle_partitions(counts.sparkSession), *per, "first_place")
+    ).repartition(fixed_tasks(counts.sparkSession), *per, "first_place")
     places = pieces.withColumn(
         "place", F.explode(F.sequence(first, F.least(last, first + _PLACES_PER_PIECE - 1)))
     )

@@ -18,7 +18,7 @@ from viewrank.operators.joins import join_groups, join_hot_groups
 from viewrank.operators.ordering import first_k, require_k
 from viewrank.operators.ranking import larger_id_first, score_levels
 from viewrank.schemas import WINDOW
-from viewrank.session import shuffle_partitions
+from viewrank.session import fixed_tasks
 from viewrank.sources.scratch import materialize
 
 
@@ -141,7 +141,7 @@ def _slide(steps: DataFrame, sliding: Sliding) -> DataFrame:
     changes per step at most, however many views it has.
     """
     # A stated number of tasks keeps Spark from merging small inputs that are about to multiply.
-    by_video = steps.repartition(shuffle_partitions(steps.sparkSession), "video_id")
+    by_video = steps.repartition(fixed_tasks(steps.sparkSession), "video_id")
     step, views = F.col("step"), F.col("view_count")
     enters = F.struct((step - sliding.steps + 1).alias("first"), views.alias("change"))
     leaves = F.struct((step + 1).alias("first"), (-views).alias("change"))

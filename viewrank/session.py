@@ -54,6 +54,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fixed_tasks(spark: SparkSession) -> int:
+    """The number of tasks for work that Spark cannot size by its input, such as streaming state.
+
+    A cluster is taken at its word. One machine gains nothing from many more tasks than cores.
+    """
+    if is_local(spark):
+        return min(shuffle_partitions(spark), 2 * spark.sparkContext.defaultParallelism)
+    return shuffle_partitions(spark)
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings inside the block and put the earlier ones back afterwards."""

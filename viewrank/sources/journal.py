@@ -1,11 +1,15 @@
 """Append-only folders of Parquet: quarantines, audit logs, change logs and folder topics."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.sources.changes import Change
 from viewrank.sources.files import Files, stage
 from viewrank.sources.parquet import write_files
 
+logger = logging.getLogger(__name__)
+
 
 class Journal:
     """A folder with one subfolder per change. Read it with ``read_files`` or ``stream_files``."""
@@ -24,6 +28,7 @@ class Journal:
         """
         entry = f"{self._location}/change-{change.writer}-{change.number:010d}"
         if self._files.exists(entry):
+            logger.info("%s already holds %s", self._location, change)
             return False
         with stage(self._spark, self._location) as folder:
             write_files(rows, f"{folder}/rows")

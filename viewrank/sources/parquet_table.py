@@ -6,6 +6,7 @@ table or the new one, and a replayed change is recognised. A table has one write
 """
 
 import json
+import logging
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -19,6 +20,8 @@ from viewrank.sources.files import Files, OwnFolder, stage
 from viewrank.sources.layouts import Layout, Partitioning
 from viewrank.sources.parquet import read_files, write_files
 
+logger = logging.getLogger(__name__)
+
 # How many sets of increases a partition collects before they are summed into one.
 MAX_PENDING_INCREASES = 8
 # How long readers of an older version have before a running job removes its own old folders.
@@ -37,9 +40,6 @@ class _Version:
     folders: Folders = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
 
-    def has(self, change: Change | None) -> bool:
-        return change is not None and self.changes.get(change.writer, -1) >= change.number
-
     def writes(self) -> set[str]:
         return {folder.split("/")[0] for listed in self.folders.values() for folder in listed}
 
@@ -75,7 +75,7 @@ class ParquetTable:
     def overwrite(self, rows: DataFrame, change: Change | None = None) -> None:
         """Replace the whole table, unless it has already taken ``change``."""
         version = self._writable()
-        if not version.has(change):
+        if not self._has_taken(change):
             self._commit(version, self._write(rows), change)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
@@ -89,7 +89,7 @@ class ParquetTable:
     ) -> None:
         """Stage one row per key, merge the stage into the partitions it touches, and clear it."""
         version = self._writable()
-        if version.has(change):
+        if self._has_taken(change):
             return
         with stage(self._spark, self._location) as folder:
             touched = self._write_partitions(rows, folder)
@@ -106,7 +106,7 @@ class ParquetTable:
         rewrite a large table. A partition that has collected too many is summed for good.
         """
         version = self._writable()
-        if version.has(change):
+        if self._has_taken(change):
             return
         folders = dict(version.folders)
         for name, written in self._write(increases).items():
@@ -159,8 +159,17 @@ class ParquetTable:
         version = replace(base, number=base.number + 1, folders=folders, changes=changes)
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
         self._version = version
+        logger.info("%s is now at version %d", self._location, version.number)
+        self._remove_own_unused(in_use=base.writes() | version.writes())
+
+    def _has_taken(self, change: Change | None) -> bool:
+        taken = change is not None and self._version.changes.get(change.writer, -1) >= change.number
+        if taken:
+            logger.info("%s has already taken %s", self._location, change)
+        return taken
 
-        now, in_use = time.monotonic(), base.writes() | version.writes()
+    def _remove_own_unused(self, in_use: set[str]) -> None:
+        now = time.monotonic()
         for folder, last_used in list(self._last_used.items()):
             if folder.name in in_use:
                 self._last_used[folder] = now
@@ -169,6 +178,7 @@ class ParquetTable:
                 del self._last_used[folder]
 
     def _latest(self) -> _Version:
+        # Versions are numbered without gaps, so the last is found without listing them all.
         number, stride = self._version.number, 1
         while stride:
             found = self._files.exists(self._version_file(number + stride))

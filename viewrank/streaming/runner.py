@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewrank.session import overridden
+from viewrank.session import fixed_tasks, overridden
 from viewrank.sources.changes import Change
 from viewrank.sources.files import Files
 from viewrank.sources.parquet import stream_files
@@ -80,6 +80,8 @@ def start(
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     sink = stream.writeStream.outputMode(output_mode).foreachBatch(apply_batch).trigger(**trigger)
     settings = _STREAM_SETTINGS | (_MOUNTED_CHECKPOINT_SETTINGS if files.is_mounted else {})
+    if output_mode == "update":
+        settings["spark.sql.shuffle.partitions"] = str(fixed_tasks(spark))
     # A query copies the session's settings when it starts.
     with overridden(spark, settings):
         return sink.option("checkpointLocation", checkpoint).start()

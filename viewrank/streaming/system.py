@@ -3,7 +3,8 @@
     requests -> ingest -> view topic -> filter -> filtered topic -+-> totals
                                                                   +-> hourly counts -> boards
 
-Every stream has its own checkpoint, so any one of them can also be stopped and run by itself.
+Every stream has its own checkpoint, so any one of them can also be stopped and run by itself. The
+hourly counter then needs ``string_ids``, with which both counters name videos alike.
 """
 
 from dataclasses import replace
