@@ -11,6 +11,7 @@ from tests.by_hand import DAY, HOUR, WEEK
 from tests.helpers import assert_rows, deliver, frame, rows_of, run_sql, time
 from tests.stops import run_with_stops
 from viewrank import schemas
+from viewrank.operators.heavy_items import heaviest
 from viewrank.operators.sketch import Shape, Sketch, countable
 from viewrank.plans import streams
 from viewrank.sources import layouts
@@ -156,7 +157,7 @@ def test_streamed_sketch_equals_the_batch_sketch_and_keeps_its_shape(spark, at,
     streamed = Sketch.from_stored(read_table(spark, at("sketch"), layouts.SKETCH))
     assert_rows(streamed.cells, rows_of(whole.cells))
     listed = read_table(spark, at("leaders"), layouts.TOP_ITEMS)
-    assert_rows(listed, rows_of(whole.top_items(rows, 10)))
+    assert_rows(listed, rows_of(heaviest(whole, rows, 10)))
 
     with pytest.raises(StreamingQueryException, match="different parameters"):
         job, other = leaderboards.track_top_items, Shape(width=64)

@@ -7,6 +7,7 @@ from viewrank.functions import times
 from viewrank.functions.hashing import Hashing
 from viewrank.functions.times import Period
 from viewrank.operators.counts import count_per_period
+from viewrank.operators.heavy_items import heaviest
 from viewrank.operators.ordering import require_k
 from viewrank.operators.sketch import Shape, Sketch, countable
 from viewrank.operators.views import counted_views
@@ -20,7 +21,7 @@ def top_items(spark: SparkSession, *, items: str, k: int = 10, shape: Shape = Sh
     """Find the k heaviest of weighted items with a count-min sketch of fixed size."""
     require_k(k)
     adds = countable(read_files(spark, items, schemas.WEIGHTED_ITEMS))
-    return Sketch.of(adds, shape).computed().top_items(adds, k)
+    return heaviest(Sketch.of(adds, shape).computed(), adds, k)
 
 
 def store_daily_sketches(

@@ -15,9 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.functions.hashing import Hashing, item_hash
-from viewrank.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, join_groups
-from viewrank.operators.ordering import first_k, require_k
-from viewrank.operators.ranking import larger_id_first
+from viewrank.operators.joins import broadcast_if_small, join_groups
 from viewrank.sources.scratch import materialize
 
 _CELL = ("hash_row", "bucket_no")
@@ -127,41 +125,13 @@ class Sketch:
         first_row = self.cells.where(F.col("hash_row") == 0)
         return first_row.agg(F.coalesce(F.sum("counter"), F.lit(0))).scalar()
 
+    def cells_at_most(self) -> int:
+        """A bound on the number of cells. Grouped sketches have to be counted for it."""
+        return self.cells.count() if self.per else self.shape.cells
+
     def estimate(self, probes: DataFrame, item: str = "item") -> DataFrame:
         """Add the ``estimate`` of each row's item: the smallest of its counters."""
-        size = self.cells.count() if self.per else self.shape.cells
-        return look_up(probes, self.shape.buckets(item), self.cells, self.per, cells_at_most=size)
-
-    def top_items(self, candidates: DataFrame, k: int, item: str = "item") -> DataFrame:
-        """The ``k`` distinct candidates with the largest estimates; ties go to the larger item.
-
-        A sketch cannot list its items, hence the candidates, which may repeat. Only those whose
-        counters are all in the fullest quarter are shuffled, which few light items manage. If that
-        leaves fewer than ``k``, all candidates are ranked instead, so the answer is the same.
-        """
-        require_k(k)
-        self._require_ungrouped()
-        estimated = self._estimate_candidates(candidates, item)
-        bar = self.cells.agg(F.percentile_approx("counter", 0.75)).scalar()
-        order = larger_id_first("estimate", item)
-        heavy = estimated.where(F.col("estimate") >= bar)
-        leaders = materialize(first_k(heavy.distinct(), k, order), "top-items")
-        if leaders.count() < k:
-            leaders = first_k(estimated.distinct(), k, order)
-        return leaders.select("place", item, "estimate")
-
-    def heavy_hitters(self, candidates: DataFrame, one_in: int, item: str = "item") -> DataFrame:
-        """The distinct candidates estimated at ``1 / one_in`` of the ``total`` weight or more."""
-        estimated = self._estimate_candidates(candidates, item)
-        shares = estimated.withColumn("total", self.total())
-        return shares.where(F.col("estimate") * one_in >= F.col("total")).distinct()
-
-    def _estimate_candidates(self, candidates: DataFrame, item: str) -> DataFrame:
-        items = candidates.select(item).dropna()
-        if self.shape.cells > MAX_BROADCAST_ROWS:
-            # The look-up will shuffle, and all repeats of an item would meet in one task.
-            items = items.distinct()
-        return self.estimate(items, item)
+        return look_up(probes, self.shape.buckets(item), self.cells, self.per, self.cells_at_most())
 
     def _require_ungrouped(self) -> None:
         if self.per:
@@ -174,14 +144,6 @@ def countable(adds: DataFrame) -> DataFrame:
     return weighted.where(F.col("item").isNotNull() & (F.col("weight") >= 0))
 
 
-def estimated_window_leaders(counts: DataFrame, shape: Shape, k: int) -> DataFrame:
-    """The first ``k`` videos of each ``start_time`` as a sketch of that window alone sees them."""
-    sketches = Sketch.of(counts, shape, "video_id", "view_count", per=["start_time"])
-    estimated = sketches.computed().estimate(counts, "video_id")
-    leaders = first_k(estimated, k, larger_id_first("estimate"), ["start_time"])
-    return leaders.select("start_time", "place", "video_id", "estimate")
-
-
 def fill_cells(rows: DataFrame, buckets: Sequence[Column], per: Sequence[str]) -> DataFrame:
     """Sum each row's ``weight`` into its bucket in every row of its group's sketch."""
     placed = rows.select(*per, F.posexplode(F.array(*buckets)).alias(*_CELL), "weight")
@@ -194,11 +156,13 @@ def look_up(
     cells: DataFrame,
     per: Sequence[str],
     cells_at_most: int,
+    how: str = "left",
 ) -> DataFrame:
     """Add as ``estimate`` the smallest counter among each probe's buckets.
 
     There is one join per sketch row, which spares regrouping the probes afterwards. All use the
-    same numbered cells, so a broadcast is sent once.
+    same numbered cells, so a broadcast is sent once. An absent cell counts as 0, unless ``how`` is
+    ``inner``, which drops the probe.
     """
     depth = len(buckets)
     number = (F.col("bucket_no") * depth + F.col("hash_row")).alias("_cell")
@@ -208,7 +172,7 @@ def look_up(
 
     def read_row(found: DataFrame, hash_row: int) -> DataFrame:
         placed = found.withColumn("_cell", buckets[hash_row] * depth + hash_row)
-        read = join_groups(placed, numbered, per, "left", also_on=["_cell"])
+        read = join_groups(placed, numbered, per, how, also_on=["_cell"])
         return read.select(*probes.columns, smallest.alias("estimate"))
 
     return reduce(read_row, range(depth), probes.withColumn("estimate", F.lit(None).cast("bigint")))

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.functions.hashing import Hashing
-from viewrank.functions.times import Period
+from viewrank.functions.times import HOUR, floor_time
 from viewrank.jobs.sketches import store_daily_sketches, top_items, weekly_sketches
-from viewrank.operators.counts import count_per_period
+from viewrank.operators.heavy_items import heaviest_per_group, heavy_hitters
 from viewrank.operators.membership import SeenFilter
-from viewrank.operators.sketch import Shape, Sketch, countable, estimated_window_leaders
+from viewrank.operators.sketch import Shape, Sketch, countable
 from viewrank.operators.sketch_sizing import width_trials
+from viewrank.operators.views import with_time
 from viewrank.plans import sql_parts as sql
 from viewrank.plans.workspace import Workspace, archived_views
 from viewrank.sources.inputs import input_location, read_input
@@ -47,13 +48,16 @@ def sketch_heavy_hitters(spark: SparkSession, sf_dir: str, one_in: int = 200) ->
     """Every video that may hold half a percent of all views or more. None that does is missed."""
     views = archived_views(spark, sf_dir)
     sketch = Sketch.of(views, Shape(), "video_id", weight=None).computed()
-    return sketch.heavy_hitters(views, one_in, "video_id").withColumnRenamed("total", "total_views")
+    hitters = heavy_hitters(sketch, views, one_in, "video_id")
+    return hitters.withColumnRenamed("total", "total_views")
 
 
 def sketch_leaders_per_hour(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     """Approximate hourly leaderboards, from one sketch per hour."""
-    hourly = count_per_period(archived_views(spark, sf_dir), Period.HOUR)
-    return estimated_window_leaders(hourly, Shape(), k)
+    timed = with_time(archived_views(spark, sf_dir))
+    views = timed.withColumn("start_time", floor_time("viewed_at", HOUR))
+    hourly = Sketch.of(views, Shape(), "video_id", weight=None, per=["start_time"]).computed()
+    return heaviest_per_group(hourly, views, k, "video_id")
 
 
 def merge_daily_sketches(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from viewrank.functions import times
 from viewrank.functions.times import Period
 from viewrank.operators.checks import passed
 from viewrank.operators.counts import count_all_time, count_per_period
+from viewrank.operators.heavy_items import heaviest
 from viewrank.operators.joins import join_hot_groups
 from viewrank.operators.leaders import all_time_leaders, window_leaders
 from viewrank.operators.merges import keep_latest_epoch, latest_updates
@@ -146,7 +147,7 @@ def track_top_items(
         extended = Sketch.from_stored(cells.read(), shape).merge(Sketch.of(batch, shape))
         cells.overwrite(extended.to_stored(), change)
         candidates = batch.select("item").union(board.read().select("item"))
-        board.overwrite(Sketch(cells.read(), shape).top_items(candidates, k))
+        board.overwrite(heaviest(Sketch(cells.read(), shape), candidates, k))
 
     incoming = pace.files(spark, items, schemas.WEIGHTED_ITEMS)
     return start(countable(incoming), apply, checkpoint, pace)
