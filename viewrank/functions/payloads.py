@@ -2,6 +2,9 @@
 
 ``from_json`` cannot tell the number ``7`` from the string ``"7"``. A variant keeps each member's
 type, and its parser refuses single quotes, trailing commas and other lenient spellings.
+
+Parsing is the main cost of every stream, and most payloads don't need it: they are *plain*, with
+just the usual members in the usual order and nothing escaped, so they can be cut at their quotes.
 """
 
 from pyspark.sql import Column, SparkSession
@@ -12,12 +15,30 @@ from viewrank.schemas import ID_COLUMNS
 _WHITE_SPACE = " \t\r\n"
 _TIME_FORMAT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
+_MEMBERS = (*ID_COLUMNS, "timestamp")
+# Printable ASCII but for the quote and the backslash. Listing them is faster to match than ranges.
+_UNESCAPED = "".join(rf"\x{code:02x}" for code in range(0x20, 0x7F) if chr(code) not in '"\\')
+*_PLAIN_IDS, _PLAIN_TIME = (f'"{name}":"[{_UNESCAPED}]*"' for name in _MEMBERS)
+_PLAIN_VIEW = rf"\A\{{{','.join(_PLAIN_IDS)}(?:,{_PLAIN_TIME})?\}}\z"
+
 
 def allow_repeated_members(spark: SparkSession) -> None:
     """Let the last of repeated members count. Spark offers this only as a session setting."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def is_plain(text: Column) -> Column:
+    """Whether a payload is plain, and therefore a valid JSON object. Never null."""
+    return text.isNotNull() & text.rlike(_PLAIN_VIEW)
+
+
+def plain_member(text: Column, name: str) -> Column:
+    """A member of a plain payload, or null if it is absent."""
+    closing_quote = 4 * (_MEMBERS.index(name) + 1)
+    member = F.substring_index(F.substring_index(text, '"', closing_quote), '"', -1)
+    return member if name in ID_COLUMNS else F.when(text.contains(f'"{name}":'), member)
+
+
 def opens_with(text: Column, token: str) -> Column:
     """Whether ``token`` is the first thing in the text after JSON white space."""
     return F.ltrim(text, F.lit(_WHITE_SPACE)).startswith(token)
@@ -69,11 +90,10 @@ def integer_member(document: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
 
 
-def member_text(document: Column, payload: Column, name: str) -> Column:
-    """A top-level string member as it is, or the JSON text of a member of another type."""
-    # A variant sorts the members of nested objects, so their text is taken from the payload.
-    as_written = F.from_json(payload.cast("string"), f"{name} string")[name]
-    return F.coalesce(string_member(document, name), F.when(has_member(document, name), as_written))
+def member_text(document: Column, text: Column, name: str) -> Column:
+    """The JSON text of a top-level member that is neither absent nor null."""
+    # A variant sorts the members of nested objects, so this goes back to the payload.
+    return F.when(has_member(document, name), F.from_json(text, f"{name} string")[name])
 
 
 def view_json() -> Column:

@@ -23,22 +23,24 @@ def check_requests(requests: DataFrame) -> DataFrame:
     ``bad_id`` (an id that is not a string) and ``bad_timestamp`` (not RFC 3339). Members may be
     absent or null, and a body of JSON null counts as an empty object.
     """
-    payloads.allow_repeated_members(requests.sparkSession)
-    body, document = F.col("body"), F.col("_document")
-    members = {name: payloads.string_member(document, name) for name in (*ID_COLUMNS, "timestamp")}
-    parsed = requests.withColumn("_document", payloads.leading_object(body)).withColumns(members)
+    body, document, time_text = F.col("body"), F.col("_document"), F.col("timestamp")
+    parsed = (
+        _marked(requests, body)
+        .withColumn("_document", _unless_plain(payloads.leading_object(body)))
+        .withColumns({name: _string(name) for name in (*ID_COLUMNS, "timestamp")})
+    )
 
     mistyped = (F.col(name).isNull() & payloads.has_member(document, name) for name in ID_COLUMNS)
-    unreadable_time = parsing.rfc3339_time(F.col("timestamp")).isNull()
+    has_time = time_text.isNotNull() | payloads.has_member(document, "timestamp")
     other_value = (
         F.when(payloads.opens_with(body, "null"), F.lit(None))
         .when(payloads.begins_with_value(body), "not_object")
         .otherwise("malformed")
     )
     reason = (
-        F.when(document.isNull(), other_value)
+        F.when(~_is_object(), other_value)
         .when(reduce(or_, mistyped), "bad_id")
-        .when(unreadable_time & payloads.has_member(document, "timestamp"), "bad_timestamp")
+        .when(has_time & parsing.rfc3339_time(time_text).isNull(), "bad_timestamp")
     )
     ids = {name: F.coalesce(name, F.lit("")) for name in ID_COLUMNS}
     return computed_once(parsed, requests.columns, {**ids, "reason": reason})
@@ -73,8 +75,7 @@ def read_ids(records: DataFrame, ids: Sequence[str] = ID_COLUMNS) -> DataFrame:
     An id that is absent, null or not a string reads as ``''``.
     """
     members = {name: _string_id(name) for name in ids}
-    readable = F.col("_document").isNotNull()
-    return computed_once(_parsed(records), records.columns, {**members, "readable": readable})
+    return computed_once(_parsed(records), records.columns, {**members, "readable": _is_object()})
 
 
 def decode_views(
@@ -85,17 +86,14 @@ def decode_views(
     An id of another type gives its JSON text, unless ``string_ids`` asks for ids as
     :func:`read_ids` has them. A time is RFC 3339, a bare UTC date or whole epoch seconds.
     """
-    document, value, time_text = F.col("_document"), F.col("msg_value"), F.col("_time_text")
-    members = {
-        name: _string_id(name) if string_ids else payloads.member_text(document, value, name)
-        for name in ids
-    }
+    document, time_text = F.col("_document"), F.col("_time_text")
+    members = {name: _string_id(name) if string_ids else _any_id(name) for name in ids}
     viewed_at = F.coalesce(
         parsing.rfc3339_time(time_text),
         parsing.utc_midnight(time_text),
         parsing.epoch_seconds_time(payloads.integer_member(document, "timestamp")),
     )
-    timed = _parsed(records).withColumn("_time_text", payloads.string_member(document, "timestamp"))
+    timed = _parsed(records).withColumn("_time_text", _string("timestamp"))
     return computed_once(timed, records.columns, {**members, "viewed_at": viewed_at})
 
 
@@ -118,12 +116,36 @@ def check_records(records: DataFrame) -> DataFrame:
     return read_ids(records).withColumn("reason", F.when(is_self_view(), reason)).drop("readable")
 
 
+def _marked(rows: DataFrame, text: Column) -> DataFrame:
+    payloads.allow_repeated_members(rows.sparkSession)
+    return rows.withColumns({"_text": text, "_plain": payloads.is_plain(text)})
+
+
 def _parsed(records: DataFrame) -> DataFrame:
-    payloads.allow_repeated_members(records.sparkSession)
     value = F.col("msg_value")
-    sealed = records.withColumn("_sealed", payloads.sealed_object(value))
-    return sealed.withColumn("_document", payloads.unseal(F.col("_sealed"), value))
+    return (
+        _marked(records, value.cast("string"))
+        .withColumn("_sealed", _unless_plain(payloads.sealed_object(value)))
+        .withColumn("_document", payloads.unseal(F.col("_sealed"), value))
+    )
+
+
+def _unless_plain(parsed: Column) -> Column:
+    return F.when(~F.col("_plain"), parsed)
+
+
+def _is_object() -> Column:
+    return F.col("_plain") | F.col("_document").isNotNull()
+
+
+def _string(name: str) -> Column:
+    cut_out = F.when(F.col("_plain"), payloads.plain_member(F.col("_text"), name))
+    return cut_out.otherwise(payloads.string_member(F.col("_document"), name))
 
 
 def _string_id(name: str) -> Column:
-    return F.coalesce(payloads.string_member(F.col("_document"), name), F.lit(""))
+    return F.coalesce(_string(name), F.lit(""))
+
+
+def _any_id(name: str) -> Column:
+    return F.coalesce(_string(name), payloads.member_text(F.col("_document"), F.col("_text"), name))
