@@ -11,10 +11,17 @@ from viewrank.sources.scratch import scratch_scope
 @pytest.fixture(scope="session")
 def spark_session(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    java_options = [
+        # Executors in containers often default to ASCII, and ids have to come through unharmed.
+        "-Dfile.encoding=US-ASCII",
+        # Queries this small are over before the optimising compiler would pay off.
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        f"-Dderby.system.home={folder}",
+    ]
     settings = {
         "spark.master": "local[4]",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # Half an hour off UTC, with a change of the clocks inside the data: no result may notice.

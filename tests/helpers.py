@@ -3,7 +3,7 @@
 import math
 import os
 from collections import Counter
-from datetime import UTC, datetime
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -49,23 +49,12 @@ def deliver(folder: str, rows, schema: str) -> str:
     return folder
 
 
-def plain(value):
-    """A value with tuples for lists and structs, and UTC clock readings for instants."""
-    if isinstance(value, dict):
-        value = list(value.values())
-    if isinstance(value, list | tuple):
-        return tuple(map(plain, value))
-    if isinstance(value, datetime) and value.tzinfo:
-        return value.astimezone(UTC).replace(tzinfo=None)
-    return value
-
-
 def rows_of(result) -> list[tuple]:
-    return [plain(row) for row in result.toArrow().to_pylist()]
+    return _tuples(result.toArrow())
 
 
 def input_rows(folder: str, name: str) -> list[tuple]:
-    return [plain(row) for row in pq.read_table(input_location(folder, name)).to_pylist()]
+    return _tuples(pq.read_table(input_location(folder, name)))
 
 
 def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
@@ -74,12 +63,12 @@ def run_sql(folder: str, statement: str) -> tuple[list[str], list[tuple]]:
         for name in INPUT_SCHEMAS:
             database.read_parquet(input_location(folder, name)).create_view(name)
         result = database.sql(statement)
-        return result.columns, [plain(row) for row in result.fetchall()]
+        return result.columns, _tuples(result.to_arrow_table())
 
 
 def assert_rows(result, expected) -> None:
     """The DataFrame has the expected rows, each as often, in any order."""
-    actual, expected = rows_of(result), [plain(row) for row in expected]
+    actual, expected = rows_of(result), list(expected)
     if not any(kind == "double" for _, kind in result.dtypes):
         unexpected = Counter(actual) - Counter(expected)
         absent = Counter(expected) - Counter(actual)
@@ -97,6 +86,24 @@ def executed_plan(result) -> str:
     return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
 
 
+def _tuples(table: pa.Table) -> list[tuple]:
+    return list(zip(*map(_values, table.columns)))
+
+
+def _values(column: pa.ChunkedArray) -> list:
+    if pa.types.is_timestamp(column.type):
+        return column.to_numpy().tolist()
+    if pa.types.is_nested(column.type):
+        return list(map(_hashable, column.to_pylist()))
+    return column.to_pylist()
+
+
+def _hashable(value):
+    if isinstance(value, dict):
+        value = list(value.values())
+    return tuple(map(_hashable, value)) if isinstance(value, list) else value
+
+
 def _exact_part(row: tuple) -> str:
     return repr([value for value in row if not isinstance(value, float)])
 

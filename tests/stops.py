@@ -1,5 +1,6 @@
 """Stopping jobs at the worst moments: just before and just after each write becomes visible."""
 
+from collections import defaultdict
 from collections.abc import Callable
 from unittest.mock import patch
 
@@ -11,15 +12,15 @@ _MESSAGE = "stopped by the test"
 def run_with_stops(job: Callable[[], object]) -> object:
     """Rerun a job until it gets through, stopping it once on either side of each publication.
 
-    A job that commits again when it is rerun would never get through, so each table or journal is
-    the cause of at most two stops.
+    A job that commits again whenever it is rerun would never get through, so this is done for the
+    first two publications of each table or journal.
     """
-    publish, stopped = Files.publish, set()
+    publish, stopped = Files.publish, defaultdict(set)
 
     def stop_once(location: str, side: str) -> None:
-        moment = (location.rpartition("/")[0], side)
-        if moment not in stopped:
-            stopped.add(moment)
+        earlier = stopped[location.rpartition("/")[0], side]
+        if location not in earlier and len(earlier) < 2:
+            earlier.add(location)
             raise RuntimeError(_MESSAGE)
 
     def unreliable(files: Files, draft: str, location: str) -> None:

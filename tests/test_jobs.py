@@ -99,21 +99,24 @@ def test_each_delivery_of_cumulative_counts_adds_only_what_is_new(spark, at, run
     assert_rows(read_table(spark, at("hourly"), WINDOW_COUNTS).select("view_count"), [(7,)])
 
 
-def test_a_refresh_leaves_no_drift_and_spares_other_boards(spark, work, run, awkward_tables):
+def test_a_refresh_leaves_no_drift_and_spares_other_boards(spark, at, work, run, awkward_tables):
     store = work.copy("board_entries", BOARDS)
     run(boards.refresh_boards, hourly=work.input("hourly_views"), boards=store)
     entries = read_table(spark, store, BOARDS)
     assert_rows(board_mismatches(entries, read_input(spark, awkward_tables, "hourly_views")), [])
 
-    run(boards.refresh_boards, hourly=work.output("no windows"), boards=store)
+    no_windows = deliver(at("no windows"), [], schemas.WINDOW_COUNTS)
+    run(boards.refresh_boards, hourly=no_windows, boards=store)
     others = [row for row in TABLES["board_entries"] if not row[0].startswith("hourly::")]
     assert_rows(read_table(spark, store, BOARDS), others)
 
 
-def test_a_refresh_refuses_k_below_one_before_it_changes_anything(spark, work):
+def test_a_refresh_refuses_bad_arguments_before_it_changes_anything(spark, work):
     store = work.copy("board_entries", BOARDS)
     with pytest.raises(ValueError, match="at least 1"):
         boards.refresh_boards(spark, hourly=work.input("hourly_views"), boards=store, k=0)
+    with pytest.raises(FileNotFoundError):
+        boards.refresh_boards(spark, hourly=work.output("mistyped"), boards=store)
     assert_rows(read_table(spark, store, BOARDS), TABLES["board_entries"])
 
 

@@ -39,10 +39,15 @@ def hours(*rows):
     return [(start, start + HOUR, video, count) for start, video, count in rows]
 
 
+def test_a_table_cannot_be_read_until_a_job_has_opened_it(spark, location):
+    with pytest.raises(FileNotFoundError, match="no table"):
+        read_table(spark, location, TOTALS)
+    open_table(spark, location, TOTALS)
+    assert_rows(read_table(spark, location, TOTALS), [])
+
+
 def test_upsert_replaces_and_inserts_and_can_be_repeated(spark, location):
     table = open_table(spark, location, TOTALS)
-    assert not table.exists()
-    assert_rows(table.read(), [])
     table.overwrite(totals(spark, a=2, b=1))
     for _ in range(2):
         table.upsert(totals(spark, a=5, c=1))

@@ -1,4 +1,4 @@
-"""Strict JSON for view payloads, on top of Spark's variant type.
+"""Strict JSON for view payloads, checked with Spark's variant type.
 
 ``from_json`` cannot tell the number ``7`` from the string ``"7"``. A variant keeps each member's
 type, and its parser refuses single quotes, trailing commas and other lenient spellings.
@@ -78,10 +78,10 @@ def has_member(document: Column, name: str) -> Column:
     return F.try_variant_get(document, f"$.{name}", "string").isNotNull()
 
 
-def string_member(document: Column, name: str) -> Column:
-    """A top-level member if it is a string, else null."""
+def has_string(document: Column, name: str) -> Column:
+    """Whether a top-level member is a string."""
     # Of all JSON types only strings convert to binary.
-    return F.try_variant_get(document, f"$.{name}", "binary").cast("string")
+    return F.try_variant_get(document, f"$.{name}", "binary").isNotNull()
 
 
 def integer_member(document: Column, name: str) -> Column:
@@ -90,10 +90,13 @@ def integer_member(document: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(member) == "BIGINT", member.try_cast("bigint"))
 
 
-def member_text(document: Column, text: Column, name: str) -> Column:
-    """The JSON text of a top-level member that is neither absent nor null."""
-    # A variant sorts the members of nested objects, so this goes back to the payload.
-    return F.when(has_member(document, name), F.from_json(text, f"{name} string")[name])
+def member_texts(text: Column) -> Column:
+    """A struct of a valid object's view members: strings unescaped, others as their JSON text.
+
+    The variant is no source for these, because it decodes strings in the JVM's default character
+    set, which on many executors is ASCII.
+    """
+    return F.from_json(text, ", ".join(f"{name} string" for name in _MEMBERS))
 
 
 def view_json() -> Column:

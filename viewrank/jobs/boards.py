@@ -16,8 +16,7 @@ from viewrank.sources import layouts
 from viewrank.sources.changes import Change
 from viewrank.sources.journal import Journal
 from viewrank.sources.parquet import read_files
-from viewrank.sources.parquet_table import ParquetTable
-from viewrank.sources.tables import read_table
+from viewrank.sources.tables import open_folder_table, read_table
 
 
 def read_boards(spark: SparkSession, *, boards: str, k: int = 3) -> DataFrame:
@@ -45,5 +44,5 @@ def load_boards(
 
 def _replace_hourly_boards(spark: SparkSession, boards: str, entries: DataFrame) -> None:
     # The hourly boards are one partition: readers see the old or the new, and no other is touched.
-    store = ParquetTable(spark, boards, layouts.BOARDS)
+    store = open_folder_table(spark, boards, layouts.BOARDS)
     store.replace_partitions(entries, emptied=[layouts.HOURLY_BOARDS])

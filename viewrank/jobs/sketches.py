@@ -13,8 +13,7 @@ from viewrank.operators.sketch import Shape, Sketch, countable
 from viewrank.operators.views import counted_views
 from viewrank.sources import layouts
 from viewrank.sources.parquet import read_files
-from viewrank.sources.parquet_table import ParquetTable
-from viewrank.sources.tables import read_table
+from viewrank.sources.tables import open_folder_table, read_table
 
 
 def top_items(spark: SparkSession, *, items: str, k: int = 10, shape: Shape = Shape()) -> DataFrame:
@@ -31,7 +30,7 @@ def store_daily_sketches(
     views = counted_views(read_files(spark, archive, schemas.VIEW_EVENTS))
     counts = count_per_period(views, Period.DAY)
     daily = Sketch.of(counts, shape, "video_id", "view_count", per=["start_time"])
-    ParquetTable(spark, sketches, layouts.DAILY_SKETCHES).replace_partitions(daily.to_stored())
+    open_folder_table(spark, sketches, layouts.DAILY_SKETCHES).replace_partitions(daily.to_stored())
 
 
 def weekly_sketches(spark: SparkSession, *, sketches: str) -> DataFrame:

@@ -24,11 +24,8 @@ def check_requests(requests: DataFrame) -> DataFrame:
     absent or null, and a body of JSON null counts as an empty object.
     """
     body, document, time_text = F.col("body"), F.col("_document"), F.col("timestamp")
-    parsed = (
-        _marked(requests, body)
-        .withColumn("_document", _unless_plain(payloads.leading_object(body)))
-        .withColumns({name: _string(name) for name in (*ID_COLUMNS, "timestamp")})
-    )
+    parsed = _with_document(_marked(requests, body), _unless_plain(payloads.leading_object(body)))
+    parsed = parsed.withColumns({name: _string(name) for name in (*ID_COLUMNS, "timestamp")})
 
     mistyped = (F.col(name).isNull() & payloads.has_member(document, name) for name in ID_COLUMNS)
     has_time = time_text.isNotNull() | payloads.has_member(document, "timestamp")
@@ -87,7 +84,7 @@ def decode_views(
     :func:`read_ids` has them. A time is RFC 3339, a bare UTC date or whole epoch seconds.
     """
     document, time_text = F.col("_document"), F.col("_time_text")
-    members = {name: _string_id(name) if string_ids else _any_id(name) for name in ids}
+    members = {name: _string_id(name) if string_ids else _member(name) for name in ids}
     viewed_at = F.coalesce(
         parsing.rfc3339_time(time_text),
         parsing.utc_midnight(time_text),
@@ -123,11 +120,14 @@ def _marked(rows: DataFrame, text: Column) -> DataFrame:
 
 def _parsed(records: DataFrame) -> DataFrame:
     value = F.col("msg_value")
-    return (
-        _marked(records, value.cast("string"))
-        .withColumn("_sealed", _unless_plain(payloads.sealed_object(value)))
-        .withColumn("_document", payloads.unseal(F.col("_sealed"), value))
-    )
+    marked = _marked(records, value.cast("string"))
+    sealed = marked.withColumn("_sealed", _unless_plain(payloads.sealed_object(value)))
+    return _with_document(sealed, payloads.unseal(F.col("_sealed"), value))
+
+
+def _with_document(rows: DataFrame, document: Column) -> DataFrame:
+    members = F.when(F.col("_document").isNotNull(), payloads.member_texts(F.col("_text")))
+    return rows.withColumn("_document", document).withColumn("_members", members)
 
 
 def _unless_plain(parsed: Column) -> Column:
@@ -138,14 +138,14 @@ def _is_object() -> Column:
     return F.col("_plain") | F.col("_document").isNotNull()
 
 
-def _string(name: str) -> Column:
+def _member(name: str) -> Column:
     cut_out = F.when(F.col("_plain"), payloads.plain_member(F.col("_text"), name))
-    return cut_out.otherwise(payloads.string_member(F.col("_document"), name))
+    return cut_out.otherwise(F.col("_members")[name])
 
 
-def _string_id(name: str) -> Column:
-    return F.coalesce(_string(name), F.lit(""))
+def _string(name: str) -> Column:
+    return F.when(F.col("_plain") | payloads.has_string(F.col("_document"), name), _member(name))
 
 
-def _any_id(name: str) -> Column:
-    return F.coalesce(_string(name), payloads.member_text(F.col("_document"), F.col("_text"), name))
+def _string_id(name: str) -> Column:
+    return F.coalesce(_string(name), F.lit(""))

@@ -27,7 +27,7 @@ _FROM_CLOCK = "CAST(concat(CAST({0} AS string), 'Z') AS timestamp) AS {0}"
 
 
 class JdbcTable:
-    """The table ``name`` of the database at ``url``, created on the first write if absent."""
+    """The table ``name`` of the database at ``url``."""
 
     def __init__(
         self, spark: SparkSession, url: str, name: str, layout: Layout, connections: int = 8
@@ -46,10 +46,12 @@ class JdbcTable:
         """Whether the database has the table."""
         return self._has_table(self._name)
 
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        self._create(self._name, f"{self._definitions()}, PRIMARY KEY ({self._key()})")
+
     def read(self) -> DataFrame:
         """The whole table, over several connections that each read a range of keys."""
-        if not self.exists():
-            return self._spark.createDataFrame([], self.layout.schema)
         reader = self._spark.read.option("fetchsize", 10_000).option("preferTimestampNTZ", True)
         rows = reader.jdbc(self._url, self._name, predicates=self._key_ranges())
         return self.layout.conform(self._convert_times(rows, _FROM_CLOCK))
@@ -94,7 +96,6 @@ class JdbcTable:
     def _merge(
         self, rows: DataFrame, change: Change | None, on_stored_rows: Callable[[str], str]
     ) -> None:
-        self._create(self._name, f"{self._definitions()}, PRIMARY KEY ({self._key()})")
         if change is not None:
             self._create(
                 _CHANGES_TABLE,

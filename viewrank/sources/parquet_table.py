@@ -45,7 +45,7 @@ class _Version:
 
 
 class ParquetTable:
-    """A table in a folder. An absent folder is an empty table; plain Parquet can only be read."""
+    """A table in a folder. Plain Parquet files can stand in for one that is only read."""
 
     def __init__(self, spark: SparkSession, location: str, layout: Layout) -> None:
         self.layout = layout
@@ -60,6 +60,11 @@ class ParquetTable:
         """Whether the table was ever written, if only with no rows."""
         return self._latest().number > 0 or self._is_plain()
 
+    def create(self) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self.exists():
+            self._commit(self._version, {})
+
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't show in the returned DataFrame."""
         if self._is_plain():

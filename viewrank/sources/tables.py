@@ -8,15 +8,35 @@ from viewrank.sources.parquet_table import ParquetTable
 
 
 def open_table(spark: SparkSession, location: str, layout: Layout) -> ParquetTable | JdbcTable:
-    """A table that can be ``read`` and changed by ``overwrite``, ``upsert`` and ``add``."""
+    """A table to ``read``, ``overwrite``, ``upsert`` or ``add`` to; created empty if absent."""
+    table = _table_at(spark, location, layout)
+    table.create()
+    return table
+
+
+def open_folder_table(spark: SparkSession, location: str, layout: Layout) -> ParquetTable:
+    """:func:`open_table` for jobs that work on partitions, which only a folder has."""
+    if location.startswith("jdbc:"):
+        raise ValueError("this table has to be a folder")
+    return open_table(spark, location, layout)
+
+
+def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
+    """The whole of a stored table, or of plain Parquet files with the same columns.
+
+    The table must exist. Taking a mistyped location for an empty table could wipe what is rebuilt
+    from it.
+    """
+    table = _table_at(spark, location, layout)
+    if not table.exists():
+        raise FileNotFoundError(f"there is no table {location.rpartition('#')[2]}")
+    return table.read()
+
+
+def _table_at(spark: SparkSession, location: str, layout: Layout) -> ParquetTable | JdbcTable:
     if location.startswith("jdbc:"):
         url, _, name = location.rpartition("#")
         if not url:
             raise ValueError("a database location must end in #<table>")
         return JdbcTable(spark, url, name, layout)
     return ParquetTable(spark, location, layout)
-
-
-def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """The whole of a stored table, or of plain Parquet files with the same columns."""
-    return open_table(spark, location, layout).read()

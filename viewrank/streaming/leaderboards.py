@@ -3,6 +3,7 @@
 Spark cannot rank a streaming aggregate, and a batch holds only the keys that changed. So each job
 first brings its stored counts up to date and then ranks again what the batch can have affected.
 The second step depends on the stored counts alone and is simply repeated after a stop.
+A list keeps its k: to change that, start with a new one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,8 @@ from viewrank.operators.sketch import Shape, Sketch, countable
 from viewrank.operators.sliding import sliding_leaders, windows_holding
 from viewrank.sources import layouts
 from viewrank.sources.changes import Change
-from viewrank.sources.parquet_table import ParquetTable
 from viewrank.sources.scratch import materialize
-from viewrank.sources.tables import open_table
+from viewrank.sources.tables import open_folder_table, open_table
 from viewrank.streaming.counters import check_video_ids
 from viewrank.streaming.runner import CATCH_UP, Pace, start
 
@@ -47,9 +47,9 @@ def track_window_leaders(
     changed window is ranked again from all of its stored rows.
     """
     require_k(k)
-    counts = ParquetTable(spark, hourly, layouts.EPOCH_COUNTS)
+    counts = open_folder_table(spark, hourly, layouts.EPOCH_COUNTS)
     boards = open_table(spark, leaders, layouts.WINDOW_LEADERS)
-    if not boards.exists():
+    if boards.read().isEmpty():
         boards.overwrite(window_leaders(counts.read(), k))
 
     def apply(batch: DataFrame, _: Change) -> None:
@@ -109,7 +109,7 @@ def track_sliding_leaders(
     no view is too late for them.
     """
     require_k(k)
-    counts = ParquetTable(spark, minutes, layouts.WINDOW_COUNTS)
+    counts = open_folder_table(spark, minutes, layouts.WINDOW_COUNTS)
     boards = open_table(spark, leaders, layouts.WINDOW_LEADERS)
 
     def apply(batch: DataFrame, change: Change) -> None:

@@ -44,6 +44,10 @@ def replay_by_day(
 
     with stage(spark, inbox) as folder:
         write_files(waiting, folder, split_by=_DAY)
-        for day in files.split_values(folder, _DAY):
+        days = files.split_values(folder, _DAY)
+        for day in days:
             files.publish(f"{folder}/{_DAY}={day}", f"{inbox}/{_DAY}={day}")
             consume()
+    if not delivered and not days:
+        # Even without input the job runs once, so that its outputs exist.
+        consume()
