@@ -14,8 +14,7 @@ def spark_session(tmp_path_factory):
     java_options = [
         # Executors in containers often default to ASCII, and ids have to come through unharmed.
         "-Dfile.encoding=US-ASCII",
-        # Queries this small are over before the optimising compiler would pay off.
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "-XX:+UseParallelGC",
         f"-Dderby.system.home={folder}",
     ]
     settings = {

@@ -49,6 +49,11 @@ def test_a_table_is_loaded_counted_into_and_shown(command, at, capsys):
     assert at("totals") not in capsys.readouterr().out
 
 
+def test_the_board_store_keeps_its_own_partitioning(command, at):
+    with pytest.raises(ValueError, match="day and hour"):
+        command("load-table", kind="boards", source=at("in"), table=at("out"), partitioning="whole")
+
+
 def test_times_and_durations_reach_the_job_and_its_result_is_saved(spark, command, at):
     views = [("u", "v", "o", time(clock), time(clock)) for clock in ("05:14", "05:15", "06:14")]
     command(

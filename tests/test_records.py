@@ -1,4 +1,4 @@
-"""Payloads with random damage are read exactly as a strict parser reads them."""
+"""Typical payloads, and thousands with random damage that must read as in a strict parser."""
 
 import json
 import random
@@ -7,9 +7,11 @@ import pytest
 
 from tests import awkward, by_hand
 from tests.helpers import assert_rows, frame
-from viewrank.operators.records import check_requests, decode_views, read_ids
+from viewrank.operators.records import check_records, check_requests, decode_views, read_ids
 
-# Made up for the test, as is the damage done to them.
+BODY_AND_VALUE = "body string, msg_value binary"
+
+# All payloads in this file are made up for the test, as is the damage done to them.
 INTACT = [
     '{"user_id":"u","video_id":"v","owner_id":"w"}',
     '{"user_id":"u","video_id":"timestamp","owner_id":":"}',
@@ -34,6 +36,26 @@ def texts() -> list[str]:
     return sorted({*INTACT, *timed, *once, *map(damaged, once[:4000])})
 
 
+def test_typical_payloads_at_ingest_and_at_the_filter(spark):
+    reasons = [
+        ('{"user_id":"u1","video_id":"v1","owner_id":"u2"}', None, None),
+        ('{"user_id":"u1","video_id":"v1","owner_id":"u1"}', None, "own_view"),
+        ('{"user_id":"U1","video_id":"v1","owner_id":"u1"}', None, None),
+        ('{"user_id":"u1","video_id":"v1"}', None, None),
+        ('{"user_id":null,"video_id":"v1","owner_id":"u2"}', None, None),
+        ('{"video_id":"v1"}', None, "no_ids"),
+        ('{"user_id":"u1","owner_id":"u2","extra":1}', None, None),
+        ('{"user_id":"u1"} and more', None, "unreadable"),
+        ('{"user_id":7,"video_id":"v1","owner_id":"u2"}', "bad_id", None),
+        ('{"user_id":"u1","timestamp":"2024-01-01"}', "bad_timestamp", None),
+        ("[]", "not_object", "unreadable"),
+        ("{bad", "malformed", "unreadable"),
+    ]
+    rows = frame(spark, [(text, text.encode()) for text, *_ in reasons], BODY_AND_VALUE)
+    assert_rows(check_requests(rows).select("body", "reason"), [row[:2] for row in reasons])
+    assert_rows(check_records(rows).select("body", "reason"), [row[::2] for row in reasons])
+
+
 def test_requests_are_refused_for_the_same_reasons(spark, texts):
     checked = check_requests(frame(spark, [(text,) for text in texts], "body string"))
     expected = [(text, *by_hand.check_request(text)) for text in texts]

@@ -109,7 +109,9 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, at, partitioning,
     assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
     assert_rows(table.read_near(update), [(*new[:3], 9)])
     assert_rows(before, [old, new])
-    assert os.listdir(at("t/_stage")) == []
+    (superseded,) = table.leftovers()
+    assert any(superseded in file for file in before.inputFiles())
+    assert not any(superseded in file for file in table.read().inputFiles())
 
 
 def test_pending_increases_are_summed_before_they_pile_up(spark, at):
@@ -150,6 +152,12 @@ def test_a_second_writer_is_noticed(spark, at):
     assert_rows(read_table(spark, at("t"), TOTALS), [("other", 1)])
 
 
+def test_a_table_is_not_opened_as_another_kind(spark, at):
+    open_table(spark, at("t"), TOTALS)
+    with pytest.raises(ValueError, match="another kind of table"):
+        open_table(spark, at("t"), WINDOW_COUNTS)
+
+
 def test_plain_parquet_can_be_read_but_is_never_written_over(spark, at):
     table = ParquetTable(spark, deliver(at("plain"), [("a", 1)], schemas.TOTALS), TOTALS)
     with pytest.raises(ValueError, match="holds other files"):

@@ -23,8 +23,12 @@ def load_table(
     ``partitioning`` applies to a new table: busy window counts are better kept by the hour.
     """
     layout = _layout(kind)
-    layout = replace(layout, partitioning=partitioning or layout.partitioning)
-    open_table(spark, table, layout).overwrite(read_table(spark, source, layout))
+    if partitioning is not None:
+        if not (partitioning.is_by_time and layout.partitioning.is_by_time):
+            raise ValueError("only tables of windows have a choice, between day and hour")
+        layout = replace(layout, partitioning=partitioning)
+    rows = read_table(spark, source, layout)
+    open_table(spark, table, layout).overwrite(rows)
 
 
 def show_table(spark: SparkSession, *, kind: str, table: str) -> DataFrame:

@@ -22,6 +22,7 @@ from viewrank.sources.scratch import materialize
 
 def heaviest(sketch: Sketch, candidates: DataFrame, k: int, item: str = "item") -> DataFrame:
     """The ``k`` distinct added candidates with the largest estimates; the larger item wins ties."""
+    sketch.require_ungrouped()
     estimated = _estimates(sketch, candidates, item)
     clears_bar = F.col("estimate") >= sketch.cells.agg(_bar(sketch)).scalar()
     leaders = materialize(_first(sketch, estimated.where(clears_bar), k, item), "heaviest")
@@ -34,12 +35,13 @@ def heaviest_per_group(
     """:func:`heaviest` for each group of a grouped sketch."""
     per = sketch.per
     bars = sketch.cells.groupBy(*per).agg(_bar(sketch), F.min("counter").alias("emptiest"))
-    barred = join_groups(sketch.cells, bars, per)
-    fullest = replace(sketch, cells=barred.where(F.col("counter") >= F.col("bar"))).computed()
+    bars = materialize(bars, "bars")
+    barred = join_hot_groups(sketch.cells, bars, per, bars.count(), spread_by=["bucket_no"])
+    fullest = replace(sketch, cells=barred.where(F.col("counter") >= F.col("bar")))
     heavy = _estimates(fullest, candidates, item)
     leaders = materialize(_first(sketch, heavy, k, item), "heaviest")
 
-    cut = fullest.cells.where(F.col("bar") > F.col("emptiest")).select(*per)
+    cut = bars.where(F.col("bar") > F.col("emptiest")).select(*per)
     short = cut.subtract(leaders.where(F.col("place") == k).select(*per))
     short_groups = short.count()
     if not short_groups:
@@ -58,7 +60,7 @@ def heavy_hitters(
 
 
 def _bar(sketch: Sketch) -> Column:
-    mostly_empty = F.count("*") <= sketch.shape.cells // 4
+    mostly_empty = F.count("*") <= sketch.shape.size // 4
     upper_quartile = F.percentile_approx("counter", 0.75, accuracy=100)
     return F.when(mostly_empty, F.min("counter")).otherwise(upper_quartile).alias("bar")
 

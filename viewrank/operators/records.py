@@ -113,6 +113,10 @@ def check_records(records: DataFrame) -> DataFrame:
     return read_ids(records).withColumn("reason", F.when(is_self_view(), reason)).drop("readable")
 
 
+# The helpers below share working columns: the payload's _text, whether it is _plain, and for other
+# payloads the checked _document and the texts of its _members.
+
+
 def _marked(rows: DataFrame, text: Column) -> DataFrame:
     payloads.allow_repeated_members(rows.sparkSession)
     return rows.withColumns({"_text": text, "_plain": payloads.is_plain(text)})

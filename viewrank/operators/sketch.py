@@ -37,7 +37,7 @@ class Shape:
             raise ValueError(f"unknown hashing {self.hashing!r}")
 
     @property
-    def cells(self) -> int:
+    def size(self) -> int:
         """The number of counters."""
         return self.width * self.depth
 
@@ -111,7 +111,7 @@ class Sketch:
 
     def all_cells(self) -> DataFrame:
         """Every cell of an ungrouped sketch, including those that nothing was added to."""
-        self._require_ungrouped()
+        self.require_ungrouped()
         zeros = self.cells.sparkSession.range(self.shape.width).select(
             F.explode(F.sequence(F.lit(0), F.lit(self.shape.depth - 1))).alias("hash_row"),
             F.col("id").alias("bucket_no"),
@@ -121,19 +121,20 @@ class Sketch:
 
     def total(self) -> Column:
         """The exact weight added to an ungrouped sketch: any one of its rows sums to it."""
-        self._require_ungrouped()
+        self.require_ungrouped()
         first_row = self.cells.where(F.col("hash_row") == 0)
         return first_row.agg(F.coalesce(F.sum("counter"), F.lit(0))).scalar()
 
     def cells_at_most(self) -> int:
         """A bound on the number of cells. Grouped sketches have to be counted for it."""
-        return self.cells.count() if self.per else self.shape.cells
+        return self.cells.count() if self.per else self.shape.size
 
     def estimate(self, probes: DataFrame, item: str = "item") -> DataFrame:
         """Add the ``estimate`` of each row's item: the smallest of its counters."""
         return look_up(probes, self.shape.buckets(item), self.cells, self.per, self.cells_at_most())
 
-    def _require_ungrouped(self) -> None:
+    def require_ungrouped(self) -> None:
+        """Refuse a sketch that has groups."""
         if self.per:
             raise ValueError("this needs a single sketch; merge the groups first")
 

@@ -2,7 +2,7 @@
 
 Executors load a batch into a staging table in parallel. The database then merges it in one
 transaction, which also notes the change, so a failed batch leaves no trace and a replayed one is
-recognised. The statements are standard SQL that PostgreSQL and Derby both take.
+recognised. The statements keep to standard SQL. Times are kept in UTC, in columns without a zone.
 """
 
 import math

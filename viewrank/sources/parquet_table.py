@@ -36,6 +36,7 @@ Folders = dict[str, list[str]]
 @dataclass(frozen=True)
 class _Version:
     number: int
+    key: list[str]
     partitioning: str
     folders: Folders = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
@@ -53,7 +54,7 @@ class ParquetTable:
         self._location = location
         self._data = f"{location}/_data"
         self._files = Files(spark, location)
-        self._version = _Version(0, layout.partitioning)
+        self._version = _Version(0, list(layout.key), layout.partitioning)
         self._last_used: dict[OwnFolder, float] = {}
 
     def exists(self) -> bool:
@@ -123,7 +124,12 @@ class ParquetTable:
 
     def leftovers(self) -> list[str]:
         """Folders that the table no longer uses. While no job runs, they can be removed."""
-        unused = set(self._files.names(self._data)) - self._latest().writes()
+        version = self._latest()
+        unused = set(self._files.names(self._data)) - version.writes()
+        for write in version.writes():
+            names = self._files.split_values(f"{self._data}/{write}", "part")
+            unused |= {f"{write}/part={name}" for name in names}
+        unused = unused.difference(*version.folders.values())
         stages = self._files.names(f"{self._location}/_stage")
         return [
             *(f"{self._data}/{name}" for name in sorted(unused)),
@@ -191,6 +197,8 @@ class ParquetTable:
         if number != self._version.number:
             text = self._files.read_text(self._version_file(number))
             self._version = _Version(**json.loads(text))
+        if self._version.key != list(self.layout.key):
+            raise ValueError(f"{self._location} is another kind of table, by {self._version.key}")
         return self._version
 
     def _version_file(self, number: int) -> str:

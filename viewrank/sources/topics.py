@@ -4,6 +4,7 @@ Both give and take the columns of ``schemas.TOPIC_RECORDS``. Kafka needs Spark's
 ``spark-sql-kafka`` package on the class path.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from viewrank.sources.changes import Change
 from viewrank.sources.journal import Journal
 from viewrank.sources.parquet import stream_files
 
+logger = logging.getLogger(__name__)
+
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -46,6 +49,7 @@ class KafkaTopic:
         """Send the records. Kafka cannot recognise a replayed change, so this is at least once."""
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
         to_kafka_columns(records).write.format("kafka").options(**options).save()
+        logger.info("sent %s to the topic %s", change, self.name)
         return True
 
 

@@ -7,6 +7,7 @@ Every stream has its own checkpoint, so any one of them can also be stopped and
 hourly counter then needs ``string_ids``, with which both counters name videos alike.
 """
 
+from contextlib import ExitStack
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,34 +42,37 @@ def filter_and_count(
 ) -> None:
     """Filter a view topic once, and feed the totals and the hourly counts from the result."""
     stores = Stores(output)
-    relay = filter_self_views(
-        spark,
-        topic=topic,
-        filtered_topic=stores.filtered_topic,
-        audit_log=stores.dropped_records,
-        checkpoint=f"{checkpoint}/filter",
-        pace=pace,
-    )
-    if pace.every is None:
-        # The counters stop at what is there when they start.
-        finish(relay)
-    totals = count_totals(
-        spark,
-        topic=stores.filtered_topic,
-        totals=stores.totals,
-        quarantine=stores.oversized_ids,
-        checkpoint=f"{checkpoint}/totals",
-        pace=pace,
-    )
-    hourly = count_hourly(
-        spark,
-        topic=stores.filtered_topic,
-        hourly=stores.hourly,
-        checkpoint=f"{checkpoint}/hourly",
-        string_ids=True,
-        pace=replace(WHOLE_DELIVERIES, every=pace.every),
-    )
-    finish(relay, totals, hourly)
+    with ExitStack() as running:
+        relay = filter_self_views(
+            spark,
+            topic=topic,
+            filtered_topic=stores.filtered_topic,
+            audit_log=stores.dropped_records,
+            checkpoint=f"{checkpoint}/filter",
+            pace=pace,
+        )
+        running.callback(relay.stop)
+        if pace.every is None:
+            # The counters stop at what is there when they start.
+            finish(relay)
+        totals = count_totals(
+            spark,
+            topic=stores.filtered_topic,
+            totals=stores.totals,
+            quarantine=stores.oversized_ids,
+            checkpoint=f"{checkpoint}/totals",
+            pace=pace,
+        )
+        running.callback(totals.stop)
+        hourly = count_hourly(
+            spark,
+            topic=stores.filtered_topic,
+            hourly=stores.hourly,
+            checkpoint=f"{checkpoint}/hourly",
+            string_ids=True,
+            pace=replace(WHOLE_DELIVERIES, every=pace.every),
+        )
+        finish(relay, totals, hourly)
 
 
 def count_requests(spark: SparkSession, *, requests: str, output: str, checkpoint: str) -> None:
