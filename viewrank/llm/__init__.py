@@ -4,5 +4,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need numpy, pyarrow and zstandard but not this package.
+# Task code travels with the job: executors need its third-party packages, but not this one.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

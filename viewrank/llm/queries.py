@@ -1,9 +1,14 @@
 """Ready-made queries: each applies one text operator to a whole table in a folder of inputs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewrank.llm import curriculum, urls
+from viewrank.llm import curriculum, secret_scan, urls
+from viewrank.llm.decontamination import Decontaminator
+from viewrank.llm.jaccard_join import JaccardJoin
+from viewrank.llm.lines import LineDeduplicator
+from viewrank.llm.pitman_yor import PitmanYorScorer
+from viewrank.llm.quality import QualityModel, QualityTrainer
 from viewrank.sources.inputs import input_location
 
 # Average weights of 1, 2 and 3: the light sources fade over training and the heavy ones grow.
@@ -41,6 +46,63 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(input_location(folder, name))
 
 
+def fit_quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> QualityModel:
+    """Learn quality from two thirds of the labels; the rest are held out to measure it by."""
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    return QualityTrainer().fit(docs, labels.where(~_held_out_of_quality()))
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's text without the lines that an earlier line repeats or nearly repeats."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return LineDeduplicator().clean(docs.select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is under a language model learnt from nine tenths of them."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    return PitmanYorScorer().score(docs, learn_from=_fold(10) != 0)
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether its label was held out."""
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    score = fit_quality_model(spark, docs, sf_dir).score(F.col("text"))
+    scored = docs.select("doc_id", _held_out_of_quality().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The secrets of every document, with counts and a digest of those that have a known form."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    known = secret_scan.KNOWN_FORMS
+    return secret_scan.find_secrets(read_corpus_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in known),
+        F.sha2(listed(of_kinds(*known)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and the number of documents that it resembles."""
+    return JaccardJoin().classes(read_corpus_table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and which and where."""
+    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    found = Decontaminator().with_leaks(docs.select("doc_id", "text"), benchmark)
+    return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words the training curriculum takes from each document, repeats included."""
     sizes = curriculum.measure(read_corpus_table(spark, sf_dir, "documents"))
@@ -56,3 +118,12 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Allow or block every page: by the site rules, and else by a blocklist of spam domains."""
     pages = read_corpus_table(spark, sf_dir, "pages")
     return urls.judge_urls(pages, urls.suspect_domains(pages), URL_RULES)
+
+
+def _fold(folds: int) -> Column:
+    """A document's fold, by a checksum of its id that any other tool can compute too."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _held_out_of_quality() -> Column:
+    return _fold(3) == 1
