@@ -218,6 +218,10 @@ class Decontaminator:
 
 
 def _alphabet() -> np.ndarray:
-    """For every code point its case-folded form, or a space unless it is a letter or a digit."""
-    characters = map(chr, range(0x110000))
-    return np.array([ord(c.casefold()[0]) if c.isalnum() else _SPACE for c in characters], np.uint32)
+    """What each code point folds to: letters and digits lose their case, and others become spaces.
+
+    Zero stays zero, as it marks the gap between two texts.
+    """
+    characters = map(chr, range(1, 0x110000))
+    folded = (ord(each.casefold()[0]) if each.isalnum() else _SPACE for each in characters)
+    return np.array([0, *folded], np.uint32)

@@ -56,5 +56,5 @@ def _draw_crowded(
     gap = np.exp(low)
     mean = rates * (1 - gap**discount) / discount
     variance = mean - customers * gap / (gap + (1 - discount) * (1 - gap))
-    trials = np.ceil(mean / np.clip(1 - variance / mean, 1e-6, 1))
+    trials = np.maximum(np.rint(mean / np.clip(1 - variance / mean, 1e-6, 1)), np.ceil(mean))
     return np.minimum(1 + draw.binomial(trials.astype(np.int64), mean / trials), customers)
