@@ -19,7 +19,18 @@ def _not_json(constant: str):
     raise ValueError(constant)
 
 
-_JSON = json.JSONDecoder(parse_constant=_not_json)
+class _Written(float):
+    """A number that remembers how it was written."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+
+
+def _integer(text: str) -> int | _Written:
+    return _Written(text) if text == "-0" else int(text)
+
+
+_JSON = json.JSONDecoder(parse_constant=_not_json, parse_float=_Written, parse_int=_integer)
 
 
 def rfc3339(text) -> datetime | None:
@@ -70,6 +81,8 @@ def member_text(document: dict | None, name: str) -> str | None:
     member = (document or {}).get(name)
     if isinstance(member, str | None):
         return member
+    if isinstance(member, _Written):
+        return member.text
     return json.dumps(member, separators=(",", ":"), ensure_ascii=False)
 
 

@@ -78,3 +78,23 @@ def test_records_give_the_same_ids_and_times(spark, texts):
             for value, each in documents.items()
         ],
     )
+
+
+def test_numeric_ids_stay_as_they_are_written(spark):
+    numbers = ["1.50", "1e3", "1e999", "-0", "12345678901234567890.5", "12345678901234567891.5"]
+    form = '{{"note": "1 \\" 2", "more": {{"video_id": 3}}, "video_id": {}, "user_id": [4]}}'
+    records = frame(spark, [(form.format(each).encode(),) for each in numbers], "msg_value binary")
+    decoded = decode_views(records).select("video_id", "user_id")
+    assert_rows(decoded, [(each, "[4]") for each in numbers])
+
+
+@pytest.mark.parametrize(
+    ("member", "within_limits"),
+    [("1" * 1000, True), ("1" * 1001, False), *(("[" * n + "]" * n, n < 999) for n in (998, 1000))],
+    ids=["1000 digits", "1001 digits", "999 levels", "1001 levels"],
+)
+def test_payloads_beyond_the_parser_are_set_aside_with_a_reason(spark, member, within_limits):
+    body = f'{{"user_id": "u", "other": {member}}}'
+    payload = frame(spark, [(body, body.encode())], BODY_AND_VALUE)
+    assert check_requests(payload).first().reason == (None if within_limits else "malformed")
+    assert check_records(payload).first().reason == (None if within_limits else "unreadable")

@@ -5,6 +5,9 @@ type, and its parser refuses single quotes, trailing commas and other lenient sp
 
 Parsing is the main cost of every stream, and most payloads don't need it: they are *plain*, with
 just the usual members in the usual order and nothing escaped, so they can be cut at their quotes.
+
+The parser takes numbers of up to 1,000 digits and fewer than 1,000 levels of nesting. A payload
+beyond that is unreadable like any broken one, so it is quarantined or audited and never lost.
 """
 
 from pyspark.sql import Column, SparkSession
@@ -20,6 +23,8 @@ _MEMBERS = (*ID_COLUMNS, "timestamp")
 _UNESCAPED = "".join(rf"\x{code:02x}" for code in range(0x20, 0x7F) if chr(code) not in '"\\')
 *_PLAIN_IDS, _PLAIN_TIME = (f'"{name}":"[{_UNESCAPED}]*"' for name in _MEMBERS)
 _PLAIN_VIEW = rf"\A\{{{','.join(_PLAIN_IDS)}(?:,{_PLAIN_TIME})?\}}\z"
+# Everything up to the next number that is not inside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
 
 
 def allow_repeated_members(spark: SparkSession) -> None:
@@ -99,6 +104,16 @@ def member_texts(text: Column) -> Column:
     return F.from_json(text, ", ".join(f"{name} string" for name in _MEMBERS))
 
 
+def number_text(text: Column, document: Column, name: str) -> Column:
+    """A top-level member exactly as it is written if it is a number, else null.
+
+    The parser would round it and spell it anew, so numbers are put in quotes before it sees them.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(document, f"$.{name}", "variant"))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"')
+    return F.when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), member_texts(quoted)[name])
+
+
 def view_json() -> Column:
     """A row's ids and ``viewed_at`` as the JSON object that the topics carry."""
     return F.to_json(F.struct(*ID_COLUMNS, F.col("viewed_at").alias("timestamp")), _TIME_FORMAT)

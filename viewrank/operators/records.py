@@ -84,7 +84,7 @@ def decode_views(
     :func:`read_ids` has them. A time is RFC 3339, a bare UTC date or whole epoch seconds.
     """
     document, time_text = F.col("_document"), F.col("_time_text")
-    members = {name: _string_id(name) if string_ids else _member(name) for name in ids}
+    members = {name: _string_id(name) if string_ids else _as_written(name) for name in ids}
     viewed_at = F.coalesce(
         parsing.rfc3339_time(time_text),
         parsing.utc_midnight(time_text),
@@ -147,6 +147,10 @@ def _member(name: str) -> Column:
     return cut_out.otherwise(F.col("_members")[name])
 
 
+def _as_written(name: str) -> Column:
+    return F.coalesce(payloads.number_text(F.col("_text"), F.col("_document"), name), _member(name))
+
+
 def _string(name: str) -> Column:
     return F.when(F.col("_plain") | payloads.has_string(F.col("_document"), name), _member(name))
 
