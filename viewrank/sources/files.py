@@ -4,6 +4,7 @@ Whatever is published by renaming needs a file system that renames atomically, a
 streaming checkpoints do.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,6 +35,29 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last of the sorted names in a folder that match a glob pattern, if any does."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        entries = self._system.globStatus(self._path(f"{literal}/{pattern}"))
+        return entries[len(entries) - 1].getPath().getName() if entries else None
+
+    def is_partitioned(self, location: str) -> bool:
+        """Whether this is a folder that is split into subfolders named ``column=value``."""
+        name = self.last_name(location, "[!._]*=*")
+        if name is None or not self._system.isDirectory(self._path(self._path(location), name)):
+            return False
+        if loose := self.last_name(location, "[!._]*.parquet"):
+            raise ValueError(f"{location} has {loose} beside its partitions, which Spark skips")
+        return True
+
+    def depth(self, location: str) -> int:
+        """How many names the absolute path has."""
+        return self._system.makeQualified(self._path(location)).depth()
+
+    def size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        return self._system.getContentSummary(self._path(folder)).getLength()
+
     def split_values(self, folder: str, column: str) -> list[str]:
         """The sorted values for which a folder that is split by ``column`` has a subfolder."""
         names = (name.partition("=") for name in self.names(folder))
@@ -66,8 +90,12 @@ class Files:
         """Give a finished file or folder its final name, which must still be free."""
         if self.exists(location):
             raise FileExistsError(f"{location} was written by someone else in the meantime")
-        if not self._system.rename(self._path(draft), self._path(location)):
-            raise OSError(f"could not rename {draft} to {location}")
+        self.move(draft, location)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
 
 class OwnFolder(Files):

@@ -1,6 +1,10 @@
 """Reading and writing folders of Parquet files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from viewrank.sources.files import Files
 
 _WRITE_OPTIONS = {
     # Views compress so well that one default row group holds millions, all for one reading task.
@@ -8,23 +12,56 @@ _WRITE_OPTIONS = {
     # What is finished is told by publishing it, not by a marker file.
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+_STREAM_OPTIONS = {
+    "recursiveFileLookup": "true",
+    # By default Spark silently skips files that are a week older than the newest one it has seen.
+    "maxFileAge": "36500d",
+}
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_files(spark: SparkSession, location: str, schema: str) -> DataFrame:
-    """A Parquet file, or all Parquet files below a folder."""
-    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(location)
+    """A Parquet file, or all Parquet files below a folder.
+
+    If the folder is split into subfolders named ``column=value``, declared columns get their
+    values from those names, and filters on them skip whole subfolders.
+    """
+    partitioned = Files(spark, location).is_partitioned(location)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", not partitioned)
+    return reader.parquet(location).select(*StructType.fromDDL(schema).names)
 
 
 def stream_files(
     spark: SparkSession, location: str, schema: str, max_files: int | None = None
 ) -> DataFrame:
-    """:func:`read_files` as a stream, oldest files first and at most ``max_files`` in a batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """:func:`read_files` as a stream, oldest files first and at most ``max_files`` in a batch.
+
+    Every file is read however old it is, so the stream remembers the names of all that it has read.
+    """
+    reader = spark.readStream.schema(schema).options(**_STREAM_OPTIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(location)
+    rows = reader.parquet(location)
+    # Spark would look for partitions once, at the start, when the folder may still be empty.
+    depth = Files(spark, location).depth(location)
+    return rows.select(
+        *(
+            F.coalesce(name, _partition_value(name, depth).cast(kind)).alias(name)
+            for name, kind in rows.dtypes
+        )
+    )
 
 
 def write_files(rows: DataFrame, folder: str, split_by: str | None = None) -> None:
     """Write into a new or empty folder, with a subfolder for each value of ``split_by``."""
     rows.write.options(**_WRITE_OPTIONS).parquet(folder, mode="append", partitionBy=split_by)
+
+
+def _partition_value(column: str, depth: int) -> Column:
+    """The value in the ``column=value`` folder of a row's file, below the first ``depth`` ones."""
+    pattern = f"^[^/]*(?://[^/]*)?+(?:/[^/]+){{{depth},}}/{column}=([^/]*)/"
+    value = f"regexp_extract(_metadata.file_path, '{pattern}')"
+    # The value was escaped once to make a folder name, and again to make a URL.
+    for _ in range(2):
+        value = f"url_decode(replace({value}, '+', '%2B'))"
+    return F.expr(f"nullif(replace({value}, '{_NULL_PARTITION}'), '')")
