@@ -2,6 +2,7 @@
 
 import math
 import os
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -38,13 +39,13 @@ def frame(spark, rows, schema: str):
     return spark.createDataFrame(arrow_table(rows, schema))
 
 
-def deliver(folder: str, rows, schema: str) -> str:
-    """Add a Parquet file to a folder, newer than all files before it."""
+def deliver(folder: str, rows, schema: str, days_old: int = 0) -> str:
+    """Add a Parquet file to a folder, newer than all files before it unless it is ``days_old``."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     number = len(os.listdir(folder))
     draft = Path(folder, ".draft")
     pq.write_table(arrow_table(rows, schema), draft)
-    os.utime(draft, (1_700_000_000 + number,) * 2)
+    os.utime(draft, (1_700_000_000 + number - days_old * 86_400,) * 2)
     draft.rename(Path(folder, f"{number:04d}.parquet"))
     return folder
 
@@ -72,7 +73,7 @@ def assert_rows(result, expected) -> None:
     if not any(kind == "double" for _, kind in result.dtypes):
         unexpected = Counter(actual) - Counter(expected)
         absent = Counter(expected) - Counter(actual)
-        assert (list(unexpected)[:5], list(absent)[:5]) == ([], [])
+        assert not (unexpected or absent), (list(unexpected)[:5], list(absent)[:5])
         return
     assert len(actual) == len(expected)
     for left, right in zip(sorted(actual, key=_exact_part), sorted(expected, key=_exact_part)):
@@ -86,6 +87,28 @@ def executed_plan(result) -> str:
     return plan.rpartition("\n+- == Initial Plan ==")[0] or plan
 
 
+def rows_made(result, pattern: str) -> list[int]:
+    """How many rows were put out by each step of the executed plan that matches a pattern."""
+
+    def counts(node) -> list[int]:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return counts(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return counts(node.plan())
+        children = node.children()
+        below = [count for n in range(children.size()) for count in counts(children.apply(n))]
+        matches = re.match(pattern, node.simpleString(100))
+        return [node.metrics().apply("numOutputRows").value(), *below] if matches else below
+
+    result.collect()
+    return counts(result._jdf.queryExecution().executedPlan())
+
+
+def rows_on_disk(folder: str) -> int:
+    """The rows of all Parquet files below a folder, whether or not they are still in use."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*map(_values, table.columns)))
 

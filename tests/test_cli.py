@@ -1,9 +1,13 @@
 """The command line and the locations that it takes."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.helpers import assert_rows, deliver, frame, time
 from viewrank import cli, schemas
+from viewrank.session import overridden
+from viewrank.sources.connections import connection_settings
 from viewrank.sources.topics import KafkaTopic, from_kafka_columns, to_kafka_columns
 
 
@@ -46,7 +50,19 @@ def test_a_table_is_loaded_counted_into_and_shown(command, at, capsys):
     command("show-table", kind="totals", table=at("totals"))
     assert "|clip    |42 " in capsys.readouterr().out
     command("list-leftovers", kind="totals", table=at("totals"))
-    assert at("totals") not in capsys.readouterr().out
+    listed = capsys.readouterr().out
+    assert at("totals/_versions/0000000001.json") in listed
+    assert at("totals/_data") not in listed
+
+
+def test_connection_settings_are_read_from_a_file(spark, command, at):
+    # The password is made up for the test.
+    Path(at("settings")).write_text("# the broker\nkafka.sasl.jaas.config = password=example\n")
+    plain = deliver(at("plain"), [], schemas.TOTALS)
+    with overridden(spark, {"spark.viewrank.kafka.sasl.jaas.config": ""}):
+        command("show-table", kind="totals", table=plain, connection_settings=at("settings"))
+        topic = KafkaTopic.at("kafka://one:9092/views", connection_settings(spark, "kafka"))
+    assert topic.source_options()["kafka.sasl.jaas.config"] == "password=example"
 
 
 def test_the_board_store_keeps_its_own_partitioning(command, at):

@@ -155,3 +155,23 @@ def test_requests_come_out_as_leaderboards(spark, inputs):
     boards = by_hand.leaders(by_hand.window_counts(views, HOUR), 3)
     expected = [(*row, totals.get(row[3])) for row in boards]
     assert_rows(streams.requests_to_leaderboards(spark, inputs), expected)
+
+
+def test_the_running_system_logs_each_day_on_top_of_the_stored_tables(spark, inputs):
+    totals = dict(input_rows(inputs, "videos"))
+    hourly = {row[:3]: row[3] for row in input_rows(inputs, "hourly_views")}
+    accepted = accepted_requests(inputs)
+    views = [(at, video, at) for _, at, user, video, owner in accepted if user != owner]
+    expected = []
+    for day in sorted({at.date() for _, at, _ in input_rows(inputs, "view_requests")}):
+        delivery = [view for view in views if view[0].date() == day]
+        hourly |= by_hand.window_counts(delivery, HOUR)
+        for _, video, _ in delivery:
+            if len(video) <= 255 and totals.setdefault(video, 0) is not None:
+                totals[video] += 1
+        expected += [
+            (day, start, end, place, video, count, totals.get(video))
+            for start, end, place, video, count in by_hand.leaders(hourly, 3)
+            if start.date() == day and start == by_hand.floor(start, HOUR) == end - HOUR
+        ]
+    assert_rows(streams.run_system_continuously(spark, inputs), expected)

@@ -2,23 +2,26 @@
 
 import json
 import time as clock
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import awkward, by_hand
 from tests.by_hand import DAY, HOUR, WEEK
-from tests.helpers import assert_rows, deliver, frame, rows_of, run_sql, time
+from tests.helpers import assert_rows, deliver, frame, rows_of, rows_on_disk, run_sql, time
 from tests.stops import run_with_stops
-from viewrank import schemas
+from viewrank import cli, schemas
 from viewrank.operators.heavy_items import heaviest
 from viewrank.operators.sketch import Shape, Sketch, countable
 from viewrank.plans import streams
 from viewrank.sources import layouts
+from viewrank.sources.changes import Change
 from viewrank.sources.inputs import input_location
 from viewrank.sources.parquet import read_files
 from viewrank.sources.tables import open_table, read_table
-from viewrank.streaming import counters, intake, lateness, leaderboards, system
+from viewrank.streaming import counters, intake, lateness, leaderboards, serving, system
 from viewrank.streaming.runner import Pace, finish
 
 TABLES = awkward.tables()
@@ -29,6 +32,11 @@ def view_record(video: str, viewed_at) -> tuple:
     return 0, 0, viewed_at, video.encode(), json.dumps(view).encode()
 
 
+def request(number: int, clock_time: str, user: str, video: str) -> tuple:
+    body = json.dumps({"user_id": user, "video_id": video, "owner_id": "o"})
+    return number, time(clock_time), body
+
+
 @pytest.fixture
 def feed(spark, at):
     """Delivers rows in two parts to a job, which is stopped at every write that it makes."""
@@ -188,8 +196,8 @@ def test_deliveries_keep_their_cut_off_and_are_logged_once(
     archive = input_location(awkward_tables, "view_events")
     locations = {"archive": archive, output: at("out"), "checkpoint": at("checkpoint")}
     run_with_stops(lambda: job(spark, **locations, before=time("00:00", "2025-03-10").date()))
-    run_with_stops(lambda: job(spark, **locations))
-    job(spark, **locations)
+    run_with_stops(lambda: job(spark, **locations, before=date.max))
+    job(spark, **locations, before=date.max)
     columns, expected = run_sql(awkward_tables, statement)
     assert_rows(read_files(spark, at("out"), schema).select(*columns), expected)
 
@@ -220,10 +228,6 @@ def test_either_counter_can_run_ahead_of_the_other(spark, at):
 
 
 def test_the_whole_system_survives_stops(spark, at):
-    def request(number, clock_time, user, video):
-        body = json.dumps({"user_id": user, "video_id": video, "owner_id": "o"})
-        return number, time(clock_time), body
-
     first = [request(1, "05:10", "u", "a"), request(2, "05:20", "o", "a"), (3, time("05:30"), "{")]
     later = [request(4, "05:50", "u", "b"), request(5, "06:10", "u", "a")]
     locations = {"requests": at("in"), "output": at("out"), "checkpoint": at("checkpoint")}
@@ -248,3 +252,79 @@ def test_a_job_with_an_interval_keeps_following_its_topic(spark, at):
             assert_rows(read_table(spark, at("totals"), layouts.TOTALS), [("v", total)])
     finally:
         query.stop()
+
+
+def test_a_backlog_that_is_a_month_old_is_counted_once(spark, at):
+    locations = {name: at(name) for name in ("topic", "totals", "quarantine", "checkpoint")}
+    for days_old in (0, 30):
+        deliver(at("topic"), [view_record("v", time("05:00"))], schemas.TOPIC_RECORDS, days_old)
+        finish(counters.count_totals(spark, **locations))
+    finish(counters.count_totals(spark, **locations))
+    assert_rows(read_table(spark, at("totals"), layouts.TOTALS), [("v", 2)])
+
+
+def test_a_growing_day_is_held_back_and_a_delivered_one_must_not_grow(spark, at):
+    def replay_with(arrival) -> list[tuple]:
+        deliver(at("archive"), [("u", "v", "o", arrival, arrival)], schemas.VIEW_EVENTS)
+        locations = {name: at(name) for name in ("archive", "report", "checkpoint")}
+        lateness.report_late_views(spark, **locations)
+        return rows_of(read_files(spark, at("report"), "kept_views bigint"))
+
+    assert replay_with(time("05:10")) == replay_with(time("05:20")) == []
+    assert replay_with(time("05:00") + DAY) == [(2,)]
+    with pytest.raises(ValueError, match="1 rows were added to days that are already delivered"):
+        replay_with(time("05:30"))
+
+
+def test_a_batch_of_one_view_writes_one_hourly_row(spark, at):
+    stored = [(time("05:00"), time("06:00"), f"video {n}", 9) for n in range(5000)]
+    table = open_table(spark, at("hourly"), layouts.WINDOW_COUNTS)
+    table.overwrite(frame(spark, stored, schemas.WINDOW_COUNTS))
+    for _ in range(3):
+        deliver(at("topic"), [view_record("video 0", time("05:30"))], schemas.TOPIC_RECORDS)
+    locations = {name: at(name) for name in ("topic", "hourly", "checkpoint")}
+    finish(counters.count_hourly(spark, **locations, pace=Pace(max_files=1)))
+    assert rows_on_disk(at("hourly")) == len(stored) + 3
+    assert_rows(table.read(), [(*stored[0][:3], 3), *stored[1:]])
+
+
+def test_a_second_delivery_reaches_the_boards_while_the_system_keeps_running(spark, at):
+    def wait_for_score(score: int) -> None:
+        deadline = clock.monotonic() + 120
+        while rows_of(boards.read().select("video_id", "score")) != [("a", score)]:
+            assert not command.done() and clock.monotonic() < deadline
+            clock.sleep(0.2)
+
+    boards = open_table(spark, at("boards"), layouts.BOARDS)
+    names = ("requests", "output", "checkpoint", "view-topic", "filtered-topic", "boards")
+    arguments = ["run-system", "--every=100 milliseconds"]
+    arguments += [f"--{name}={at(name)}" for name in names]
+    deliver(at("requests"), [request(1, "05:10", "u", "a")], schemas.VIEW_REQUESTS)
+    with ThreadPoolExecutor() as background:
+        command = background.submit(cli.main, arguments, spark)
+        try:
+            wait_for_score(1)
+            runs = {query.runId for query in spark.streams.active}
+            deliver(at("requests"), [request(2, "05:20", "u", "a")], schemas.VIEW_REQUESTS)
+            wait_for_score(2)
+            assert len(runs) == 4 and runs == {query.runId for query in spark.streams.active}
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert read_files(spark, at("filtered-topic"), schemas.TOPIC_RECORDS).count() == 2
+
+
+def test_calls_are_answered_once_from_the_tables_as_they_then_stand(spark, at):
+    totals = open_table(spark, at("totals"), layouts.TOTALS)
+    deliver(at("hourly"), [(time("05:00"), time("06:00"), "b", 4)], schemas.WINDOW_COUNTS)
+    names = ("calls", "hourly", "totals", "answers", "refusals", "checkpoint")
+    for number, other_period in enumerate(["Minute", "Day"]):
+        totals.add(frame(spark, [("a", 5)], schemas.TOTALS), Change("feed", number))
+        asked_at = time("05:30")
+        calls = [(number, asked_at, 2, "AllTime"), (10 + number, asked_at, 1, other_period)]
+        deliver(at("calls"), calls, schemas.TOPK_CALLS)
+        run_with_stops(lambda: finish(serving.serve_calls(spark, **{n: at(n) for n in names})))
+    answers = read_files(spark, at("answers"), "call_id bigint, video_id string, view_count bigint")
+    assert_rows(answers, [(0, "a", 5), (1, "a", 10), (11, "b", 4)])
+    refusals = read_files(spark, at("refusals"), "call_id bigint, reason string")
+    assert_rows(refusals, [(10, "period_not_offered")])

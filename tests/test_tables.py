@@ -9,15 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.by_hand import DAY, HOUR
-from tests.helpers import assert_rows, deliver, frame, time
+from tests.helpers import assert_rows, deliver, frame, rows_made, rows_on_disk, time
 from viewrank import schemas
 from viewrank.operators.merges import replace_by_key
+from viewrank.session import overridden
 from viewrank.sources import parquet_table
 from viewrank.sources.changes import Change
 from viewrank.sources.journal import Journal
 from viewrank.sources.layouts import TOTALS, WINDOW_COUNTS, Partitioning
 from viewrank.sources.parquet import read_files
-from viewrank.sources.parquet_table import MAX_PENDING_INCREASES, ParquetTable
+from viewrank.sources.parquet_table import MAX_LAYERS, ParquetTable
 from viewrank.sources.scratch import materialize, scratch_scope
 from viewrank.sources.tables import open_table, read_table
 
@@ -98,7 +99,7 @@ def test_a_database_table_is_read_whole_over_several_connections(spark, layout):
 
 
 @pytest.mark.parametrize(("partitioning", "apart"), [("day", DAY), ("hour", HOUR)])
-def test_upsert_rewrites_only_the_partitions_it_touches(spark, at, partitioning, apart):
+def test_upserts_and_narrow_reads_touch_only_their_partitions(spark, at, partitioning, apart):
     old, new = hours((time("05:00"), "a", 1), (time("05:00") + apart, "a", 1))
     layout = replace(WINDOW_COUNTS, partitioning=Partitioning(partitioning))
     ParquetTable(spark, at("t"), layout).overwrite(frame(spark, [old, new], layout.schema))
@@ -106,22 +107,86 @@ def test_upsert_rewrites_only_the_partitions_it_touches(spark, at, partitioning,
     table = ParquetTable(spark, at("t"), WINDOW_COUNTS)
     before, update = table.read(), frame(spark, [(*new[:3], 9)], layout.schema)
     table.upsert(update)
-    assert len(set(before.inputFiles()) & set(table.read().inputFiles())) == 1
-    assert_rows(table.read_near(update), [(*new[:3], 9)])
+    assert rows_on_disk(at("t")) == 3
     assert_rows(before, [old, new])
-    (superseded,) = table.leftovers()
+    one_hour, matching = table.read_between(*old[:2]), table.read_matching(update[["start_time"]])
+    assert_rows(one_hour, [old])
+    assert_rows(matching, [(*new[:3], 9)])
+    assert (len(one_hour.inputFiles()), len(matching.inputFiles())) == (1, 2)
+
+    table.replace_partitions(frame(spark, [old], layout.schema))
+    (superseded,) = (each for each in table.leftovers() if "/_data/" in each)
     assert any(superseded in file for file in before.inputFiles())
     assert not any(superseded in file for file in table.read().inputFiles())
 
 
-def test_pending_increases_are_summed_before_they_pile_up(spark, at):
+@pytest.mark.parametrize(
+    ("write", "expected"), [(ParquetTable.add, 197), (ParquetTable.upsert, 19)]
+)
+def test_small_batches_are_folded_together_and_leave_a_large_base_alone(spark, at, write, expected):
+    table = ParquetTable(spark, at("t"), TOTALS)
+    table.overwrite(spark.range(20_000).selectExpr("string(id) video_id", "id views_count"))
+    base = set(table.read().inputFiles())
+    for number in range(20):
+        write(table, totals(spark, **{"7": number}), Change("stream", number))
+    files = set(table.read().inputFiles())
+    assert base <= files and len(files - base) < MAX_LAYERS
+    assert rows_on_disk(at("t")) < 20_000 + 25
+
+    one = table.read_matching(totals(spark, **{"7": 0}).select("video_id"))
+    assert max(rows_made(one, "HashAggregate")) <= MAX_LAYERS
+    assert_rows(one, [("7", expected)])
+
+
+def test_layers_that_outgrow_the_base_are_folded_into_it(spark, at):
     table = ParquetTable(spark, at("t"), TOTALS)
-    for number in range(MAX_PENDING_INCREASES + 2):
+    for number in range(MAX_LAYERS + 2):
         table.add(totals(spark, a=1), Change("stream", number))
-    assert_rows(table.read(), [("a", MAX_PENDING_INCREASES + 2)])
+    assert_rows(table.read(), [("a", MAX_LAYERS + 2)])
     assert len(table.read().inputFiles()) == 2
 
 
+def test_additions_and_upserts_can_follow_each_other(spark, location):
+    table = open_table(spark, location, TOTALS)
+    for number in range(2):
+        table.add(totals(spark, a=1, b=1), Change("feed", number))
+    table.upsert(totals(spark, a=10, c=None))
+    table.add(totals(spark, a=1, b=1, c=1), Change("feed", 2))
+    assert_rows(table.read(), [("a", 11), ("b", 3), ("c", None)])
+
+
+def test_a_table_goes_on_after_its_old_version_files_are_removed(spark, at):
+    for number in range(3):
+        ParquetTable(spark, at("t"), TOTALS).add(totals(spark, a=1), Change("feed", number))
+    old_versions = ParquetTable(spark, at("t"), TOTALS).leftovers()
+    assert old_versions == [at(f"t/_versions/000000000{number}.json") for number in (1, 2)]
+    for file in old_versions:
+        os.remove(file)
+    for number in (2, 3):
+        ParquetTable(spark, at("t"), TOTALS).add(totals(spark, a=1), Change("feed", number))
+    assert_rows(read_table(spark, at("t"), TOTALS), [("a", 4)])
+
+
+def test_connection_settings_reach_the_database(spark):
+    location = database_location().replace(";create=true", "")
+    with pytest.raises(Exception, match="not found"):
+        open_table(spark, location, TOTALS)
+    driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    settings = {"create": "true", "connections": "2", "driver": driver}
+    with overridden(spark, {f"spark.viewrank.jdbc.{name}": settings[name] for name in settings}):
+        table = open_table(spark, location, TOTALS)
+    table.overwrite(spark.range(5000).selectExpr("string(id) video_id", "id views_count"))
+    assert table.read().rdd.glom().map(len).collect() == [2500, 2500]
+
+
+def test_a_database_that_ignores_trailing_spaces_fails_instead_of_merging_ids(spark):
+    table = open_table(spark, database_location(), TOTALS)
+    table.overwrite(totals(spark, a=1))
+    with pytest.raises(Exception, match="duplicate key"):
+        table.add(totals(spark, **{"a ": 1}), Change("feed"))
+    assert_rows(table.read(), [("a", 1)])
+
+
 def test_a_run_removes_only_its_own_superseded_folders(spark, at, monkeypatch):
     monkeypatch.setattr(parquet_table, "RETENTION_SECONDS", 0)
     ParquetTable(spark, at("t"), TOTALS).overwrite(totals(spark, a=0))

@@ -7,7 +7,7 @@ import pytest
 
 from tests import by_hand
 from tests.by_hand import DAY, HOUR, MINUTE, WEEK
-from tests.helpers import assert_rows, frame, rows_of, time
+from tests.helpers import assert_rows, frame, rows_made, rows_of, time
 from viewrank import Period, get_top_k
 from viewrank.operators.counts import count_per_period
 from viewrank.operators.ranking import rank_to_depths
@@ -57,13 +57,32 @@ def test_a_video_can_lead_a_window_without_leading_any_part_of_it(spark):
     assert (time("05:10"), time("06:10"), 1, "steady", 12) in rows_of(sliding_leaders(minutes, 1))
 
 
+def test_a_window_that_holds_no_view_of_any_nearby_leader_still_has_its_own(spark):
+    counts = [(time("05:01"), "leader", 9), (time("05:29"), "straggler", 1)]
+    minutes = frame(spark, counts, "start_time timestamp, video_id string, view_count bigint")
+    assert (time("05:29"), time("06:29"), 1, "straggler", 1) in rows_of(sliding_leaders(minutes, 1))
+
+
+def test_the_long_tail_of_a_hot_hour_is_dropped_before_windows_are_spelt_out(spark):
+    starts = [time("05:00") + minute * MINUTE for minute in range(60)]
+    counts = [(start, f"leader {n}", 50 + n) for start in starts for n in range(3)]
+    counts += [(starts[n % 60], f"tail {n}", 1) for n in range(6000)]
+    counts += [(time(clock), "quiet", 1) for clock in ("04:10", "06:20")]
+    minutes = frame(spark, counts, "start_time timestamp, video_id string, view_count bigint")
+    rivals = contending_counts(minutes, 3)
+    assert max(rows_made(rivals, r"Generate .*\[offset#")) < 600
+    assert not any(video.startswith("tail") for _, _, video, _ in rows_of(rivals))
+
+
 def test_chosen_windows_are_ranked_to_their_own_depth(spark, views):
     depths = {time("20:10"): 2, time("21:29"): 1, time("21:30"): 30, time("23:45"): 5}
     windows = frame(spark, list(depths.items()), "start_time timestamp, depth int")
     minutes = count_per_period(frame(spark, views, VIEWS), Period.MINUTE)
     ranked = by_hand.leaders(by_hand.sliding_counts(views), 30)
     expected = [row for row in ranked if row[2] <= depths.get(row[0], 0)]
-    found = rank_to_depths(contending_counts(minutes, windows), windows, ["start_time"])
+    rivals = sliding_counts(minutes, only=windows)
+    assert {row[0] for row in rows_of(rivals)} <= set(depths)
+    found = rank_to_depths(rivals, windows, ["start_time"])
     assert_rows(found.select(*WINDOW, "place", "video_id", "view_count"), expected)
 
 

@@ -16,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 from viewrank.jobs import archive, boards, hourly, rankings, sketches, totals, upkeep
 from viewrank.plans import catalog
 from viewrank.session import build_session
-from viewrank.streaming import counters, intake, lateness, leaderboards, system
+from viewrank.sources.connections import load_connection_settings
+from viewrank.streaming import counters, intake, lateness, leaderboards, serving, system
 from viewrank.streaming.runner import finish
 
 JOBS: tuple[Callable[..., Any], ...] = (
@@ -33,7 +34,9 @@ JOBS: tuple[Callable[..., Any], ...] = (
     leaderboards.track_all_time_leaders,
     leaderboards.track_sliding_leaders,
     leaderboards.track_top_items,
+    serving.serve_calls,
     rankings.top_videos,
+    rankings.answer_call,
     rankings.rank_hourly,
     rankings.answer_call_log,
     rankings.query_counts,
@@ -76,10 +79,13 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         about = inspect.getdoc(job)
         name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name, help=about.splitlines()[0], description=about, conflict_handler="resolve"
+        )
         command.set_defaults(job=job)
         for parameter in _keywords(job):
             _add_option(command, parameter.name, parameter.annotation, parameter.default)
+        command.add_argument("--connection-settings", help="a file of jdbc and kafka properties")
         if inspect.signature(job).return_annotation is DataFrame:
             command.add_argument("--save", help="write the whole result to this new Parquet folder")
     return parser
@@ -91,7 +97,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("viewrank").setLevel(logging.INFO)
     arguments = {parameter.name: _value(parameter, options) for parameter in _keywords(options.job)}
-    result = options.job(spark or build_session(f"viewrank {options.job.__name__}"), **arguments)
+    spark = spark or build_session(f"viewrank {options.job.__name__}")
+    load_connection_settings(spark, options.connection_settings)
+    result = options.job(spark, **arguments)
     if isinstance(result, StreamingQuery):
         finish(result)
     elif result is not None and options.save:

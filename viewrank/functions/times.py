@@ -63,9 +63,19 @@ def floor_time(time: Column | str, length: timedelta) -> Column:
 
 
 def floor_instant(time: datetime, length: timedelta) -> datetime:
-    """:func:`floor_time` for one Python value. A value without a zone is taken as UTC."""
-    time = time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
-    return time - (time - FIRST_MONDAY) % length
+    """:func:`floor_time` for one Python value."""
+    return in_utc(time) - (in_utc(time) - FIRST_MONDAY) % length
+
+
+def in_utc(time: datetime) -> datetime:
+    """The same instant on the UTC clock. A value without a zone is taken as UTC."""
+    return time.astimezone(UTC) if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def is_between(time: str, since: datetime | None, until: datetime | None) -> Column:
+    """Whether a time lies in a half-open range, either end of which may be left open."""
+    late_enough = F.lit(True) if since is None else F.col(time) >= in_utc(since)
+    return late_enough if until is None else late_enough & (F.col(time) < in_utc(until))
 
 
 def shift(time: Column | str, span: timedelta) -> Column:

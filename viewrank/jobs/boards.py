@@ -28,7 +28,7 @@ def refresh_boards(spark: SparkSession, *, hourly: str, boards: str, k: int = 3)
     """Rebuild all hourly boards from the hourly table, and read the first k of each."""
     require_k(k)
     counts = read_table(spark, hourly, layouts.WINDOW_COUNTS)
-    _replace_hourly_boards(spark, boards, entries_from_counts(counts))
+    replace_hourly_boards(spark, boards, entries_from_counts(counts))
     return read_boards(spark, boards=boards, k=k)
 
 
@@ -39,10 +39,10 @@ def load_boards(
     lines = check_export(read_files(spark, export, schemas.COUNT_EXPORT))
     as_received = refused(lines).select("received.*", "reason")
     Journal(spark, quarantine).append(as_received, Change(delivery))
-    _replace_hourly_boards(spark, boards, entries_from_lines(passed(lines)))
+    replace_hourly_boards(spark, boards, entries_from_lines(passed(lines)))
 
 
-def _replace_hourly_boards(spark: SparkSession, boards: str, entries: DataFrame) -> None:
-    # The hourly boards are one partition: readers see the old or the new, and no other is touched.
+def replace_hourly_boards(spark: SparkSession, boards: str, entries: DataFrame) -> None:
+    """Swap all hourly boards at once: readers see the old or the new, and others are untouched."""
     store = open_folder_table(spark, boards, layouts.BOARDS)
     store.replace_partitions(entries, emptied=[layouts.HOURLY_BOARDS])

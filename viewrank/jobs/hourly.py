@@ -44,10 +44,14 @@ def reload_hourly(
 def upsert_epochs(
     spark: SparkSession, *, updates: str, hourly: str, quarantine: str, delivery: str
 ) -> None:
-    """Merge batches of cumulative counts into the hourly table; each key's latest count wins."""
+    """Merge batches of cumulative counts into the hourly table; each key's latest count wins.
+
+    The table takes a delivery once, so repeating an old one cannot roll newer counts back.
+    """
+    change = Change(delivery)
     checked = check(read_files(spark, updates, schemas.COUNT_UPDATES), missing(["video_id"]))
-    Journal(spark, quarantine).append(refused(checked), Change(delivery))
-    open_table(spark, hourly, layouts.WINDOW_COUNTS).upsert(latest_updates(passed(checked)))
+    Journal(spark, quarantine).append(refused(checked), change)
+    open_table(spark, hourly, layouts.WINDOW_COUNTS).upsert(latest_updates(passed(checked)), change)
 
 
 def backfill_hourly(spark: SparkSession, *, archive: str, hourly: str) -> None:

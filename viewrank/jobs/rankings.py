@@ -1,26 +1,46 @@
 """Jobs that only read: the most viewed videos of a stored table or of an archive."""
 
 from datetime import datetime, timedelta
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from viewrank import schemas
-from viewrank.functions.times import Period
+from viewrank.functions.times import MINUTE, Period
 from viewrank.operators.calls import answer_calls, check_calls
 from viewrank.operators.checks import passed, refused
-from viewrank.operators.leaders import get_top_k
+from viewrank.operators.leaders import get_top_k, window_as_of
 from viewrank.operators.ranking import top_with_ties
 from viewrank.operators.views import counted_views
 from viewrank.sources import layouts
 from viewrank.sources.changes import Change
 from viewrank.sources.journal import Journal
 from viewrank.sources.parquet import read_files
-from viewrank.sources.tables import read_table
+from viewrank.sources.tables import existing_table, read_table
 
 
-def rank_hourly(spark: SparkSession, *, hourly: str, k: int = 3) -> DataFrame:
-    """List the videos of rank k or better for every stored window start, keeping ties."""
-    counts = read_table(spark, hourly, layouts.WINDOW_COUNTS)
+class WindowType(StrEnum):
+    """Whether a call means the calendar period around its time, or the period leading up to it."""
+
+    TUMBLING = "tumbling"
+    SLIDING = "sliding"
+    NONE = "none"
+
+
+def rank_hourly(
+    spark: SparkSession,
+    *,
+    hourly: str,
+    k: int = 3,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """List the videos of rank k or better for every stored window start, keeping ties.
+
+    With ``since`` or ``until``, only the days that hold such starts are read.
+    """
+    counts = existing_table(spark, hourly, layouts.WINDOW_COUNTS).read_between(since, until)
     leaders = top_with_ties(counts, k, "view_count", ["start_time"])
     return leaders.select("video_id", *schemas.WINDOW, "view_count")
 
@@ -44,10 +64,52 @@ def top_videos(
     k: int = 3,
     as_of: datetime | None = None,
     slide: timedelta | None = None,
+    day_column: str | None = None,
 ) -> DataFrame:
-    """List an archive's k most viewed videos for every window of a period, or for one."""
-    views = counted_views(read_files(spark, archive, schemas.VIEW_EVENTS))
-    return get_top_k(views, k, period, as_of, slide)
+    """List an archive's k most viewed videos for every window of a period, or for one.
+
+    If the archive is partitioned by the UTC date of ``viewed_at``, name that ``day_column``: one
+    window then opens only the files of its own days.
+    """
+    if day_column is None or as_of is None or period == Period.ALL_TIME:
+        events = read_files(spark, archive, schemas.VIEW_EVENTS)
+    else:
+        start, end = window_as_of(Period(period), as_of, slide)
+        own_days = F.col(day_column).between(start.date(), (end - timedelta.resolution).date())
+        # Without a declared schema, a misspelt column fails instead of reading as null.
+        events = spark.read.parquet(archive).where(own_days)
+    return get_top_k(counted_views(events), k, period, as_of, slide)
+
+
+def answer_call(
+    spark: SparkSession,
+    *,
+    archive: str,
+    period: Period,
+    window_type: WindowType,
+    asked_at: datetime,
+    k: int = 3,
+    day_column: str | None = None,
+) -> DataFrame:
+    """Answer one top-k call from the views of its own window, which slides by the minute.
+
+    ``AllTime`` goes with the window type ``none``, and has null bounds.
+    """
+    if (period == Period.ALL_TIME) != (window_type == WindowType.NONE):
+        raise ValueError("the window type is none for the AllTime period, and only for that")
+    slide = MINUTE if window_type == WindowType.SLIDING else None
+    call = {"period": period, "k": k, "as_of": asked_at, "slide": slide}
+    leaders = top_videos(spark, archive=archive, day_column=day_column, **call)
+    if period == Period.ALL_TIME:
+        unbounded = dict.fromkeys(schemas.WINDOW, F.lit(None).cast("timestamp"))
+        leaders = leaders.withColumns(unbounded).withColumnRenamed("views_count", "view_count")
+    return leaders.select(
+        F.lit(str(period)).alias("period_name"),
+        F.lit(str(window_type)).alias("window_type"),
+        "place",
+        *schemas.WINDOW_AND_VIDEO,
+        "view_count",
+    )
 
 
 def answer_call_log(

@@ -37,9 +37,9 @@ def show_table(spark: SparkSession, *, kind: str, table: str) -> DataFrame:
 
 
 def list_leftovers(spark: SparkSession, *, kind: str, table: str) -> DataFrame:
-    """List the folders of earlier runs that a table no longer uses, for its owner to remove."""
-    folders = ParquetTable(spark, table, _layout(kind)).leftovers()
-    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+    """List the folders and version files that a table no longer uses, for its owner to remove."""
+    unused = ParquetTable(spark, table, _layout(kind)).leftovers()
+    return spark.createDataFrame([(location,) for location in unused], "location string")
 
 
 def _layout(kind: str) -> Layout:

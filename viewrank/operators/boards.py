@@ -28,6 +28,14 @@ def entries_from_counts(counts: DataFrame) -> DataFrame:
     return _entries(counts, F.max("view_count"))
 
 
+def without_near_hours(counts: DataFrame) -> DataFrame:
+    """Leave out windows that miss a clock hour by under a millisecond, and so share its board."""
+    start, end = _window_in_millis()
+    hour = times.floor_time("start_time", times.HOUR)
+    has_its_key = (start == hour) & (end == times.shift(hour, times.HOUR))
+    return counts.where(times.is_clock_hour() | ~has_its_key)
+
+
 def entries_from_lines(lines: DataFrame) -> DataFrame:
     """Board entries for converted export lines. A repeated member takes its last score."""
     return _entries(lines, F.max_by("view_count", "line_id"))

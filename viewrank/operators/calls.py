@@ -4,7 +4,8 @@ Each window that was asked for is ranked once, as deep as its most demanding cal
 ranking is then handed out to all of the window's calls.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,23 +13,27 @@ from pyspark.sql import functions as F
 from viewrank.functions import times
 from viewrank.functions.numbers import floor_log2
 from viewrank.functions.times import Period
-from viewrank.operators.counts import as_counts, roll_up_each
-from viewrank.operators.joins import join_groups, salt
+from viewrank.operators.counts import as_counts, roll_up
+from viewrank.operators.joins import join_groups, keep_matching, salt, salt_count
 from viewrank.operators.ranking import rank_to_depths
-from viewrank.operators.sliding import contending_counts
+from viewrank.operators.sliding import sliding_counts
 from viewrank.operators.views import with_time
 from viewrank.schemas import WINDOW
 from viewrank.sources.scratch import materialize
 
 _WINDOWED_PERIODS = (Period.MINUTE, Period.HOUR, Period.DAY)
 CALL_PERIODS = (*_WINDOWED_PERIODS, Period.ALL_TIME)
+STORED_PERIODS = (Period.HOUR, Period.DAY, Period.ALL_TIME)
+_PERIOD_AND_START = ["period_name", "start_time"]
 
 
-def check_calls(calls: DataFrame) -> DataFrame:
-    """Add the ``reason`` to refuse each call, if any: ``bad_k``, or else ``bad_period``."""
-    known_period = F.col("period_name").isin([period.value for period in CALL_PERIODS])
-    reason = F.when(F.col("k").isNull() | (F.col("k") < 1), "bad_k").when(
-        F.col("period_name").isNull() | ~known_period, "bad_period"
+def check_calls(calls: DataFrame, offered: Sequence[Period] = CALL_PERIODS) -> DataFrame:
+    """Add the ``reason`` to refuse a call: ``bad_k``, ``bad_period`` or ``period_not_offered``."""
+    name = F.col("period_name")
+    reason = (
+        F.when(F.col("k").isNull() | (F.col("k") < 1), "bad_k")
+        .when(name.isNull() | ~name.isin(*map(str, CALL_PERIODS)), "bad_period")
+        .when(~name.isin(*map(str, offered)), "period_not_offered")
     )
     return calls.withColumn("reason", reason)
 
@@ -36,23 +41,46 @@ def check_calls(calls: DataFrame) -> DataFrame:
 def answer_calls(calls: DataFrame, views: DataFrame) -> DataFrame:
     """For each valid call, the first ``k`` videos of the period that holds its ``asked_at``.
 
-    The window of an ``AllTime`` call has null bounds.
+    The window of an ``AllTime`` call has null bounds. Minutes, of which there are nearly as many
+    counts as views, are only counted where a call asks for them.
     """
-    starts = (
-        F.when(F.col("period_name") == period.value, times.floor_time("asked_at", period.length))
-        for period in _WINDOWED_PERIODS
-    )
-    asked = calls.withColumn("start_time", F.coalesce(*starts))
+    asked = _with_start(calls)
+    depths = _depths(asked, _PERIOD_AND_START)
+    wanted = depths.where(F.col("period_name") == Period.MINUTE.value).select("start_time")
+    minute = times.floor_time("start_time", times.MINUTE)
+    by_minute = as_counts(views).withColumn("start_time", minute)
 
     # Views without a time pass through as windows with null bounds, and count for all time only.
-    windowed = roll_up_each(as_counts(views), _WINDOWED_PERIODS)
-    days = windowed.where(F.col("period_name") == Period.DAY.value)
-    totals = days.groupBy("video_id").agg(F.sum("view_count").alias("view_count"))
-    all_time = totals.withColumn("period_name", F.lit(Period.ALL_TIME.value))
-    counts = windowed.unionByName(all_time, allowMissingColumns=True)
+    hours = roll_up(as_counts(views), Period.HOUR)
+    days = roll_up(hours, Period.DAY)
+    counts = {
+        Period.MINUTE: roll_up(keep_matching(by_minute, wanted, wanted.count()), Period.MINUTE),
+        Period.HOUR: hours,
+        Period.DAY: days,
+        Period.ALL_TIME: days.groupBy("video_id").agg(F.sum("view_count").alias("view_count")),
+    }
+    return _answer(asked, depths, counts)
+
+
+def answer_calls_from_counts(
+    calls: DataFrame, read_hours: Callable[[DataFrame], DataFrame], totals: DataFrame
+) -> DataFrame:
+    """:func:`answer_calls` for ``STORED_PERIODS``, from counts per clock hour and known totals.
+
+    ``read_hours`` is given the distinct windows that are needed, and gives their counts.
+    """
+    asked = _with_start(calls)
+    depths = _depths(asked, _PERIOD_AND_START)
+    first = times.slot_of("start_time", times.HOUR)
+    more = F.when(F.col("period_name") == Period.DAY.value, 23).otherwise(0)
+    slots = depths.select(F.explode(F.sequence(first, first + more)).alias("slot")).distinct()
+    start = times.slot_start(F.col("slot"), times.HOUR)
+    hours = read_hours(slots.select(*times.window_bounds(start, times.HOUR)))
 
-    per = ["period_name", "start_time"]
-    return _hand_out(asked, rank_to_depths(counts, _depths(asked, per), per), per)
+    counts = {Period.HOUR: hours, Period.DAY: roll_up(hours, Period.DAY)}
+    if not depths.where(F.col("period_name") == Period.ALL_TIME.value).isEmpty():
+        counts[Period.ALL_TIME] = totals.dropna().withColumnRenamed("views_count", "view_count")
+    return _answer(asked, depths, counts)
 
 
 def answer_calls_sliding(calls: DataFrame, views: DataFrame) -> DataFrame:
@@ -61,10 +89,24 @@ def answer_calls_sliding(calls: DataFrame, views: DataFrame) -> DataFrame:
     asked = calls.where(F.col("period_name") == Period.HOUR.value).withColumn("start_time", start)
     per = ["start_time"]
     depths = _depths(asked, per)
-    rivals = contending_counts(as_counts(with_time(views)), depths)
+    rivals = sliding_counts(as_counts(with_time(views)), only=depths)
     return _hand_out(asked, rank_to_depths(rivals, depths, per), per)
 
 
+def _with_start(calls: DataFrame) -> DataFrame:
+    starts = (
+        F.when(F.col("period_name") == period.value, times.floor_time("asked_at", period.length))
+        for period in _WINDOWED_PERIODS
+    )
+    return calls.withColumn("start_time", F.coalesce(*starts))
+
+
+def _answer(asked: DataFrame, depths: DataFrame, counts: dict[Period, DataFrame]) -> DataFrame:
+    named = (rows.withColumn("period_name", F.lit(period.value)) for period, rows in counts.items())
+    stacked = reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), named)
+    return _hand_out(asked, rank_to_depths(stacked, depths, _PERIOD_AND_START), _PERIOD_AND_START)
+
+
 def _depths(asked: DataFrame, window: Sequence[str]) -> DataFrame:
     return materialize(asked.groupBy(*window).agg(F.max("k").alias("depth")), "depths")
 
@@ -76,7 +118,7 @@ def _hand_out(asked: DataFrame, ranked: DataFrame, window: Sequence[str]) -> Dat
     reaches, so it meets fewer than ``2 * k`` rows however deep another call made the ranking. The
     calls of a window are salted, and a tier is copied only to the salts that ask for it.
     """
-    reaches = asked.withColumn("salt", salt("call_id"))
+    reaches = asked.withColumn("salt", salt(["call_id"], salt_count(asked.sparkSession)))
     reaches = reaches.withColumn("tier", F.explode(F.sequence(F.lit(0), floor_log2(F.col("k")))))
     tier_key = [*window, "tier"]
     tiers = ranked.withColumn("tier", floor_log2(F.col("place")))

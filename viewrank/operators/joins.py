@@ -2,18 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.session import shuffle_partitions
+
 # A million rows of a few numbers or ids each take some tens of megabytes on every executor.
 MAX_BROADCAST_ROWS = 1_000_000
-# Into how many parts a key's rows are split. Adaptive execution splits parts that are still large.
-SALTS = 16
+LEAST_SALTS = 16
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts to split keys, so that one with a third of all rows overloads no task."""
+    return max(LEAST_SALTS, shuffle_partitions(spark) // 2)
 
 
-def salt(*columns: str) -> Column:
-    """A number below ``SALTS`` that spreads rows evenly and is the same when a task is retried."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALTS)).cast("int")
+def salt(columns: Sequence[str], count: int) -> Column:
+    """A number below ``count`` that spreads rows evenly and is the same when a task is retried."""
+    return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
 
 
 def broadcast_if_small(summary: DataFrame, rows_at_most: int) -> DataFrame:
@@ -44,11 +50,16 @@ def join_hot_groups(
 ) -> DataFrame:
     """Join one row per group to groups of any size, without gathering a group in one task.
 
-    A summary that is known to be small is broadcast. Any other is copied to every salt, and the
-    rows are salted by ``spread_by``.
+    A summary that is known to be small is broadcast. Otherwise the rows are salted by
+    ``spread_by``, and a group's summary is copied to the salts that its rows have.
     """
     if rows_at_most is not None and rows_at_most <= MAX_BROADCAST_ROWS:
         return join_groups(rows, F.broadcast(summary), per)
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("_salt", salt(*spread_by))
+    salted = rows.withColumn("_salt", salt(spread_by, salt_count(rows.sparkSession)))
+    copies = join_groups(salted.select(*per, "_salt").distinct(), summary, per)
     return join_groups(salted, copies, [*per, "_salt"]).drop("_salt")
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame, wanted_at_most: int) -> DataFrame:
+    """The rows that equal one of the distinct ``wanted`` rows in all columns of the latter."""
+    return join_hot_groups(rows, wanted, wanted.columns, wanted_at_most, spread_by=rows.columns)

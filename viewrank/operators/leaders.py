@@ -41,16 +41,25 @@ def get_top_k(
             raise ValueError("the AllTime period cannot slide")
         return all_time_leaders(count_all_time(views), k)
     if as_of is not None:
-        if slide is None:
-            start = times.floor_instant(as_of, period.length)
-        else:
-            start = times.floor_instant(as_of, Sliding(period.length, slide).step) - period.length
-        return _leaders_between(views, k, start, start + period.length)
+        return _leaders_between(views, k, *window_as_of(period, as_of, slide))
     if slide is None:
         return window_leaders(count_per_period(views, period), k)
     return sliding_leaders(as_counts(with_time(views)), k, Sliding(period.length, slide))
 
 
+def window_as_of(
+    period: Period, as_of: datetime, slide: timedelta | None = None
+) -> tuple[datetime, datetime]:
+    """The tumbling window that holds a time, or the latest sliding one that has ended by then."""
+    if slide is None:
+        start = times.floor_instant(as_of, period.length)
+    elif slide <= timedelta(0) or period.length % slide:
+        raise ValueError("a sliding window must be a whole number of steps long")
+    else:
+        start = times.floor_instant(as_of, slide) - period.length
+    return start, start + period.length
+
+
 def window_leaders(counts: DataFrame, k: int) -> DataFrame:
     """The first ``k`` videos of each window of counts."""
     leaders = first_k(counts, k, larger_id_first(), WINDOW)
@@ -112,7 +121,7 @@ def most_and_least_viewed(counts: DataFrame, score: str, per: tuple[str, ...] =
 
 
 def _leaders_between(views: DataFrame, k: int, start: datetime, end: datetime) -> DataFrame:
-    inside = views.where((F.col("viewed_at") >= start) & (F.col("viewed_at") < end))
+    inside = views.where(times.is_between("viewed_at", start, end))
     leaders = all_time_leaders(count_all_time(inside), k)
     bounds = F.lit(start).alias("start_time"), F.lit(end).alias("end_time")
     return leaders.select(*bounds, "place", "video_id", F.col("views_count").alias("view_count"))

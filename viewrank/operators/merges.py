@@ -23,6 +23,12 @@ def sum_by_key(rows: DataFrame, key: Sequence[str], value: str) -> DataFrame:
     return rows.groupBy(*key).agg(total.alias(value))
 
 
+def last_by_key(rows: DataFrame, key: Sequence[str], sequence: str) -> DataFrame:
+    """For each key, the other columns of its row with the largest ``sequence``."""
+    values = (name for name in rows.columns if name not in (*key, sequence))
+    return rows.groupBy(*key).agg(*(F.max_by(name, sequence).alias(name) for name in values))
+
+
 def latest_updates(updates: DataFrame, key: Sequence[str] = WINDOW_AND_VIDEO) -> DataFrame:
     """Each key's update from the latest epoch; within that epoch, its largest count."""
     latest = F.max(F.struct("epoch_id", "view_count")).alias("latest")
@@ -30,14 +36,12 @@ def latest_updates(updates: DataFrame, key: Sequence[str] = WINDOW_AND_VIDEO) ->
 
 
 def keep_latest_epoch(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Like :func:`replace_by_key`, but an older update never overwrites a newer one.
+    """Settle updates against the stored rows of their keys: an older one never wins.
 
     The outcome is the same in whatever order and however often updates arrive. A stored row
     without an epoch is older than any update.
     """
-    challenged = stored.join(incoming, list(key), "left_semi")
-    winners = latest_updates(challenged.unionByName(incoming), key)
-    return stored.join(incoming, list(key), "left_anti").unionByName(winners)
+    return latest_updates(stored.unionByName(incoming), key)
 
 
 def increases_from_updates(latest: DataFrame, stored: DataFrame) -> DataFrame:

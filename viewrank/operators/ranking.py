@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewrank.operators.joins import join_groups, join_hot_groups, salt
+from viewrank.operators.joins import join_groups, join_hot_groups, keep_matching, salt, salt_count
 from viewrank.operators.ordering import cut_within_tasks, first_k, require_k
 from viewrank.schemas import WINDOW
 
@@ -48,7 +48,7 @@ def with_rank(rows: DataFrame, score: str, per: Sequence[str] = ()) -> DataFrame
     A window function would sort each group in one task, so ranks are worked out on the score
     levels and joined back. The join is salted because most videos share the lowest few counts.
     """
-    salted = rows.withColumn("_salt", salt(*rows.columns))
+    salted = rows.withColumn("_salt", salt(rows.columns, salt_count(rows.sparkSession)))
     levels = score_levels(salted, score, per, split_by=["_salt"])
     ranked = join_groups(salted, levels, [*per, score, "_salt"])
     return ranked.select(*rows.columns, F.col("first_place").alias("rnk"))
@@ -65,13 +65,15 @@ def top_with_ties(rows: DataFrame, k: int, score: str, per: Sequence[str] = ())
 def rank_to_depths(counts: DataFrame, depths: DataFrame, per: Sequence[str]) -> DataFrame:
     """Give a ``place`` to the first videos of each group in ``depths``, down to its ``depth``.
 
-    The score levels tell the lowest count that can be listed, so the long tail is dropped where it
-    lies. Ties go to the larger id.
+    Other groups are dropped first. The score levels then tell the lowest count that can be listed,
+    so the long tail is dropped where it lies. Ties go to the larger id.
     """
+    groups = depths.count()
+    counts = keep_matching(counts, depths.select(*per), groups)
     levels = join_groups(score_levels(counts, "view_count", per), depths, per)
     listed = levels.where(F.col("first_place") <= F.col("depth"))
     bars = listed.groupBy(*per, "depth").agg(F.min("view_count").alias("_bar"))
-    barred = join_hot_groups(counts, bars, per, rows_at_most=depths.count())
+    barred = join_hot_groups(counts, bars, per, rows_at_most=groups)
     shortlist = barred.where(F.col("view_count") >= F.col("_bar")).drop("_bar")
     return first_k(shortlist, F.col("depth"), larger_id_first(), per).drop("depth")
 

@@ -10,13 +10,14 @@ The input is counts that each lie within a step: ``start_time``, ``video_id`` an
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions import times
-from viewrank.operators.joins import join_groups, join_hot_groups
+from viewrank.functions.numbers import floor_div
+from viewrank.operators.joins import join_hot_groups
 from viewrank.operators.ordering import first_k, require_k
-from viewrank.operators.ranking import larger_id_first, score_levels
+from viewrank.operators.ranking import larger_id_first
 from viewrank.schemas import WINDOW
 from viewrank.session import fixed_tasks
 from viewrank.sources.scratch import materialize
@@ -38,26 +39,30 @@ class Sliding:
         """The number of steps in a window, and so of windows that hold any one view."""
         return self.length // self.step
 
-    @property
-    def half(self) -> timedelta:
-        """Half a window, in whole steps."""
-        return self.steps // 2 * self.step
-
 
 HOUR_BY_MINUTE = Sliding(times.HOUR, times.MINUTE)
+# The bars of 2 ** 6 consecutive windows travel together, as one array.
+_PAGE_BITS = 6
 
 
-def sliding_counts(counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> DataFrame:
-    """``view_count`` for every window and video with a view in it."""
-    return _slide(_per_step(counts, sliding, ["video_id"]), sliding)
+def sliding_counts(
+    counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE, only: DataFrame | None = None
+) -> DataFrame:
+    """``view_count`` per video in every window, or ``only`` in those with given ``start_time``."""
+    steps = _per_step(counts, sliding)
+    if only is None:
+        return _slide(steps, sliding)
+    return _slide(steps, sliding, only.select("start_time", F.lit(0).alias("bar")))
 
 
 def windows_holding(counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> DataFrame:
     """The distinct ``start_time`` of the windows that hold any of the counted steps."""
-    steps = counts.select(times.slot_of("start_time", sliding.step).alias("step")).distinct()
-    step = F.col("step")
-    firsts = steps.select(F.explode(F.sequence(step - sliding.steps + 1, step)).alias("step"))
-    return firsts.distinct().select(times.slot_start(step, sliding.step).alias("start_time"))
+    return _steps_near(counts, 1 - sliding.steps, 0, sliding)
+
+
+def steps_within(windows: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> DataFrame:
+    """The distinct ``start_time`` of the steps that any of the windows hold."""
+    return _steps_near(windows, 0, sliding.steps - 1, sliding)
 
 
 def sliding_leaders(
@@ -68,73 +73,49 @@ def sliding_leaders(
     Ties go to the larger id.
     """
     require_k(k)
-    depths = k if only is None else only.withColumn("depth", F.lit(k))
-    rivals = contending_counts(counts, depths, sliding)
+    rivals = contending_counts(counts, k, sliding, only)
     leaders = first_k(rivals, k, larger_id_first(), ["start_time"])
-    if only is not None:
-        leaders = leaders.join(only, "start_time", "left_semi")
     return leaders.select(*WINDOW, "place", "video_id", "view_count")
 
 
 def contending_counts(
-    counts: DataFrame, depths: int | DataFrame, sliding: Sliding = HOUR_BY_MINUTE
+    counts: DataFrame, k: int, sliding: Sliding = HOUR_BY_MINUTE, only: DataFrame | None = None
 ) -> DataFrame:
-    """:func:`sliding_counts` that are only complete down to a depth, without the long tail.
-
-    ``depths`` is one depth for all windows, or the ``start_time`` and ``depth`` of those wanted.
+    """:func:`sliding_counts` without the long tail that cannot be among a window's first ``k``.
 
-    Cut time into halves of a window. Every window covers one half entirely, its core, and reaches
-    no further than the halves on either side. So the window's k-th count is at least its core's,
-    and a video that attains it has at least a third of that in one of the three halves. Views far
-    from such a half are left out, which can only lower counts that were too low to be listed.
+    Time is cut into halves of a window, and only each half's own ``k`` leaders are slid at first.
+    Leaving views out can only lower counts, so the k-th of these counts in a window is a bar that
+    all of its true leaders reach. Every window has its own bar, however quiet its neighbours are.
     """
-    half, by_half = F.col("half"), ["half", "video_id"]
-    placed = counts.withColumn("half", times.slot_of("start_time", sliding.half))
+    steps = materialize(_per_step(counts, sliding), "steps")
+    by_half = ["half", "video_id"]
+    placed = steps.withColumn("half", floor_div(F.col("step"), sliding.steps // 2))
     halves = placed.groupBy(*by_half).agg(F.sum("view_count").alias("view_count"))
+    scouts = placed.join(first_k(halves, k, larger_id_first(), ["half"]), by_half, "left_semi")
 
-    if isinstance(depths, int):
-        bars = _bars_at_depth(halves, depths)
-    else:
-        bars = _bars_at_depths(halves, depths, sliding)
-    barred = join_hot_groups(halves, bars, ["half"], rows_at_most=None)
-    strong = barred.where(3 * F.col("view_count") >= F.col("bar"))
-    contenders = materialize(strong.select(_around(half, 2), "video_id").distinct(), "contenders")
-
-    # Spark moves this join ahead of the aggregation if the contenders are few enough to broadcast.
-    steps = _per_step(placed, sliding, by_half).join(contenders, by_half, "left_semi")
-    return _slide(steps, sliding)
+    # A window reaches into four halves at most, so it lists no more than 4k counts.
+    best_first = F.sort_array(F.collect_list("view_count"), asc=False)
+    bars = _slide(scouts, sliding).groupBy("start_time").agg(F.get(best_first, k - 1).alias("bar"))
+    if only is None:
+        starts = steps.select(times.slot_start(F.col("step"), sliding.step).alias("start_time"))
+        only = windows_holding(starts, sliding)
+    return _slide(steps, sliding, only.join(bars, "start_time", "left").fillna(0, ["bar"]))
 
 
-def _bars_at_depth(halves: DataFrame, depth: int) -> DataFrame:
-    """For each half, the lowest count at ``depth`` in it or next to it; 0 if videos run out."""
-    heads = first_k(halves.drop("video_id"), depth, [F.desc("view_count")], ["half"])
-    nearby = heads.select(_around(F.col("half"), 1), "view_count").groupBy("half")
-    lowest = F.when(F.count("*") == 3 * depth, F.min("view_count")).otherwise(0)
-    return nearby.agg(lowest.alias("bar"))
-
-
-def _bars_at_depths(halves: DataFrame, depths: DataFrame, sliding: Sliding) -> DataFrame:
-    """:func:`_bars_at_depth` for the cores of the wanted windows only, each at its own depth."""
-    core = (times.slot_of("start_time", sliding.half) + 1).alias("half")
-    cores = depths.groupBy(core).agg(F.max("depth").alias("depth"))
-    levels = join_groups(cores, score_levels(halves, "view_count", ["half"]), ["half"], "left")
-    deep_enough = F.when(F.col("last_place") >= F.col("depth"), F.col("view_count")).otherwise(0)
-    bars = levels.groupBy("half").agg(F.max(deep_enough).alias("bar"))
-    nearby = bars.select(_around(F.col("half"), 1), "bar").groupBy("half")
-    return nearby.agg(F.min("bar").alias("bar"))
-
-
-def _around(half: Column, reach: int) -> Column:
-    return F.explode(F.sequence(half - reach, half + reach)).alias("half")
+def _steps_near(rows: DataFrame, earliest: int, latest: int, sliding: Sliding) -> DataFrame:
+    step = F.col("step")
+    own = rows.select(times.slot_of("start_time", sliding.step).alias("step")).distinct()
+    near = own.select(F.explode(F.sequence(step + earliest, step + latest)).alias("step"))
+    return near.distinct().select(times.slot_start(step, sliding.step).alias("start_time"))
 
 
-def _per_step(counts: DataFrame, sliding: Sliding, per: list[str]) -> DataFrame:
-    steps = counts.groupBy(times.slot_of("start_time", sliding.step).alias("step"), *per)
+def _per_step(counts: DataFrame, sliding: Sliding) -> DataFrame:
+    steps = counts.groupBy(times.slot_of("start_time", sliding.step).alias("step"), "video_id")
     return steps.agg(F.sum("view_count").alias("view_count"))
 
 
-def _slide(steps: DataFrame, sliding: Sliding) -> DataFrame:
-    """Spell out the windows over counts per step.
+def _slide(steps: DataFrame, sliding: Sliding, bars: DataFrame | None = None) -> DataFrame:
+    """Spell out the windows over counts per step; with ``bars``, only counts that reach theirs.
 
     A video's count only changes when a step enters or leaves the window. A running sum over those
     changes gives stretches of windows with one count, each at most a window long. A video has two
@@ -152,6 +133,37 @@ def _slide(steps: DataFrame, sliding: Sliding) -> DataFrame:
         {"view_count": F.sum("change").over(in_time), "last": F.lead("first").over(in_time) - 1}
     ).where((views > 0) & (F.col("first") <= F.col("last")))
 
-    windows = stretches.withColumn("step", F.explode(F.sequence("first", "last")))
+    if bars is None:
+        windows = stretches.withColumn("step", F.explode(F.sequence("first", "last")))
+    else:
+        windows = _windows_reaching(stretches, bars, sliding)
     start = times.slot_start(step, sliding.step)
     return windows.select(*times.window_bounds(start, sliding.length), "video_id", "view_count")
+
+
+def _windows_reaching(stretches: DataFrame, bars: DataFrame, sliding: Sliding) -> DataFrame:
+    """The ``step`` of each window in which a stretch reaches the ``bar``; others have no bar.
+
+    A stretch below all the bars that it passes is dropped before it is spelt out.
+    """
+    size = 1 << _PAGE_BITS
+    window = times.slot_of("start_time", sliding.step)
+    by_offset = F.map_from_entries(F.collect_list(F.struct(window.bitwiseAND(size - 1), "bar")))
+    offsets = F.sequence(F.lit(0), F.lit(size - 1))
+    page = F.shiftright(window, _PAGE_BITS).alias("page")
+    pages = bars.groupBy(page).agg(by_offset.alias("bars"))
+    pages = pages.withColumn("bars", F.transform(offsets, lambda offset: F.col("bars")[offset]))
+    pages = materialize(pages, "bars")
+
+    touched = F.sequence(F.shiftright("first", _PAGE_BITS), F.shiftright("last", _PAGE_BITS))
+    pieces = stretches.withColumn("page", F.explode(touched))
+    origin, views = F.col("page") * size, F.col("view_count")
+    low = F.greatest(F.col("first") - origin, F.lit(0)).cast("int")
+    high = F.least(F.col("last") - origin, F.lit(size - 1)).cast("int")
+    return (
+        join_hot_groups(pieces, pages, ["page"], pages.count() * size)
+        .where(views >= F.array_min(F.slice("bars", low + 1, high - low + 1)))
+        .withColumn("offset", F.explode(F.sequence(low, high)))
+        .where(views >= F.col("bars")[F.col("offset")])
+        .withColumn("step", origin + F.col("offset"))
+    )

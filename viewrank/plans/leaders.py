@@ -1,9 +1,13 @@
 """Queries for the most viewed videos of a period."""
 
+from datetime import UTC, datetime
+from functools import reduce
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 
 from viewrank.functions.times import HOUR, MINUTE, Period, utc_date
-from viewrank.jobs.rankings import answer_call_log, rank_hourly
+from viewrank.jobs.rankings import WindowType, answer_call, answer_call_log, rank_hourly
 from viewrank.operators import leaders
 from viewrank.operators.calls import answer_calls_sliding, check_calls
 from viewrank.operators.checks import passed, refused
@@ -142,6 +146,45 @@ FROM counts QUALIFY place <= 10
 """
 
 
+def top_videos_as_of(
+    spark: SparkSession,
+    sf_dir: str,
+    k: int = 3,
+    asked_at: datetime = datetime(2025, 3, 9, 20, 39, 45, tzinfo=UTC),
+) -> DataFrame:
+    """The most viewed videos at one moment, for every period as a tumbling and a sliding window."""
+    windowed = product(
+        (Period.MINUTE, Period.HOUR, Period.DAY), (WindowType.TUMBLING, WindowType.SLIDING)
+    )
+    call = {"archive": input_location(sf_dir, "view_events"), "k": k, "asked_at": asked_at}
+    answers = (
+        answer_call(spark, period=period, window_type=window_type, **call)
+        for period, window_type in (*windowed, (Period.ALL_TIME, WindowType.NONE))
+    )
+    return reduce(DataFrame.unionByName, answers)
+
+
+TOP_VIDEOS_AS_OF_SQL = f"""
+WITH {sql.VIEWS}, windows(period_name, window_type, start_time, end_time) AS (
+    VALUES ('Minute', 'tumbling', TIMESTAMP '2025-03-09 20:39', TIMESTAMP '2025-03-09 20:40'),
+           ('Minute', 'sliding', '2025-03-09 20:38', '2025-03-09 20:39'),
+           ('Hour', 'tumbling', '2025-03-09 20:00', '2025-03-09 21:00'),
+           ('Hour', 'sliding', '2025-03-09 19:39', '2025-03-09 20:39'),
+           ('Day', 'tumbling', '2025-03-09 00:00', '2025-03-10 00:00'),
+           ('Day', 'sliding', '2025-03-08 20:39', '2025-03-09 20:39')
+), counts AS (
+    SELECT windows.*, video_id, count(*) AS view_count
+    FROM windows JOIN views ON viewed_at >= start_time AND viewed_at < end_time
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'AllTime', 'none', NULL, NULL, video_id, count(*) FROM views GROUP BY video_id
+)
+SELECT period_name, window_type, {sql.place("period_name, window_type")} AS place,
+       start_time, end_time, video_id, view_count
+FROM counts QUALIFY place <= 3
+"""
+
+
 def answer_topk_calls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The answers to a whole log of top-k calls, each with its own k, period and time."""
     work = Workspace(spark, sf_dir)

@@ -1,20 +1,27 @@
 """Queries that run the streaming jobs to the end of their input and give what they stored.
 
-Where lateness makes the order matter, the input is delivered day by day and the job is restarted
-from its checkpoint for each delivery.
+Where lateness makes the order matter, the input is delivered day by day to the running job.
 """
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from viewrank.functions.times import is_clock_hour
 from viewrank.operators.audits import arrival_delays
 from viewrank.plans import sql_parts as sql
 from viewrank.plans.workspace import Workspace, archived_views
 from viewrank.sources import layouts
+from viewrank.sources.changes import Change
+from viewrank.sources.journal import Journal
 from viewrank.sources.parquet import read_files
 from viewrank.sources.tables import read_table
-from viewrank.streaming import counters, lateness, leaderboards, system
-from viewrank.streaming.runner import finish
+from viewrank.streaming import counters, lateness, leaderboards, serving, system
+from viewrank.streaming.runner import EACH_DELIVERY_AT_ONCE, finish, running
+
+_DELIVERY_LOG = f"delivery_day date, {layouts.WINDOW_LEADERS.schema}, views_count bigint"
 
 _DELIVERED_VIEWS = f"""{sql.VIEWS}, cutoffs AS (
     SELECT arrived_at::DATE AS delivery_day,
@@ -48,24 +55,20 @@ def aggregate_hourly_views(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hourly table after the filtered topic is counted into it, with an hour of lateness."""
     work = Workspace(spark, sf_dir)
     hourly, checkpoint = work.copy("hourly_views", layouts.WINDOW_COUNTS), work.output("checkpoint")
-
-    def count(topic: str) -> None:
-        finish(counters.count_hourly(spark, topic=topic, hourly=hourly, checkpoint=checkpoint))
-
-    work.replay("filtered_views", "appended_at", count)
+    locations = {"topic": work.inbox(), "hourly": hourly, "checkpoint": checkpoint}
+    job = partial(counters.count_hourly, spark, **locations)
+    with running(EACH_DELIVERY_AT_ONCE, [job]) as streams:
+        work.replay("filtered_views", "appended_at", streams)
     return read_table(spark, hourly, layouts.WINDOW_COUNTS)
 
 
 def filter_and_feed_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each video's total beside the sum of its hours, from two counters behind one filter."""
     work = Workspace(spark, sf_dir)
-    output, checkpoint = work.output("stores"), work.output("checkpoint")
-
-    def count(topic: str) -> None:
-        system.filter_and_count(spark, topic=topic, output=output, checkpoint=checkpoint)
-
-    work.replay("video_views", "appended_at", count)
-    stores = system.Stores(output)
+    stores = system.Stores(work.output("stores"), system.Locations(view_topic=work.inbox()))
+    tiers = system.counting_tiers(spark, stores, work.output("checkpoint"))
+    with running(EACH_DELIVERY_AT_ONCE, *tiers) as streams:
+        work.replay("video_views", "appended_at", streams)
     hourly = read_table(spark, stores.hourly, layouts.WINDOW_COUNTS)
     sums = hourly.groupBy("video_id").agg(F.sum("view_count").alias("hourly_sum"))
     totals = read_table(spark, stores.totals, layouts.TOTALS)
@@ -75,13 +78,73 @@ def filter_and_feed_counters(spark: SparkSession, sf_dir: str) -> DataFrame:
 def requests_to_leaderboards(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     """The whole system: from raw requests to hourly leaderboards with all-time totals."""
     work = Workspace(spark, sf_dir)
-    output, checkpoint = work.output("stores"), work.output("checkpoint")
+    stores, checkpoint = system.Stores(work.output("stores")), work.output("checkpoint")
+    whole = system.running_system(spark, work.inbox(), stores, checkpoint, EACH_DELIVERY_AT_ONCE)
+    with whole as streams:
+        work.replay("view_requests", "received_at", streams)
+    return system.leaders_with_totals(spark, stores, k)
 
-    def count(requests: str) -> None:
-        system.count_requests(spark, requests=requests, output=output, checkpoint=checkpoint)
 
-    work.replay("view_requests", "received_at", count)
-    return system.publish_leaderboards(spark, output=output, k=k)
+def run_system_continuously(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
+    """Each day's boards and totals just after its requests have passed through the running system.
+
+    The system starts on top of the stored totals and hourly counts.
+    """
+    work = Workspace(spark, sf_dir)
+    tables = system.Locations(
+        totals=work.copy("videos", layouts.TOTALS),
+        hourly=work.copy("hourly_views", layouts.WINDOW_COUNTS),
+    )
+    stores, checkpoint = system.Stores(work.output("stores"), tables), work.output("checkpoint")
+    log = Journal(spark, work.output("log"))
+
+    def log_boards(day: date) -> None:
+        boards = system.leaders_with_totals(spark, stores, k, starting=day.isoformat())
+        entry = boards.where(is_clock_hour()).withColumn("delivery_day", F.lit(day))
+        log.append(entry, Change(day.isoformat()))
+
+    whole = system.running_system(spark, work.inbox(), stores, checkpoint, EACH_DELIVERY_AT_ONCE)
+    with whole as streams:
+        work.replay("view_requests", "received_at", streams, log_boards)
+    return read_files(spark, work.output("log"), _DELIVERY_LOG)
+
+
+def serve_calls_from_stores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The answers to a stream of top-k calls, taken from the stored counts and not from views."""
+    work = Workspace(spark, sf_dir)
+    job = serving.serve_calls(
+        spark,
+        calls=work.input("topk_calls"),
+        hourly=work.input("hourly_views"),
+        totals=work.input("videos"),
+        answers=work.output("answers"),
+        refusals=work.output("refusals"),
+        checkpoint=work.output("checkpoint"),
+    )
+    finish(job)
+    return read_files(spark, work.output("answers"), serving.ANSWERS)
+
+
+SERVE_CALLS_FROM_STORES_SQL = f"""
+WITH {sql.HOURLY}, counts AS (
+    SELECT period_name, date_trunc(period_name, start_time) AS period_start, video_id,
+           sum(view_count)::BIGINT AS view_count
+    FROM (SELECT unnest(['Hour', 'Day']) AS period_name, * FROM clock_hours)
+    GROUP BY ALL
+    UNION ALL
+    SELECT 'AllTime', NULL, video_id, views_count FROM videos WHERE views_count IS NOT NULL
+), ranked AS (
+    SELECT *, {sql.place("period_name, period_start")} AS place FROM counts
+), asked AS (
+    SELECT *, CASE WHEN period_name IN ('Hour', 'Day')
+                   THEN date_trunc(period_name, timezone('UTC', asked_at)) END AS start_time
+    FROM topk_calls
+)
+SELECT call_id, place, start_time,
+       start_time + try_cast('1 ' || a.period_name AS INTERVAL) AS end_time, video_id, view_count
+FROM asked a JOIN ranked r
+  ON a.period_name = r.period_name AND start_time IS NOT DISTINCT FROM period_start AND place <= k
+"""
 
 
 def stream_period_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """Where a query reads its inputs, and where the jobs that it runs keep their tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from viewrank.operators.views import counted_views
+from viewrank.sources.files import Files
 from viewrank.sources.inputs import input_location, read_input
 from viewrank.sources.layouts import Layout
 from viewrank.sources.parquet import read_files
@@ -40,8 +43,18 @@ class Workspace:
         open_table(self._spark, self.output(name), layout).overwrite(rows)
         return self.output(name)
 
-    def replay(self, name: str, arrival: str, consume: Callable[[str], None]) -> None:
-        """Deliver an input day by day into a folder, calling ``consume`` with it each time."""
-        inbox = self.output(f"{name}_inbox")
+    def inbox(self) -> str:
+        """The folder, empty at first, into which :meth:`replay` delivers."""
+        Files(self._spark, self._outputs).make_folder(self.output("inbox"))
+        return self.output("inbox")
+
+    def replay(
+        self,
+        name: str,
+        arrival: str,
+        consumers: Sequence[StreamingQuery],
+        after_each: Callable[[date], None] = lambda day: None,
+    ) -> None:
+        """Deliver all of an input, day by day, to streams that are following the inbox."""
         rows = read_input(self._spark, self._inputs, name)
-        replay_by_day(rows, arrival, inbox, lambda: consume(inbox))
+        replay_by_day(rows, arrival, self.inbox(), consumers, date.max, after_each)

@@ -10,15 +10,21 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime
 from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+from viewrank.functions import times
+from viewrank.operators.joins import keep_matching
 from viewrank.sources.changes import Change
+from viewrank.sources.connections import connection_settings
 from viewrank.sources.layouts import Layout
 
 _CHANGES_TABLE = "viewrank_changes"
+_DRIVER_REGISTRY = "org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry"
+_DEFAULT_CONNECTIONS = 8
 _MIN_ROWS_PER_CONNECTION = 1000
 # Timestamps travel as UTC clock readings, so that no machine's time zone can move them.
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
@@ -27,20 +33,19 @@ _FROM_CLOCK = "CAST(concat(CAST({0} AS string), 'Z') AS timestamp) AS {0}"
 
 
 class JdbcTable:
-    """The table ``name`` of the database at ``url``."""
+    """The table ``name`` of the database at ``url``, reached with the session's settings."""
 
-    def __init__(
-        self, spark: SparkSession, url: str, name: str, layout: Layout, connections: int = 8
-    ) -> None:
+    def __init__(self, spark: SparkSession, url: str, name: str, layout: Layout) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
             raise ValueError(f"{name!r} is not a plain table name")
         self.layout = layout
         self._spark = spark
         self._url = url
         self._name = name
-        self._connections = connections
+        self._properties = connection_settings(spark, "jdbc")
+        self._connections = int(self._properties.pop("connections", _DEFAULT_CONNECTIONS))
         self._columns = ", ".join(layout.types)
-        self._same_key = " AND ".join(f"s.{column} = t.{column}" for column in layout.key)
+        self._text_keys = [column for column in layout.key if layout.types[column] == "string"]
 
     def exists(self) -> bool:
         """Whether the database has the table."""
@@ -53,48 +58,60 @@ class JdbcTable:
     def read(self) -> DataFrame:
         """The whole table, over several connections that each read a range of keys."""
         reader = self._spark.read.option("fetchsize", 10_000).option("preferTimestampNTZ", True)
-        rows = reader.jdbc(self._url, self._name, predicates=self._key_ranges())
+        ranges = self._key_ranges()
+        rows = reader.jdbc(self._url, self._name, predicates=ranges, properties=self._properties)
         return self.layout.conform(self._convert_times(rows, _FROM_CLOCK))
 
+    def read_between(self, since: datetime | None, until: datetime | None) -> DataFrame:
+        """The windows that start in a half-open range."""
+        return self.read().where(times.is_between("start_time", since, until))
+
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal one of the distinct ``wanted`` rows, which have some key columns."""
+        return keep_matching(self.read(), wanted, wanted.count())
+
     def overwrite(self, rows: DataFrame, change: Change | None = None) -> None:
         """Replace the whole table, unless it has already taken ``change``."""
-        self._merge(rows, change, lambda stage: f"DELETE FROM {self._name}")
+        load = f"INSERT INTO {self._name} ({self._columns}) SELECT {self._columns} FROM"
+        self._apply(rows, change, lambda stage: [f"DELETE FROM {self._name}", f"{load} {stage}"])
 
     def upsert(self, rows: DataFrame, change: Change | None = None) -> None:
         """Insert new keys and overwrite the values of existing ones."""
-        self._merge(rows, change, lambda stage: self._update(stage, "{staged}"))
+        self._apply(rows, change, lambda stage: [self._merge(stage, "s.{0}")])
 
     def add(self, increases: DataFrame, change: Change) -> None:
         """Insert new keys and add to existing ones, unless the table has taken ``change``."""
-        self._merge(increases, change, lambda stage: self._update(stage, "t.{column} + {staged}"))
+        self._apply(increases, change, lambda stage: [self._merge(stage, "t.{0} + s.{0}")])
 
     def _key_ranges(self) -> list[str]:
         """Conditions on the first key column that cut the table into about equal parts."""
         column = self.layout.key[0]
         in_order = f"SELECT {column} FROM {self._name} ORDER BY {column}"
+        numbered = f"SELECT {column}, ROW_NUMBER() OVER () - 1 AS n FROM ({in_order}) o"
         with self._transaction() as statement:
-            size = int(_first_value(statement, f"SELECT COUNT(*) FROM {self._name}"))
+            (size,) = map(int, _values(statement, f"SELECT COUNT(*) FROM {self._name}"))
             step = max(_MIN_ROWS_PER_CONNECTION, math.ceil(size / self._connections))
-            cuts = [
-                _first_value(statement, f"{in_order} OFFSET {skipped} ROWS FETCH FIRST 1 ROW ONLY")
-                for skipped in range(step, size, step)
-            ]
+            at_steps = f"SELECT {column} FROM ({numbered}) r WHERE n > 0 AND MOD(n, {step}) = 0"
+            cuts = _values(statement, f"{at_steps} ORDER BY {column}") if size > step else []
         quoted = (cut.replace("'", "''") for cut in dict.fromkeys(cuts) if cut is not None)
         kind = _sql_type(self.layout.types[column])
         below = ["1 = 0", *(f"{column} < CAST('{cut}' AS {kind})" for cut in quoted), "1 = 1"]
         return [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(below)]
 
-    def _update(self, stage: str, new_value: str) -> str:
-        matches = f"FROM {stage} s WHERE {self._same_key}"
-        assignments = ", ".join(
-            f"{column} = "
-            + new_value.format(column=column, staged=f"(SELECT MAX(s.{column}) {matches})")
-            for column in self.layout.values
+    def _merge(self, stage: str, new_value: str) -> str:
+        # Some databases ignore trailing spaces. There such ids now clash, instead of being merged.
+        same_key = [f"s.{column} = t.{column}" for column in self.layout.key]
+        same_key += [f"LENGTH(s.{column}) = LENGTH(t.{column})" for column in self._text_keys]
+        updates = ", ".join(f"{name} = {new_value.format(name)}" for name in self.layout.values)
+        staged = ", ".join(f"s.{column}" for column in self.layout.types)
+        return (
+            f"MERGE INTO {self._name} t USING {stage} s ON {' AND '.join(same_key)} "
+            f"WHEN MATCHED THEN UPDATE SET {updates} "
+            f"WHEN NOT MATCHED THEN INSERT ({self._columns}) VALUES ({staged})"
         )
-        return f"UPDATE {self._name} t SET {assignments} WHERE EXISTS (SELECT 1 {matches})"
 
-    def _merge(
-        self, rows: DataFrame, change: Change | None, on_stored_rows: Callable[[str], str]
+    def _apply(
+        self, rows: DataFrame, change: Change | None, statements: Callable[[str], list[str]]
     ) -> None:
         if change is not None:
             self._create(
@@ -104,17 +121,12 @@ class JdbcTable:
             )
         with self._staged(rows) as stage, self._transaction() as statement:
             if change is None or self._note(statement, change):
-                statement.executeUpdate(on_stored_rows(stage))
-                # A task that was retried may have staged its rows twice.
-                statement.executeUpdate(
-                    f"INSERT INTO {self._name} ({self._columns}) "
-                    f"SELECT DISTINCT {self._columns} FROM {stage} s "
-                    f"WHERE NOT EXISTS (SELECT 1 FROM {self._name} t WHERE {self._same_key})"
-                )
+                for sql in statements(stage):
+                    statement.executeUpdate(sql)
 
     def _note(self, statement: JavaObject, change: Change) -> bool:
         own = f"FROM {_CHANGES_TABLE} WHERE target = '{self._name}' AND writer = '{change.writer}'"
-        if _first_value(statement, f"SELECT 1 {own} AND change_no >= {change.number}"):
+        if _values(statement, f"SELECT 1 {own} AND change_no >= {change.number}"):
             return False
         statement.executeUpdate(f"DELETE {own}")
         entry = f"'{self._name}', '{change.writer}', {change.number}"
@@ -123,16 +135,24 @@ class JdbcTable:
 
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        stage = f"viewrank_stage_{uuid.uuid4().hex}"
-        self._create(stage, self._definitions())
-        try:
-            staged = self._convert_times(self.layout.conform(rows), _TO_CLOCK)
-            spread = staged.repartition(self._connections, *self.layout.key)
-            spread.write.option("batchsize", 10_000).jdbc(self._url, stage, mode="append")
-            self._execute(f"CREATE INDEX {stage}_key ON {stage} ({self._key()})")
+        staged = self._convert_times(self.layout.conform(rows), _TO_CLOCK)
+        writer = staged.repartition(self._connections, *self.layout.key).write
+        exact = [self._columns, *(f"LENGTH({name}) AS {name}_length" for name in self._text_keys)]
+        with self._own_table() as loaded, self._own_table() as stage:
+            writer.option("batchsize", 10_000).jdbc(self._url, loaded, "append", self._properties)
+            # A task that was retried may have loaded its rows twice.
+            distinct = f"SELECT DISTINCT {', '.join(exact)} FROM {loaded}"
+            self._execute(f"INSERT INTO {stage} SELECT {self._columns} FROM ({distinct}) d")
             yield stage
+
+    @contextmanager
+    def _own_table(self) -> Iterator[str]:
+        table = f"viewrank_stage_{uuid.uuid4().hex}"
+        self._create(table, self._definitions())
+        try:
+            yield table
         finally:
-            self._execute(f"DROP TABLE {stage}")
+            self._execute(f"DROP TABLE {table}")
 
     def _convert_times(self, rows: DataFrame, conversion: str) -> DataFrame:
         types = self.layout.types.items()
@@ -164,8 +184,13 @@ class JdbcTable:
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
-        manager = getattr(self._spark._jvm, "java.sql.DriverManager")
-        with closing(manager.getConnection(self._url)) as connection:
+        jvm = self._spark._jvm
+        properties = getattr(jvm, "java.util.Properties")()
+        properties.putAll(self._properties)
+        if "driver" in self._properties:
+            getattr(jvm, _DRIVER_REGISTRY).register(self._properties["driver"])
+        manager = getattr(jvm, "java.sql.DriverManager")
+        with closing(manager.getConnection(self._url, properties)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection.createStatement()
@@ -179,6 +204,6 @@ def _sql_type(spark_type: str) -> str:
     return "VARCHAR(32000)" if spark_type == "string" else spark_type.upper()
 
 
-def _first_value(statement: JavaObject, query: str) -> str | None:
+def _values(statement: JavaObject, query: str) -> list[str | None]:
     with closing(statement.executeQuery(query)) as result:
-        return result.getString(1) if result.next() else None
+        return [result.getString(1) for _ in iter(result.next, False)]

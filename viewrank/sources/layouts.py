@@ -1,6 +1,8 @@
 """The tables that the jobs keep: their columns, their keys and how they are partitioned."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ HOURLY_BOARDS = "hourly"
 
 
 class Partitioning(StrEnum):
-    """How a table is cut into partitions, the units in which it is rewritten."""
+    """How a table is cut into partitions, the units in which it is read and rewritten."""
 
     WHOLE = "whole"
     DAY = "day"
@@ -36,6 +38,21 @@ class Partitioning(StrEnum):
             return F.when(is_hourly_board(), HOURLY_BOARDS).otherwise("other")
         return F.lit("all")
 
+    def overlapping(
+        self, names: Iterable[str], since: datetime | None, until: datetime | None
+    ) -> set[str]:
+        """Those of the partitions that can hold a window starting in a half-open range."""
+        if not self.is_by_time:
+            return set(names)
+        length = times.DAY if self is Partitioning.DAY else times.HOUR
+        starts = {name: times.in_utc(datetime.fromisoformat(name)) for name in names}
+        return {
+            name
+            for name, start in starts.items()
+            if (since is None or start >= times.floor_instant(since, length))
+            and (until is None or start < times.in_utc(until))
+        }
+
 
 @dataclass(frozen=True)
 class Layout:

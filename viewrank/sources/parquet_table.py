@@ -1,8 +1,11 @@
 """Replay-safe upserts on plain Parquet, which has neither ``MERGE`` nor transactions.
 
-Spark writes new partitions into a new folder, and one small version file then names the folders
-that make up the table and the changes it has taken. So a stop at any point leaves either the old
-table or the new one, and a replayed change is recognised. A table has one writer at a time.
+Spark writes each change into a new folder, and one small version file then names the folders that
+make up the table and the changes it has taken. So a stop at any point leaves either the old table
+or the new one, and a replayed change is recognised. A table has one writer at a time.
+
+A change holds only its own keys, as one more *layer* on each partition that it touches. Layers are
+merged on reading, and folded together by size, so a small batch never rewrites a large table.
 """
 
 import json
@@ -10,11 +13,16 @@ import logging
 import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime
+from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from viewrank.operators.joins import salt
-from viewrank.operators.merges import replace_by_key, sum_by_key
+from viewrank.functions import times
+from viewrank.operators.joins import LEAST_SALTS, keep_matching, salt
+from viewrank.operators.merges import last_by_key, replace_by_key, sum_by_key
 from viewrank.sources.changes import Change
 from viewrank.sources.files import Files, OwnFolder, stage
 from viewrank.sources.layouts import Layout, Partitioning
@@ -22,14 +30,13 @@ from viewrank.sources.parquet import read_files, write_files
 
 logger = logging.getLogger(__name__)
 
-# How many sets of increases a partition collects before they are summed into one.
-MAX_PENDING_INCREASES = 8
+# How many layers a partition collects before its newest ones are folded together.
+MAX_LAYERS = 8
 # How long readers of an older version have before a running job removes its own old folders.
 RETENTION_SECONDS = 3600
-# A merge of this many partitions or fewer is written without a shuffle.
-_FILES_PER_TASK = 8
 
 MergeRule = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
+# The layers of each partition, oldest first.
 Folders = dict[str, list[str]]
 
 
@@ -40,10 +47,15 @@ class _Version:
     partitioning: str
     folders: Folders = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
+    # Whether later layers are added to earlier ones, or replace their keys.
+    additive: bool = True
 
     def writes(self) -> set[str]:
         return {folder.split("/")[0] for listed in self.folders.values() for folder in listed}
 
+    def only(self, names: Collection[str]) -> "_Version":
+        return replace(self, folders={n: each for n, each in self.folders.items() if n in names})
+
 
 class ParquetTable:
     """A table in a folder. Plain Parquet files can stand in for one that is only read."""
@@ -53,6 +65,7 @@ class ParquetTable:
         self._spark = spark
         self._location = location
         self._data = f"{location}/_data"
+        self._versions = f"{location}/_versions"
         self._files = Files(spark, location)
         self._version = _Version(0, list(layout.key), layout.partitioning)
         self._last_used: dict[OwnFolder, float] = {}
@@ -64,66 +77,71 @@ class ParquetTable:
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
-            self._commit(self._version, {})
+            self._commit(self._version)
 
     def read(self) -> DataFrame:
         """The table as it is now. Later changes don't show in the returned DataFrame."""
-        if self._is_plain():
-            return read_files(self._spark, self._location, self.layout.schema)
-        return self._read(self._latest().folders)
+        return self._read(self._latest())
+
+    def read_between(self, since: datetime | None, until: datetime | None) -> DataFrame:
+        """The windows that start in a half-open range; other partitions are not even listed."""
+        version = self._latest()
+        names = Partitioning(version.partitioning).overlapping(version.folders, since, until)
+        return self._read(version.only(names)).where(times.is_between("start_time", since, until))
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The partitions into which ``rows`` would fall; the others are not even listed."""
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that equal one of the distinct ``wanted`` rows, which have some key columns.
+
+        Other partitions are not even listed, and other rows are dropped before layers are merged.
+        """
         version = self._latest()
-        names = rows.select(Partitioning(version.partitioning).column()).distinct().collect()
-        return self._read(_only(version.folders, {name for (name,) in names}))
+        partitions = wanted.groupBy(Partitioning(version.partitioning).column())
+        sizes = dict(partitions.count().collect())
+        count = sum(sizes.values())
+        return self._read(version.only(sizes), lambda rows: keep_matching(rows, wanted, count))
 
     def overwrite(self, rows: DataFrame, change: Change | None = None) -> None:
         """Replace the whole table, unless it has already taken ``change``."""
         version = self._writable()
         if not self._has_taken(change):
-            self._commit(version, self._write(rows), change)
+            self._commit(replace(version, folders=self._write(rows)), change)
 
     def replace_partitions(self, rows: DataFrame, emptied: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and the ``emptied`` ones in any case."""
         version = self._writable()
-        kept = _only(version.folders, set(version.folders) - set(emptied))
-        self._commit(version, kept | self._write(rows))
+        kept = version.only(set(version.folders) - set(emptied))
+        self._commit(replace(version, folders=kept.folders | self._write(rows)))
 
     def upsert(
-        self, rows: DataFrame, change: Change | None = None, rule: MergeRule = replace_by_key
+        self, rows: DataFrame, change: Change | None = None, rule: MergeRule | None = None
     ) -> None:
-        """Stage one row per key, merge the stage into the partitions it touches, and clear it."""
+        """Insert new keys and overwrite existing ones, unless the table has taken ``change``.
+
+        ``rows`` has one row per key. A ``rule`` first settles them against their stored rows.
+        """
         version = self._writable()
         if self._has_taken(change):
             return
         with stage(self._spark, self._location) as folder:
-            touched = self._write_partitions(rows, folder)
-            if touched:
-                staged = read_files(self._spark, folder, self.layout.schema)
-                merged = rule(self._read(_only(version.folders, touched)), staged, self.layout.key)
-                rewritten = self._write(merged, gather=len(touched) > _FILES_PER_TASK)
-                self._commit(version, version.folders | rewritten, change)
+            touched = self._write_partitions(rows, folder, gather=False)
+            if not touched:
+                return
+            if rule is None:
+                layer = self._adopt(folder, touched)
+            else:
+                staged, key = read_files(self._spark, folder, self.layout.schema), self.layout.key
+                stored = self._read(version.only(touched), lambda r: r.join(staged, [*key], "semi"))
+                layer = self._write(rule(stored, staged, key))
+        self._commit(self._stacked(version, layer, additive=False), change)
 
     def add(self, increases: DataFrame, change: Change) -> None:
-        """Add one increase per key to the table's value, unless it has already taken ``change``.
-
-        Increases are stored beside the partition and summed on reading, so a small batch does not
-        rewrite a large table. A partition that has collected too many is summed for good.
-        """
+        """Add one increase per key to the table's value, unless it has already taken ``change``."""
         version = self._writable()
-        if self._has_taken(change):
-            return
-        folders = dict(version.folders)
-        for name, written in self._write(increases).items():
-            folders[name] = folders.get(name, []) + written
-        crowded = [name for name, listed in folders.items() if len(listed) > MAX_PENDING_INCREASES]
-        if crowded:
-            folders |= self._write(self._read(_only(folders, crowded)))
-        self._commit(version, folders, change)
+        if not self._has_taken(change):
+            self._commit(self._stacked(version, self._write(increases), additive=True), change)
 
     def leftovers(self) -> list[str]:
-        """Folders that the table no longer uses. While no job runs, they can be removed."""
+        """Folders and version files no longer used. While no job runs, they can be removed."""
         version = self._latest()
         unused = set(self._files.names(self._data)) - version.writes()
         for write in version.writes():
@@ -131,47 +149,93 @@ class ParquetTable:
             unused |= {f"{write}/part={name}" for name in names}
         unused = unused.difference(*version.folders.values())
         stages = self._files.names(f"{self._location}/_stage")
+        versions = (f"{self._versions}/{name}" for name in self._files.names(self._versions))
         return [
             *(f"{self._data}/{name}" for name in sorted(unused)),
             *(f"{self._location}/_stage/{name}" for name in stages),
+            *(file for file in versions if file != self._version_file(version.number)),
         ]
 
-    def _read(self, folders: Folders) -> DataFrame:
-        settled = [listed[0] for listed in folders.values() if len(listed) == 1]
-        pending = [folder for listed in folders.values() if len(listed) > 1 for folder in listed]
-        rows = self._scan(settled)
-        if pending:
-            (value,) = self.layout.values
-            rows = rows.unionByName(sum_by_key(self._scan(pending), self.layout.key, value))
-        return rows
+    def _read(
+        self, version: _Version, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        if not version.number and self._is_plain():
+            return restrict(read_files(self._spark, self._location, self.layout.schema))
+
+        def scan(folders: Collection[str | None]) -> DataFrame:
+            locations = (f"{self._data}/{folder}" for folder in folders if folder)
+            return restrict(self._spark.read.schema(self.layout.schema).parquet(*locations))
+
+        settled = scan([listed[0] for listed in version.folders.values() if len(listed) == 1])
+        layers = list(zip_longest(*(each for each in version.folders.values() if len(each) > 1)))
+        if not layers:
+            return settled
+        if version.additive:
+            merged = sum_by_key(scan(sum(layers, ())), self.layout.key, *self.layout.values)
+        else:
+            later = (scan(each).withColumn("layer", F.lit(n)) for n, each in enumerate(layers[1:]))
+            latest = last_by_key(reduce(DataFrame.union, later), self.layout.key, "layer")
+            merged = replace_by_key(scan(layers[0]), latest, self.layout.key)
+        return settled.unionByName(merged)
+
+    def _stacked(self, version: _Version, layer: Folders, additive: bool) -> _Version:
+        """The version with one more layer, and with its crowded partitions folded."""
+        if version.additive != additive:
+            layered = {name: 0 for name, listed in version.folders.items() if len(listed) > 1}
+            version = replace(self._folded(version, layered), additive=additive)
+        grown = {name: version.folders.get(name, []) + added for name, added in layer.items()}
+        crowded = (name for name, layers in grown.items() if len(layers) > MAX_LAYERS)
+        firsts = {name: self._first_to_fold(grown[name]) for name in crowded}
+        return self._folded(replace(version, folders=version.folders | grown), firsts)
+
+    def _first_to_fold(self, layers: list[str]) -> int:
+        """The oldest layer that the newer ones together have outgrown, or else the last but one."""
+        sizes = [self._files.size(f"{self._data}/{layer}") for layer in layers]
+        outgrown = (n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :]))
+        return next(outgrown, len(layers) - 2)
+
+    def _folded(self, version: _Version, firsts: dict[str, int]) -> _Version:
+        """The version in which some partitions have their layers from a first one on made one."""
+        if not firsts:
+            return version
+        newest = {name: version.folders[name][first:] for name, first in firsts.items()}
+        written = self._write(self._read(replace(version, folders=newest)))
+        folded = {name: version.folders[name][:at] + written[name] for name, at in firsts.items()}
+        return replace(version, folders=version.folders | folded)
+
+    def _write(self, rows: DataFrame) -> Folders:
+        folder = self._new_folder()
+        names = self._write_partitions(rows, folder.location, gather=True)
+        return {name: [f"{folder.name}/part={name}"] for name in names}
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        locations = (f"{self._data}/{folder}" for folder in folders)
-        return self._spark.read.schema(self.layout.schema).parquet(*locations)
+    def _adopt(self, staged: str, names: list[str]) -> Folders:
+        folder = self._new_folder()
+        for name in names:
+            self._files.move(f"{staged}/part={name}", f"{folder.location}/part={name}")
+        return {name: [f"{folder.name}/part={name}"] for name in names}
 
-    def _write(self, rows: DataFrame, gather: bool = True) -> Folders:
+    def _new_folder(self) -> OwnFolder:
         folder = OwnFolder(self._spark, self._data, "write")
         self._last_used[folder] = time.monotonic()
-        names = self._write_partitions(rows, folder.location, gather)
-        return {name: [f"{folder.name}/part={name}"] for name in names}
+        return folder
 
-    def _write_partitions(self, rows: DataFrame, folder: str, gather: bool = True) -> list[str]:
+    def _write_partitions(self, rows: DataFrame, folder: str, gather: bool) -> list[str]:
         partitioning = Partitioning(self._version.partitioning)
         placed = self.layout.conform(rows).withColumn("part", partitioning.column())
         if gather and partitioning.is_by_time:
             # Keeps every task from writing to every partition. Spark splits large salts further.
-            salted = placed.withColumn("salt", salt(*self.layout.key))
+            salted = placed.withColumn("salt", salt(self.layout.key, LEAST_SALTS))
             placed = salted.hint("rebalance", "part", "salt").drop("salt")
         write_files(placed, folder, split_by="part")
         return self._files.split_values(folder, "part")
 
-    def _commit(self, base: _Version, folders: Folders, change: Change | None = None) -> None:
-        changes = base.changes | ({change.writer: change.number} if change else {})
-        version = replace(base, number=base.number + 1, folders=folders, changes=changes)
+    def _commit(self, draft: _Version, change: Change | None = None) -> None:
+        changes = draft.changes | ({change.writer: change.number} if change else {})
+        version = replace(draft, number=draft.number + 1, changes=changes)
         self._files.publish_text(self._version_file(version.number), json.dumps(asdict(version)))
-        self._version = version
+        in_use, self._version = self._version.writes() | version.writes(), version
         logger.info("%s is now at version %d", self._location, version.number)
-        self._remove_own_unused(in_use=base.writes() | version.writes())
+        self._remove_own_unused(in_use)
 
     def _has_taken(self, change: Change | None) -> bool:
         taken = change is not None and self._version.changes.get(change.writer, -1) >= change.number
@@ -189,11 +253,12 @@ class ParquetTable:
                 del self._last_used[folder]
 
     def _latest(self) -> _Version:
-        # Versions are numbered without gaps, so the last is found without listing them all.
-        number, stride = self._version.number, 1
-        while stride:
-            found = self._files.exists(self._version_file(number + stride))
-            number, stride = (number + stride, stride * 2) if found else (number, stride // 2)
+        # The versions are listed once; later ones follow without gaps.
+        number = self._version.number
+        if not number:
+            number = int((self._files.last_name(self._versions, "*.json") or "0").split(".")[0])
+        while self._files.exists(self._version_file(number + 1)):
+            number += 1
         if number != self._version.number:
             text = self._files.read_text(self._version_file(number))
             self._version = _Version(**json.loads(text))
@@ -202,7 +267,7 @@ class ParquetTable:
         return self._version
 
     def _version_file(self, number: int) -> str:
-        return f"{self._location}/_versions/{number:010d}.json"
+        return f"{self._versions}/{number:010d}.json"
 
     def _is_plain(self) -> bool:
         if self._latest().number:
@@ -213,7 +278,3 @@ class ParquetTable:
         if self._is_plain():
             raise ValueError(f"{self._location} holds other files; load them into a new table")
         return self._version
-
-
-def _only(folders: Folders, names: Collection[str]) -> Folders:
-    return {name: listed for name, listed in folders.items() if name in names}

@@ -21,8 +21,8 @@ def open_folder_table(spark: SparkSession, location: str, layout: Layout) -> Par
     return open_table(spark, location, layout)
 
 
-def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
-    """The whole of a stored table, or of plain Parquet files with the same columns.
+def existing_table(spark: SparkSession, location: str, layout: Layout) -> ParquetTable | JdbcTable:
+    """A stored table to read from, or plain Parquet files with the same columns.
 
     The table must exist. Taking a mistyped location for an empty table could wipe what is rebuilt
     from it.
@@ -30,7 +30,12 @@ def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     table = _table_at(spark, location, layout)
     if not table.exists():
         raise FileNotFoundError(f"there is no table {location.rpartition('#')[2]}")
-    return table.read()
+    return table
+
+
+def read_table(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
+    """The whole of an :func:`existing_table`."""
+    return existing_table(spark, location, layout).read()
 
 
 def _table_at(spark: SparkSession, location: str, layout: Layout) -> ParquetTable | JdbcTable:

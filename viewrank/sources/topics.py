@@ -5,13 +5,15 @@ Both give and take the columns of ``schemas.TOPIC_RECORDS``. Kafka needs Spark's
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewrank import schemas
 from viewrank.sources.changes import Change
+from viewrank.sources.connections import connection_settings
 from viewrank.sources.journal import Journal
 from viewrank.sources.parquet import stream_files
 
@@ -22,24 +24,30 @@ _KAFKA_SCHEME = "kafka://"
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A topic on a Kafka cluster."""
+    """A topic on a Kafka cluster, reached with the client properties in ``settings``."""
 
     servers: str
     name: str
+    settings: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def at(cls, location: str) -> "KafkaTopic":
+    def at(cls, location: str, settings: Mapping[str, str] | None = None) -> "KafkaTopic":
         """The topic that a ``kafka://`` location names."""
         servers, _, name = location.removeprefix(_KAFKA_SCHEME).partition("/")
         if not servers or not name:
             raise ValueError(f"expected kafka://host:port/topic, got {location!r}")
-        return cls(servers, name)
+        return cls(servers, name, settings or {})
+
+    def client_options(self) -> dict[str, str]:
+        """The options that Spark hands on to its Kafka consumers and producers."""
+        properties = {**self.settings, "bootstrap.servers": self.servers}
+        return {f"kafka.{name}": value for name, value in properties.items()}
 
     def source_options(self, max_records: int | None = None) -> dict[str, str]:
         """The options that read the topic from its earliest record."""
         limit = {"maxOffsetsPerTrigger": str(max_records)} if max_records else {}
         return {
-            "kafka.bootstrap.servers": self.servers,
+            **self.client_options(),
             "subscribe": self.name,
             "startingOffsets": "earliest",
             **limit,
@@ -47,7 +55,7 @@ class KafkaTopic:
 
     def append(self, records: DataFrame, change: Change) -> bool:
         """Send the records. Kafka cannot recognise a replayed change, so this is at least once."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        options = {**self.client_options(), "topic": self.name}
         to_kafka_columns(records).write.format("kafka").options(**options).save()
         logger.info("sent %s to the topic %s", change, self.name)
         return True
@@ -77,7 +85,8 @@ def stream_topic(
 ) -> DataFrame:
     """A topic from its earliest record. Folders are batched by files, Kafka by records."""
     if location.startswith(_KAFKA_SCHEME):
-        options = KafkaTopic.at(location).source_options(max_records)
+        topic = KafkaTopic.at(location, connection_settings(spark, "kafka"))
+        options = topic.source_options(max_records)
         return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
     return stream_files(spark, location, schemas.TOPIC_RECORDS, max_files)
 
@@ -85,5 +94,5 @@ def stream_topic(
 def topic_sink(spark: SparkSession, location: str) -> KafkaTopic | Journal:
     """A topic to ``append`` records to."""
     if location.startswith(_KAFKA_SCHEME):
-        return KafkaTopic.at(location)
+        return KafkaTopic.at(location, connection_settings(spark, "kafka"))
     return Journal(spark, location)

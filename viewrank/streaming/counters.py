@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from viewrank.functions import times
 from viewrank.functions.times import HOUR, Period
+from viewrank.operators.boards import entries_from_counts
 from viewrank.operators.checks import check, id_too_long, passed, refused
 from viewrank.operators.counts import as_counts, count_all_time, roll_up_each
 from viewrank.operators.records import read_ids, timed_views
 from viewrank.sources import layouts
 from viewrank.sources.changes import Change
 from viewrank.sources.journal import Journal
-from viewrank.sources.tables import open_table
+from viewrank.sources.tables import open_folder_table, open_table
 from viewrank.streaming.runner import CATCH_UP, WHOLE_DELIVERIES, Pace, cached, start
 
 # Spark's watermark begins at 1970 and would drop older views although nothing came before them.
@@ -76,6 +77,7 @@ def count_hourly(
     topic: str,
     hourly: str,
     checkpoint: str,
+    boards: str | None = None,
     lateness: timedelta = HOUR,
     string_ids: bool = False,
     pace: Pace = WHOLE_DELIVERIES,
@@ -84,10 +86,21 @@ def count_hourly(
 
     The counts are cumulative and replace the stored ones, so a replayed batch changes nothing.
     With ``string_ids`` videos are named as in the totals, where any id but a string is ``''``.
+    With ``boards`` the changed counts also become scores in that leaderboard store.
     """
     table = open_table(spark, hourly, layouts.WINDOW_COUNTS)
+    store = boards and open_folder_table(spark, boards, layouts.BOARDS)
+
+    def apply(batch: DataFrame, _: Change) -> None:
+        if not store:
+            table.upsert(batch)
+            return
+        with cached(batch):
+            table.upsert(batch)
+            store.upsert(entries_from_counts(batch))
+
     counts = running_hourly_counts(timed_views(pace.topic(spark, topic), string_ids), lateness)
-    return start(counts, lambda batch, _: table.upsert(batch), checkpoint, pace, "update")
+    return start(counts, apply, checkpoint, pace, "update")
 
 
 def count_periods(

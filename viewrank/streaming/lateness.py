@@ -1,7 +1,12 @@
-"""What the lateness rule does to an archive that is streamed in daily deliveries."""
+"""What the lateness rule does to an archive that is streamed in daily deliveries.
+
+Only finished days are delivered: those ``before`` a date if one is given, and otherwise all but the
+archive's newest day, which may still be growing.
+"""
 
 from collections.abc import Callable
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,11 +17,12 @@ from viewrank.functions import times
 from viewrank.functions.times import HOUR
 from viewrank.operators.views import counted_views, with_time
 from viewrank.sources.changes import Change
+from viewrank.sources.files import Files
 from viewrank.sources.journal import Journal
 from viewrank.sources.parquet import read_files
 from viewrank.streaming.counters import running_hourly_counts
 from viewrank.streaming.replay import replay_by_day
-from viewrank.streaming.runner import WHOLE_DELIVERIES, finish, start
+from viewrank.streaming.runner import EACH_DELIVERY_AT_ONCE, Pace, running, start
 
 CHANGE_LOG = f"delivery_day date, {schemas.WINDOW_COUNTS}"
 LATENESS_REPORT = (
@@ -44,9 +50,9 @@ def log_hourly_changes(
             # Spark only saves the counts of a batch that was computed, also on a replay.
             batch.write.format("noop").mode("append").save()
 
-    def run(views: DataFrame, progress: str) -> StreamingQuery:
+    def run(views: DataFrame, progress: str, pace: Pace) -> StreamingQuery:
         counts = running_hourly_counts(views, lateness, delivery_day)
-        return start(counts, apply, progress, WHOLE_DELIVERIES, "update")
+        return start(counts, apply, progress, pace, "update")
 
     _replay_archive(spark, archive, checkpoint, before, run)
 
@@ -81,8 +87,8 @@ def report_late_views(
         )
         journal.append(figures.drop("views"), change)
 
-    def run(views: DataFrame, progress: str) -> StreamingQuery:
-        return start(views, apply, progress, WHOLE_DELIVERIES)
+    def run(views: DataFrame, progress: str, pace: Pace) -> StreamingQuery:
+        return start(views, apply, progress, pace)
 
     _replay_archive(spark, archive, checkpoint, before, run)
 
@@ -92,13 +98,12 @@ def _replay_archive(
     archive: str,
     checkpoint: str,
     before: date | None,
-    run: Callable[[DataFrame, str], StreamingQuery],
+    run: Callable[[DataFrame, str, Pace], StreamingQuery],
 ) -> None:
     inbox = f"{checkpoint}/deliveries"
-
-    def consume() -> None:
-        views = counted_views(WHOLE_DELIVERIES.files(spark, inbox, schemas.VIEW_EVENTS))
-        finish(run(with_time(views), f"{checkpoint}/progress"))
-
+    Files(spark, inbox).make_folder(inbox)
     events = read_files(spark, archive, schemas.VIEW_EVENTS)
-    replay_by_day(events, "arrived_at", inbox, consume, before)
+    views = counted_views(EACH_DELIVERY_AT_ONCE.files(spark, inbox, schemas.VIEW_EVENTS))
+    job = partial(run, with_time(views), f"{checkpoint}/progress")
+    with running(EACH_DELIVERY_AT_ONCE, [job]) as streams:
+        replay_by_day(events, "arrived_at", inbox, streams, before)

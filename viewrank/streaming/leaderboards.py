@@ -11,18 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from viewrank import schemas
-from viewrank.functions import times
 from viewrank.functions.times import Period
 from viewrank.operators.checks import passed
 from viewrank.operators.counts import count_all_time, count_per_period
 from viewrank.operators.heavy_items import heaviest
-from viewrank.operators.joins import join_hot_groups
 from viewrank.operators.leaders import all_time_leaders, window_leaders
 from viewrank.operators.merges import keep_latest_epoch, latest_updates
 from viewrank.operators.ordering import require_k
 from viewrank.operators.records import timed_views
 from viewrank.operators.sketch import Shape, Sketch, countable
-from viewrank.operators.sliding import sliding_leaders, windows_holding
+from viewrank.operators.sliding import sliding_leaders, steps_within, windows_holding
 from viewrank.sources import layouts
 from viewrank.sources.changes import Change
 from viewrank.sources.scratch import materialize
@@ -55,10 +53,8 @@ def track_window_leaders(
     def apply(batch: DataFrame, _: Change) -> None:
         counts.upsert(latest_updates(batch), rule=keep_latest_epoch)
         changed = materialize(batch.select(*schemas.WINDOW).distinct(), "windows")
-        nearby = counts.read_near(changed)
-        rivals = join_hot_groups(nearby, changed, schemas.WINDOW, changed.count())
         # No window ever loses a video, so every old place is overwritten by a new one.
-        boards.upsert(window_leaders(rivals, k))
+        boards.upsert(window_leaders(counts.read_matching(changed), k))
 
     incoming = pace.files(spark, updates, schemas.COUNT_UPDATES)
     return start(incoming.where(F.col("video_id").isNotNull()), apply, checkpoint, pace)
@@ -87,8 +83,8 @@ def track_all_time_leaders(
     def apply(batch: DataFrame, change: Change) -> None:
         increases = materialize(count_all_time(batch), "increases")
         table.add(increases, change)
-        rivals = increases.select("video_id").union(board.read().select("video_id"))
-        board.overwrite(all_time_leaders(table.read().join(rivals, "video_id", "left_semi"), k))
+        rivals = increases.select("video_id").union(board.read().select("video_id")).distinct()
+        board.overwrite(all_time_leaders(table.read_matching(rivals), k))
 
     return start(passed(check_video_ids(pace.topic(spark, topic))), apply, checkpoint, pace)
 
@@ -116,9 +112,7 @@ def track_sliding_leaders(
         increases = materialize(count_per_period(batch, Period.MINUTE), "increases")
         counts.add(increases, change)
         changed = materialize(windows_holding(increases), "windows")
-        last_minute = times.shift("start_time", times.HOUR - times.MINUTE)
-        ends = changed.select(F.explode(F.array("start_time", last_minute)).alias("start_time"))
-        boards.upsert(sliding_leaders(counts.read_near(ends), k, only=changed))
+        boards.upsert(sliding_leaders(counts.read_matching(steps_within(changed)), k, only=changed))
 
     return start(timed_views(pace.topic(spark, topic)), apply, checkpoint, pace)
 

@@ -4,15 +4,17 @@ What counts as late depends on the order of batches, and a file stream knows onl
 files. Splitting by day first gives batches in order of arrival that can be of any size.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from viewrank.functions.times import utc_date
 from viewrank.sources.files import Files, stage
-from viewrank.sources.parquet import write_files
+from viewrank.sources.parquet import read_files, write_files
+from viewrank.streaming.runner import catch_up
 
 _DAY = "delivery_day"
 
@@ -21,33 +23,43 @@ def replay_by_day(
     rows: DataFrame,
     arrival: str,
     inbox: str,
-    consume: Callable[[], None],
+    consumers: Sequence[StreamingQuery],
     before: date | None = None,
+    after_each: Callable[[date], None] = lambda day: None,
 ) -> None:
-    """Deliver each UTC day of ``arrival`` into ``inbox``, oldest first, and ``consume`` it.
+    """Deliver each UTC day of ``arrival`` into ``inbox``, oldest first, to running ``consumers``.
 
-    ``consume`` runs a job on the inbox until it has caught up. A second replay goes on after the
-    last day delivered, so pass ``before`` to hold back days on which rows are still arriving.
+    The consumers, upstream ones first, catch up with a day before the next is delivered. A day is
+    delivered once, so only finished days are: those ``before`` a date, or by default all but the
+    newest. A second replay goes on after the last day delivered, and fails if rows have since been
+    added to that day or an earlier one.
     """
-    spark = rows.sparkSession
-    files = Files(spark, inbox)
-    files.make_folder(inbox)
-    waiting = rows.withColumn(_DAY, utc_date(arrival))
-    if before is not None:
-        waiting = waiting.where(F.col(_DAY) < before)
-
-    delivered = files.split_values(inbox, _DAY)
-    if delivered:
+    files = Files(rows.sparkSession, inbox)
+    dated = rows.withColumn(_DAY, utc_date(arrival))
+    before = before or dated.agg(F.max(_DAY)).first()[0]
+    waiting = dated.where(F.col(_DAY) < F.lit(before))
+
+    if delivered := files.split_values(inbox, _DAY):
         # The last replay may have stopped between a delivery and its consumption.
-        consume()
-        waiting = waiting.where(F.col(_DAY) > date.fromisoformat(delivered[-1]))
+        catch_up(consumers)
+        last = date.fromisoformat(delivered[-1])
+        _require_delivered(dated.where(F.col(_DAY) <= last), inbox)
+        waiting = waiting.where(F.col(_DAY) > last)
 
-    with stage(spark, inbox) as folder:
+    with stage(rows.sparkSession, inbox) as folder:
         write_files(waiting, folder, split_by=_DAY)
-        days = files.split_values(folder, _DAY)
-        for day in days:
+        for day in files.split_values(folder, _DAY):
             files.publish(f"{folder}/{_DAY}={day}", f"{inbox}/{_DAY}={day}")
-            consume()
-    if not delivered and not days:
-        # Even without input the job runs once, so that its outputs exist.
-        consume()
+            catch_up(consumers)
+            after_each(date.fromisoformat(day))
+
+
+def _require_delivered(earlier: DataFrame, inbox: str) -> None:
+    delivered = read_files(earlier.sparkSession, inbox, f"{_DAY} date")
+    missed = earlier.select(_DAY).exceptAll(delivered)
+    count, first_day = missed.agg(F.count("*"), F.min(_DAY)).first()
+    if count:
+        raise ValueError(
+            f"{count} rows were added to days that are already delivered, from {first_day} on; "
+            "replay with a new checkpoint and output"
+        )

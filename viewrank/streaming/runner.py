@@ -1,8 +1,8 @@
 """Starting streams whose micro-batches are applied to stores exactly once."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +55,10 @@ class Pace:
 CATCH_UP = Pace()
 # The files of one delivery are in no order, so cutting it into batches could make views late.
 WHOLE_DELIVERIES = Pace(max_files=None)
+EACH_DELIVERY_AT_ONCE = Pace(every="0 seconds", max_files=None)
+
+# Jobs that do not depend on each other, each of which only lacks its ``pace``.
+Tier = Sequence[Callable[..., StreamingQuery]]
 
 
 def start(
@@ -87,6 +91,29 @@ def start(
         return sink.option("checkpointLocation", checkpoint).start()
 
 
+@contextmanager
+def running(pace: Pace, *tiers: Tier) -> Iterator[list[StreamingQuery]]:
+    """Start tiers of jobs, each fed by the tier before, and stop them all when the block ends."""
+    queries: list[StreamingQuery] = []
+    with ExitStack() as started:
+        for tier in tiers:
+            if pace.every is None:
+                # Such jobs stop at what is there when they start.
+                finish(*queries)
+            for job in tier:
+                queries.append(job(pace=pace))
+                started.callback(queries[-1].stop)
+        yield queries
+
+
+def catch_up(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until running queries, upstream ones first, have worked off all that has arrived."""
+    for query in queries:
+        # The first wait can end on a look at the input that began before the call.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+
 def finish(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -1,108 +1,156 @@
-"""The jobs wired together, with all topics and tables under one output folder.
+"""The jobs wired together.
 
     requests -> ingest -> view topic -> filter -> filtered topic -+-> totals
                                                                   +-> hourly counts -> boards
 
 Every stream has its own checkpoint, so any one of them can also be stopped and run by itself. The
 hourly counter then needs ``string_ids``, with which both counters name videos alike.
+
+By default a batch is whatever has arrived. A pace with a limit applies to all streams, and should
+be no smaller than a delivery: views that a cut holds back can find their hour closed.
 """
 
-from contextlib import ExitStack
-from dataclasses import replace
+from contextlib import AbstractContextManager
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from viewrank.functions.keys import board_window
-from viewrank.jobs.boards import refresh_boards
+from viewrank.functions.keys import HOURLY_BOARD_PREFIX, board_window
+from viewrank.jobs.boards import replace_hourly_boards
+from viewrank.operators.boards import board_leaders, entries_from_counts, without_near_hours
 from viewrank.operators.ordering import require_k
 from viewrank.sources import layouts
-from viewrank.sources.tables import read_table
+from viewrank.sources.connections import load_connection_settings
+from viewrank.sources.tables import open_table, read_table
 from viewrank.streaming.counters import count_hourly, count_totals
 from viewrank.streaming.intake import filter_self_views, ingest_requests
-from viewrank.streaming.runner import CATCH_UP, WHOLE_DELIVERIES, Pace, finish
+from viewrank.streaming.runner import WHOLE_DELIVERIES, Pace, Tier, finish, running
+
+
+@dataclass(frozen=True)
+class Locations:
+    """The topics and tables that lie elsewhere than in the system's output folder."""
+
+    view_topic: str | None = None
+    filtered_topic: str | None = None
+    totals: str | None = None
+    hourly: str | None = None
+    boards: str | None = None
 
 
 class Stores:
-    """The locations of the system's topics and tables under ``output``."""
-
-    def __init__(self, output: str) -> None:
-        self.view_topic = f"{output}/view_topic"
-        self.filtered_topic = f"{output}/filtered_topic"
-        self.totals = f"{output}/totals"
-        self.hourly = f"{output}/hourly"
-        self.boards = f"{output}/boards"
+    """The locations of the system's topics, tables and logs: under ``output`` unless chosen."""
+
+    def __init__(self, output: str, chosen: Locations = Locations()) -> None:
+        self.view_topic = chosen.view_topic or f"{output}/view_topic"
+        self.filtered_topic = chosen.filtered_topic or f"{output}/filtered_topic"
+        self.totals = chosen.totals or f"{output}/totals"
+        self.hourly = chosen.hourly or f"{output}/hourly"
+        self.boards = chosen.boards or f"{output}/boards"
         self.rejected_requests = f"{output}/rejected_requests"
         self.dropped_records = f"{output}/dropped_records"
         self.oversized_ids = f"{output}/oversized_ids"
 
 
+def run_system(
+    spark: SparkSession,
+    *,
+    requests: str,
+    output: str,
+    checkpoint: str,
+    locations: Locations = Locations(),
+    connection_settings: str | None = None,
+    pace: Pace = WHOLE_DELIVERIES,
+    k: int = 3,
+) -> DataFrame:
+    """Run everything from raw requests to hourly leaderboards, going on from the last run.
+
+    With an interval the system runs until it is stopped, and every batch reaches the boards.
+    """
+    require_k(k)
+    load_connection_settings(spark, connection_settings)
+    stores = Stores(output, locations)
+    with running_system(spark, requests, stores, checkpoint, pace) as streams:
+        finish(*streams)
+    return leaders_with_totals(spark, stores, k)
+
+
 def filter_and_count(
-    spark: SparkSession, *, topic: str, output: str, checkpoint: str, pace: Pace = CATCH_UP
+    spark: SparkSession, *, topic: str, output: str, checkpoint: str, pace: Pace = WHOLE_DELIVERIES
 ) -> None:
     """Filter a view topic once, and feed the totals and the hourly counts from the result."""
-    stores = Stores(output)
-    with ExitStack() as running:
-        relay = filter_self_views(
-            spark,
-            topic=topic,
-            filtered_topic=stores.filtered_topic,
-            audit_log=stores.dropped_records,
-            checkpoint=f"{checkpoint}/filter",
-            pace=pace,
-        )
-        running.callback(relay.stop)
-        if pace.every is None:
-            # The counters stop at what is there when they start.
-            finish(relay)
-        totals = count_totals(
-            spark,
-            topic=stores.filtered_topic,
-            totals=stores.totals,
-            quarantine=stores.oversized_ids,
-            checkpoint=f"{checkpoint}/totals",
-            pace=pace,
-        )
-        running.callback(totals.stop)
-        hourly = count_hourly(
-            spark,
-            topic=stores.filtered_topic,
-            hourly=stores.hourly,
-            checkpoint=f"{checkpoint}/hourly",
-            string_ids=True,
-            pace=replace(WHOLE_DELIVERIES, every=pace.every),
-        )
-        finish(relay, totals, hourly)
-
-
-def count_requests(spark: SparkSession, *, requests: str, output: str, checkpoint: str) -> None:
-    """Take the requests that are new since the last run through ingest, filter and counters."""
-    stores = Stores(output)
-    ingest = ingest_requests(
+    tiers = counting_tiers(spark, Stores(output, Locations(view_topic=topic)), checkpoint)
+    with running(pace, *tiers) as streams:
+        finish(*streams)
+
+
+def running_system(
+    spark: SparkSession, requests: str, stores: Stores, checkpoint: str, pace: Pace
+) -> AbstractContextManager[list[StreamingQuery]]:
+    """All four streams, on top of whatever the tables hold.
+
+    The boards are rebuilt first, so that a clock hour's board mirrors exactly that hour's counts.
+    From then on each batch only has to pass its changed counts on.
+    """
+    counts = open_table(spark, stores.hourly, layouts.WINDOW_COUNTS).read()
+    replace_hourly_boards(spark, stores.boards, entries_from_counts(without_near_hours(counts)))
+    ingest = partial(
+        ingest_requests,
         spark,
         requests=requests,
         topic=stores.view_topic,
         quarantine=stores.rejected_requests,
         checkpoint=f"{checkpoint}/ingest",
     )
-    finish(ingest)
-    filter_and_count(spark, topic=stores.view_topic, output=output, checkpoint=checkpoint)
+    return running(pace, [ingest], *counting_tiers(spark, stores, checkpoint, stores.boards))
 
 
-def publish_leaderboards(spark: SparkSession, *, output: str, k: int = 3) -> DataFrame:
-    """Rebuild the system's boards and give the first k of each with their all-time totals."""
-    stores = Stores(output)
-    leaders = refresh_boards(spark, hourly=stores.hourly, boards=stores.boards, k=k)
-    with_totals = leaders.join(read_table(spark, stores.totals, layouts.TOTALS), "video_id", "left")
-    return with_totals.select(
-        *board_window(), "place", "video_id", F.col("score").alias("view_count"), "views_count"
+def counting_tiers(
+    spark: SparkSession, stores: Stores, checkpoint: str, boards: str | None = None
+) -> list[Tier]:
+    """The filter, and behind it the two counters."""
+    relay = partial(
+        filter_self_views,
+        spark,
+        topic=stores.view_topic,
+        filtered_topic=stores.filtered_topic,
+        audit_log=stores.dropped_records,
+        checkpoint=f"{checkpoint}/filter",
+    )
+    totals = partial(
+        count_totals,
+        spark,
+        topic=stores.filtered_topic,
+        totals=stores.totals,
+        quarantine=stores.oversized_ids,
+        checkpoint=f"{checkpoint}/totals",
+    )
+    hourly = partial(
+        count_hourly,
+        spark,
+        topic=stores.filtered_topic,
+        hourly=stores.hourly,
+        boards=boards,
+        checkpoint=f"{checkpoint}/hourly",
+        string_ids=True,
     )
+    return [[relay], [totals, hourly]]
 
 
-def run_system(
-    spark: SparkSession, *, requests: str, output: str, checkpoint: str, k: int = 3
+def leaders_with_totals(
+    spark: SparkSession, stores: Stores, k: int, starting: str = ""
 ) -> DataFrame:
-    """Run everything from raw requests to hourly leaderboards, going on from the last run."""
-    require_k(k)
-    count_requests(spark, requests=requests, output=output, checkpoint=checkpoint)
-    return publish_leaderboards(spark, output=output, k=k)
+    """The first k of each stored hourly board, with their all-time totals.
+
+    ``starting`` picks boards by the beginning of their start time, such as ``2025-03-09``.
+    """
+    entries = read_table(spark, stores.boards, layouts.BOARDS)
+    wanted = entries.where(F.col("board_key").startswith(HOURLY_BOARD_PREFIX + starting))
+    totals = read_table(spark, stores.totals, layouts.TOTALS)
+    leaders = board_leaders(wanted, k).join(totals, "video_id", "left")
+    return leaders.select(
+        *board_window(), "place", "video_id", F.col("score").alias("view_count"), "views_count"
+    )
