@@ -30,7 +30,7 @@ def banding_with_rows(rows: int, threshold: float, recall: float) -> Banding:
 
 
 def sharpest_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
-    """The longest bands, which admit the fewest unlike pairs, that reach ``recall`` in the budget."""
+    """The longest bands that reach ``recall`` within the budget; they admit the fewest misfits."""
     best = banding_with_rows(1, threshold, recall)
     if best.hashes > max_hashes:
         raise ValueError(f"a recall of {recall} at {threshold} needs {best.hashes} hashes")

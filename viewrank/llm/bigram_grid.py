@@ -31,7 +31,7 @@ _BOUNDARY = np.uint64(0)
 
 @dataclass(frozen=True)
 class Grid:
-    """``side`` by ``side`` cells, numbered row by row; margins number the columns, then the rows."""
+    """``side`` by ``side`` cells, numbered row by row; margins number columns, then rows."""
 
     side: int
     chunk_bytes: int
@@ -83,7 +83,8 @@ class Grid:
         keys = stream * len(hashes) + np.roll(stream, 1)
         cells = np.roll(lanes[stream], 1) * self.side + lanes[stream]
         order = np.argsort(keys)
-        order = order[np.argsort(cells[order].astype(np.min_scalar_type(self.side**2)), kind="stable")]
+        narrow_cells = cells[order].astype(np.min_scalar_type(self.side**2))
+        order = order[np.argsort(narrow_cells, kind="stable")]
         users = tokens.owners_of(words.per_text + 1)[order]
         firsts = tokens.run_starts(keys[order])
         keys, cells = keys[order[firsts]], cells[order[firsts]]
@@ -162,7 +163,7 @@ class Grid:
 
 
 def routes_of(merged: SimpleNamespace, movable_only: bool = False) -> dict[int, np.ndarray]:
-    """For each sender to a cell or margin, where its entries went, in the order that it sent them."""
+    """For each sender to a cell or margin, where its entries went, in the order of sending."""
     cuts = np.cumsum(merged.sent)[:-1]
     places = np.split(np.cumsum(merged.steps) % len(merged.counts), cuts)
     if movable_only:

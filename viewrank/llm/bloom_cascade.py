@@ -64,7 +64,8 @@ def build_cascade(
     sides = universe.select("key", F.lit(False).alias("listed")).unionByName(
         listed.select("key", F.lit(True).alias("listed"))
     )
-    keys = sides.groupBy("key").agg(F.max("listed").alias("listed"), F.min("listed").alias("unseen"))
+    flags = F.max("listed").alias("listed"), F.min("listed").alias("unseen")
+    keys = sides.groupBy("key").agg(*flags)
     keys = store(keys.where("key IS NOT NULL AND NOT unseen").drop("unseen"), "keys")
 
     encoded, others = keys.where("listed"), keys.where("NOT listed")

@@ -70,7 +70,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     piece = _joined(F.col("rendered"))
     end = len(START) + F.sum(F.length(piece)).over(so_far) - F.length("rendered.closing")
     span = F.struct((end - F.length("rendered.body")).alias("start"), end.alias("end"))
-    placed = F.struct(span.alias("span"), piece.alias("piece"), F.struct("role", "text").alias("said"))
+    said = F.struct("role", "text")
+    placed = F.struct(span.alias("span"), piece.alias("piece"), said.alias("said"))
     gathered = (
         format_turns(turns)
         .select("conv_id", "rendered.escaping", placed.alias("placed"))
@@ -91,7 +92,7 @@ def format_conversations(turns: DataFrame) -> DataFrame:
 
 
 def parse(rendered: Column) -> Column:
-    """The (``role``, ``text``) of every turn in a rendered text; a text ends at a control string."""
+    """The ``role`` and ``text`` of every rendered turn. A text ends at any control string."""
 
     def turn(opening: Column, body: Column) -> Column:
         name_length = F.length(opening) - len(ROLE_OPEN + ROLE_SAYS)

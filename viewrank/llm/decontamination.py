@@ -105,7 +105,8 @@ class Decontaminator:
             sieve = np.zeros(1 << _SIEVE_BITS, bool)
             sieve[hashes >> 32 - _SIEVE_BITS] = True
             order, ids = np.argsort(hashes), [row.item_id for row in rows]
-            yield _Index(alphabet, ids, folded, starts, lengths, hashes[order], positions[order], sieve)
+            grams = hashes[order], positions[order], sieve
+            yield _Index(alphabet, ids, folded, starts, lengths, *grams)
 
     def _search_column(self, docs: DataFrame, index: _Index) -> Column:
         shared = docs.sparkSession.sparkContext.broadcast(index)
@@ -168,7 +169,8 @@ class Decontaminator:
         lowest = np.maximum(last + self.q - lengths, item_start)
         lowest[1:] = np.maximum(lowest[1:], keys[:-1] + 1)
         highest = np.minimum(keys, item_start + index.lengths[items] - lengths)
-        bands, starts = np.divmod(tokens.ranges(lowest, np.maximum(highest - lowest + 1, 0)), stride)
+        windows = tokens.ranges(lowest, np.maximum(highest - lowest + 1, 0))
+        bands, starts = np.divmod(windows, stride)
         return starts, bands * step
 
     def _aligned(

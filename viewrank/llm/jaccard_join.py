@@ -50,6 +50,10 @@ class JaccardJoin:
     block_grams: int = 1_000_000
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if min(self.n, self.block_grams, self.banding.rows) < 1:
+            raise ValueError("n and block_grams must be at least 1")
+
     @property
     def banding(self) -> Banding:
         """The numbers of bands and of rows in each."""
@@ -88,9 +92,7 @@ class JaccardJoin:
     def _plan(self, docs: DataFrame) -> tuple[DataFrame, GroupedData]:
         """Each document's representative and copies, and the texts of every tile."""
         docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
-        banding = self.banding
-        signed = docs.mapInArrow(lambda batches: self._sign(batches, banding), _SIGNATURES)
-        signed = store(signed, "signatures")
+        signed = store(docs.mapInArrow(self._sign, _SIGNATURES), "signatures")
         distinct = signed.groupBy("digest").agg(
             F.min("doc_id").alias("representative"),
             F.count("*").alias("copies"),
@@ -110,13 +112,15 @@ class JaccardJoin:
         Documents are grouped by the smallest id that they share a bucket with, so that near copies
         land together, and a heavy group is split into blocks by a hash.
         """
-        members = distinct.select("doc_id", "copies", "weight", F.explode("buckets").alias("bucket"))
-        shared = members.groupBy("bucket").agg(F.min("doc_id").alias("anchor"), F.count("*").alias("n"))
+        bucket, anchor = F.explode("buckets").alias("bucket"), F.min("doc_id").alias("anchor")
+        members = distinct.select("doc_id", "copies", "weight", bucket)
+        shared = members.groupBy("bucket").agg(anchor, F.count("*").alias("n"))
         shared = small_or_shuffled(store(shared.where("n > 1").drop("n"), "shared-buckets"))
         members = store(members.join(shared, "bucket"), "bucket-members")
 
         anchored = members.groupBy("doc_id", "weight").agg(F.min("anchor").alias("anchor"))
-        splits = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / self.block_grams).alias("n"))
+        needed = F.ceil(F.sum("weight") / self.block_grams)
+        splits = anchored.groupBy("anchor").agg(needed.alias("n"))
         block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "n")).alias("block")
         blocks = store(join_groups(anchored, splits, ["anchor"]).select("doc_id", block), "blocks")
 
@@ -145,13 +149,13 @@ class JaccardJoin:
         counts = room - self.n + 1
         return grams[tokens.ranges(tokens.starts_of(room), counts)], counts
 
-    def _sign(self, batches: Iterator[pa.RecordBatch], banding: Banding) -> Iterator[pa.RecordBatch]:
-        shape = (banding.rows, banding.bands)
-        multipliers = np.random.default_rng(self.seed).integers(2**32, size=shape, dtype=np.uint32) | 1
+    def _sign(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        banding, draw = self.banding, np.random.default_rng(self.seed)
+        multipliers = draw.integers(2**32, size=(banding.rows, banding.bands), dtype=np.uint32) | 1
         for batch in batches:
             for part in tokens.text_slices(batch["text"]):
                 grams, counts = self._grams(batch["text"][part])
-                starts, narrow = tokens.starts_of(counts), (grams >> np.uint64(32)).astype(np.uint32)
+                starts, narrow = tokens.starts_of(counts), (grams >> 32).astype(np.uint32)
                 buckets = np.arange(banding.bands, dtype=np.uint64)
                 for row in multipliers:
                     minima = [np.minimum.reduceat(narrow * factor, starts) for factor in row]
@@ -188,7 +192,8 @@ class JaccardJoin:
     def _list(self, tile: pa.Table) -> pa.Table:
         similarities, ids = self._similarities(tile), tile["doc_id"].to_numpy()
         left, right = np.nonzero((similarities >= self.threshold) & (ids[:, None] < ids))
-        return pa.table({"left": ids[left], "right": ids[right], "similarity": similarities[left, right]})
+        columns = [ids[left], ids[right], similarities[left, right]]
+        return pa.table(columns, names=["left", "right", "similarity"])
 
 
 def _overlaps(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -93,7 +93,8 @@ def _pack(arrays: dict[str, np.ndarray]) -> bytes:
 
 def _unpack(data: bytes) -> Iterator[tuple[str, np.ndarray]]:
     layout, _, compressed = data.partition(b"\n")
-    raw = np.frombuffer(zstandard.ZstdDecompressor().decompressobj().decompress(compressed), np.uint8)
+    decompressor = zstandard.ZstdDecompressor().decompressobj()
+    raw = np.frombuffer(decompressor.decompress(compressed), np.uint8)
     for name, dtype, narrow, shape in json.loads(layout):
         width, count = np.dtype(narrow).itemsize, int(np.prod(shape))
         planes, raw = raw[: width * count].reshape(width, count), raw[width * count :]

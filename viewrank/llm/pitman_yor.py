@@ -3,8 +3,8 @@
 Every context word has a Chinese restaurant whose customers are the words that follow it. Each of
 its tables sends one customer to the parent restaurant that all contexts share, and the parent draws
 its dishes evenly from the vocabulary and one unknown word. A blocked Gibbs sampler reseats the
-contexts in the cells of a :class:`Grid` and the parent in its margins, turn by turn. The driver sees
-only a few totals per sweep, and the vocabulary is neither cut nor broadcast.
+contexts in the cells of a :class:`Grid` and the parent in its margins, turn by turn. Only a few
+totals are collected per sweep, and the vocabulary is neither cut nor broadcast.
 """
 
 from collections.abc import Iterator
@@ -44,8 +44,8 @@ class PitmanYorScorer:
     """Averages the predictions of ``samples`` sweeps that follow ``burn_in`` discarded ones.
 
     All restaurants have the same ``strength``. Each level's discount is estimated from how many of
-    its entries occur once and twice (Ney, Essen and Kneser 1994). ``cell_bytes`` of text make up the
-    share of one cell of the grid.
+    its entries occur once and twice (Ney, Essen and Kneser 1994). The grid has a cell for every
+    ``cell_bytes`` of text.
     """
 
     strength: float = 10.0
@@ -78,7 +78,8 @@ class PitmanYorScorer:
         cells, margins = grid.count(texts)
         corpus = add_up(margins)
         discounts = _discount(add_up(of_kind(cells, "cell"))), _discount(corpus)
-        sampler = _Sampler(grid, self.strength, *discounts, corpus["tokens"], corpus["words"], self.seed)
+        sizes = corpus["tokens"], corpus["words"]
+        sampler = _Sampler(grid, self.strength, *discounts, *sizes, self.seed)
 
         states, seatings, parents = zip(*self._sweeps(sampler, cells, margins))
         summaries = exchange([margins, *states], sampler.summarize_margin)
@@ -88,13 +89,14 @@ class PitmanYorScorer:
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def _sweeps(self, sampler: "_Sampler", cells: DataFrame, margins: DataFrame) -> Iterator[tuple]:
-        """Run the chain; give the margins' state, the cells' seating and the totals of each sample."""
+        """Run the chain, and give each sample's margin states, cell seatings and parent totals."""
         movable, reports, seating = of_kind(cells, "movable"), [], None
         for sweep in range(self.burn_in + self.samples):
             drawn = keep(exchange([margins, *reports], partial(sampler.reseat_margin, sweep)))
             totals = add_up(drawn)
             if sweep >= self.burn_in:
-                yield of_kind(drawn, "state"), seating, _Parent(totals["customers"], totals["tables"])
+                parent = _Parent(totals["customers"], totals["tables"])
+                yield of_kind(drawn, "state"), seating, parent
             if sweep + 1 < self.burn_in + self.samples:
                 sampler = sampler.after(totals)
                 mail = [movable, of_kind(drawn, "weights")]
@@ -165,7 +167,8 @@ class _Sampler(NamedTuple):
         [known] = inbox["margin"]
         states = np.stack([state.values for state in inbox["state"]])
         for cell, places in routes_of(known).items():
-            yield packet("summary", cell, margin, counts=known.counts[places], states=states[..., places])
+            summary = {"counts": known.counts[places], "states": states[..., places]}
+            yield packet("summary", cell, margin, **summary)
 
     def predict_cell(self, parents: tuple[_Parent, ...], cell: int, inbox: Inbox) -> Iterator[dict]:
         """Average each bigram's predictive probability, and answer the chunks that use it."""
@@ -179,13 +182,14 @@ class _Sampler(NamedTuple):
             in_parent /= self.strength + parent.customers
             tables[bigrams.counts > 1] = seating.tables
             mass += bigrams.counts - self.discount * tables
-            mass += (self.strength + self.discount * context_tables)[context_of] * in_parent[word_of]
+            passed_on = self.strength + self.discount * context_tables
+            mass += passed_on[context_of] * in_parent[word_of]
         probability = mass / len(parents) / (self.strength + contexts.counts)[context_of]
         surprise = np.rint(-np.log10(probability) / _LOG_UNIT).astype(np.int64)
         for chunk, places in routes_of(bigrams).items():
             used, per_word = np.unique(word_of[places], return_counts=True)
-            answer = {"surprise": surprise[places], "counts": words.counts[used], "per_word": per_word}
-            yield packet("answer", chunk, cell, **answer)
+            of_words = {"counts": words.counts[used], "per_word": per_word}
+            yield packet("answer", chunk, cell, surprise=surprise[places], **of_words)
 
     def score_chunk(self, _: int, inbox: Inbox) -> pa.Table:
         """Add up the answers over the tokens of each text."""

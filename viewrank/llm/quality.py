@@ -103,7 +103,9 @@ class QualityTrainer:
         summed[:, features.to_numpy()] = [column.to_numpy() for column in sums]
         return summed
 
-    def _learn(self, batches: Iterator[pa.RecordBatch], state: np.ndarray) -> Iterator[pa.RecordBatch]:
+    def _learn(
+        self, batches: Iterator[pa.RecordBatch], state: np.ndarray
+    ) -> Iterator[pa.RecordBatch]:
         for _, examples in itertools.groupby(self._examples(batches), lambda example: example[0]):
             z, n = state.copy()
             for _, label, features, values in examples:
@@ -150,7 +152,7 @@ def hashed_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray,
         return tokens.chain(previous, unigrams)
 
     def keys(numbers: np.ndarray, hashes: np.ndarray, family: int) -> np.ndarray:
-        return numbers << bits | (tokens.chain(hashes, family) >> np.uint64(64 - bits)).view(np.int64)
+        return numbers << bits | (tokens.chain(hashes, family) >> 64 - bits).view(np.int64)
 
     shapes = words.spellings
     for pattern, symbol in _SHAPE_RULES:
@@ -167,7 +169,8 @@ def hashed_features(texts: pa.Array, bits: int) -> tuple[np.ndarray, np.ndarray,
     numbers = np.arange(len(texts))
     lengths = np.log2(words.per_text + 1).astype(np.uint64)
     entries = np.concatenate([grams, keys(numbers, lengths, 4), keys(numbers, lengths * 0, 5)])
-    values = np.concatenate([np.sqrt(counts / words.per_text[grams >> bits]), np.ones(2 * len(texts))])
+    shares = counts / words.per_text[grams >> bits]
+    values = np.concatenate([np.sqrt(shares), np.ones(2 * len(texts))])
 
     order = np.argsort(entries, kind="stable")
     distinct = tokens.run_starts(entries[order])

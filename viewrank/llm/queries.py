@@ -98,7 +98,8 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and which and where."""
-    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     found = Decontaminator().with_leaks(docs.select("doc_id", "text"), benchmark)
     return found.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
 

@@ -35,7 +35,8 @@ def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
     table = np.full((most + 1, most + 1), -np.inf)
     table[0, 0] = 0
     for seated in range(most):
-        joining = table[seated, 1 : seated + 1] + np.log(seated - discount * np.arange(1, seated + 1))
+        pull = np.log(seated - discount * np.arange(1, seated + 1))
+        joining = table[seated, 1 : seated + 1] + pull
         table[seated + 1, 1 : seated + 1] = np.logaddexp(table[seated, :seated], joining)
         table[seated + 1, seated + 1] = 0
     return table

@@ -1,9 +1,9 @@
 """Finding credentials in text: by their known forms, and by looking random.
 
 Every long token goes through a battery of randomness tests in the encoding that it seems to use.
-Its p-value is the share of ordinary-looking decoys of its length that seem as random. Over the whole
-corpus, the Benjamini-Hochberg procedure then sets a bar for each encoding and class of lengths: a
-short token is weak evidence, and has to clear a higher bar where many like it are ordinary.
+Its p-value is the share of ordinary-looking decoys of its length that seem as random. Over the
+whole corpus, the Benjamini-Hochberg procedure then sets a bar for each encoding and class of
+lengths: a short token is weak evidence, and faces a higher bar where many like it are ordinary.
 """
 
 import bisect
@@ -21,7 +21,8 @@ from viewrank.llm.frames import store
 # The known forms: a pattern, and the fewest characters that its last group must have.
 KNOWN_FORMS = {
     "assign": (
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         6,
     ),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
