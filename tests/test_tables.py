@@ -146,6 +146,14 @@ def test_layers_that_outgrow_the_base_are_folded_into_it(spark, at):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_a_time_range_includes_its_start_and_excludes_its_end(spark, location):
+    counts = hours(*((time("23:00") + n * HOUR, "a", n) for n in range(4)))
+    table = open_table(spark, location, WINDOW_COUNTS)
+    table.overwrite(frame(spark, counts, schemas.WINDOW_COUNTS))
+    assert_rows(table.read_between(counts[1][0], counts[3][0]), counts[1:3])
+    assert_rows(table.read_between(None, counts[1][0]), counts[:1])
+
+
 def test_additions_and_upserts_can_follow_each_other(spark, location):
     table = open_table(spark, location, TOTALS)
     for number in range(2):

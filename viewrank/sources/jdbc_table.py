@@ -57,14 +57,16 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """The whole table, over several connections that each read a range of keys."""
-        reader = self._spark.read.option("fetchsize", 10_000).option("preferTimestampNTZ", True)
-        ranges = self._key_ranges()
-        rows = reader.jdbc(self._url, self._name, predicates=ranges, properties=self._properties)
-        return self.layout.conform(self._convert_times(rows, _FROM_CLOCK))
+        return self._read([])
 
     def read_between(self, since: datetime | None, until: datetime | None) -> DataFrame:
-        """The windows that start in a half-open range."""
-        return self.read().where(times.is_between("start_time", since, until))
+        """The windows that start in a half-open range, which the database picks out."""
+        conditions = [
+            f"start_time {sign} CAST('{times.in_utc(bound).replace(tzinfo=None)}' AS TIMESTAMP)"
+            for sign, bound in ((">=", since), ("<", until))
+            if bound is not None
+        ]
+        return self._read(conditions)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal one of the distinct ``wanted`` rows, which have some key columns."""
@@ -83,20 +85,26 @@ class JdbcTable:
         """Insert new keys and add to existing ones, unless the table has taken ``change``."""
         self._apply(increases, change, lambda stage: [self._merge(stage, "t.{0} + s.{0}")])
 
-    def _key_ranges(self) -> list[str]:
-        """Conditions on the first key column that cut the table into about equal parts."""
-        column = self.layout.key[0]
-        in_order = f"SELECT {column} FROM {self._name} ORDER BY {column}"
+    def _read(self, conditions: list[str]) -> DataFrame:
+        reader = self._spark.read.option("fetchsize", 10_000).option("preferTimestampNTZ", True)
+        ranges = self._key_ranges(" AND ".join(conditions) or "1 = 1")
+        rows = reader.jdbc(self._url, self._name, predicates=ranges, properties=self._properties)
+        return self.layout.conform(self._convert_times(rows, _FROM_CLOCK))
+
+    def _key_ranges(self, wanted: str) -> list[str]:
+        """Conditions on the first key column that cut the wanted rows into about equal parts."""
+        column, source = self.layout.key[0], f"FROM {self._name} WHERE {wanted}"
+        in_order = f"SELECT {column} {source} ORDER BY {column}"
         numbered = f"SELECT {column}, ROW_NUMBER() OVER () - 1 AS n FROM ({in_order}) o"
         with self._transaction() as statement:
-            (size,) = map(int, _values(statement, f"SELECT COUNT(*) FROM {self._name}"))
+            (size,) = map(int, _values(statement, f"SELECT COUNT(*) {source}"))
             step = max(_MIN_ROWS_PER_CONNECTION, math.ceil(size / self._connections))
             at_steps = f"SELECT {column} FROM ({numbered}) r WHERE n > 0 AND MOD(n, {step}) = 0"
             cuts = _values(statement, f"{at_steps} ORDER BY {column}") if size > step else []
         quoted = (cut.replace("'", "''") for cut in dict.fromkeys(cuts) if cut is not None)
         kind = _sql_type(self.layout.types[column])
         below = ["1 = 0", *(f"{column} < CAST('{cut}' AS {kind})" for cut in quoted), "1 = 1"]
-        return [f"NOT ({lower}) AND {upper}" for lower, upper in pairwise(below)]
+        return [f"{wanted} AND NOT ({lower}) AND {upper}" for lower, upper in pairwise(below)]
 
     def _merge(self, stage: str, new_value: str) -> str:
         # Some databases ignore trailing spaces. There such ids now clash, instead of being merged.

@@ -34,6 +34,8 @@ logger = logging.getLogger(__name__)
 MAX_LAYERS = 8
 # How long readers of an older version have before a running job removes its own old folders.
 RETENTION_SECONDS = 3600
+# A stage with more partitions than this is gathered into fewer files before it joins the table.
+_FILES_PER_TASK = 8
 
 MergeRule = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 # The layers of each partition, oldest first.
@@ -126,12 +128,14 @@ class ParquetTable:
             touched = self._write_partitions(rows, folder, gather=False)
             if not touched:
                 return
-            if rule is None:
-                layer = self._adopt(folder, touched)
-            else:
+            if rule is not None:
                 staged, key = read_files(self._spark, folder, self.layout.schema), self.layout.key
                 stored = self._read(version.only(touched), lambda r: r.join(staged, [*key], "semi"))
                 layer = self._write(rule(stored, staged, key))
+            elif len(touched) > _FILES_PER_TASK:
+                layer = self._write(read_files(self._spark, folder, self.layout.schema))
+            else:
+                layer = self._adopt(folder, touched)
         self._commit(self._stacked(version, layer, additive=False), change)
 
     def add(self, increases: DataFrame, change: Change) -> None:
