@@ -55,9 +55,11 @@ def test_an_unseen_context_falls_back_on_the_parent_and_reruns_agree(spark):
     # An unseen context predicts as the parent does, which lets single predictions be isolated.
     probes = ["", "?", "? ?", *(form.format(w) for w in "abc" for form in ("{}", "? {}"))]
     docs = frame(spark, list(enumerate(probes + training)), DOCS)
+    # The identity holds within each sample; an average of products is not a product of averages.
+    scorer = PitmanYorScorer(cell_bytes=40, burn_in=1, samples=1)
 
     def probabilities() -> dict[str, float]:
-        scores = PitmanYorScorer(cell_bytes=40, **QUICK).score(docs, F.col("doc_id") >= len(probes))
+        scores = scorer.score(docs, F.col("doc_id") >= len(probes))
         held_out = rows_of(scores.where("held_out").select("doc_id", "score"))
         return {probes[doc]: 10**score for doc, score in held_out}
 
