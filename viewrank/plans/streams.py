@@ -170,6 +170,7 @@ def stream_hourly_changelog(spark: SparkSession, sf_dir: str) -> DataFrame:
         archive=work.input("view_events"),
         change_log=change_log,
         checkpoint=work.output("checkpoint"),
+        before=date.max,
     )
     return read_files(spark, change_log, lateness.CHANGE_LOG)
 
@@ -192,6 +193,7 @@ def stream_late_views(spark: SparkSession, sf_dir: str) -> DataFrame:
         archive=work.input("view_events"),
         report=report,
         checkpoint=work.output("checkpoint"),
+        before=date.max,
     )
     return read_files(spark, report, lateness.LATENESS_REPORT).drop("latest_view")
 
