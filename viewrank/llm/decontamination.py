@@ -24,6 +24,8 @@ _FIELDS = ("item_id", "start", "end", "edits")
 _SPACE = ord(" ")
 _SIEVE_BITS = 24
 _HITS_AT_ONCE = 250_000
+# Windows that have gone over budget are dropped after this many rows of their alignment.
+_ROWS_AT_ONCE = 16
 
 
 class _Folded(NamedTuple):
@@ -122,18 +124,19 @@ class Decontaminator:
 
     def _search(self, texts: list[str], index: _Index) -> list[list[tuple]]:
         folded = self._fold(texts, index.alphabet)
-        found: list[dict] = [{} for _ in texts]
+        leaks = np.zeros((5, 0), np.int64)
         for in_text, in_items in self._shared_grams(folded.codes, index):
             windows = self._promising_windows(in_text, in_items, index)
             for items, ends, edits, length in self._aligned(folded.codes, *windows, index):
                 owners = folded.owners[ends - (length + 1) // 2]
                 firsts = np.maximum(ends - length, np.searchsorted(folded.owners, owners))
-                columns = (owners, items, folded.places[firsts], folded.places[ends - 1] + 1, edits)
-                for owner, item, start, end, cost in zip(*(column.tolist() for column in columns)):
-                    end = min(end, len(texts[owner]))
-                    seen = found[owner].get(item, (start, end, cost))
-                    found[owner][item] = min(seen[0], start), max(seen[1], end), min(seen[2], cost)
-        return [[(index.item_ids[item], *leak) for item, leak in own.items()] for own in found]
+                matches = [owners, items, folded.places[firsts], folded.places[ends - 1] + 1, edits]
+                leaks = _one_per_text_and_item(*np.hstack([leaks, matches]))
+
+        found: list[list[tuple]] = [[] for _ in texts]
+        for owner, item, start, end, edits in leaks.T.tolist():
+            found[owner].append((index.item_ids[item], start, min(end, len(texts[owner])), edits))
+        return found
 
     def _shared_grams(self, codes: np.ndarray, index: _Index) -> Iterator[tuple]:
         """Where equal q-grams lie in the texts and in the items.
@@ -178,18 +181,20 @@ class Decontaminator:
     ) -> Iterator[tuple]:
         """Align all windows within their bands: the item, end and edits of those within budget."""
         lengths = np.minimum(index.lengths[index.items.owners[starts]], self.window)
-        band = np.arange(2 * (self.edits + 1), dtype=np.int16)[:, None]
+        width = 2 * (self.edits + 1)
         for length in np.unique(lengths).tolist():
-            at, shift = starts[lengths == length], diagonals[lengths == length]
-            costs = np.zeros((len(band), len(at)), np.int16)
-            for row in range(length):
-                facing = codes.take(at + shift + row + band, mode="wrap")
-                stepped = costs + (facing != index.items.codes[at + row])
-                np.minimum(stepped[:-1], costs[1:] + 1, out=stepped[:-1])
-                costs = np.minimum.accumulate(stepped - band) + band
+            at = starts[lengths == length]
+            origin = at + diagonals[lengths == length]
+            costs = np.zeros((width, len(at)), np.int16)
+            for done in range(0, length, _ROWS_AT_ONCE):
+                rows = min(_ROWS_AT_ONCE, length - done)
+                ahead = done + np.arange(rows + width - 1)[:, None]
+                facing = codes.take(origin + ahead, mode="wrap")
+                for row, letters in enumerate(index.items.codes[at + ahead[:rows]]):
+                    costs = _next_row(costs, facing[row : row + width] != letters)
                 alive = costs.min(axis=0) <= self._budget(length)
-                at, shift, costs = at[alive], shift[alive], costs[:, alive]
-            ends = at + shift + length + costs.argmin(axis=0)
+                at, origin, costs = at[alive], origin[alive], costs.compress(alive, axis=1)
+            ends = origin + length + costs.argmin(axis=0)
             yield index.items.owners[at], ends, costs.min(axis=0), length
 
     def _budget(self, length: np.ndarray | int) -> np.ndarray:
@@ -219,6 +224,26 @@ class Decontaminator:
         return _Folded(codes[origins], owners, origins - starts[owners])
 
 
+def _next_row(costs: np.ndarray, unequal: np.ndarray) -> np.ndarray:
+    """The edit costs on each diagonal of the bands, after one more character of every window."""
+    stepped = costs + unequal
+    np.minimum(stepped[:-1], costs[1:] + 1, out=stepped[:-1])
+    for diagonal in range(1, len(stepped)):
+        np.minimum(stepped[diagonal], stepped[diagonal - 1] + 1, out=stepped[diagonal])
+    return stepped
+
+
+def _one_per_text_and_item(
+    owners: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray, edits: np.ndarray
+) -> np.ndarray:
+    """Merge matches into the first start, last end and fewest edits of each text and item."""
+    keys = owners << 32 | items
+    order = np.argsort(keys)
+    firsts = tokens.run_starts(keys[order])
+    least = np.minimum.reduceat(np.stack([owners, items, starts, edits])[:, order], firsts, axis=1)
+    return np.insert(least, 3, np.maximum.reduceat(ends[order], firsts), axis=0)
+
+
 def _alphabet() -> np.ndarray:
     """What each code point folds to: letters and digits lose their case, and others become spaces.
 
