@@ -19,7 +19,8 @@ _DIRECT_PROBES = 8
 class Fingerprinter:
     """Fingerprints of ``bins`` times ``bits`` bits over lower-cased shingles of ``shingle`` words.
 
-    Fingerprints can be compared only if they were made with the same parameters.
+    Fingerprints can be compared only if they were made with the same parameters. They depend on
+    one text each, so ids, repeated rows and other columns make no difference.
     """
 
     bins: int = 256

@@ -82,8 +82,8 @@ class QualityTrainer:
 
         shards = max(1, math.ceil(examples.count() / self.examples_per_shard))
         dealt = (
-            examples.withColumn("shard", F.pmod("turn", F.lit(shards)))
-            .repartitionByRange(shards, "shard")
+            examples.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
+            .repartitionById(shards, "shard")
             .sortWithinPartitions("shard", "turn", "label", "text")
         )
         state = np.zeros((2, 1 << self.feature_bits))
