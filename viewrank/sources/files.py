@@ -77,11 +77,15 @@ class Files:
             stream.close()
 
     def publish_text(self, location: str, text: str) -> None:
+        """:meth:`publish_bytes` for UTF-8 text."""
+        self.publish_bytes(location, text.encode())
+
+    def publish_bytes(self, location: str, content: bytes) -> None:
         """Create a small file so that it appears whole or not at all."""
         draft = f"{location}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.publish(draft, location)
