@@ -7,7 +7,6 @@ import pytest
 
 from tests.helpers import assert_rows, frame, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, prose, with_extra_columns
-from viewrank.llm import decontamination
 from viewrank.llm.decontamination import Decontaminator
 
 ITEMS = "item_id bigint, text string"
@@ -32,8 +31,7 @@ def corrupted(draw: random.Random, text: str, edits: int) -> str:
 
 
 @pytest.mark.parametrize(("block_chars", "hits"), [(10_000, 250_000), (120, 40)])
-def test_matches_equal_brute_force_on_a_small_alphabet(spark, monkeypatch, block_chars, hits):
-    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits)
+def test_matches_equal_brute_force_on_a_small_alphabet(spark, block_chars, hits):
     draw = random.Random(9)
 
     def letters(count: int) -> str:
@@ -55,7 +53,8 @@ def test_matches_equal_brute_force_on_a_small_alphabet(spark, monkeypatch, block
         best = (min(fewest_edits(window, text) for window in windows) for text in texts)
         expected += [(doc, number, edits) for doc, edits in enumerate(best) if edits <= width // 8]
 
-    method = Decontaminator(window=24, edits=3, q=4, min_chars=10, block_chars=block_chars)
+    portions = {"block_chars": block_chars, "hits_at_once": hits}
+    method = Decontaminator(window=24, edits=3, q=4, min_chars=10, **portions)
     found = method.with_leaks(documents(spark, texts), frame(spark, list(enumerate(items)), ITEMS))
     assert 30 < len(expected) < len(texts)
     assert_rows(found.selectExpr("doc_id", "inline(leaks)").drop("start", "end"), expected)

@@ -1,8 +1 @@
 """Preparing text for language-model training: cleaning, scoring, deduplicating and mixing."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# Task code travels with the job: executors need its third-party packages, but not this one.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from viewrank.llm import packets, tokens
 from viewrank.llm.packets import Inbox, packet
+from viewrank.llm.shipping import ship_package
 
 # Stands for the end of a text as a word, and for its beginning as a context.
 _BOUNDARY = np.uint64(0)
@@ -55,6 +56,7 @@ class Grid:
 
         Gives the stored packets of the chunks and cells, and those of the margins.
         """
+        ship_package(texts.sparkSession)
         # Sorted, a task that is run again cuts the same chunks.
         ordered = texts.sortWithinPartitions("doc_id", "learn", "text")
         cut = ordered.mapInArrow(self._cut_chunks, packets.SCHEMA)

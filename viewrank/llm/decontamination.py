@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 from viewrank.llm import tokens
 from viewrank.llm.frames import store, sums_before, unused_name
+from viewrank.llm.shipping import ship_package
 
 _LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 _FIELDS = ("item_id", "start", "end", "edits")
 _SPACE = ord(" ")
 _SIEVE_BITS = 24
-_HITS_AT_ONCE = 250_000
 # Windows that have gone over budget are dropped after this many rows of their alignment.
 _ROWS_AT_ONCE = 16
 
@@ -58,7 +58,8 @@ class Decontaminator:
     ``min_chars`` is no evidence and never matches; nor do null and empty texts.
 
     The benchmark is indexed in blocks of about ``block_chars`` characters, and each block is
-    broadcast and searched for in one pass over the corpus, which is never shuffled.
+    broadcast and searched for in one pass over the corpus, which is never shuffled. A task
+    works on about ``hits_at_once`` shared q-grams at a time.
     """
 
     window: int = 64
@@ -66,6 +67,7 @@ class Decontaminator:
     q: int = 11
     min_chars: int = 32
     block_chars: int = 4_000_000
+    hits_at_once: int = 250_000
 
     def __post_init__(self) -> None:
         if not self.q <= self.min_chars <= self.window or self.window < self.q * (self.edits + 1):
@@ -111,6 +113,7 @@ class Decontaminator:
             yield _Index(alphabet, ids, folded, starts, lengths, *grams)
 
     def _search_column(self, docs: DataFrame, index: _Index) -> Column:
+        ship_package(docs.sparkSession)
         shared = docs.sparkSession.sparkContext.broadcast(index)
 
         @F.arrow_udf(_LEAKS)
@@ -147,7 +150,7 @@ class Decontaminator:
         at = np.flatnonzero(index.sieve[hashes >> 32 - _SIEVE_BITS])
         firsts = np.searchsorted(index.hashes, hashes[at], "left")
         counts = np.searchsorted(index.hashes, hashes[at], "right") - firsts
-        for part in tokens.weight_slices(counts, _HITS_AT_ONCE):
+        for part in tokens.weight_slices(counts, self.hits_at_once):
             part = slice(part.start, part.stop + self.window + self.edits)
             in_items = index.positions[tokens.ranges(firsts[part], counts[part])]
             yield np.repeat(at[part], counts[part]), in_items

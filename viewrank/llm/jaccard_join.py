@@ -20,6 +20,7 @@ from viewrank.llm import tokens
 from viewrank.llm.banding import Banding, sharpest_banding
 from viewrank.llm.components import find_roots
 from viewrank.llm.frames import one_row_per_id, small_or_shuffled, store
+from viewrank.llm.shipping import ship_package
 from viewrank.operators.joins import join_groups
 
 _SIGNATURES = "doc_id long, digest binary, grams long, buckets array<long>"
@@ -91,6 +92,7 @@ class JaccardJoin:
 
     def _plan(self, docs: DataFrame) -> tuple[DataFrame, GroupedData]:
         """Each document's representative and copies, and the texts of every tile."""
+        ship_package(docs.sparkSession)
         docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
         signed = store(docs.mapInArrow(self._sign, _SIGNATURES), "signatures")
         distinct = signed.groupBy("digest").agg(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewrank.llm import tokens
 from viewrank.llm.frames import releasing_shuffles, store
+from viewrank.llm.shipping import ship_package
 from viewrank.operators.joins import broadcast_if_small
 
 # A word's shape keeps its punctuation, and writes A, a and 0 for runs of capitals, letters, digits.
@@ -33,7 +34,9 @@ class QualityModel:
 
     def score(self, text: Column) -> Column:
         """The probability of label 1 for a whole text. A null text scores as the empty one."""
-        weights = SparkSession.active().sparkContext.broadcast(self.weights)
+        spark = SparkSession.active()
+        ship_package(spark)
+        weights = spark.sparkContext.broadcast(self.weights)
         bits = len(self.weights).bit_length() - 1
 
         @F.arrow_udf("double")
@@ -74,6 +77,7 @@ class QualityTrainer:
         Labels that are null, have no id or have no document are skipped, and repeated rows are
         repeated examples. Without any example all weights are 0, and every text scores 0.5.
         """
+        ship_package(docs.sparkSession)
         turn = F.xxhash64("doc_id").alias("turn")
         chosen = labels.select("doc_id", (F.col(label) > 0).alias("label"), turn).dropna()
         chosen = chosen.orderBy("turn", "label").limit(self.max_examples)

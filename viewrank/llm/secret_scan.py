@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from viewrank.llm import randomness
 from viewrank.llm.frames import store
+from viewrank.llm.shipping import ship_package
 
 # The known forms: a pattern, and the fewest characters that its last group must have.
 KNOWN_FORMS = {
@@ -48,6 +49,7 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     start and then as in ``KINDS``, and those of different kinds may overlap. Null and empty texts
     have none. Ids are only passed on, so they may be null or repeat; other columns are ignored.
     """
+    ship_package(docs.sparkSession)
     decoys = {
         f"{encoding}/{length}": randomness.decoy_departures(encoding, length, _DECOYS)
         for encoding in randomness.ENCODINGS
