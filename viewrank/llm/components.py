@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.llm.frames import store
-from viewrank.operators.joins import join_groups
+from viewrank.llm.frames import small_or_shuffled, store
+from viewrank.operators.joins import broadcast_if_small, join_groups
+
+# How many links of a path one pass skips.
+_JUMPS = 3
 
 
 def find_roots(links: DataFrame) -> DataFrame:
@@ -17,33 +20,43 @@ def find_roots(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = store(edges.where("node != root").distinct(), "forest")
-    while not _are_stars(edges):
-        edges = store(_unite_parents(_shorten_paths(edges)), "forest")
-    return edges
+    while True:
+        nodes, unsettled = _count_nodes(edges)
+        if not unsettled:
+            return edges
+        edges = store(_shorten_paths(_unite_parents(edges, nodes), nodes).distinct(), "forest")
+
 
+def merge_components(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """The result of :func:`find_roots` after further ``links`` between its components' roots."""
+    merged = find_roots(links)
+    moved = roots.join(small_or_shuffled(merged.toDF("root", "new_root")), "root", "left")
+    return store(merged.union(moved.select("node", F.coalesce("new_root", "root"))), "forest")
 
-def _shorten_paths(edges: DataFrame) -> DataFrame:
-    """Point every edge on to the smallest parent of its root."""
-    onward = join_groups(edges, _smallest_parents(edges).toDF("root", "parent"), ["root"], "left")
-    return onward.select("node", F.coalesce("parent", "root").alias("root"))
 
+def _unite_parents(edges: DataFrame, nodes: int) -> DataFrame:
+    """Hang every node, and all of its other parents, under the smallest of its parents."""
+    child = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root"))
+    with_smallest = join_groups(edges, _smallest_parents(edges, nodes), ["node"])
+    return with_smallest.select(child.alias("node"), F.col("parent").alias("root"))
 
-def _unite_parents(edges: DataFrame) -> DataFrame:
-    """Hang every node, and all of its parents, under the smallest of those parents."""
-    return (
-        join_groups(edges, _smallest_parents(edges), ["node"])
-        .select(F.explode(F.array("node", "root")).alias("node"), F.col("parent").alias("root"))
-        .where("node != root")
-        .distinct()
-    )
+
+def _shorten_paths(edges: DataFrame, nodes: int) -> DataFrame:
+    """Point every edge further up its path of smallest parents."""
+    parents = _smallest_parents(edges, nodes).toDF("root", "parent")
+    for _ in range(_JUMPS):
+        onward = join_groups(edges, parents, ["root"], "left")
+        edges = onward.select("node", F.coalesce("parent", "root").alias("root"))
+    return edges
 
 
-def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("parent"))
+def _smallest_parents(edges: DataFrame, nodes: int) -> DataFrame:
+    return broadcast_if_small(edges.groupBy("node").agg(F.min("root").alias("parent")), nodes)
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no node with a parent has a second parent or a child."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("has_parent", "end"))
-    degrees = ends.groupBy("end").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("n"))
-    return degrees.where("has_parent = 1 AND n > 1").count() == 0
+def _count_nodes(edges: DataFrame) -> tuple[int, int]:
+    """How many nodes there are, and how many have a second parent or both a parent and a child."""
+    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_child", "end"))
+    unsettled = (F.max("is_child") == 1) & (F.count("*") > 1)
+    nodes = ends.groupBy("end").agg(unsettled.alias("unsettled"))
+    return nodes.agg(F.count("*"), F.count_if("unsettled")).first()

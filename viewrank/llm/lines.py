@@ -5,23 +5,26 @@ first occurrence. Nodes get MinHash signatures over their character shingles, me
 are linked if their exact Jaccard similarity reaches the threshold, and are merged by union-find.
 """
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewrank.llm.banding import banding_with_rows
-from viewrank.llm.components import find_roots
+from viewrank.llm.components import find_roots, merge_components
 from viewrank.llm.frames import let, one_row_per_id, small_or_shuffled, store, unused_name
+from viewrank.operators.checks import computed_once
 from viewrank.operators.joins import broadcast_if_small, join_groups
+from viewrank.session import overridden
 
 _BLANKS = " \t\v\f\r"
 # Lines are told apart by 128 bits of hash.
 _KEY = ["key_high", "key_low"]
 # Shingles are cut from UTF-32, where finding a character takes no scan.
 _WIDTH = 4
-_PARITY_WORDS = 16
+_PARITIES = [f"parity_{word}" for word in range(16)]
+# Lets all groups of a task stay in the aggregate's fast hash map, which every shingle looks up.
+_SIGNING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,6 @@ class LineDeduplicator:
     band_rows: int = 4
     recall: float = 0.99
     min_chars: int = 1
-    seed: int = 0
 
     def clean(self, docs: DataFrame, count_as: str = "lines_removed") -> DataFrame:
         """The documents without their duplicate lines, and the number removed as ``count_as``.
@@ -50,9 +52,7 @@ class LineDeduplicator:
         """
         docs = one_row_per_id(docs)
         gone = unused_name(docs, f"{count_as}_at")
-        removals = self._duplicates(docs).groupBy("doc_id").agg(F.collect_list("line_no").alias(gone))
-        removals = store(removals, "removals")
-        removals = broadcast_if_small(removals, removals.agg(F.sum(F.size(gone))).first()[0] or 0)
+        removals = _by_document(self._duplicates(docs), gone)
 
         def without_gone(lines: Column) -> Column:
             kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
@@ -68,14 +68,15 @@ class LineDeduplicator:
     def _duplicates(self, docs: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``line_no`` of every line that is not the first of its group."""
         lines = self._lines(docs)
-        nodes = store(self._signed_nodes(lines), "line-signatures")
+        with overridden(docs.sparkSession, _SIGNING_SETTINGS):
+            nodes = store(self._signed_nodes(lines), "line-signatures")
         members = store(_members_of_shared_buckets(nodes), "line-buckets")
-        wanted = small_or_shuffled(store(members.select("node").distinct(), "line-candidates"))
-        texts = store(lines.join(wanted, "node", "left_semi").select("node", "line"), "line-texts")
+        texts = store(_texts_of(members.select("node.*"), docs), "line-texts")
 
         roots = small_or_shuffled(self._roots(members, texts))
         keepers = nodes.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
-        keepers = store(keepers.select(*_KEY, F.coalesce("root", "node").alias("keeper")), "keepers")
+        keeper = F.coalesce("root", "node").alias("keeper")
+        keepers = store(keepers.select(*_KEY, keeper), "keepers")
         return lines.join(small_or_shuffled(keepers), _KEY).where("node != keeper").select("node.*")
 
     def _lines(self, docs: DataFrame) -> DataFrame:
@@ -89,31 +90,28 @@ class LineDeduplicator:
     def _signed_nodes(self, lines: DataFrame) -> DataFrame:
         """One row per distinct line, with its number of ``copies`` and its band ``buckets``.
 
-        Each shingle is hashed once, and XOR with a fixed mask gives each further order. Masks with
-        different top bits pick their minima from different ranges of hashes. The shingles stream
-        straight into the aggregate, which needs no shuffle as the lines already lie by key.
+        Each shingle is hashed once, and its hash assigns it to one row of all bands. XOR with a
+        band's mask then orders a row's shingles anew, so that each band draws its minimum from
+        another range of hashes. The shingles stream straight into the aggregate, which needs no
+        shuffle as the lines already lie by key.
         """
-        banding = banding_with_rows(self.band_rows, self.threshold, self.recall)
-        draw = random.Random(self.seed)
-        top_bits = (banding.hashes - 1).bit_length()
-        masks = [(top << 64 - top_bits) - 2**63 for top in draw.sample(range(2**top_bits), banding.hashes)]
-        names = [f"min_{number}" for number in range(banding.hashes)]
-        minima = (F.min(F.col("hash").bitwiseXOR(m)).alias(name) for name, m in zip(names, masks))
-        bands = (F.xxhash64(F.lit(b), *names[b :: banding.bands]) for b in range(banding.bands))
+        bands, rows = banding_with_rows(self.band_rows, self.threshold, self.recall)
+        masks = {f"band_{band}": (band << 64) // bands - 2**63 for band in range(bands)}
+        minima = (F.min(F.col("hash").bitwiseXOR(mask)).alias(band) for band, mask in masks.items())
+        buckets = F.array([F.bit_xor(F.xxhash64(F.lit(band), band)) for band in masks])
+        distinct = lines.groupBy(*_KEY).agg(
+            F.min("node").alias("node"), F.count("*").alias("copies"), F.first("line").alias("line")
+        )
+        identity = [*_KEY, "doc_id", "line_no", "copies"]
         return (
-            lines.groupBy(*_KEY)
-            .agg(F.min("node").alias("node"), F.count("*").alias("copies"), F.first("line").alias("line"))
-            .select(*_KEY, "node.*", "copies", F.encode("line", "UTF-32").alias("wide"))
+            distinct.select(*_KEY, "node.*", "copies", F.encode("line", "UTF-32").alias("wide"))
             .withColumn("start", F.explode(self._starts(F.col("wide"))))
             .withColumn("hash", self._hash_at(F.col("wide"), F.col("start")))
-            .groupBy(*_KEY, "doc_id", "line_no", "copies")
+            .groupBy(*identity, F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * rows, 16))
             .agg(*minima)
-            .select(
-                *_KEY,
-                F.struct("doc_id", "line_no").alias("node"),
-                "copies",
-                F.array(*bands).alias("buckets"),
-            )
+            .groupBy(*identity)
+            .agg(buckets.alias("buckets"))
+            .select(*_KEY, F.struct("doc_id", "line_no").alias("node"), "copies", "buckets")
         )
 
     def _roots(self, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -126,13 +124,15 @@ class LineDeduplicator:
         most_repeated = F.min_by("node", F.struct(-F.col("copies"), "node")).alias("other")
         led = join_groups(members, members.groupBy("bucket").agg(most_repeated), ["bucket"])
         led = store(led.where("node != other").drop("copies"), "line-pivots")
-        roots = find_roots(self._verified(led, texts))
+        roots = find_roots(self._verified(led.select("node", "other"), texts))
 
         placed = led.join(small_or_shuffled(roots), "node", "left")
         placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("root"))
         unsettled = store(_in_divided_buckets(placed), "line-leftovers")
-        bridges = store(self._verified(self._plausible_bridges(unsettled, texts), texts), "bridges")
-        return roots if bridges.isEmpty() else find_roots(roots.union(bridges))
+        if unsettled.isEmpty():
+            return roots
+        bridges = self._verified(self._plausible_bridges(unsettled, texts), texts)
+        return merge_components(roots, bridges.select("root", "other_root"))
 
     def _plausible_bridges(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
         """Pairs of one bucket and two components that an exact bound cannot rule out.
@@ -141,43 +141,47 @@ class LineDeduplicator:
         than the two lines differ in shingles (Sandes, Teodoro and Melo 2020).
         """
         hashed = F.col("hash")
-        word = F.shiftright(hashed, 6).bitwiseAND(_PARITY_WORDS - 1)
+        word = F.shiftright(hashed, 6).bitwiseAND(len(_PARITIES) - 1)
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-        parities = (F.bit_xor(F.when(word == i, bit).otherwise(0)) for i in range(_PARITY_WORDS))
+        words = (
+            F.bit_xor(F.when(F.col("word") == number, F.col("bits")).otherwise(0)).alias(name)
+            for number, name in enumerate(_PARITIES)
+        )
         maps = (
             texts.join(unsettled, "node", "left_semi")
-            .select("node", F.explode(self._shingle_set(F.col("line"))).alias("hash"))
-            .groupBy("node")
-            .agg(F.count("*").alias("size"), F.array(*parities).alias("parity"))
+            .select("node", self._shingle_set(F.col("line")).alias("shingles"))
+            .select("node.*", F.explode_outer("shingles").alias("hash"))
+            .groupBy("doc_id", "line_no", word.alias("word"))
+            .agg(F.count("*").alias("size"), F.bit_xor(bit).alias("bits"))
+            .groupBy(F.struct("doc_id", "line_no").alias("node"))
+            .agg(F.sum("size").alias("size"), *words)
         )
-        mapped = unsettled.join(store(maps, "line-parities"), "node")
+        own_buckets = unsettled.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+        mapped = unsettled.join(maps.join(own_buckets, "node"), "node")
+        mapped = store(mapped, "line-parities")
         stray, rival = mapped.where("root != main_root").alias("stray"), mapped.alias("rival")
-        differences = sum(
-            F.bit_count(F.col("stray.parity")[i].bitwiseXOR(F.col("rival.parity")[i]))
-            for i in range(_PARITY_WORDS)
-        )
-        sizes = F.col("stray.size") + F.col("rival.size")
-        plausible = (sizes - differences) / (sizes + differences) >= self.threshold
+        differences = sum(F.expr(f"bit_count(stray.{name} ^ rival.{name})") for name in _PARITIES)
+        leeway = (1 - self.threshold) / (1 + self.threshold)
+        most = F.ceil(F.expr("stray.size + rival.size") * leeway)
         apart = F.expr("rival.root = rival.main_root OR rival.root < stray.root")
-        pairs = stray.join(rival, F.expr("stray.bucket = rival.bucket") & apart & plausible)
-        return pairs.select("stray.node", F.col("rival.node").alias("other"))
+        once = F.expr("stray.bucket <= array_min(array_intersect(stray.buckets, rival.buckets))")
+        together = F.expr("stray.bucket = rival.bucket")
+        pairs = stray.join(rival, together & (differences <= most) & apart & once)
+        ends = pairs.select("stray.node", "stray.root", "rival.node", "rival.root")
+        return ends.toDF("node", "root", "other", "other_root")
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The (``node``, ``other``) pairs whose full shingle sets are similar enough."""
-
-        def jaccard(sets: Column) -> Column:
-            sizes = F.size(sets[0]) + F.size(sets[1])
-            return let(F.size(F.array_intersect(sets[0], sets[1])), lambda n: n / (sizes - n))
-
-        sets = F.array(self._shingle_set(F.col("line")), self._shingle_set(F.col("other_line")))
-        return (
-            pairs.select("node", "other")
-            .distinct()
+        """The distinct rows whose ``node`` and ``other`` have similar enough full shingle sets."""
+        sets = (
+            pairs.distinct()
             .join(texts.toDF("other", "other_line"), "other")
             .join(texts, "node")
-            .where(let(sets, jaccard) >= self.threshold)
-            .select("node", "other")
+            .withColumns({name: self._shingle_set(F.col(name)) for name in ("line", "other_line")})
+            .withColumn("shared", F.size(F.array_intersect("line", "other_line")))
         )
+        jaccard = F.col("shared") / (F.size("line") + F.size("other_line") - F.col("shared"))
+        compared = computed_once(sets, pairs.columns, {"jaccard": jaccard})
+        return compared.where(F.col("jaccard") >= self.threshold).drop("jaccard")
 
     def _shingle_set(self, line: Column) -> Column:
         def hashes(wide: Column) -> Column:
@@ -193,6 +197,26 @@ class LineDeduplicator:
         return F.xxhash64(F.substring(wide, start, _WIDTH * self.shingle))
 
 
+def _by_document(places: DataFrame, name: str) -> DataFrame:
+    """Each ``doc_id`` with the list of its ``line_no``, broadcast if the lines are few enough."""
+    lists = store(places.groupBy("doc_id").agg(F.collect_set("line_no").alias(name)), "line-lists")
+    return broadcast_if_small(lists, lists.agg(F.sum(F.size(name))).first()[0] or 0)
+
+
+def _texts_of(places: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``node`` and ``line`` at each place. Only the documents that hold one are split."""
+
+    def picked(lines: Column) -> Column:
+        def line(number: Column) -> Column:
+            node = F.struct("doc_id", number.alias("line_no")).alias("node")
+            return F.struct(node, F.btrim(lines[number], F.lit(_BLANKS)).alias("line"))
+
+        return F.transform("numbers", line)
+
+    holders = docs.select("doc_id", "text").join(_by_document(places, "numbers"), "doc_id")
+    return holders.select(F.inline(let(F.split("text", "\n"), picked)))
+
+
 def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "copies", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
