@@ -47,6 +47,7 @@ def join_hot_groups(
     per: Sequence[str],
     rows_at_most: int | None,
     spread_by: Sequence[str] = ("video_id",),
+    how: str = "inner",
 ) -> DataFrame:
     """Join one row per group to groups of any size, without gathering a group in one task.
 
@@ -54,10 +55,10 @@ def join_hot_groups(
     ``spread_by``, and a group's summary is copied to the salts that its rows have.
     """
     if rows_at_most is not None and rows_at_most <= MAX_BROADCAST_ROWS:
-        return join_groups(rows, F.broadcast(summary), per)
+        return join_groups(rows, F.broadcast(summary), per, how)
     salted = rows.withColumn("_salt", salt(spread_by, salt_count(rows.sparkSession)))
     copies = join_groups(salted.select(*per, "_salt").distinct(), summary, per)
-    return join_groups(salted, copies, [*per, "_salt"]).drop("_salt")
+    return join_groups(salted, copies, [*per, "_salt"], how).drop("_salt")
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame, wanted_at_most: int) -> DataFrame:

@@ -10,7 +10,7 @@ The input is counts that each lie within a step: ``start_time``, ``video_id`` an
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewrank.functions import times
@@ -49,10 +49,11 @@ def sliding_counts(
     counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE, only: DataFrame | None = None
 ) -> DataFrame:
     """``view_count`` per video in every window, or ``only`` in those with given ``start_time``."""
-    steps = _per_step(counts, sliding)
+    stretches = _stretches(_per_step(counts, sliding), sliding)
     if only is None:
-        return _slide(steps, sliding)
-    return _slide(steps, sliding, only.select("start_time", F.lit(0).alias("bar")))
+        return _with_bounds(_each_window(stretches), sliding)
+    bars = _numbered(only, sliding).withColumn("bar", F.lit(0))
+    return _with_bounds(_windows_reaching(stretches, bars, default=None), sliding)
 
 
 def windows_holding(counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> DataFrame:
@@ -95,16 +96,26 @@ def contending_counts(
 
     # A window reaches into four halves at most, so it lists no more than 4k counts.
     best_first = F.sort_array(F.collect_list("view_count"), asc=False)
-    bars = _slide(scouts, sliding).groupBy("start_time").agg(F.get(best_first, k - 1).alias("bar"))
-    if only is None:
-        starts = steps.select(times.slot_start(F.col("step"), sliding.step).alias("start_time"))
-        only = windows_holding(starts, sliding)
-    return _slide(steps, sliding, only.join(bars, "start_time", "left").fillna(0, ["bar"]))
+    scouted = _each_window(_stretches(scouts, sliding))
+    bars = scouted.groupBy("step").agg(F.get(best_first, k - 1).alias("bar"))
+    if only is not None:
+        bars = _numbered(only, sliding).join(bars, "step", "left").fillna(0, ["bar"])
+    default = 0 if only is None else None
+    return _with_bounds(_windows_reaching(_stretches(steps, sliding), bars, default), sliding)
+
+
+def _numbered(rows: DataFrame, sliding: Sliding) -> DataFrame:
+    """The ``step`` in which each row starts. A window has the number of its first step."""
+    return rows.select(times.slot_of("start_time", sliding.step).alias("step"))
+
+
+def _with_bounds(windows: DataFrame, sliding: Sliding) -> DataFrame:
+    start = times.slot_start(F.col("step"), sliding.step)
+    return windows.select(*times.window_bounds(start, sliding.length), "video_id", "view_count")
 
 
 def _steps_near(rows: DataFrame, earliest: int, latest: int, sliding: Sliding) -> DataFrame:
-    step = F.col("step")
-    own = rows.select(times.slot_of("start_time", sliding.step).alias("step")).distinct()
+    step, own = F.col("step"), _numbered(rows, sliding).distinct()
     near = own.select(F.explode(F.sequence(step + earliest, step + latest)).alias("step"))
     return near.distinct().select(times.slot_start(step, sliding.step).alias("start_time"))
 
@@ -114,8 +125,8 @@ def _per_step(counts: DataFrame, sliding: Sliding) -> DataFrame:
     return steps.agg(F.sum("view_count").alias("view_count"))
 
 
-def _slide(steps: DataFrame, sliding: Sliding, bars: DataFrame | None = None) -> DataFrame:
-    """Spell out the windows over counts per step; with ``bars``, only counts that reach theirs.
+def _stretches(steps: DataFrame, sliding: Sliding) -> DataFrame:
+    """Each video's ``view_count`` in the windows from ``first`` to ``last``.
 
     A video's count only changes when a step enters or leaves the window. A running sum over those
     changes gives stretches of windows with one count, each at most a window long. A video has two
@@ -129,41 +140,40 @@ def _slide(steps: DataFrame, sliding: Sliding, bars: DataFrame | None = None) ->
     changes = by_video.select("video_id", F.inline(F.array(enters, leaves)))
 
     in_time = Window.partitionBy("video_id").orderBy("first")
-    stretches = changes.withColumns(
+    return changes.withColumns(
         {"view_count": F.sum("change").over(in_time), "last": F.lead("first").over(in_time) - 1}
     ).where((views > 0) & (F.col("first") <= F.col("last")))
 
-    if bars is None:
-        windows = stretches.withColumn("step", F.explode(F.sequence("first", "last")))
-    else:
-        windows = _windows_reaching(stretches, bars, sliding)
-    start = times.slot_start(step, sliding.step)
-    return windows.select(*times.window_bounds(start, sliding.length), "video_id", "view_count")
 
+def _each_window(stretches: DataFrame) -> DataFrame:
+    return stretches.withColumn("step", F.explode(F.sequence("first", "last")))
 
-def _windows_reaching(stretches: DataFrame, bars: DataFrame, sliding: Sliding) -> DataFrame:
-    """The ``step`` of each window in which a stretch reaches the ``bar``; others have no bar.
+
+def _windows_reaching(stretches: DataFrame, bars: DataFrame, default: int | None) -> DataFrame:
+    """:func:`_each_window` where the count reaches the window's ``bar``, or else the ``default``.
 
     A stretch below all the bars that it passes is dropped before it is spelt out.
     """
-    size = 1 << _PAGE_BITS
-    window = times.slot_of("start_time", sliding.step)
+    size, window = 1 << _PAGE_BITS, F.col("step")
     by_offset = F.map_from_entries(F.collect_list(F.struct(window.bitwiseAND(size - 1), "bar")))
     offsets = F.sequence(F.lit(0), F.lit(size - 1))
     page = F.shiftright(window, _PAGE_BITS).alias("page")
     pages = bars.groupBy(page).agg(by_offset.alias("bars"))
-    pages = pages.withColumn("bars", F.transform(offsets, lambda offset: F.col("bars")[offset]))
-    pages = materialize(pages, "bars")
+    in_order = F.transform(offsets, lambda at: F.coalesce(F.col("bars")[at], F.lit(default)))
+    pages = materialize(pages.withColumn("bars", in_order), "bars")
+
+    def reaches(bar: Column) -> Column:
+        return F.col("view_count") >= F.coalesce(bar, F.lit(default))
 
     touched = F.sequence(F.shiftright("first", _PAGE_BITS), F.shiftright("last", _PAGE_BITS))
     pieces = stretches.withColumn("page", F.explode(touched))
-    origin, views = F.col("page") * size, F.col("view_count")
+    origin = F.col("page") * size
     low = F.greatest(F.col("first") - origin, F.lit(0)).cast("int")
     high = F.least(F.col("last") - origin, F.lit(size - 1)).cast("int")
     return (
-        join_hot_groups(pieces, pages, ["page"], pages.count() * size)
-        .where(views >= F.array_min(F.slice("bars", low + 1, high - low + 1)))
+        join_hot_groups(pieces, pages, ["page"], pages.count() * size, how="left")
+        .where(reaches(F.array_min(F.slice("bars", low + 1, high - low + 1))))
         .withColumn("offset", F.explode(F.sequence(low, high)))
-        .where(views >= F.col("bars")[F.col("offset")])
+        .where(reaches(F.col("bars")[F.col("offset")]))
         .withColumn("step", origin + F.col("offset"))
     )
