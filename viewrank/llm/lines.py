@@ -1,8 +1,9 @@
 """Removing repeated and nearly repeated lines from a corpus, with built-in Spark functions only.
 
-Equal lines are collapsed first, so a line repeated a billion times is one *node*, named by its
-first occurrence. Nodes get MinHash signatures over their character shingles, meet in band buckets,
-are linked if their exact Jaccard similarity reaches the threshold, and are merged by union-find.
+Equal lines are collapsed first, so a line repeated a billion times is one numbered *node*, which
+remembers its first occurrence. Nodes get MinHash signatures over their character shingles, meet in
+band buckets, are linked if their exact Jaccard similarity reaches the threshold, and are merged by
+union-find.
 """
 
 from dataclasses import dataclass
@@ -10,7 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewrank.llm import char_shingles
 from viewrank.llm.banding import banding_with_rows
+from viewrank.llm.char_shingles import PARITY_WORDS, shingle_hashes
 from viewrank.llm.components import find_roots, merge_components
 from viewrank.llm.frames import let, one_row_per_id, small_or_shuffled, store, unused_name
 from viewrank.operators.checks import computed_once
@@ -20,11 +23,8 @@ from viewrank.session import overridden
 _BLANKS = " \t\v\f\r"
 # Lines are told apart by 128 bits of hash.
 _KEY = ["key_high", "key_low"]
-# Shingles are cut from UTF-32, where finding a character takes no scan.
-_WIDTH = 4
-_PARITIES = [f"parity_{word}" for word in range(16)]
-# Lets all groups of a task stay in the aggregate's fast hash map, which every shingle looks up.
-_SIGNING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+# This many line numbers in a list take the room of one narrow row.
+_NUMBERS_PER_ROW = 8
 
 
 @dataclass(frozen=True)
@@ -51,181 +51,162 @@ class LineDeduplicator:
         are settled by :func:`one_row_per_id`.
         """
         docs = one_row_per_id(docs)
-        gone = unused_name(docs, f"{count_as}_at")
-        removals = _by_document(self._duplicates(docs), gone)
+        firsts, result = (unused_name(docs, f"{count_as}_{name}") for name in ("firsts", "result"))
 
-        def without_gone(lines: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-            return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+        def cleaned(lines: Column) -> Column:
+            def without(gone: Column) -> Column:
+                kept = F.transform(F.array_except(numbers, gone), lambda number: lines[number])
+                text = F.when(F.size(gone) > 0, F.array_join(kept, "\n"))
+                return F.struct(text.alias("text"), F.array_size(gone).alias("gone"))
 
-        shortened = F.when(F.col(gone).isNotNull(), let(F.split("text", "\n"), without_gone))
+            numbers = F.sequence(F.lit(0), F.array_size(lines) - 1)
+            others = F.array_except(numbers, F.coalesce(firsts, F.array()))
+            return let(F.filter(others, lambda at: self._takes_part(_trimmed(lines[at]))), without)
+
+        joined = docs.join(_by_document(self._first_lines(docs), firsts), "doc_id", "left")
         changes = {
-            "text": F.coalesce(shortened, "text"),
-            count_as: F.coalesce(F.array_size(gone), F.lit(0)),
+            "text": F.coalesce(F.col(result)["text"], "text"),
+            count_as: F.coalesce(F.col(result)["gone"], F.lit(0)),
         }
-        return docs.join(removals, "doc_id", "left").withColumns(changes).drop(gone)
+        with_result = computed_once(joined, ["*"], {result: let(F.split("text", "\n"), cleaned)})
+        return with_result.withColumns(changes).drop(firsts, result)
 
-    def _duplicates(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` and ``line_no`` of every line that is not the first of its group."""
-        lines = self._lines(docs)
-        with overridden(docs.sparkSession, _SIGNING_SETTINGS):
-            nodes = store(self._signed_nodes(lines), "line-signatures")
+    def _first_lines(self, docs: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``line_no`` of the first line of every group."""
+        with overridden(docs.sparkSession, char_shingles.SIGNING_SETTINGS):
+            nodes = store(self._signed_nodes(docs), "line-signatures")
         members = store(_members_of_shared_buckets(nodes), "line-buckets")
-        texts = store(_texts_of(members.select("node.*"), docs), "line-texts")
-
-        roots = small_or_shuffled(self._roots(members, texts))
-        keepers = nodes.join(roots, "node", "left").where("copies > 1 OR root IS NOT NULL")
-        keeper = F.coalesce("root", "node").alias("keeper")
-        keepers = store(keepers.select(*_KEY, keeper), "keepers")
-        return lines.join(small_or_shuffled(keepers), _KEY).where("node != keeper").select("node.*")
-
-    def _lines(self, docs: DataFrame) -> DataFrame:
-        cut = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "raw"))
-        line = F.btrim("raw", F.lit(_BLANKS)).alias("line")
-        keys = (F.xxhash64(F.lit(name), "line").alias(name) for name in _KEY)
-        long_enough = F.substring("line", max(self.min_chars, 1), 1) != ""
-        lines = cut.select(F.struct("doc_id", "line_no").alias("node"), line)
-        return lines.where(long_enough).select("*", *keys)
-
-    def _signed_nodes(self, lines: DataFrame) -> DataFrame:
-        """One row per distinct line, with its number of ``copies`` and its band ``buckets``.
-
-        Each shingle is hashed once, and its hash assigns it to one row of all bands. XOR with a
-        band's mask then orders a row's shingles anew, so that each band draws its minimum from
-        another range of hashes. The shingles stream straight into the aggregate, which needs no
-        shuffle as the lines already lie by key.
-        """
-        bands, rows = banding_with_rows(self.band_rows, self.threshold, self.recall)
-        masks = {f"band_{band}": (band << 64) // bands - 2**63 for band in range(bands)}
-        minima = (F.min(F.col("hash").bitwiseXOR(mask)).alias(band) for band, mask in masks.items())
-        buckets = F.array([F.bit_xor(F.xxhash64(F.lit(band), band)) for band in masks])
-        distinct = lines.groupBy(*_KEY).agg(
-            F.min("node").alias("node"), F.count("*").alias("copies"), F.first("line").alias("line")
+        places = nodes.select("node", "doc_id", "line_no")
+        candidates = small_or_shuffled(store(members.select("node").distinct(), "line-candidates"))
+        texts = store(_texts_of(places.join(candidates, "node"), docs), "line-texts")
+
+        roots = small_or_shuffled(self._roots(members, texts.select("node", "line")))
+        grouped = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        earliest = F.min_by("node", F.struct("doc_id", "line_no")).alias("node")
+        losers = texts.select("node").join(grouped.groupBy("root").agg(earliest), "node", "anti")
+        return places.join(small_or_shuffled(store(losers, "line-losers")), "node", "anti")
+
+    def _signed_nodes(self, docs: DataFrame) -> DataFrame:
+        """One row per distinct line: its first place, number of ``copies`` and band ``buckets``."""
+        cut = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        # Unpacked within the aggregate, or generated code would unpack it again for every shingle.
+        first = F.min(F.struct("doc_id", "line_no"))
+        distinct = (
+            cut.withColumn("line", _trimmed(F.col("line")))
+            .groupBy(*(F.xxhash64(F.lit(name), "line").alias(name) for name in _KEY))
+            .agg(
+                first["doc_id"].alias("doc_id"),
+                first["line_no"].alias("line_no"),
+                F.count("*").alias("copies"),
+                F.first("line").alias("line"),
+            )
+            .where(self._takes_part(F.col("line")))
         )
+        banding = banding_with_rows(self.band_rows, self.threshold, self.recall)
         identity = [*_KEY, "doc_id", "line_no", "copies"]
-        return (
-            distinct.select(*_KEY, "node.*", "copies", F.encode("line", "UTF-32").alias("wide"))
-            .withColumn("start", F.explode(self._starts(F.col("wide"))))
-            .withColumn("hash", self._hash_at(F.col("wide"), F.col("start")))
-            .groupBy(*identity, F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * rows, 16))
-            .agg(*minima)
-            .groupBy(*identity)
-            .agg(buckets.alias("buckets"))
-            .select(*_KEY, F.struct("doc_id", "line_no").alias("node"), "copies", "buckets")
-        )
+        signed = char_shingles.band_buckets(distinct, identity, self.shingle, banding)
+        return signed.drop(*_KEY).withColumn("node", F.monotonically_increasing_id())
+
+    def _takes_part(self, line: Column) -> Column:
+        return F.substring(line, max(self.min_chars, 1), 1) != ""
 
     def _roots(self, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The components that verifying every pair of every bucket would give, at less cost.
 
         Each member is first verified against its bucket's most repeated line, which unites a group
         of near copies in linear time. Only pairs that this leaves in different components can add
-        anything, and those are dealt with next.
+        anything, and those are dealt with next. So the choice of that line never shows in results.
         """
-        most_repeated = F.min_by("node", F.struct(-F.col("copies"), "node")).alias("other")
-        led = join_groups(members, members.groupBy("bucket").agg(most_repeated), ["bucket"])
-        led = store(led.where("node != other").drop("copies"), "line-pivots")
-        roots = find_roots(self._verified(led.select("node", "other"), texts))
+        preference = F.col("copies") + F.xxhash64("node") / 2.0**64
+        pivots = members.groupBy("bucket").agg(F.max_by("node", preference).alias("other"))
+        led = join_groups(members, pivots, ["bucket"]).where("node != other")
+        led = store(led.drop("copies"), "line-pivots")
+        roots = find_roots(self._verified(led.select("node", "other").distinct(), texts))
 
         placed = led.join(small_or_shuffled(roots), "node", "left")
         placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("root"))
         unsettled = store(_in_divided_buckets(placed), "line-leftovers")
         if unsettled.isEmpty():
             return roots
+        texts = texts.join(small_or_shuffled(unsettled.select("node")), "node", "semi")
         bridges = self._verified(self._plausible_bridges(unsettled, texts), texts)
         return merge_components(roots, bridges.select("root", "other_root"))
 
     def _plausible_bridges(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
-        """Pairs of one bucket and two components that an exact bound cannot rule out.
-
-        Every shingle flips one bit of its line's parity map, so two maps differ in no more bits
-        than the two lines differ in shingles (Sandes, Teodoro and Melo 2020).
-        """
-        hashed = F.col("hash")
-        word = F.shiftright(hashed, 6).bitwiseAND(len(_PARITIES) - 1)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-        words = (
-            F.bit_xor(F.when(F.col("word") == number, F.col("bits")).otherwise(0)).alias(name)
-            for number, name in enumerate(_PARITIES)
-        )
-        maps = (
-            texts.join(unsettled, "node", "left_semi")
-            .select("node", self._shingle_set(F.col("line")).alias("shingles"))
-            .select("node.*", F.explode_outer("shingles").alias("hash"))
-            .groupBy("doc_id", "line_no", word.alias("word"))
-            .agg(F.count("*").alias("size"), F.bit_xor(bit).alias("bits"))
-            .groupBy(F.struct("doc_id", "line_no").alias("node"))
-            .agg(F.sum("size").alias("size"), *words)
-        )
+        """Each pair from one bucket and two components that its parity maps cannot rule out."""
+        maps = char_shingles.parity_maps(texts.repartition("node"), ["node"], self.shingle)
         own_buckets = unsettled.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-        mapped = unsettled.join(maps.join(own_buckets, "node"), "node")
-        mapped = store(mapped, "line-parities")
+        mapped = store(unsettled.join(maps.join(own_buckets, "node"), "node"), "line-parities")
         stray, rival = mapped.where("root != main_root").alias("stray"), mapped.alias("rival")
-        differences = sum(F.expr(f"bit_count(stray.{name} ^ rival.{name})") for name in _PARITIES)
+
+        flips = sum(F.expr(f"bit_count(stray.{word} ^ rival.{word})") for word in PARITY_WORDS)
         leeway = (1 - self.threshold) / (1 + self.threshold)
-        most = F.ceil(F.expr("stray.size + rival.size") * leeway)
+        plausible = flips <= F.ceil(F.expr("stray.size + rival.size") * leeway)
         apart = F.expr("rival.root = rival.main_root OR rival.root < stray.root")
         once = F.expr("stray.bucket <= array_min(array_intersect(stray.buckets, rival.buckets))")
-        together = F.expr("stray.bucket = rival.bucket")
-        pairs = stray.join(rival, together & (differences <= most) & apart & once)
+        pairs = stray.join(rival, F.expr("stray.bucket = rival.bucket") & plausible & apart & once)
         ends = pairs.select("stray.node", "stray.root", "rival.node", "rival.root")
         return ends.toDF("node", "root", "other", "other_root")
 
     def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """The distinct rows whose ``node`` and ``other`` have similar enough full shingle sets."""
-        sets = (
-            pairs.distinct()
-            .join(texts.toDF("other", "other_line"), "other")
+        """The rows whose ``node`` and ``other`` have similar enough full shingle sets."""
+        sides = ("line", "other_line")
+        hashed = (
+            pairs.join(texts.toDF("other", "other_line"), "other")
             .join(texts, "node")
-            .withColumns({name: self._shingle_set(F.col(name)) for name in ("line", "other_line")})
-            .withColumn("shared", F.size(F.array_intersect("line", "other_line")))
+            .withColumns({side: shingle_hashes(F.col(side), self.shingle) for side in sides})
+            .withColumn("shared", F.size(F.array_intersect(*sides)))
         )
-        jaccard = F.col("shared") / (F.size("line") + F.size("other_line") - F.col("shared"))
-        compared = computed_once(sets, pairs.columns, {"jaccard": jaccard})
-        return compared.where(F.col("jaccard") >= self.threshold).drop("jaccard")
 
-    def _shingle_set(self, line: Column) -> Column:
-        def hashes(wide: Column) -> Column:
-            return F.transform(self._starts(wide), lambda start: self._hash_at(wide, start))
+        def reaches_threshold(union_size: Column) -> Column:
+            return F.col("shared") / union_size >= self.threshold
 
-        return F.array_distinct(let(F.encode(line, "UTF-32"), hashes))
+        # Counting repeated shingles overstates the union, which spares most true pairs building it.
+        at_most = F.size("line") + F.size("other_line") - F.col("shared")
+        similar = reaches_threshold(at_most) | reaches_threshold(F.size(F.array_union(*sides)))
+        compared = computed_once(hashed, pairs.columns, {"similar": similar})
+        return compared.where("similar").drop("similar")
 
-    def _starts(self, wide: Column) -> Column:
-        last = F.greatest(F.length(wide) - _WIDTH * self.shingle + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_WIDTH))
 
-    def _hash_at(self, wide: Column, start: Column) -> Column:
-        return F.xxhash64(F.substring(wide, start, _WIDTH * self.shingle))
+def _trimmed(line: Column) -> Column:
+    """Trimming scans the whole line, so it is only done where an outer byte may be a blank."""
+    first, last = (F.substring(line.cast("binary"), at, 1) for at in (1, -1))
+    return F.when(F.least(first, last) <= b" ", F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _by_document(places: DataFrame, name: str) -> DataFrame:
-    """Each ``doc_id`` with the list of its ``line_no``, broadcast if the lines are few enough."""
-    lists = store(places.groupBy("doc_id").agg(F.collect_set("line_no").alias(name)), "line-lists")
-    return broadcast_if_small(lists, lists.agg(F.sum(F.size(name))).first()[0] or 0)
+    """Each ``doc_id`` with the list of its ``line_no``, broadcast if all of it is small enough."""
+    gathered = places.select("doc_id", "line_no").repartition("doc_id").groupBy("doc_id")
+    lists = store(gathered.agg(F.collect_list("line_no").alias(name)), "line-lists")
+    rows = lists.agg(F.sum(1 + F.size(name) / _NUMBERS_PER_ROW)).first()[0]
+    return broadcast_if_small(lists, int(rows or 0))
 
 
 def _texts_of(places: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``node`` and ``line`` at each place. Only the documents that hold one are split."""
+    """Each place with its ``line``. Only the documents that hold one are split."""
 
     def picked(lines: Column) -> Column:
-        def line(number: Column) -> Column:
-            node = F.struct("doc_id", number.alias("line_no")).alias("node")
-            return F.struct(node, F.btrim(lines[number], F.lit(_BLANKS)).alias("line"))
+        def with_line(place: Column) -> Column:
+            return place.withField("line", _trimmed(lines[place["line_no"]]))
 
-        return F.transform("numbers", line)
+        return F.transform("wanted", with_line)
 
-    holders = docs.select("doc_id", "text").join(_by_document(places, "numbers"), "doc_id")
-    return holders.select(F.inline(let(F.split("text", "\n"), picked)))
+    wanted = F.collect_list(F.struct("node", "line_no")).alias("wanted")
+    lists = store(places.groupBy("doc_id").agg(wanted), "wanted-lines")
+    lists = broadcast_if_small(lists, lists.agg(F.sum(F.size("wanted"))).first()[0] or 0)
+    holders = docs.select("doc_id", "text").join(lists, "doc_id")
+    return holders.select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
 
 
 def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "copies", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return members.join(small_or_shuffled(store(shared, "shared-buckets")), "bucket", "left_semi")
+    return members.join(small_or_shuffled(store(shared, "shared-buckets")), "bucket", "semi")
 
 
 def _in_divided_buckets(placed: DataFrame) -> DataFrame:
     """The members of buckets with several components, with the ``main_root`` of the largest."""
     parts = placed.groupBy("bucket", "root").count().groupBy("bucket")
-    main_root = F.max_by("root", F.struct("count", "root")).alias("main_root")
-    divided = parts.agg(main_root, F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    return join_groups(placed, divided, ["bucket"])
+    divided = parts.agg(F.max_by("root", "count").alias("main_root"), F.count("*").alias("parts"))
+    divided = store(divided.where("parts > 1").drop("parts"), "divided-buckets")
+    return placed.join(small_or_shuffled(divided), "bucket")
