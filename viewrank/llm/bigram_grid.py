@@ -11,7 +11,7 @@ arrays. Words are told apart by 64 bits of hash.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -43,6 +43,15 @@ class Grid:
         total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
         return cls(math.ceil(math.sqrt(total / cell_bytes)), max(cell_bytes // 2, 1))
 
+    @property
+    def cells(self) -> int:
+        """The number of cells, each of which gets a task of its own."""
+        return self.side**2
+
+    def exchange(self, mail: list[DataFrame], answer: Callable[..., Iterator[dict]]) -> DataFrame:
+        """Deliver packets to cells or margins, and give their answers."""
+        return packets.exchange(mail, answer, self.cells)
+
     def margins_of(self, cell: int) -> tuple[int, int]:
         """The margins of a cell's words and of its contexts."""
         return cell % self.side, self.side + cell // self.side
@@ -60,8 +69,8 @@ class Grid:
         # Sorted, a task that is run again cuts the same chunks.
         ordered = texts.sortWithinPartitions("doc_id", "learn", "text")
         cut = ordered.mapInArrow(self._cut_chunks, packets.SCHEMA)
-        cells = packets.keep(packets.exchange([cut], self._merge_cell))
-        margins = packets.exchange([packets.of_kind(cells, "tally")], self._merge_margin)
+        cells = packets.keep(self.exchange([cut], self._merge_cell))
+        margins = self.exchange([packets.of_kind(cells, "tally")], self._merge_margin)
         return cells, packets.keep(margins)
 
     def _cut_chunks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +94,7 @@ class Grid:
         keys = stream * len(hashes) + np.roll(stream, 1)
         cells = np.roll(lanes[stream], 1) * self.side + lanes[stream]
         order = np.argsort(keys)
-        narrow_cells = cells[order].astype(np.min_scalar_type(self.side**2))
+        narrow_cells = cells[order].astype(np.min_scalar_type(self.cells))
         order = order[np.argsort(narrow_cells, kind="stable")]
         users = tokens.owners_of(words.per_text + 1)[order]
         firsts = tokens.run_starts(keys[order])

@@ -39,8 +39,13 @@ def as_batch(packets: Iterable[dict]) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(list(packets), schema)
 
 
-def gather(mail: list[DataFrame], read: Callable[[int, Inbox], pa.Table], schema: str) -> DataFrame:
-    """Shuffle packets to their addresses, and let ``read`` make rows of each address's inbox."""
+def gather(
+    mail: list[DataFrame], read: Callable[[int, Inbox], pa.Table], schema: str, tasks: int
+) -> DataFrame:
+    """Shuffle packets to their addresses, and let ``read`` make rows of each address's inbox.
+
+    Addresses from 0 on are dealt to the tasks in turn, as hashing would pile several on one task.
+    """
 
     def open_inbox(rows: pa.Table) -> pa.Table:
         inbox = defaultdict(list)
@@ -49,12 +54,18 @@ def gather(mail: list[DataFrame], read: Callable[[int, Inbox], pa.Table], schema
             inbox[kind].append(SimpleNamespace(sender=sender, **dict(_unpack(data))))
         return read(rows["address"][0].as_py(), inbox)
 
-    return reduce(DataFrame.unionByName, mail).groupBy("address").applyInArrow(open_inbox, schema)
+    address = F.col("address")
+    task = F.pmod(F.when(address >= 0, address).otherwise(F.hash(address)), F.lit(tasks))
+    dealt = reduce(DataFrame.unionByName, mail).withColumn("task", task.cast("int"))
+    inboxes = dealt.repartitionById(tasks, "task").groupBy("task", "address")
+    return inboxes.applyInArrow(open_inbox, schema)
 
 
-def exchange(mail: list[DataFrame], answer: Callable[[int, Inbox], Iterable[dict]]) -> DataFrame:
+def exchange(
+    mail: list[DataFrame], answer: Callable[[int, Inbox], Iterable[dict]], tasks: int
+) -> DataFrame:
     """Shuffle packets to their addresses, and let each address answer with new packets."""
-    return gather(mail, lambda *inbox: pa.table(as_batch(answer(*inbox))), SCHEMA)
+    return gather(mail, lambda *inbox: pa.table(as_batch(answer(*inbox))), SCHEMA, tasks)
 
 
 def keep(packets: DataFrame) -> DataFrame:

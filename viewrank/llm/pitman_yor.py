@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from viewrank.llm import tokens
 from viewrank.llm.bigram_grid import Grid, routes_of, sum_at
-from viewrank.llm.packets import Inbox, add_up, exchange, gather, keep, of_kind, packet
+from viewrank.llm.packets import Inbox, add_up, gather, keep, of_kind, packet
 from viewrank.llm.seating import draw_tables
 
 _SCORES = (
@@ -82,15 +82,16 @@ class PitmanYorScorer:
         sampler = _Sampler(grid, self.strength, *discounts, *sizes, self.seed)
 
         states, seatings, parents = zip(*self._sweeps(sampler, cells, margins))
-        summaries = exchange([margins, *states], sampler.summarize_margin)
+        summaries = grid.exchange([margins, *states], sampler.summarize_margin)
         predict = partial(sampler.predict_cell, parents)
-        answers = exchange([of_kind(cells, "cell"), summaries, *seatings], predict)
-        scores = gather([of_kind(cells, "uses"), answers], sampler.score_chunk, _SCORES)
+        answers = grid.exchange([of_kind(cells, "cell"), summaries, *seatings], predict)
+        scores = gather([of_kind(cells, "uses"), answers], sampler.score_chunk, _SCORES, grid.cells)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def _sweeps(self, sampler: "_Sampler", cells: DataFrame, margins: DataFrame) -> Iterator[tuple]:
         """Run the chain, and give each sample's margin states, cell seatings and parent totals."""
         movable, reports, seating = of_kind(cells, "movable"), [], None
+        exchange = sampler.grid.exchange
         for sweep in range(self.burn_in + self.samples):
             drawn = keep(exchange([margins, *reports], partial(sampler.reseat_margin, sweep)))
             totals = add_up(drawn)
