@@ -22,9 +22,14 @@ def salt(columns: Sequence[str], count: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int")
 
 
+def fits_broadcast(rows_at_most: int) -> bool:
+    """Whether this many narrow rows may be sent to every executor."""
+    return rows_at_most <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(summary: DataFrame, rows_at_most: int) -> DataFrame:
     """Broadcast a summary whose known bound allows it, and leave any other to a shuffle join."""
-    return F.broadcast(summary) if rows_at_most <= MAX_BROADCAST_ROWS else summary
+    return F.broadcast(summary) if fits_broadcast(rows_at_most) else summary
 
 
 def join_groups(
@@ -54,7 +59,7 @@ def join_hot_groups(
     A summary that is known to be small is broadcast. Otherwise the rows are salted by
     ``spread_by``, and a group's summary is copied to the salts that its rows have.
     """
-    if rows_at_most is not None and rows_at_most <= MAX_BROADCAST_ROWS:
+    if rows_at_most is not None and fits_broadcast(rows_at_most):
         return join_groups(rows, F.broadcast(summary), per, how)
     salted = rows.withColumn("_salt", salt(spread_by, salt_count(rows.sparkSession)))
     copies = join_groups(salted.select(*per, "_salt").distinct(), summary, per)
