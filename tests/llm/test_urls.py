@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_rows, executed_plan, frame
 from tests.llm.corpus import with_extra_columns
 from viewrank.llm import queries
-from viewrank.llm.bloom_cascade import build_cascade
+from viewrank.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascades
 from viewrank.llm.urls import judge_urls
 from viewrank.sources.inputs import input_location
 
@@ -22,15 +22,32 @@ def keys(spark, *bounds: int):
 
 def test_the_cascade_is_exact_over_its_universe_and_far_smaller_than_the_list(spark):
     universe = keys(spark, 0, 60_000)
-    cascade = build_cascade(universe, keys(spark, 0, 90_000, 7))
+    [cascade] = build_cascades(universe, keys(spark, 0, 90_000, 7))
     assert len(cascade.levels) >= 4
     assert sum(len(level.bitmap) for level in cascade.levels) < 2 * 60_000 / 7
     assert universe.where(cascade.contains(F.col("key")) != (F.col("id") % 7 == 0)).isEmpty()
 
 
-def test_a_cascade_beyond_its_size_bound_is_refused(spark):
-    with pytest.raises(ValueError, match="more than 10 bytes"):
-        build_cascade(keys(spark, 0, 100), keys(spark, 0, 50), max_bytes=10)
+def test_a_list_beyond_the_size_bound_is_split_into_cascades_within_it(spark):
+    universe = keys(spark, 0, 600)
+    cascades = list(build_cascades(universe, keys(spark, 0, 600, 3), max_bytes=128))
+    assert len(cascades) > 1
+    assert all(sum(len(level.bitmap) for level in each.levels) <= 128 for each in cascades)
+    finders = sum(each.contains(F.col("key")).cast("int") for each in cascades)
+    assert universe.where(finders != (F.col("id") % 3 == 0).cast("int")).isEmpty()
+
+
+def test_a_size_bound_without_room_for_a_key_is_refused(spark):
+    with pytest.raises(ValueError, match="at least"):
+        list(build_cascades(keys(spark, 0, 100), keys(spark, 0, 50), max_bytes=10))
+
+
+@pytest.mark.parametrize("cascade_bytes", [MAX_CASCADE_BYTES, 80], ids=["one cascade", "several"])
+def test_verdicts_do_not_depend_on_the_number_of_cascades(spark, cascade_bytes):
+    pages = keys(spark, 0, 200).selectExpr("id AS page_id", "'http://www.' || key AS url")
+    listed = keys(spark, 0, 200, 2).selectExpr("key AS domain")
+    verdicts = judge_urls(pages, listed, cascade_bytes=cascade_bytes).select("page_id", "verdict")
+    assert_rows(verdicts, [(page, "allow" if page % 2 else "block") for page in range(200)])
 
 
 def test_the_longest_rule_decides_and_the_blocklist_judges_the_rest(spark):

@@ -2,10 +2,12 @@
 
 The first level encodes the listed keys, the second the unlisted keys that slip through the first,
 the third the listed keys that slip through the second, and so on until nothing slips through. For
-keys of the universe that it was built over, the cascade is then never wrong.
+keys of the universe that it was built over, the cascade is then never wrong. A list too long
+for one cascade is split by hash into shards, each with a cascade of its own.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,8 @@ from viewrank.llm.frames import store
 
 # The cascade travels with every task. This much holds some tens of millions of listed keys.
 MAX_CASCADE_BYTES = 64 << 20
+# Room for a key or two, so that halving a shard again and again comes to an end.
+_LEAST_CASCADE_BYTES = 64
 # More hashes than the smallest cascade would use, since every further level costs Spark jobs.
 _LEAST_HASHES = 4
 # The size of the bitmaps that Spark's bitmap aggregate builds.
@@ -40,27 +44,46 @@ class Level:
         return F.forall(_places(key, self.depth, self.hashes, len(self.bitmap)), is_set)
 
 
+@dataclass(frozen=True)
+class Shard:
+    """The keys whose hash leaves ``remainder`` when it is divided by ``modulus``."""
+
+    remainder: int = 0
+    modulus: int = 1
+
+    def holds(self, key: Column) -> Column:
+        """Whether a key belongs to this shard. Null belongs to none."""
+        return key.isNotNull() & (F.pmod(F.xxhash64(key), F.lit(self.modulus)) == self.remainder)
+
+    def halves(self) -> list["Shard"]:
+        """Two shards that share these keys between them."""
+        return [Shard(self.remainder + step, 2 * self.modulus) for step in (0, self.modulus)]
+
+
 @dataclass(frozen=True)
 class Cascade:
-    """Bloom filters that encode listed and unlisted keys in turn."""
+    """Bloom filters that encode the listed and unlisted keys of a shard in turn."""
 
+    shard: Shard
     levels: tuple[Level, ...]
 
     def contains(self, key: Column) -> Column:
-        """Whether a key of the universe is listed. The first level that lacks the key decides."""
+        """Whether a key of the universe is listed in this shard. The first miss decides."""
         misses = (F.when(~level.may_contain(key), level.depth % 2 == 1) for level in self.levels)
-        return key.isNotNull() & F.coalesce(*misses, F.lit(len(self.levels) % 2 == 1))
+        return self.shard.holds(key) & F.coalesce(*misses, F.lit(len(self.levels) % 2 == 1))
 
 
-def build_cascade(
+def build_cascades(
     universe: DataFrame, listed: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
-) -> Cascade:
-    """Encode which values of ``universe.key`` are among ``listed.key``.
+) -> Iterator[Cascade]:
+    """Cascades of which one contains a value of ``universe.key`` just if it is a ``listed.key``.
 
     Repeats and nulls are ignored on both sides, and listed keys outside the universe take no room.
-    The keys stay on the executors. Only the bitmaps are collected, and a level that would take the
-    cascade beyond ``max_bytes`` is refused before it is built.
+    The keys stay on the executors. Only the bitmaps are collected, one cascade at a time, and a
+    shard whose cascade would exceed ``max_bytes`` is halved before that happens.
     """
+    if max_bytes < _LEAST_CASCADE_BYTES:
+        raise ValueError(f"max_bytes must be at least {_LEAST_CASCADE_BYTES}")
     sides = universe.select("key", F.lit(False).alias("listed")).unionByName(
         listed.select("key", F.lit(True).alias("listed"))
     )
@@ -68,6 +91,18 @@ def build_cascade(
     keys = sides.groupBy("key").agg(*flags)
     keys = store(keys.where("key IS NOT NULL AND NOT unseen").drop("unseen"), "keys")
 
+    pending = [Shard()]
+    while pending:
+        shard = pending.pop()
+        levels = _build_levels(keys.where(shard.holds(F.col("key"))), max_bytes)
+        if levels is None:
+            pending += shard.halves()
+        else:
+            yield Cascade(shard, levels)
+
+
+def _build_levels(keys: DataFrame, max_bytes: int) -> tuple[Level, ...] | None:
+    """The levels that tell the listed keys from the others, or None if they need more room."""
     encoded, others = keys.where("listed"), keys.where("NOT listed")
     count, other_count = encoded.count(), others.count()
     levels: list[Level] = []
@@ -75,12 +110,12 @@ def build_cascade(
         hashes = max(_LEAST_HASHES, math.ceil(math.log2(1 + other_count / count)))
         size = math.ceil(count * hashes / math.log(2) / 8)
         if size + sum(len(level.bitmap) for level in levels) > max_bytes:
-            raise ValueError(f"the cascade needs more than {max_bytes} bytes; split the list")
+            return None
         levels.append(_build_level(encoded, len(levels), hashes, size))
         slipped = store(others.where(levels[-1].may_contain(F.col("key"))), "false-positives")
         encoded, others = slipped, encoded
         count, other_count = slipped.count(), count
-    return Cascade(tuple(levels))
+    return tuple(levels)
 
 
 def _build_level(keys: DataFrame, depth: int, hashes: int, size: int) -> Level:

@@ -8,8 +8,8 @@ from typing import Literal, NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.llm.bloom_cascade import build_cascade
-from viewrank.llm.frames import let, text_or_empty
+from viewrank.llm.bloom_cascade import MAX_CASCADE_BYTES, build_cascades
+from viewrank.llm.frames import let, store, text_or_empty
 
 # Words that mark the names of gambling, pill, loan and adult sites.
 SPAM_WORDS = ("bets", "betting", "casino", "loans", "pills", "poker", "porn", "viagra", "xxx")
@@ -27,26 +27,37 @@ class Rule(NamedTuple):
     path: str = ""
 
 
-def judge_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+def judge_urls(
+    pages: DataFrame,
+    blocklist: DataFrame,
+    rules: Sequence[Rule] = (),
+    cascade_bytes: int = MAX_CASCADE_BYTES,
+) -> DataFrame:
     """For each row of ``pages``: its ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     The longest fitting rule decides, and of equally long ones the first. Without one, ``rule`` is
     null and the page is blocked if its host or a parent domain is a ``domain`` of the blocklist.
     That is looked up in a Bloom cascade built over every domain of these pages, so it is exact and
-    the pages are neither joined nor shuffled.
+    the pages are neither joined nor shuffled. A blocklist that needs more than ``cascade_bytes``
+    gets several cascades, with one pass over the hosts and paths for each.
 
     A null URL, or one without ``://``, has an empty host and path and is allowed. Repeated rows
     are each judged, ``page_id`` is only passed on, and other columns are ignored.
     """
     located = _located(pages)
     listed = blocklist.select(_ascii_lower(F.col("domain")).alias("key"))
-    cascade = build_cascade(_corpus_domains(located).toDF("key"), listed)
-    is_listed = F.exists(_domains(F.col("host")), cascade.contains)
+    cascades = build_cascades(_corpus_domains(located).toDF("key"), listed, cascade_bytes)
+    looked_up = located.withColumn("listed", F.lit(False))
+    for number, cascade in enumerate(cascades):
+        if number:
+            looked_up = store(looked_up, "looked-up")
+        found = F.exists(_domains(F.col("host")), cascade.contains)
+        looked_up = looked_up.withColumn("listed", F.col("listed") | found)
 
     longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    by_list = _decision(None, F.when(is_listed, "block").otherwise("allow"))
+    by_list = _decision(None, F.when(F.col("listed"), "block").otherwise("allow"))
     decision = F.coalesce(*map(_decision_if_fits, longest_first), by_list)
-    return located.select("*", F.inline(F.array(decision)))
+    return looked_up.select(*located.columns, F.inline(F.array(decision)))
 
 
 def suspect_domains(pages: DataFrame, terms: Sequence[str] = SPAM_WORDS) -> DataFrame:
