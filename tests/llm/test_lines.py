@@ -32,8 +32,12 @@ def by_brute_force(texts: list[str | None]) -> list[tuple]:
     return cleaned
 
 
-@pytest.mark.parametrize("broadcast_rows", [joins.MAX_BROADCAST_ROWS, -1], ids=["small", "large"])
-def test_one_line_of_each_component_stays(spark, monkeypatch, broadcast_rows):
+@pytest.mark.parametrize(
+    ("tile_lines", "broadcast_rows"),
+    [(LineDeduplicator.tile_lines, joins.MAX_BROADCAST_ROWS), (3, -1)],
+    ids=["one tile", "many tiles, no broadcast"],
+)
+def test_one_line_of_each_component_stays(spark, monkeypatch, tile_lines, broadcast_rows):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_rows)
     draw = random.Random(2)
     # A chain whose ends are unlike, and a cloud of variants on both sides of the threshold.
@@ -46,7 +50,7 @@ def test_one_line_of_each_component_stays(spark, monkeypatch, broadcast_rows):
     draw.shuffle(lines)
     texts = ["\n".join(lines[at : at + 4]) for at in range(0, len(lines), 4)] + ODD_TEXTS * 2
 
-    cleaned = LineDeduplicator().clean(documents(spark, texts))
+    cleaned = LineDeduplicator(tile_lines=tile_lines).clean(documents(spark, texts))
     assert_rows(cleaned, by_brute_force(texts))
     assert "Python" not in executed_plan(cleaned)
 

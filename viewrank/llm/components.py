@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewrank.llm.frames import small_or_shuffled, store
-from viewrank.operators.joins import broadcast_if_small, join_groups
+from viewrank.llm.frames import store
+from viewrank.operators.joins import fits_broadcast, join_hot_groups
 
 # How many links of a path one pass skips.
 _JUMPS = 3
@@ -30,28 +30,39 @@ def find_roots(links: DataFrame) -> DataFrame:
 def merge_components(roots: DataFrame, links: DataFrame) -> DataFrame:
     """The result of :func:`find_roots` after further ``links`` between its components' roots."""
     merged = find_roots(links)
-    moved = roots.join(small_or_shuffled(merged.toDF("root", "new_root")), "root", "left")
-    return store(merged.union(moved.select("node", F.coalesce("new_root", "root"))), "forest")
+    moved = _with_parent_of("root", roots, merged, merged.count())
+    return store(merged.union(moved.select("node", F.coalesce("parent", "root"))), "forest")
 
 
 def _unite_parents(edges: DataFrame, nodes: int) -> DataFrame:
     """Hang every node, and all of its other parents, under the smallest of its parents."""
     child = F.when(F.col("root") == F.col("parent"), F.col("node")).otherwise(F.col("root"))
-    with_smallest = join_groups(edges, _smallest_parents(edges, nodes), ["node"])
+    with_smallest = _with_parent_of("node", edges, _smallest_parents(edges), nodes)
     return with_smallest.select(child.alias("node"), F.col("parent").alias("root"))
 
 
 def _shorten_paths(edges: DataFrame, nodes: int) -> DataFrame:
     """Point every edge further up its path of smallest parents."""
-    parents = _smallest_parents(edges, nodes).toDF("root", "parent")
+
+    def reusable(rows: DataFrame) -> DataFrame:
+        """A salted join reads its rows twice, so a chain of them has to write each step down."""
+        return rows if fits_broadcast(nodes) else store(rows.distinct(), "paths")
+
+    parents = reusable(_smallest_parents(edges))
     for _ in range(_JUMPS):
-        onward = join_groups(edges, parents, ["root"], "left")
+        onward = _with_parent_of("root", reusable(edges), parents, nodes)
         edges = onward.select("node", F.coalesce("parent", "root").alias("root"))
     return edges
 
 
-def _smallest_parents(edges: DataFrame, nodes: int) -> DataFrame:
-    return broadcast_if_small(edges.groupBy("node").agg(F.min("root").alias("parent")), nodes)
+def _smallest_parents(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("node").agg(F.min("root"))
+
+
+def _with_parent_of(end: str, edges: DataFrame, parents: DataFrame, nodes: int) -> DataFrame:
+    """Each edge with the ``parent`` of one ``end``, or null. Most edges may share that end."""
+    named = parents.toDF(end, "parent")
+    return join_hot_groups(edges, named, [end], nodes, spread_by=edges.columns, how="left")
 
 
 def _count_nodes(edges: DataFrame) -> tuple[int, int]:

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from viewrank.llm import tokens
 from viewrank.llm.banding import Banding, sharpest_banding
 from viewrank.llm.components import find_roots
+from viewrank.llm.crowds import join_narrow, join_salted
 from viewrank.llm.frames import one_row_per_id, small_or_shuffled, store
 from viewrank.llm.shipping import ship_package
-from viewrank.operators.joins import join_groups
 
 _SIGNATURES = "doc_id long, digest binary, grams long, buckets array<long>"
 _SUMMARIES = "representative long, links long, root long"
@@ -66,23 +66,26 @@ class JaccardJoin:
         A class is a connected component, named by its smallest id. ``n_links`` counts all other
         documents that are similar enough, copies included.
         """
-        membership, tiles = self._plan(docs)
+        digests, distinct, tiles = self._plan(docs)
         found = store(tiles.applyInArrow(lambda tile: self._summarize(tile), _SUMMARIES), "links")
         roots = find_roots(found.select("representative", "root")).toDF("representative", "root")
         links = found.groupBy("representative").agg(F.sum("links").alias("links"))
-        linked = small_or_shuffled(store(links.join(roots, "representative", "left"), "classes"))
-        return membership.join(linked, "representative", "left").select(
-            "doc_id",
+        linked = links.join(roots, "representative", "left")
+        classes = distinct.join(linked, "representative", "left").select(
+            "digest",
+            "copies",
             F.coalesce("root", "representative").alias("class_id"),
             (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
         )
+        return _for_every_copy(digests, store(classes, "classes")).drop("copies")
 
     def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The links between representatives, and the ``representative`` of every ``doc_id``.
 
         A link has a ``left`` id, a larger ``right`` id and their ``similarity``.
         """
-        membership, tiles = self._plan(docs)
+        digests, distinct, tiles = self._plan(docs)
+        membership = _for_every_copy(digests, distinct)
         return tiles.applyInArrow(lambda tile: self._list(tile), _PAIRS), membership
 
     def keep_one_per_class(self, docs: DataFrame) -> DataFrame:
@@ -90,8 +93,8 @@ class JaccardJoin:
         losers = store(self.classes(docs).where("doc_id != class_id").select("doc_id"), "losers")
         return one_row_per_id(docs).join(small_or_shuffled(losers), "doc_id", "left_anti")
 
-    def _plan(self, docs: DataFrame) -> tuple[DataFrame, GroupedData]:
-        """Each document's representative and copies, and the texts of every tile."""
+    def _plan(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, GroupedData]:
+        """Each document's digest, each digest's representative and copies, and the tiles."""
         ship_package(docs.sparkSession)
         docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
         signed = store(docs.mapInArrow(self._sign, _SIGNATURES), "signatures")
@@ -102,11 +105,10 @@ class JaccardJoin:
             F.first("buckets").alias("buckets"),
         )
         distinct = store(distinct, "representatives")
-        membership = signed.select("doc_id", "digest").join(distinct, "digest")
 
         seats = store(self._seats(distinct.withColumnRenamed("representative", "doc_id")), "seats")
         tiles = docs.join(small_or_shuffled(seats), "doc_id").groupBy("low_block", "high_block")
-        return membership.select("doc_id", "representative", "copies"), tiles
+        return signed.select("doc_id", "digest"), distinct.drop("weight", "buckets"), tiles
 
     def _seats(self, distinct: DataFrame) -> DataFrame:
         """One row for each tile in which a representative has a candidate partner.
@@ -116,21 +118,23 @@ class JaccardJoin:
         """
         bucket, anchor = F.explode("buckets").alias("bucket"), F.min("doc_id").alias("anchor")
         members = distinct.select("doc_id", "copies", "weight", bucket)
-        shared = members.groupBy("bucket").agg(anchor, F.count("*").alias("n"))
-        shared = small_or_shuffled(store(shared.where("n > 1").drop("n"), "shared-buckets"))
-        members = store(members.join(shared, "bucket"), "bucket-members")
+        size = F.count("*").alias("n")
+        shared = store(members.groupBy("bucket").agg(anchor, size).where("n > 1"), "shared-buckets")
+        members = join_narrow(members, shared, "bucket", "n", by="doc_id")
+        members = store(members.drop("n"), "bucket-members")
 
         anchored = members.groupBy("doc_id", "weight").agg(F.min("anchor").alias("anchor"))
-        needed = F.ceil(F.sum("weight") / self.block_grams)
-        splits = anchored.groupBy("anchor").agg(needed.alias("n"))
-        block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "n")).alias("block")
-        blocks = store(join_groups(anchored, splits, ["anchor"]).select("doc_id", block), "blocks")
+        needed = F.ceil(F.sum("weight") / self.block_grams).alias("needed")
+        splits = store(anchored.groupBy("anchor").agg(needed, size), "splits")
+        block = F.xxhash64("anchor", F.pmod(F.xxhash64("doc_id"), "needed")).alias("block")
+        blocks = join_narrow(anchored, splits, "anchor", "n", by="doc_id")
+        blocks = store(blocks.select("doc_id", block), "blocks")
 
         placed = members.join(small_or_shuffled(blocks), "doc_id")
-        present = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"))
+        present = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"), size)
         partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
         return (
-            join_groups(placed, present, ["bucket"])
+            join_salted(placed, store(present, "bucket-blocks"), "bucket", "n", by="doc_id")
             .groupBy("doc_id", "copies", "block")
             .agg(partners)
             .withColumn("partner", F.explode("partners"))
@@ -198,6 +202,11 @@ class JaccardJoin:
         return pa.table(columns, names=["left", "right", "similarity"])
 
 
+def _for_every_copy(digests: DataFrame, distinct: DataFrame) -> DataFrame:
+    """Hand the stored row of each distinct text to all documents that have this text."""
+    return join_salted(digests, distinct, "digest", "copies", by="doc_id").drop("digest")
+
+
 def _overlaps(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For sets laid end to end, how many n-grams each two different sets have in common.
 

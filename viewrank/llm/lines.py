@@ -15,9 +15,10 @@ from viewrank.llm import char_shingles
 from viewrank.llm.banding import banding_with_rows
 from viewrank.llm.char_shingles import PARITY_WORDS, shingle_hashes
 from viewrank.llm.components import find_roots, merge_components
+from viewrank.llm.crowds import Crowds, in_tiles, join_narrow, join_salted
 from viewrank.llm.frames import let, one_row_per_id, small_or_shuffled, store, unused_name
 from viewrank.operators.checks import computed_once
-from viewrank.operators.joins import broadcast_if_small, join_groups
+from viewrank.operators.joins import broadcast_if_small
 from viewrank.session import overridden
 
 _BLANKS = " \t\v\f\r"
@@ -34,7 +35,8 @@ class LineDeduplicator:
     Lines are compared without surrounding white space, by their sets of ``shingle`` characters; a
     shorter line is its own single shingle. Bands have ``band_rows`` hashes, and there are enough of
     them to find a pair exactly at the ``threshold`` with probability ``recall``. Lines of fewer
-    than ``min_chars`` characters are left alone.
+    than ``min_chars`` characters are left alone. Where a bucket's lines have to be compared with
+    each other, a task takes about ``tile_lines`` by ``tile_lines`` of them at a time.
     """
 
     threshold: float = 0.8
@@ -42,6 +44,11 @@ class LineDeduplicator:
     band_rows: int = 4
     recall: float = 0.99
     min_chars: int = 1
+    tile_lines: int = 2000
+
+    def __post_init__(self) -> None:
+        if min(self.shingle, self.tile_lines) < 1:
+            raise ValueError("shingle and tile_lines must be at least 1")
 
     def clean(self, docs: DataFrame, count_as: str = "lines_removed") -> DataFrame:
         """The documents without their duplicate lines, and the number removed as ``count_as``.
@@ -118,9 +125,10 @@ class LineDeduplicator:
         anything, and those are dealt with next. So the choice of that line never shows in results.
         """
         preference = F.col("copies") + F.xxhash64("node") / 2.0**64
-        pivots = members.groupBy("bucket").agg(F.max_by("node", preference).alias("other"))
-        led = join_groups(members, pivots, ["bucket"]).where("node != other")
-        led = store(led.drop("copies"), "line-pivots")
+        pivot, size = F.max_by("node", preference).alias("other"), F.count("*").alias("members")
+        pivots = store(members.groupBy("bucket").agg(pivot, size), "bucket-pivots")
+        led = join_salted(members, pivots, "bucket", "members", by="node").where("node != other")
+        led = store(led.select("bucket", "node", "other"), "line-pivots")
         roots = find_roots(self._verified(led.select("node", "other").distinct(), texts))
 
         placed = led.join(small_or_shuffled(roots), "node", "left")
@@ -137,14 +145,18 @@ class LineDeduplicator:
         maps = char_shingles.parity_maps(texts.repartition("node"), ["node"], self.shingle)
         own_buckets = unsettled.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
         mapped = store(unsettled.join(maps.join(own_buckets, "node"), "node"), "line-parities")
-        stray, rival = mapped.where("root != main_root").alias("stray"), mapped.alias("rival")
+        outside = mapped.where("root != main_root")
+        stray = in_tiles(outside, "strays", "members", "node", self.tile_lines).alias("stray")
+        rival = in_tiles(mapped, "members", "strays", "node", self.tile_lines).alias("rival")
 
         flips = sum(F.expr(f"bit_count(stray.{word} ^ rival.{word})") for word in PARITY_WORDS)
         leeway = (1 - self.threshold) / (1 + self.threshold)
         plausible = flips <= F.ceil(F.expr("stray.size + rival.size") * leeway)
         apart = F.expr("rival.root = rival.main_root OR rival.root < stray.root")
         once = F.expr("stray.bucket <= array_min(array_intersect(stray.buckets, rival.buckets))")
-        pairs = stray.join(rival, F.expr("stray.bucket = rival.bucket") & plausible & apart & once)
+        tile = ("bucket", "strays_block", "members_block")
+        together = [F.expr(f"stray.{key} = rival.{key}") for key in tile]
+        pairs = stray.join(rival, [*together, plausible, apart, once])
         ends = pairs.select("stray.node", "stray.root", "rival.node", "rival.root")
         return ends.toDF("node", "root", "other", "other_root")
 
@@ -152,8 +164,7 @@ class LineDeduplicator:
         """The rows whose ``node`` and ``other`` have similar enough full shingle sets."""
         sides = ("line", "other_line")
         hashed = (
-            pairs.join(texts.toDF("other", "other_line"), "other")
-            .join(texts, "node")
+            _with_both_lines(store(pairs, "line-pairs"), texts)
             .withColumns({side: shingle_hashes(F.col(side), self.shingle) for side in sides})
             .withColumn("shared", F.size(F.array_intersect(*sides)))
         )
@@ -198,15 +209,31 @@ def _texts_of(places: DataFrame, docs: DataFrame) -> DataFrame:
     return holders.select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
 
 
+def _with_both_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``line`` and ``other_line`` to stored pairs. One node may be in most of them."""
+    with_lines = pairs
+    for end, name, partner in (("other", "other_line", "node"), ("node", "line", "other")):
+        crowds = Crowds.among(pairs.groupBy(end).count(), end, "count")
+        with_lines = crowds.join(with_lines, texts.toDF(end, name), by=partner)
+    return with_lines
+
+
 def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
     members = nodes.select("node", "copies", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    return members.join(small_or_shuffled(store(shared, "shared-buckets")), "bucket", "semi")
+    shared = store(members.groupBy("bucket").count().where("count > 1"), "shared-buckets")
+    return join_narrow(members, shared, "bucket", "count", by="node").drop("count")
 
 
 def _in_divided_buckets(placed: DataFrame) -> DataFrame:
-    """The members of buckets with several components, with the ``main_root`` of the largest."""
+    """The members of buckets with several components, with the ``main_root`` of the largest.
+
+    ``members`` counts the rows of a bucket, and ``strays`` those outside of that component.
+    """
     parts = placed.groupBy("bucket", "root").count().groupBy("bucket")
-    divided = parts.agg(F.max_by("root", "count").alias("main_root"), F.count("*").alias("parts"))
-    divided = store(divided.where("parts > 1").drop("parts"), "divided-buckets")
-    return placed.join(small_or_shuffled(divided), "bucket")
+    divided = parts.agg(
+        F.max_by("root", "count").alias("main_root"),
+        F.sum("count").alias("members"),
+        (F.sum("count") - F.max("count")).alias("strays"),
+    )
+    divided = store(divided.where("strays > 0"), "divided-buckets")
+    return join_narrow(placed, divided, "bucket", "members", by="node")
