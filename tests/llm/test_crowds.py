@@ -36,7 +36,7 @@ def test_a_group_with_half_of_the_rows_is_spread_over_the_tasks(spark, monkeypat
 
 def test_only_crowded_groups_are_split(spark):
     crowds = Crowds.among(half_in_one_group(spark).groupBy("bucket").count(), "bucket", "count")
-    assert_rows(crowds.parts.select("bucket"), [(0,)])
+    assert crowds.keys == [0]
 
 
 def test_empty_tables_have_no_crowds(spark):

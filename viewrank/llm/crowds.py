@@ -4,6 +4,7 @@ The groups' sizes are known from the aggregates that made them, so only the crow
 and the others cost no more than in a plain join.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,34 +15,38 @@ from viewrank.operators.joins import fits_broadcast, salt_count
 
 @dataclass(frozen=True)
 class Crowds:
-    """The values of ``key`` with more than a task's share of the rows, and their number of parts.
+    """The ``keys`` with more than a task's share of the rows, largest first, and their ``parts``.
 
-    Fewer groups than there are shares can be that large, which bounds the broadcast of ``parts``.
+    Fewer groups than there are shares can be that large, which bounds what is collected.
     """
 
-    key: str
-    parts: DataFrame
+    keys: list
+    parts: list[int]
 
     @classmethod
-    def among(cls, groups: DataFrame, key: str, size: str) -> "Crowds":
-        """Find them in a table with one row per ``key`` and the ``size`` of its group."""
-        total = groups.agg(F.sum(size)).first()[0] or 0
+    def among(cls, groups: DataFrame, key: str, size: str, total: int | None = None) -> "Crowds":
+        """Find them by the ``size`` of each group. A known ``total`` of sizes saves a pass."""
+        if total is None:
+            total = groups.agg(F.sum(size)).first()[0] or 0
         share = max(total / (2 * salt_count(groups.sparkSession)), 1)
-        parts = F.ceil(F.col(size) / share).alias("_parts")
-        return cls(key, F.broadcast(groups.where(F.col(size) > share).select(key, parts)))
-
-    def join(self, rows: DataFrame, groups: DataFrame, by: str) -> DataFrame:
-        """Join ``rows`` to one row per key, dealing a crowd into parts by a hash of ``by``."""
-        rows, groups = (side.join(self.parts, self.key, "left") for side in (rows, groups))
-        parts = F.coalesce("_parts", F.lit(1))
-        salted = rows.withColumn("_part", F.pmod(F.xxhash64(self.key, by), parts))
+        found = sorted(groups.where(F.col(size) > share).select(size, key).collect(), reverse=True)
+        return cls([value for _, value in found], [math.ceil(rows / share) for rows, _ in found])
+
+    def join(self, rows: DataFrame, groups: DataFrame, key: str, by: str) -> DataFrame:
+        """Join ``rows`` to one row per ``key``, dealing a crowd into parts by a hash of ``by``."""
+        if not self.keys:
+            return rows.join(groups, key)
+        place = F.array_position(F.lit(self.keys), F.col(key)).cast("int")
+        crowded = F.col(key).isin(self.keys)
+        parts = F.when(crowded, F.element_at(F.lit(self.parts), place)).otherwise(1)
+        salted = rows.withColumn("_part", F.pmod(F.hash(key, by), parts))
         copies = groups.withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        return salted.join(copies, [self.key, "_part"]).drop("_part", "_parts")
+        return salted.join(copies, [key, "_part"]).drop("_part")
 
 
 def join_salted(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str) -> DataFrame:
     """Join ``rows`` to ``groups``, a stored table with one row per ``key`` and its ``size``."""
-    return Crowds.among(groups, key, size).join(rows, groups, by)
+    return Crowds.among(groups, key, size).join(rows, groups, key, by)
 
 
 def join_narrow(rows: DataFrame, groups: DataFrame, key: str, size: str, by: str) -> DataFrame:

@@ -15,7 +15,7 @@ from viewrank.llm import char_shingles
 from viewrank.llm.banding import banding_with_rows
 from viewrank.llm.char_shingles import PARITY_WORDS, shingle_hashes
 from viewrank.llm.components import find_roots, merge_components
-from viewrank.llm.crowds import Crowds, in_tiles, join_narrow, join_salted
+from viewrank.llm.crowds import Crowds, in_tiles, join_narrow
 from viewrank.llm.frames import let, one_row_per_id, small_or_shuffled, store, unused_name
 from viewrank.operators.checks import computed_once
 from viewrank.operators.joins import broadcast_if_small
@@ -26,6 +26,8 @@ _BLANKS = " \t\v\f\r"
 _KEY = ["key_high", "key_low"]
 # This many line numbers in a list take the room of one narrow row.
 _NUMBERS_PER_ROW = 8
+# Node numbers from up to 2 ** 25 tasks fit this many bits of a long.
+_NODE_BITS = 58
 
 
 @dataclass(frozen=True)
@@ -82,12 +84,12 @@ class LineDeduplicator:
         """The ``doc_id`` and ``line_no`` of the first line of every group."""
         with overridden(docs.sparkSession, char_shingles.SIGNING_SETTINGS):
             nodes = store(self._signed_nodes(docs), "line-signatures")
-        members = store(_members_of_shared_buckets(nodes), "line-buckets")
+        buckets, members = _shared_buckets(nodes)
         places = nodes.select("node", "doc_id", "line_no")
         candidates = small_or_shuffled(store(members.select("node").distinct(), "line-candidates"))
         texts = store(_texts_of(places.join(candidates, "node"), docs), "line-texts")
 
-        roots = small_or_shuffled(self._roots(members, texts.select("node", "line")))
+        roots = small_or_shuffled(self._roots(buckets, members, texts.select("node", "line")))
         grouped = texts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
         earliest = F.min_by("node", F.struct("doc_id", "line_no")).alias("node")
         losers = texts.select("node").join(grouped.groupBy("root").agg(earliest), "node", "anti")
@@ -117,19 +119,16 @@ class LineDeduplicator:
     def _takes_part(self, line: Column) -> Column:
         return F.substring(line, max(self.min_chars, 1), 1) != ""
 
-    def _roots(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+    def _roots(self, buckets: DataFrame, members: DataFrame, texts: DataFrame) -> DataFrame:
         """The components that verifying every pair of every bucket would give, at less cost.
 
-        Each member is first verified against its bucket's most repeated line, which unites a group
-        of near copies in linear time. Only pairs that this leaves in different components can add
-        anything, and those are dealt with next. So the choice of that line never shows in results.
+        Each member is first verified against a much repeated line of its bucket, which unites a
+        group of near copies in linear time. Only pairs that this leaves in different components can
+        add anything, and those are dealt with next. So the choice of that pivot never shows.
         """
-        preference = F.col("copies") + F.xxhash64("node") / 2.0**64
-        pivot, size = F.max_by("node", preference).alias("other"), F.count("*").alias("members")
-        pivots = store(members.groupBy("bucket").agg(pivot, size), "bucket-pivots")
-        led = join_salted(members, pivots, "bucket", "members", by="node").where("node != other")
-        led = store(led.select("bucket", "node", "other"), "line-pivots")
-        roots = find_roots(self._verified(led.select("node", "other").distinct(), texts))
+        led = members.where("node != other")
+        pivots = Crowds.among(buckets, "other", "members")
+        roots = find_roots(self._verified(led.select("node", "other").distinct(), texts, pivots))
 
         placed = led.join(small_or_shuffled(roots), "node", "left")
         placed = placed.select("bucket", "node", F.coalesce("root", "node").alias("root"))
@@ -137,7 +136,10 @@ class LineDeduplicator:
         if unsettled.isEmpty():
             return roots
         texts = texts.join(small_or_shuffled(unsettled.select("node")), "node", "semi")
-        bridges = self._verified(self._plausible_bridges(unsettled, texts), texts)
+        plausible = store(self._plausible_bridges(unsettled, texts), "line-pairs")
+        if plausible.isEmpty():
+            return roots
+        bridges = self._verified(plausible, texts, _busiest_nodes(plausible))
         return merge_components(roots, bridges.select("root", "other_root"))
 
     def _plausible_bridges(self, unsettled: DataFrame, texts: DataFrame) -> DataFrame:
@@ -160,11 +162,12 @@ class LineDeduplicator:
         ends = pairs.select("stray.node", "stray.root", "rival.node", "rival.root")
         return ends.toDF("node", "root", "other", "other_root")
 
-    def _verified(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    def _verified(self, pairs: DataFrame, texts: DataFrame, busy: Crowds) -> DataFrame:
         """The rows whose ``node`` and ``other`` have similar enough full shingle sets."""
         sides = ("line", "other_line")
+        with_other = busy.join(pairs, texts.toDF("other", "other_line"), "other", by="node")
         hashed = (
-            _with_both_lines(store(pairs, "line-pairs"), texts)
+            busy.join(with_other, texts, "node", by="other")
             .withColumns({side: shingle_hashes(F.col(side), self.shingle) for side in sides})
             .withColumn("shared", F.size(F.array_intersect(*sides)))
         )
@@ -209,19 +212,22 @@ def _texts_of(places: DataFrame, docs: DataFrame) -> DataFrame:
     return holders.select("doc_id", F.inline(let(F.split("text", "\n"), picked)))
 
 
-def _with_both_lines(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``line`` and ``other_line`` to stored pairs. One node may be in most of them."""
-    with_lines = pairs
-    for end, name, partner in (("other", "other_line", "node"), ("node", "line", "other")):
-        crowds = Crowds.among(pairs.groupBy(end).count(), end, "count")
-        with_lines = crowds.join(with_lines, texts.toDF(end, name), by=partner)
-    return with_lines
+def _shared_buckets(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The buckets with several ``members``, and those members. ``other`` is a bucket's pivot."""
+    fame = F.least(F.floor(F.log2("copies")), F.lit((1 << 63 - _NODE_BITS) - 1))
+    claim = F.shiftleft(fame, _NODE_BITS).bitwiseOR(F.col("node")).alias("claim")
+    members = nodes.select("node", claim, "buckets").withColumn("bucket", F.explode("buckets"))
+    pivot = F.max("claim").bitwiseAND((1 << _NODE_BITS) - 1).alias("other")
+    buckets = members.groupBy("bucket").agg(pivot, F.count("*").alias("members"))
+    buckets = store(buckets.where("members > 1"), "shared-buckets")
+    members = join_narrow(members, buckets, "bucket", "members", by="node")
+    return buckets, store(members.select("bucket", "node", "other"), "line-buckets")
 
 
-def _members_of_shared_buckets(nodes: DataFrame) -> DataFrame:
-    members = nodes.select("node", "copies", F.explode("buckets").alias("bucket"))
-    shared = store(members.groupBy("bucket").count().where("count > 1"), "shared-buckets")
-    return join_narrow(members, shared, "bucket", "count", by="node").drop("count")
+def _busiest_nodes(pairs: DataFrame) -> Crowds:
+    """The nodes that are in a large share of the stored pairs."""
+    ends = pairs.select(F.explode(F.array("node", "other")).alias("node"))
+    return Crowds.among(ends.groupBy("node").count(), "node", "count", 2 * pairs.count())
 
 
 def _in_divided_buckets(placed: DataFrame) -> DataFrame:
