@@ -68,6 +68,17 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
     assert min(similarities[doc] for doc in found) >= 0.8
 
 
+def test_short_lines_are_found_as_surely_as_long_ones(spark):
+    draw = random.Random(4)
+    lengths, each = range(12, 41), 300
+    lines = [prose(draw, 20)[: length - 1] + "s" for length in lengths for _ in range(each)]
+    assert all(corpus.jaccard(shingles(line), shingles(f"{line}.")) >= 0.8 for line in lines)
+    cleaned = LineDeduplicator().clean(documents(spark, [f"{line}\n{line}." for line in lines]))
+    missed = [len(lines[doc]) for doc, _, removed in rows_of(cleaned) if not removed]
+    assert len(missed) <= 0.002 * len(lines)
+    assert max(map(missed.count, lengths)) <= 0.03 * each
+
+
 def test_odd_ids_and_clashing_columns(spark):
     rows = [(2, "same\nown"), (2, "same\nown"), (1, "same"), (None, "unnamed")]
     extras = ("line", "node", "lines_removed_at", "Raw")

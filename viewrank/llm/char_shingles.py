@@ -30,22 +30,19 @@ def band_buckets(
 ) -> DataFrame:
     """The ``identity`` columns of each ``line``, with the ``buckets`` of its MinHash bands.
 
-    Each shingle is hashed once, and its hash assigns it to one row of all bands. XOR with a band's
-    mask then orders a row's shingles anew, so that each band draws its minimum from another range
-    of hashes. The shingles stream straight into the aggregate, which needs no shuffle if the lines
-    already lie by identity.
+    Every row of every band is a minimum over all of the line's shingles, under a hash of its own.
+    So the bands are independent, and ``banding.recall`` holds however few shingles a line has. The
+    shingles stream straight into the aggregate, which needs no shuffle if the lines already lie by
+    identity.
     """
-    hashed, bands = F.col("hash"), banding.bands
-    masks = {f"band_{band}": (band << 64) // bands - 2**63 for band in range(bands)}
-    buckets = F.array([F.bit_xor(F.xxhash64(F.lit(mask), band)) for band, mask in masks.items()])
+    minima = [F.min(F.xxhash64(F.lit(seed), "hash")) for seed in range(banding.hashes)]
+    buckets = [F.xxhash64(*minima[band :: banding.bands]) for band in range(banding.bands)]
     return (
         lines.select(*identity, F.encode("line", "UTF-32").alias("wide"))
         .withColumn("start", F.explode(_starts(F.col("wide"), length)))
         .withColumn("hash", _hash_at(F.col("wide"), F.col("start"), length))
-        .groupBy(*identity, F.shiftright(hashed.bitwiseAND(0xFFFF) * banding.rows, 16))
-        .agg(*(F.min(hashed.bitwiseXOR(mask)).alias(band) for band, mask in masks.items()))
         .groupBy(*identity)
-        .agg(buckets.alias("buckets"))
+        .agg(F.array(buckets).alias("buckets"))
     )
 
 
