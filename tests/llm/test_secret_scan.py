@@ -2,13 +2,14 @@
 
 import random
 from hashlib import sha256
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 
 from tests.helpers import assert_rows, deliver, frame, rows_of
 from tests.llm.corpus import DOCS, ODD_TEXTS, documents, with_extra_columns
-from viewrank.llm import queries, randomness
+from viewrank.llm import queries, randomness, secret_scan
 from viewrank.llm.secret_scan import find_secrets
 
 NAME_PARTS = "get set user name request handler factory service create table session state".split()
@@ -24,6 +25,19 @@ def identifier(draw: random.Random) -> str:
     return draw.choice(styles)
 
 
+def paths(count: int, parts: int, lengths: range, prefix: str = "") -> list[str]:
+    """Different ordinary paths, all of which read as base64."""
+    every = (prefix + "/".join(names) for names in permutations(NAME_PARTS, parts))
+    found = list(islice((path for path in every if len(path) in lengths), count))
+    assert len(set(found)) == count and randomness.infer_encoding(found[0]) == "base64"
+    return found
+
+
+def base64_keys(draw: random.Random, count: int, length: int) -> list[str]:
+    tokens = iter(lambda: random_token(draw, "base64", length), None)
+    return list(islice((t for t in tokens if randomness.infer_encoding(t) == "base64"), count))
+
+
 def flagged(spark, texts: list[str]) -> set[int]:
     found = rows_of(find_secrets(documents(spark, texts)))
     return {doc for doc, spans in found if any(kind == "random" for kind, _, _ in spans)}
@@ -63,7 +77,45 @@ def test_the_same_short_tokens_need_more_evidence_among_many_ordinary_ones(spark
     draw = random.Random(8)
     keys = [random_token(draw, "base62", 20) for _ in range(60)]
     alone = flagged(spark, keys)
-    assert flagged(spark, keys + ["TheTestSettingsState"] * 3000) < alone
+    assert flagged(spark, keys + [f"TheTestSettingsSet{n:04d}" for n in range(3000)]) < alone
+
+
+def test_repeats_of_a_token_move_no_bar(spark):
+    draw = random.Random(9)
+    keys = base64_keys(draw, 20, 40) + [random_token(draw, "base62", 20) for _ in range(60)]
+    plain = [*paths(1, 6, range(32, 48)), "TheTestSettingsState"]
+    once = flagged(spark, keys + plain)
+    assert once >= set(range(20))
+    assert flagged(spark, keys + plain * 3000) == once
+
+
+@pytest.mark.parametrize(
+    ("length", "lengths", "prefix"),
+    [(40, range(32, 48), ""), (160, range(128, 200), "static/assets/" * 8)],
+    ids=["40 characters", "160 characters"],
+)
+def test_a_few_keys_are_found_among_very_many_ordinary_tokens(spark, length, lengths, prefix):
+    keys = base64_keys(random.Random(10), 5, length)
+    plain = paths(100_000, 6, lengths, prefix)
+    pages = [" ".join(plain[at : at + 100]) for at in range(0, len(plain), 100)]
+    assert flagged(spark, keys + pages) == set(range(len(keys)))
+
+
+@pytest.mark.parametrize(("encoding", "length"), [("hex", 20), ("base32", 64), ("base64", 40)])
+def test_weighted_decoys_agree_with_many_plain_ones(encoding, length):
+    count = 200_000
+    plain = randomness.draw_decoys(encoding, length, 0, np.zeros(count), np.random.default_rng(1))
+    departures = randomness.run_battery(plain, encoding).departure()
+    decoys = randomness.weigh_decoys(encoding, length, 1999)
+    for share in (0.5, 0.01, 0.001, 0.0002):
+        assert decoys.p_value(np.quantile(departures, share)) == pytest.approx(share, rel=0.4)
+
+
+@pytest.mark.parametrize("encoding", randomness.ENCODINGS)
+def test_longer_keys_get_smaller_p_values_until_no_corpus_can_hide_them(encoding):
+    typical = [secret_scan._p_value(encoding, length, 2.0) for length in (32, 64, 128, 256, 512)]
+    assert all(longer < shorter / 100 for shorter, longer in zip(typical, typical[1:]))
+    assert secret_scan._p_value(encoding, 512, secret_scan._MOST_DEPARTURE) < 0.05 / 2**63
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -21,6 +21,10 @@ ENCODINGS = {
 _BY_FREQUENCY = "etaoinshrdlcumwfgypbvkjxqz" + _DIGITS + "/-_+"
 # How often a made-up identifier goes on in the same class of characters.
 _STICKINESS = 0.75
+# How strongly a decoy has each habit of an identifier: from fully down to not at all.
+_STRENGTHS = np.linspace(1, 0, 6)
+# A few weighted decoys say little, so the most random ones are taken together.
+_POOLED = 50
 
 
 class Battery(NamedTuple):
@@ -36,6 +40,18 @@ class Battery(NamedTuple):
         return uneven**2 + clumped**2 + self.serial_correlation**2
 
 
+class Decoys(NamedTuple):
+    """Ascending ``departures``, each with the chance that an identifier departs no further."""
+
+    departures: np.ndarray
+    chances: np.ndarray
+
+    def p_value(self, departure: float) -> float:
+        """The chance that an ordinary identifier seems as random, rounded up to the next decoy."""
+        place = max(np.searchsorted(self.departures, departure, "right"), _POOLED)
+        return float(self.chances[min(place, len(self.chances) - 1)])
+
+
 def infer_encoding(token: str) -> str:
     """The smallest encoding that has all of the token's characters, or else the most of them."""
     used = set(token)
@@ -72,22 +88,68 @@ def run_battery(symbols: np.ndarray, encoding: str) -> Battery:
     return Battery(uniformity, runs, serial)
 
 
-def decoy_departures(encoding: str, length: int, count: int) -> np.ndarray:
-    """The sorted departures of made-up ordinary identifiers: the null that a secret has to beat.
+def weigh_decoys(encoding: str, length: int, count: int) -> Decoys:
+    """The departures of made-up ordinary identifiers: the null that a secret has to beat.
 
-    A decoy stays within a class of characters for a while, and favours its common members.
+    Plain draws would show no chance below one in ``count``. So that many are drawn at each of
+    several strengths of habit, down to uniform noise, and each is weighted by how much likelier it
+    is as an identifier than as one of these draws (importance sampling; Owen and Zhou 2000).
     """
     draw = np.random.default_rng(length)
-    classes = ENCODINGS[encoding]
-    sizes = np.array([len(members) for members in classes])
-    picked = draw.choice(len(classes), (count, length), p=sizes / sizes.sum())
-    last_pick = np.where(draw.random((count, length)) < _STICKINESS, 0, np.arange(length))
-    picked = np.take_along_axis(picked, np.maximum.accumulate(last_pick, axis=1), axis=1)
-
-    symbols = np.zeros((count, length), np.int64)
-    for number, members in enumerate(classes):
-        ranks = np.argsort(np.argsort([_BY_FREQUENCY.index(c.lower()) for c in members]))
-        shares = 1 / (ranks + 2)
-        chosen = draw.choice(len(members), (picked == number).sum(), p=shares / shares.sum())
-        symbols[picked == number] = sizes[:number].sum() + chosen
-    return np.sort(run_battery(symbols, encoding).departure())
+    departures, log_weights = [], []
+    for sticking in range(len(_STRENGTHS)):
+        favouring = np.arange(count) % len(_STRENGTHS)
+        symbols = draw_decoys(encoding, length, sticking, favouring, draw)
+        departures.append(run_battery(symbols, encoding).departure())
+        log_weights.append(_log_weights(symbols, encoding))
+    departures, log_weights = np.concatenate(departures), np.concatenate(log_weights)
+    order = np.argsort(departures, kind="stable")
+    so_far = np.logaddexp.accumulate(log_weights[order])
+    return Decoys(departures[order], np.exp(so_far - so_far[-1]))
+
+
+def draw_decoys(
+    encoding: str, length: int, sticking: int, favouring: np.ndarray, draw: np.random.Generator
+) -> np.ndarray:
+    """A row of symbols for each entry of ``favouring``.
+
+    A decoy stays within a class of characters for a while, and favours its common members.
+    ``sticking`` and ``favouring`` number the strengths of these habits; 0 is an identifier's.
+    """
+    sizes = np.array([len(members) for members in ENCODINGS[encoding]])
+    shape = len(favouring), length
+    picked = draw.choice(len(sizes), shape, p=sizes / sizes.sum())
+    stays = draw.random(shape) < _STICKINESS * _STRENGTHS[sticking]
+    last_pick = np.maximum.accumulate(np.where(stays, 0, np.arange(length)), axis=1)
+    picked = np.take_along_axis(picked, last_pick, axis=1)
+
+    symbols = np.zeros(shape, np.int64)
+    for number, members in enumerate(ENCODINGS[encoding]):
+        for strength, shares in enumerate(_shares(members)):
+            here = (picked == number) & (favouring == strength)[:, None]
+            symbols[here] = sizes[:number].sum() + draw.choice(len(members), here.sum(), p=shares)
+    return symbols
+
+
+def _shares(members: str) -> np.ndarray:
+    """For each strength of habit, how often each member of a class is chosen."""
+    ranks = np.argsort(np.argsort([_BY_FREQUENCY.index(c.lower()) for c in members]))
+    shares = (ranks + 2.0) ** -_STRENGTHS[:, None]
+    return shares / shares.sum(axis=1, keepdims=True)
+
+
+def _log_weights(symbols: np.ndarray, encoding: str) -> np.ndarray:
+    """Each row's log likelihood at full strength of both habits, less that at any strengths."""
+    sizes = np.array([len(members) for members in ENCODINGS[encoding]])
+    classes = np.repeat(np.arange(len(sizes)), sizes)[symbols]
+    stays = _STICKINESS * _STRENGTHS[:, None, None]
+    moves = stays * np.eye(len(sizes)) + (1 - stays) * sizes / sizes.sum()
+    habits = (
+        (moves.reshape(len(stays), -1), classes[:, :-1] * len(sizes) + classes[:, 1:]),
+        (np.hstack([_shares(members) for members in ENCODINGS[encoding]]), symbols),
+    )
+    weights = np.zeros(len(symbols))
+    for chances, events in habits:
+        likelihoods = np.array([logs[events].sum(axis=1) for logs in np.log(chances)])
+        weights += likelihoods[0] - np.logaddexp.reduce(likelihoods)
+    return weights

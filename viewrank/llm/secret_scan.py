@@ -1,17 +1,19 @@
 """Finding credentials in text: by their known forms, and by looking random.
 
 Every long token goes through a battery of randomness tests in the encoding that it seems to use.
-Its p-value is the share of ordinary-looking decoys of its length that seem as random. Over the
-whole corpus, the Benjamini-Hochberg procedure then sets a bar for each encoding and class of
-lengths: a short token is weak evidence, and faces a higher bar where many like it are ordinary.
+Its p-value is the chance that an ordinary-looking decoy of its length seems as random. Over the
+distinct tokens of the whole corpus, the Benjamini-Hochberg procedure then sets a bar for each
+encoding and class of lengths: a short token is weak evidence, and faces a higher bar where many
+like it are ordinary.
 """
 
 import bisect
 import re
 from collections.abc import Iterator
+from functools import cache
 
-import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,9 +38,19 @@ LENGTH_CLASSES = (20, 24, 32, 48, 64, 128)
 _TOKEN = rf"([A-Za-z0-9+/_-]{{{LENGTH_CLASSES[0]},}})={{0,2}}"
 _WORD_OR_NUMBER = "[A-Z]?[a-z]+|[A-Z]+|[0-9]+|[+/_-]+"
 _DECOYS = 1999
+# A token is held against the longest decoys that it reaches. Longer ones than the last would change
+# no verdict: whatever seems random at that length clears the bar of any corpus.
+_DECOY_LENGTHS = (20, 24, 32, 40, 48, 64, 96, 128, 192, 256, 512)
 # Fewer than one random token in ten thousand departs further from randomness than this.
 _MOST_DEPARTURE = 22.0
-_FINDING = {"start": "long", "rank": "long", "end": "long", "stratum": "string", "p": "double"}
+_FINDING = {
+    "start": "long",
+    "rank": "long",
+    "end": "long",
+    "stratum": "string",
+    "p": "double",
+    "token_hash": "long",
+}
 _ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}
 
 
@@ -50,17 +62,12 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     have none. Ids are only passed on, so they may be null or repeat; other columns are ignored.
     """
     ship_package(docs.sparkSession)
-    decoys = {
-        f"{encoding}/{length}": randomness.decoy_departures(encoding, length, _DECOYS)
-        for encoding in randomness.ENCODINGS
-        for length in LENGTH_CLASSES
-    }
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in _FINDING.items()]
 
     @F.arrow_udf(f"array<struct<{', '.join(map(' '.join, _FINDING.items()))}>>")
     def findings(texts: pa.Array) -> pa.Array:
         plain = (text.as_py() or "" for text in texts)
-        found = [[*_known_forms(text), *_tested_tokens(text, decoys)] for text in plain]
+        found = [[*_known_forms(text), *_tested_tokens(text)] for text in plain]
         return pa.array(found, pa.list_(pa.struct(fields)))
 
     scanned = store(docs.select("doc_id", findings("text").alias("findings")), "findings")
@@ -81,11 +88,13 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 def _bars(tested: DataFrame, rate: float) -> list[tuple[str, float]]:
     """The largest p-value that Benjamini-Hochberg accepts in each stratum that has one.
 
-    P-values are multiples of one over the decoys, so their histogram has a fixed size.
+    A token is one hypothesis however often it occurs. Every p-value is that of some decoy, so their
+    histogram has a fixed size.
     """
     stratum = Window.partitionBy("stratum")
     share_so_far = F.sum("count").over(stratum.orderBy("p")) / F.sum("count").over(stratum)
-    histogram = tested.groupBy("stratum", "p").count().withColumn("allowed", rate * share_so_far)
+    tokens = tested.select("stratum", "p", "token_hash").distinct()
+    histogram = tokens.groupBy("stratum", "p").count().withColumn("allowed", rate * share_so_far)
     return histogram.where("p <= allowed AND p < 1").groupBy("stratum").max("p").collect()
 
 
@@ -93,19 +102,35 @@ def _known_forms(text: str) -> Iterator[tuple]:
     for rank, (pattern, least) in enumerate(KNOWN_FORMS.values()):
         for match in re.finditer(pattern, text):
             if len(match.groups()[-1]) >= least:
-                yield match.start(), rank, match.end(), None, None
+                yield match.start(), rank, match.end(), None, None, None
 
 
-def _tested_tokens(text: str, decoys: dict[str, np.ndarray]) -> Iterator[tuple]:
-    """Each long token other than a plain word or number, with its stratum and p-value."""
+def _tested_tokens(text: str) -> Iterator[tuple]:
+    """Each long token other than a plain word or number, with its stratum, p-value and hash."""
     for match in re.finditer(_TOKEN, text):
         token = match[1]
         if re.fullmatch(_WORD_OR_NUMBER, token):
             continue
         encoding = randomness.infer_encoding(token)
-        stratum = f"{encoding}/{LENGTH_CLASSES[bisect.bisect(LENGTH_CLASSES, len(token)) - 1]}"
+        stratum = f"{encoding}/{_rounded_down(len(token), LENGTH_CLASSES)}"
         battery = randomness.run_battery(randomness.symbols_of(token, encoding), encoding)
         departure = battery.departure()[0]
-        as_random = np.searchsorted(decoys[stratum], departure, "right")
-        p = (as_random + 1) / (_DECOYS + 1) if departure <= _MOST_DEPARTURE else 1.0
-        yield match.start(), KINDS.index("random"), match.end(), stratum, p
+        p = _p_value(encoding, len(token), departure)
+        token_hash = xxhash.xxh64_intdigest(token.encode()) - 2**63
+        yield match.start(), KINDS.index("random"), match.end(), stratum, p, token_hash
+
+
+def _p_value(encoding: str, length: int, departure: float) -> float:
+    if departure > _MOST_DEPARTURE:
+        return 1.0
+    return _decoys(encoding, _rounded_down(length, _DECOY_LENGTHS)).p_value(departure)
+
+
+@cache
+def _decoys(encoding: str, length: int) -> randomness.Decoys:
+    """Drawn when first needed. The draws are seeded, so every process has the same ones."""
+    return randomness.weigh_decoys(encoding, length, _DECOYS)
+
+
+def _rounded_down(length: int, steps: tuple[int, ...]) -> int:
+    return steps[bisect.bisect(steps, length) - 1]
