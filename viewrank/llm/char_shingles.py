@@ -1,5 +1,6 @@
 """Character shingles of lines, and the summaries made of them, in built-in Spark functions."""
 
+import random
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,44 +8,68 @@ from pyspark.sql import functions as F
 
 from viewrank.llm.banding import Banding
 from viewrank.llm.frames import let
+from viewrank.session import overridden
 
 PARITY_WORDS = [f"parity_{word}" for word in range(16)]
-# Lets all groups of a task stay in the aggregate's fast hash map, which every shingle looks up.
+# Lets all groups of a task stay in the aggregate's fast hash map, which every block looks up.
 SIGNING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 # Shingles are cut from UTF-32, where finding a character takes no scan.
 _WIDTH = 4
+# This many shingles share one update of a line's minima. Much larger blocks compile to slower code.
+_BLOCK = 24
+# Products that are planned under this setting wrap around, wherever they run later.
+_WRAPPING = {"spark.sql.ansi.enabled": "false"}
 
 
 def shingle_hashes(line: Column, length: int) -> Column:
     """A 64-bit hash for each run of ``length`` characters; a shorter line is one such run."""
 
     def hashes(wide: Column) -> Column:
-        return F.transform(_starts(wide, length), lambda start: _hash_at(wide, start, length))
+        starts = F.sequence(F.lit(1), _last_start(wide, length), F.lit(_WIDTH))
+        return F.transform(starts, lambda start: F.xxhash64(_shingle_at(wide, start, length)))
 
     return let(F.encode(line, "UTF-32"), hashes)
 
 
+def multipliers(count: int) -> list[int]:
+    """Different odd numbers, the same in every run. Each permutes the 32-bit hashes in its way."""
+    return random.Random(0).sample(range(1, 2**31, 2), count)
+
+
 def band_buckets(
     lines: DataFrame, identity: Sequence[str], length: int, banding: Banding
 ) -> DataFrame:
     """The ``identity`` columns of each ``line``, with the ``buckets`` of its MinHash bands.
 
-    Every row of every band is a minimum over all of the line's shingles, under a hash of its own.
-    So the bands are independent, and ``banding.recall`` holds however few shingles a line has. The
-    shingles stream straight into the aggregate, which needs no shuffle if the lines already lie by
-    identity.
+    Every row of every band is a minimum over all of the line's shingles, under a hash of its own:
+    the shingle's 32-bit hash times one of the :func:`multipliers`. So the bands are independent,
+    and ``banding.recall`` holds however few shingles a line has. The shingles stream into the
+    aggregate in blocks, which needs no shuffle if the lines already lie by identity.
     """
-    minima = [F.min(F.xxhash64(F.lit(seed), "hash")) for seed in range(banding.hashes)]
-    buckets = [F.xxhash64(*minima[band :: banding.bands]) for band in range(banding.bands)]
-    return (
+    wide = F.col("wide")
+    # The last block is filled up with repeats of the last shingle, which change no minimum.
+    starts = (F.least(F.col("start") + _WIDTH * place, "last") for place in range(_BLOCK))
+    hashes = {
+        f"hash_{place}": F.hash(_shingle_at(wide, start, length))
+        for place, start in enumerate(starts)
+    }
+    blocks = (
         lines.select(*identity, F.encode("line", "UTF-32").alias("wide"))
-        .withColumn("start", F.explode(_starts(F.col("wide"), length)))
-        .withColumn("hash", _hash_at(F.col("wide"), F.col("start"), length))
-        .groupBy(*identity)
-        .agg(F.array(buckets).alias("buckets"))
+        .withColumn("last", _last_start(wide, length))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_WIDTH * _BLOCK))))
+        .withColumns(hashes)
     )
 
+    def minimum(multiplier: int) -> Column:
+        products = ", ".join(f"{name} * {multiplier}" for name in hashes)
+        return F.expr(f"min(least({products}))")
+
+    minima = [minimum(multiplier) for multiplier in multipliers(banding.hashes)]
+    buckets = [F.xxhash64(*minima[band :: banding.bands]) for band in range(banding.bands)]
+    with overridden(lines.sparkSession, _WRAPPING):
+        return blocks.groupBy(*identity).agg(F.array(buckets).alias("buckets"))
+
 
 def parity_maps(lines: DataFrame, identity: Sequence[str], length: int) -> DataFrame:
     """The ``size`` of each ``line``'s shingle set, and a map in which each shingle flips one bit.
@@ -68,10 +93,9 @@ def parity_maps(lines: DataFrame, identity: Sequence[str], length: int) -> DataF
     )
 
 
-def _starts(wide: Column, length: int) -> Column:
-    last = F.greatest(F.length(wide) - _WIDTH * length + 1, F.lit(1))
-    return F.sequence(F.lit(1), last, F.lit(_WIDTH))
+def _last_start(wide: Column, length: int) -> Column:
+    return F.greatest(F.length(wide) - _WIDTH * length + 1, F.lit(1))
 
 
-def _hash_at(wide: Column, start: Column, length: int) -> Column:
-    return F.xxhash64(F.substring(wide, start, _WIDTH * length))
+def _shingle_at(wide: Column, start: Column, length: int) -> Column:
+    return F.substring(wide, start, _WIDTH * length)
