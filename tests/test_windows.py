@@ -4,6 +4,7 @@ import random
 from datetime import timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import DAY, HOUR, MINUTE, WEEK
@@ -15,6 +16,7 @@ from viewrank.operators.sliding import Sliding, contending_counts, sliding_count
 from viewrank.schemas import WINDOW
 
 VIEWS = "arrived_at timestamp, video_id string, viewed_at timestamp"
+COUNTS = "start_time timestamp, video_id string, view_count bigint"
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +52,26 @@ def test_sliding_windows_match_counting_each_one(spark, views, steps, k):
     assert_rows(sliding_leaders(minutes, k, sliding), by_hand.leaders(expected, k))
 
 
+def test_sliding_counts_take_nulls_repeats_and_times_around_midnight(spark):
+    clocks = ("00:00", "00:58:59.999999", "00:59", "01:00", "23:00", "23:59:59.999999")
+    moments = [time(clock, day) for day in ("1969-12-31", "2024-01-01") for clock in clocks]
+    views = [(None, video, at) for video in (None, "", "v", "v") for at in moments]
+    counts = [(at, video, 1) for _, video, at in views]
+    counts += [(None, "v", 1), (time("00:30"), "v", None), (time("00:30"), "unwatched", 0)]
+    expected = by_hand.as_rows(by_hand.sliding_counts(views))
+    assert_rows(sliding_counts(frame(spark, counts, COUNTS)), expected)
+    assert_rows(sliding_counts(frame(spark, [], COUNTS)), [])
+
+
+def test_a_long_history_is_spread_over_tasks_that_each_pass_through_time_once(spark):
+    counts = [(time("05:00") + day * DAY, f"v{n}", 1) for day in range(20) for n in range(10)]
+    windows = sliding_counts(frame(spark, counts, COUNTS))
+    rows = rows_of(windows.select(F.spark_partition_id(), "start_time", "video_id"))
+    assert len({task for task, _, video in rows if video == "v0"}) > 1
+    days = [(task, start.date()) for task, start, _ in rows]
+    assert days == sorted(days)
+
+
 def test_a_video_can_lead_a_window_without_leading_any_part_of_it(spark):
     counts = [(time(at), "steady", 4) for at in ("05:20", "05:40", "06:05")]
     counts += [(time(at), f"spike at {at}", 11) for at in ("05:20", "05:40", "06:05")]

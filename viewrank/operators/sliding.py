@@ -43,17 +43,20 @@ class Sliding:
 HOUR_BY_MINUTE = Sliding(times.HOUR, times.MINUTE)
 # The bars of 2 ** 6 consecutive windows travel together, as one array.
 _PAGE_BITS = 6
+# A block of windows spans this many window lengths, so under an eighth of the steps lie in two.
+_LENGTHS_PER_BLOCK = 8
 
 
 def sliding_counts(
     counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE, only: DataFrame | None = None
 ) -> DataFrame:
     """``view_count`` per video in every window, or ``only`` in those with given ``start_time``."""
-    stretches = _stretches(_per_step(counts, sliding), sliding)
+    steps = _per_step(counts, sliding)
     if only is None:
+        stretches = _stretches(steps, sliding, block_size=_LENGTHS_PER_BLOCK * sliding.steps)
         return _with_bounds(_each_window(stretches), sliding)
     bars = _numbered(only, sliding).withColumn("bar", F.lit(0))
-    return _with_bounds(_windows_reaching(stretches, bars, default=None), sliding)
+    return _with_bounds(_windows_reaching(_stretches(steps, sliding), bars, default=None), sliding)
 
 
 def windows_holding(counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> DataFrame:
@@ -125,24 +128,40 @@ def _per_step(counts: DataFrame, sliding: Sliding) -> DataFrame:
     return steps.agg(F.sum("view_count").alias("view_count"))
 
 
-def _stretches(steps: DataFrame, sliding: Sliding) -> DataFrame:
+def _stretches(steps: DataFrame, sliding: Sliding, block_size: int | None = None) -> DataFrame:
     """Each video's ``view_count`` in the windows from ``first`` to ``last``.
 
     A video's count only changes when a step enters or leaves the window. A running sum over those
     changes gives stretches of windows with one count, each at most a window long. A video has two
     changes per step at most, however many views it has.
+
+    With a ``block_size``, each block of that many windows is summed by itself. A video's history
+    is then spread over the tasks, and a task passes through time once instead of once per video.
+    Rows with nearby times follow each other, which makes them cheaper to encode and to store.
     """
+    step, views, first = F.col("step"), F.col("view_count"), F.col("first")
+    earliest, per, tasks = step - sliding.steps + 1, ["video_id"], fixed_tasks(steps.sparkSession)
+    if block_size:
+        touched = F.sequence(floor_div(earliest, block_size), floor_div(step, block_size))
+        steps, per = steps.withColumn("block", F.explode(touched)), ["block", "video_id"]
+        # Blocks add rows and a column to the sort, but never double it: no task's share grows.
+        tasks *= 2
+
     # A stated number of tasks keeps Spark from merging small inputs that are about to multiply.
-    by_video = steps.repartition(fixed_tasks(steps.sparkSession), "video_id")
-    step, views = F.col("step"), F.col("view_count")
-    enters = F.struct((step - sliding.steps + 1).alias("first"), views.alias("change"))
+    dealt = steps.repartition(tasks, *per)
+    enters = F.struct(earliest.alias("first"), views.alias("change"))
     leaves = F.struct((step + 1).alias("first"), (-views).alias("change"))
-    changes = by_video.select("video_id", F.inline(F.array(enters, leaves)))
-
-    in_time = Window.partitionBy("video_id").orderBy("first")
+    changes = dealt.select(*per, F.inline(F.array(enters, leaves)))
+
+    in_time = Window.partitionBy(*per).orderBy("first")
+    following = F.lead("first").over(in_time)
+    if block_size:
+        start, end = F.col("block") * block_size, (F.col("block") + 1) * block_size
+        changes = changes.where(first < end).withColumn("first", F.greatest(first, start))
+        following = F.coalesce(following, end)
     return changes.withColumns(
-        {"view_count": F.sum("change").over(in_time), "last": F.lead("first").over(in_time) - 1}
-    ).where((views > 0) & (F.col("first") <= F.col("last")))
+        {"view_count": F.sum("change").over(in_time), "last": following - 1}
+    ).where((views > 0) & (first <= F.col("last")))
 
 
 def _each_window(stretches: DataFrame) -> DataFrame:
