@@ -2,18 +2,20 @@
 
 import random
 from datetime import timedelta, timezone
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.by_hand import DAY, HOUR, MINUTE, WEEK
-from tests.helpers import assert_rows, frame, rows_made, rows_of, time
+from tests.helpers import assert_rows, deliver, executed_plan, frame, rows_made, rows_of, time
 from viewrank import Period, get_top_k
+from viewrank.operators.calls import answer_calls_sliding
 from viewrank.operators.counts import count_per_period
 from viewrank.operators.ranking import rank_to_depths
 from viewrank.operators.sliding import Sliding, contending_counts, sliding_counts, sliding_leaders
-from viewrank.schemas import WINDOW
+from viewrank.schemas import TOPK_CALLS, WINDOW
 
 VIEWS = "arrived_at timestamp, video_id string, viewed_at timestamp"
 COUNTS = "start_time timestamp, video_id string, view_count bigint"
@@ -108,6 +110,47 @@ def test_chosen_windows_are_ranked_to_their_own_depth(spark, views):
     assert_rows(found.select(*WINDOW, "place", "video_id", "view_count"), expected)
 
 
+@pytest.mark.parametrize("steps", [2, 7, 60])
+def test_a_depth_keeps_every_video_that_can_be_listed_with_its_whole_count(spark, views, steps):
+    sliding = Sliding(steps * MINUTE, MINUTE)
+    counts = by_hand.sliding_counts(views, sliding.length, sliding.step)
+    depths = {start: (1, 2, 5, 12, 1000)[start.minute % 5] for start, _, _ in counts}
+    windows = frame(spark, list(depths.items()), "start_time timestamp, k int")
+    minutes = count_per_period(frame(spark, views, VIEWS), Period.MINUTE)
+    rivals = rows_of(sliding_counts(minutes, sliding, only=windows, depth=F.col("k")))
+
+    ranked, everything = by_hand.leaders(counts, 1000), by_hand.as_rows(counts)
+    lowest = {start: count for start, _, place, _, count in ranked if place <= depths[start]}
+    assert {row for row in everything if row[3] >= lowest[row[0]]} <= set(rivals) < set(everything)
+    assert len(rivals) == len(set(rivals))
+
+
+def test_a_depth_takes_no_second_scan(spark, at):
+    minutes = spark.read.parquet(deliver(at("in"), [(time("05:10"), "v", 1)], COUNTS))
+    windows = frame(spark, [(time("05:00"), 3)], "start_time timestamp, k int")
+    rivals = sliding_counts(minutes, only=windows, depth=F.col("k"))
+    assert executed_plan(rivals).count("FileScan") == 1
+
+
+def test_the_long_tail_of_a_burst_amid_silence_never_reaches_the_ranking_of_calls(spark):
+    videos = ["a", "b", "c"] * 5 + [f"tail {n}" for n in range(500)]
+    burst = frame(spark, [(None, video, time("05:17")) for video in videos], VIEWS)
+    calls = [(n, time("05:18") + n * MINUTE, 3, "Hour") for n in range(60)]
+    with patch("viewrank.operators.calls.rank_to_depths", wraps=rank_to_depths) as ranking:
+        answers = answer_calls_sliding(frame(spark, calls, TOPK_CALLS), burst)
+    assert ranking.call_args.args[0].count() == answers.count() == 180
+
+
+def test_sliding_calls_take_nulls_repeats_ties_and_empty_windows(spark):
+    start, end = time("23:10", "1969-12-31"), time("00:10", "1970-01-01")
+    videos = [None, None, None, "", "", "a", "a", "b"]
+    views = [(None, video, start) for video in videos] + [(None, "b", None), (None, "b", end)] * 5
+    calls = [(1, end, 2, "Hour")] * 2 + [(2, end, 1, "Hour"), (3, start, 9, "Hour")]
+    answers = answer_calls_sliding(frame(spark, calls, TOPK_CALLS), frame(spark, views, VIEWS))
+    first, second = (1, start, end, None, 3), (2, start, end, "a", 2)
+    assert_rows(answers, [(1, *first), (1, *second)] * 2 + [(2, *first)])
+
+
 @pytest.mark.parametrize(
     ("period", "length"), [("Minute", MINUTE), ("Hour", HOUR), ("Day", DAY), ("Week", WEEK)]
 )

answer_sliding_calls: drop videos that cannot be listed before expanding windows

Symptom: answer_sliding_calls took 886 CPU seconds per input GB, although most calls ask for only a few videos.
Evidence: On 2 M views, two stages took 26 of 34 JVM seconds. Each sorted all minute counts and expanded every video of every asked window, 55 M joined rows between them, for 195,649 answer rows.
Fix: Give the ranking only the contenders, computed once. The k-th count of any half hour or minute inside a window is an exact lower bound for its first k videos, and comes from the same scan. sliding_counts takes an optional depth for this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 643 -> 382 s, shuffle 0.71 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.37 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 223 -> 223 MB; at 6 GB of input CPU 2527 -> 967 s, shuffle 3.21 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 2.04 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 617 -> 376 s, shuffle 0.63 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.36 GB, longest task 3 -> 4 s, peak JVM execution memory of a task 223 -> 223 MB.

@@ -89,7 +89,9 @@ def answer_calls_sliding(calls: DataFrame, views: DataFrame) -> DataFrame:
     asked = calls.where(F.col("period_name") == Period.HOUR.value).withColumn("start_time", start)
     per = ["start_time"]
     depths = _depths(asked, per)
-    rivals = sliding_counts(as_counts(with_time(views)), only=depths)
+    rivals = sliding_counts(as_counts(with_time(views)), only=depths, depth=F.col("depth"))
+    # The ranking reads its input twice, and what is left of the windows is small.
+    rivals = materialize(rivals, "rivals")
     return _hand_out(asked, rank_to_depths(rivals, depths, per), per)
 
 

@@ -17,7 +17,7 @@ from viewrank.functions import times
 from viewrank.functions.numbers import floor_div
 from viewrank.operators.joins import join_hot_groups
 from viewrank.operators.ordering import first_k, require_k
-from viewrank.operators.ranking import larger_id_first
+from viewrank.operators.ranking import larger_id_first, score_levels
 from viewrank.schemas import WINDOW
 from viewrank.session import fixed_tasks
 from viewrank.sources.scratch import materialize
@@ -48,15 +48,28 @@ _LENGTHS_PER_BLOCK = 8
 
 
 def sliding_counts(
-    counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE, only: DataFrame | None = None
+    counts: DataFrame,
+    sliding: Sliding = HOUR_BY_MINUTE,
+    only: DataFrame | None = None,
+    depth: Column | None = None,
 ) -> DataFrame:
-    """``view_count`` per video in every window, or ``only`` in those with given ``start_time``."""
+    """``view_count`` per video in every window, or ``only`` in those with given ``start_time``.
+
+    ``depth`` is a column of ``only`` that says how many places of each window will be listed.
+    Videos that are sure to come later, however ties are settled, are then left out.
+    """
     steps = _per_step(counts, sliding)
     if only is None:
         stretches = _stretches(steps, sliding, block_size=_LENGTHS_PER_BLOCK * sliding.steps)
         return _with_bounds(_each_window(stretches), sliding)
-    bars = _numbered(only, sliding).withColumn("bar", F.lit(0))
-    return _with_bounds(_windows_reaching(_stretches(steps, sliding), bars, default=None), sliding)
+    windows = _numbered(only, sliding)
+    if depth is None:
+        bars = windows.withColumn("bar", F.lit(0))
+    else:
+        bars = _bars_at_depth(steps, _numbered(only, sliding, depth.alias("depth")), sliding)
+    page_count = windows.select(F.shiftright("step", _PAGE_BITS)).distinct().count()
+    found = _windows_reaching(_stretches(steps, sliding), bars, default=None, page_count=page_count)
+    return _with_bounds(found, sliding)
 
 
 def windows_holding(counts: DataFrame, sliding: Sliding = HOUR_BY_MINUTE) -> DataFrame:
@@ -107,9 +120,43 @@ def contending_counts(
     return _with_bounds(_windows_reaching(_stretches(steps, sliding), bars, default), sliding)
 
 
-def _numbered(rows: DataFrame, sliding: Sliding) -> DataFrame:
+def _bars_at_depth(steps: DataFrame, windows: DataFrame, sliding: Sliding) -> DataFrame:
+    """For each of the ``windows``, a ``bar`` that all of its first ``depth`` videos reach.
+
+    A video has no more views in a part of a window than in the whole, so the count at place
+    ``depth`` of any part is such a bar, and the highest is taken. Halves of a window give a close
+    one where views come steadily, and single steps do where a burst lies at the window's edge.
+    """
+    step, first, last, size = F.col("step"), F.col("first"), F.col("last"), sliding.steps // 2
+    # The stretches are dealt in the same way, so one scan and shuffle serve both.
+    dealt = steps.repartition(fixed_tasks(steps.sparkSession), "video_id")
+    singles = dealt.select(step.alias("first"), step.alias("last"), "view_count")
+    halves = (
+        dealt.groupBy((floor_div(step, size) * size).alias("first"), "video_id")
+        .agg(F.sum("view_count").alias("view_count"))
+        .select(first, (first + size - 1).alias("last"), "view_count")
+    )
+    # Halves of one step would repeat the single steps, and each video would take two places.
+    parts = singles.unionByName(halves) if size > 1 else singles
+    levels = score_levels(parts, "view_count", ["first", "last"])
+
+    last_step = step + sliding.steps - 1
+    touched = F.sequence(floor_div(step, size), floor_div(last_step, size))
+    # From plain equality Spark would derive null filters, and no longer share the scan.
+    is_near = floor_div(first, size).eqNullSafe(F.col("half"))
+    is_at_depth = F.col("depth").between(F.col("first_place"), F.col("last_place"))
+    is_inside = (first >= step) & (last <= last_step)
+    return (
+        windows.withColumn("half", F.explode(touched))
+        .join(levels, is_near & is_at_depth, "left")
+        .groupBy("step", "depth")
+        .agg(F.max(F.when(is_inside, F.col("view_count")).otherwise(0)).alias("bar"))
+    )
+
+
+def _numbered(rows: DataFrame, sliding: Sliding, *kept: Column) -> DataFrame:
     """The ``step`` in which each row starts. A window has the number of its first step."""
-    return rows.select(times.slot_of("start_time", sliding.step).alias("step"))
+    return rows.select(times.slot_of("start_time", sliding.step).alias("step"), *kept)
 
 
 def _with_bounds(windows: DataFrame, sliding: Sliding) -> DataFrame:
@@ -168,10 +215,13 @@ def _each_window(stretches: DataFrame) -> DataFrame:
     return stretches.withColumn("step", F.explode(F.sequence("first", "last")))
 
 
-def _windows_reaching(stretches: DataFrame, bars: DataFrame, default: int | None) -> DataFrame:
+def _windows_reaching(
+    stretches: DataFrame, bars: DataFrame, default: int | None, page_count: int | None = None
+) -> DataFrame:
     """:func:`_each_window` where the count reaches the window's ``bar``, or else the ``default``.
 
-    A stretch below all the bars that it passes is dropped before it is spelt out.
+    A stretch below all the bars that it passes is dropped before it is spelt out. Unless their
+    ``page_count`` is known, the bars are computed ahead of the stretches to learn their size.
     """
     size, window = 1 << _PAGE_BITS, F.col("step")
     by_offset = F.map_from_entries(F.collect_list(F.struct(window.bitwiseAND(size - 1), "bar")))
@@ -179,7 +229,10 @@ def _windows_reaching(stretches: DataFrame, bars: DataFrame, default: int | None
     page = F.shiftright(window, _PAGE_BITS).alias("page")
     pages = bars.groupBy(page).agg(by_offset.alias("bars"))
     in_order = F.transform(offsets, lambda at: F.coalesce(F.col("bars")[at], F.lit(default)))
-    pages = materialize(pages.withColumn("bars", in_order), "bars")
+    pages = pages.withColumn("bars", in_order)
+    if page_count is None:
+        pages = materialize(pages, "bars")
+        page_count = pages.count()
 
     def reaches(bar: Column) -> Column:
         return F.col("view_count") >= F.coalesce(bar, F.lit(default))
@@ -190,7 +243,7 @@ def _windows_reaching(stretches: DataFrame, bars: DataFrame, default: int | None
     low = F.greatest(F.col("first") - origin, F.lit(0)).cast("int")
     high = F.least(F.col("last") - origin, F.lit(size - 1)).cast("int")
     return (
-        join_hot_groups(pieces, pages, ["page"], pages.count() * size, how="left")
+        join_hot_groups(pieces, pages, ["page"], page_count * size, how="left")
         .where(reaches(F.array_min(F.slice("bars", low + 1, high - low + 1))))
         .withColumn("offset", F.explode(F.sequence(low, high)))
         .where(reaches(F.col("bars")[F.col("offset")]))
