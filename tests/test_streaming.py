@@ -202,6 +202,35 @@ def test_deliveries_keep_their_cut_off_and_are_logged_once(
     assert_rows(read_files(spark, at("out"), schema).select(*columns), expected)
 
 
+def test_the_cut_off_outlasts_odd_deliveries_without_rereading_the_report(spark, at, monkeypatch):
+    def counting_read(session, location: str, schema: str):
+        if location.startswith(at("report")):
+            rows_read.append(rows_on_disk(location))
+        return read_files(session, location, schema)
+
+    on_time, late = ("u", None, "o", time("05:30:00.000999")), ("u", "v", "o", time("03:59"))
+    uncounted = [(None, "v", None, time("23:00")), ("u", "v", "o", None)]
+    deliveries = [[on_time, on_time], uncounted, [late], [late, on_time]]
+    arrivals = [time("12:00") + number * DAY for number in range(4)]
+    events = [(*event, arrival) for rows, arrival in zip(deliveries, arrivals) for event in rows]
+    deliver(at("archive"), events, schemas.VIEW_EVENTS)
+    rows_read = []
+    monkeypatch.setattr(lateness, "read_files", counting_read)
+    locations = {name: at(name) for name in ("archive", "report", "checkpoint")}
+    lateness.report_late_views(spark, **locations, before=date.max)
+
+    expected = [
+        (arrivals[0].date(), time("05:00"), None, 2, 0),
+        (arrivals[2].date(), time("03:00"), time("04:30"), 0, 1),
+        (arrivals[3].date(), time("03:00"), time("04:30"), 0, 1),
+        (arrivals[3].date(), time("05:00"), time("04:30"), 1, 0),
+    ]
+    report = read_files(spark, at("report"), lateness.LATENESS_REPORT)
+    assert_rows(report.drop("latest_view"), expected)
+    # The empty report at the start, and then each delivery's own rows.
+    assert rows_read == [0, 1, 0, 1, 2]
+
+
 def test_either_counter_can_run_ahead_of_the_other(spark, at):
     stores, checkpoint = system.Stores(at("out")), at("checkpoint")
     topic = deliver(at("in"), [view_record("v", time("05:00"))] * 2, schemas.TOPIC_RECORDS)

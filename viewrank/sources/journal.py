@@ -20,13 +20,17 @@ class Journal:
         self._files = Files(spark, location)
         self._files.make_folder(location)
 
+    def entry(self, change: Change) -> str:
+        """The subfolder that holds the rows of a change once they are added."""
+        return f"{self._location}/change-{change.writer}-{change.number:010d}"
+
     def append(self, rows: DataFrame, change: Change) -> bool:
         """Add the rows of a change, unless it was added before; tell whether they were added.
 
         The rows appear all at once and never change, so a stream that follows the journal reads
         each of them exactly once.
         """
-        entry = f"{self._location}/change-{change.writer}-{change.number:010d}"
+        entry = self.entry(change)
         if self._files.exists(entry):
             logger.info("%s already holds %s", self._location, change)
             return False

@@ -8,7 +8,7 @@ from collections.abc import Callable
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -69,12 +69,14 @@ def report_late_views(
     """Report per delivery and hour how many views the lateness rule keeps and drops.
 
     A watermark discards late rows without saying which, so the cut-off is applied in the open
-    here. It follows from the ``latest_view`` column of the report so far.
+    here. It follows from the ``latest_view`` column of the report so far, which is read in full
+    only at the start. After that, each delivery's own entry moves the cut-off on.
     """
     journal = Journal(spark, report)
+    latest = _latest_view(spark, report, at_least=F.lit(None))
 
     def apply(batch: DataFrame, change: Change) -> None:
-        latest = read_files(spark, report, LATENESS_REPORT).agg(F.max("latest_view")).scalar()
+        nonlocal latest
         hours = batch.groupBy(
             times.utc_date("arrived_at").alias("delivery_day"),
             times.floor_time("viewed_at", HOUR).alias("start_time"),
@@ -86,6 +88,7 @@ def report_late_views(
             {"kept_views": F.col("views") - dropped, "dropped_views": dropped}
         )
         journal.append(figures.drop("views"), change)
+        latest = _latest_view(spark, journal.entry(change), at_least=latest)
 
     def run(views: DataFrame, progress: str, pace: Pace) -> StreamingQuery:
         return start(views, apply, progress, pace)
@@ -93,6 +96,14 @@ def report_late_views(
     _replay_archive(spark, archive, checkpoint, before, run)
 
 
+def _latest_view(spark: SparkSession, location: str, at_least: Column) -> Column:
+    """The latest view in a report or one of its entries, as a constant; null if none is known."""
+    latest = F.greatest(F.max("latest_view"), at_least)
+    # As a number, the time does not pass through the local clock.
+    micros = read_files(spark, location, LATENESS_REPORT).agg(F.unix_micros(latest)).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def _replay_archive(
     spark: SparkSession,
     archive: str,
